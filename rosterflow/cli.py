@@ -1,0 +1,253 @@
+"""The command line. A scheduler runs the same commands, or calls :func:`main` with their arguments.
+
+Any error ends the process with a non-zero status, so that the scheduler can retry.
+"""
+
+import argparse
+import json
+import logging
+import time
+from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from rosterflow.maintenance import publishing, repair
+from rosterflow.maintenance.compaction import TARGET_FILE_BYTES, Compaction
+from rosterflow.plans import catalog
+from rosterflow.schemas import DECLARED, LOSSLESS, RESPONSE
+from rosterflow.session import build_session, object_store_settings
+from rosterflow.sinks.files import FORMATS, FileTable
+from rosterflow.sources.brokers import DEFAULT_PARTITIONS, DEFAULT_TOPIC, Broker, FolderBroker, KafkaBroker
+from rosterflow.sources.files import stream_files
+from rosterflow.sources.http import FetchLimits, fetch_and_store
+from rosterflow.streaming.accounts import AccountBursts, ContactChanges, CurrentProfiles
+from rosterflow.streaming.audited import AuditedLanding
+from rosterflow.streaming.feed import Feed
+from rosterflow.streaming.ingest import Ingest
+from rosterflow.streaming.landing import DATED_FOLDERS, LIVE_INTERVAL, dated_rows, landed_rows
+from rosterflow.streaming.quarantine import QuarantinedLanding
+from rosterflow.streaming.screening import DeduplicatedLanding
+from rosterflow.streaming.totals import ClosedWindows, NationTotals, UnreadableAlerts, WindowCounts
+
+TYPES = {"lossless": LOSSLESS, "declared": DECLARED}
+
+FOLLOWERS = {
+    "quarantined-landing": QuarantinedLanding,
+    "deduplicated-landing": DeduplicatedLanding,
+    "current-profiles": CurrentProfiles,
+    "contact-changes": ContactChanges,
+    "account-bursts": AccountBursts,
+    "nation-totals": NationTotals,
+    "window-counts": WindowCounts,
+    "closed-windows": ClosedWindows,
+    "unreadable-alerts": UnreadableAlerts,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, plan in catalog().items():
+            print(f"{name}: {plan.__doc__.splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rosterflow").setLevel(logging.INFO)
+    settings = object_store_settings(args.s3_endpoint, not args.s3_virtual_hosts) if args.s3_endpoint else {}
+    args.handler(build_session(f"rosterflow {args.command}", settings), args)
+
+
+def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Call the API and store its raw replies."""
+    if args.requests:
+        requests = spark.read.parquet(args.requests)
+    else:
+        first_id = time.time_ns()
+        requests = spark.range(first_id, first_id + args.calls).toDF("request_id").withColumn("url", F.lit(args.url))
+    fetch_and_store(requests, args.responses, limits=FetchLimits(args.timeout, args.tasks, args.calls_per_task))
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the responses stored since the last run, print the counts and stop."""
+    job = Ingest(spark, args.state, _broker(spark, args, to_publish=True), args.topic)
+    print(json.dumps(asdict(job.run(stream_files(spark, args.responses, RESPONSE, args.max_per_batch)))))
+
+
+def land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode the topic and append it to a folder."""
+    messages = _broker(spark, args).subscribe(spark, args.topic.split(","), args.fail_on_data_loss)
+    rows = (dated_rows if args.dated_folders else landed_rows)(messages, TYPES[args.types])
+    table = FileTable(args.output, args.checkpoint, args.format, DATED_FOLDERS if args.dated_folders else ())
+    table.start(rows.where(args.where), _interval(args)).awaitTermination()
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the undecoded messages of all topics to a folder."""
+    messages = _broker(spark, args).subscribe(spark, topics=None)
+    FileTable(args.output, args.checkpoint).start(messages, _interval(args)).awaitTermination()
+
+
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the topic while logging each batch's offsets, losses and lag."""
+    landing = AuditedLanding(spark, args.state, _broker(spark, args), args.topic, args.fail_on_data_loss)
+    landing.follow(_interval(args)).awaitTermination()
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a stored result up to date from the topic."""
+    messages = _broker(spark, args).subscribe(spark, [args.topic])
+    FOLLOWERS[args.job](spark, args.state).start(messages, _interval(args)).awaitTermination()
+
+
+def feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run ingest and landing once, and check that their counts agree."""
+    table = FileTable(args.output, args.checkpoint)
+    broker = _broker(spark, args, to_publish=True)
+    Feed(args.responses, args.state, broker, table, TYPES[args.types], args.topic).run(spark)
+
+
+def republish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a landed table in lossless types, and print the messages per partition."""
+    broker = _broker(spark, args, to_publish=True)
+    print(json.dumps(publishing.republish(spark.read.parquet(args.table), broker, args.topic), sort_keys=True))
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rescue what can be rescued from the quarantine of a quarantined landing."""
+    QuarantinedLanding(spark, args.state).replay()
+
+
+def reland(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land one day of the topic again, in place of that day of a daily table."""
+    messages = _broker(spark, args).read(spark, [args.topic])
+    repair.reland_day(messages, repair.daily_messages_table(spark, args.table), args.day)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a folder of small files as large files in daily folders."""
+    Compaction(spark, args.table, args.output, args.time_column, args.date_column).run(args.file_bytes)
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a plan over a folder of tables, and show or store its result."""
+    result = catalog()[args.plan](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _broker(spark: SparkSession, args: argparse.Namespace, to_publish: bool = False) -> Broker:
+    if args.brokers:
+        options = dict(option.split("=", 1) for option in args.kafka_option)
+        return KafkaBroker(args.brokers, args.client_id, args.partitions, args.max_per_batch, client_options=options)
+    broker = FolderBroker(args.broker_folder, args.partitions, args.max_per_batch)
+    return broker.create(spark) if to_publish else broker
+
+
+def _interval(args: argparse.Namespace) -> str | None:
+    return None if args.once else args.interval
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rosterflow", description="A feed of user profiles on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the plans.")
+
+    def command(handler, *argument_groups) -> argparse.ArgumentParser:
+        sub = commands.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
+        sub.set_defaults(handler=handler)
+        for add_group in (*argument_groups, _object_store_arguments):
+            add_group(sub)
+        return sub
+
+    sub = command(fetch, _responses_argument)
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--requests", help="Parquet table with request_id and url")
+    source.add_argument("--url", help="one URL to call repeatedly")
+    sub.add_argument("--calls", type=int, default=12, help="how often to call --url")
+    sub.add_argument("--timeout", type=float, default=FetchLimits.timeout_seconds, help="seconds per call")
+    sub.add_argument("--tasks", type=int, default=FetchLimits.tasks)
+    sub.add_argument("--calls-per-task", type=int, default=FetchLimits.calls_per_task)
+
+    command(ingest, _responses_argument, _state_argument, _broker_arguments)
+
+    sub = command(land, _broker_arguments, _table_arguments, _types_argument, _trigger_arguments, _data_loss_argument)
+    sub.add_argument("--format", choices=FORMATS, default="parquet")
+    sub.add_argument("--where", default="true", help="SQL condition that landed profiles must meet")
+    sub.add_argument("--dated-folders", action="store_true", help="folders by topic and day; --topic may list several")
+
+    command(archive, _broker_arguments, _table_arguments, _trigger_arguments)
+    command(audit, _state_argument, _broker_arguments, _trigger_arguments, _data_loss_argument).set_defaults(
+        interval="1 minute"
+    )
+
+    sub = command(follow, _state_argument, _broker_arguments, _trigger_arguments)
+    sub.add_argument("job", choices=FOLLOWERS)
+    sub.set_defaults(interval="1 minute")
+
+    command(feed, _responses_argument, _state_argument, _broker_arguments, _table_arguments, _types_argument)
+    command(republish, _broker_arguments).add_argument("--table", required=True)
+    command(replay, _state_argument)
+
+    sub = command(reland, _broker_arguments)
+    sub.add_argument("--table", required=True)
+    sub.add_argument("--day", type=date.fromisoformat, required=True, help="UTC date, as YYYY-MM-DD")
+
+    sub = command(compact)
+    sub.add_argument("--table", required=True)
+    sub.add_argument("--output", required=True)
+    sub.add_argument("--time-column", default="landed_at")
+    sub.add_argument("--date-column", default="landed_date")
+    sub.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    sub = command(run)
+    sub.add_argument("plan", choices=catalog(), metavar="plan", help="see the command list")
+    sub.add_argument("--data", required=True, help="folder with the tables")
+    sub.add_argument("--output", help="new folder for the result as Parquet")
+    return parser
+
+
+def _responses_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--responses", required=True, help="folder of stored API responses")
+
+
+def _state_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--state", required=True, help="the job's own folder, for its checkpoint and its tables")
+
+
+def _types_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--types", choices=TYPES, default="lossless")
+
+
+def _data_loss_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--fail-on-data-loss", action="store_true", help="stop if messages expired unread")
+
+
+def _table_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder of the table, which may be an s3a:// path")
+    parser.add_argument("--checkpoint", required=True)
+
+
+def _trigger_arguments(parser: argparse.ArgumentParser) -> None:
+    trigger = parser.add_mutually_exclusive_group()
+    trigger.add_argument("--interval", default=LIVE_INTERVAL, help="time between batches (default: %(default)s)")
+    trigger.add_argument("--once", action="store_true", help="stop when the backlog is done")
+
+
+def _broker_arguments(parser: argparse.ArgumentParser) -> None:
+    transport = parser.add_mutually_exclusive_group(required=True)
+    transport.add_argument("--brokers", help="Kafka servers as host:port, separated by commas")
+    transport.add_argument("--broker-folder", help="a shared folder in place of Kafka")
+    parser.add_argument("--topic", default=DEFAULT_TOPIC)
+    parser.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="partitions to publish to")
+    parser.add_argument("--client-id", default=KafkaBroker.client_id)
+    parser.add_argument("--max-per-batch", type=int, help="Kafka offsets, or files, to read per batch")
+    parser.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
+
+
+def _object_store_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--s3-endpoint", help="URL of an S3-compatible store; its keys come from the environment")
+    parser.add_argument("--s3-virtual-hosts", action="store_true", help="address buckets by host name, not by path")
