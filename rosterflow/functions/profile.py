@@ -1,5 +1,6 @@
 """What the fields of a profile mean: how they are formed, compared and judged."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -10,6 +11,8 @@ from rosterflow.schemas import PROFILE_FIELDS
 
 OLDEST_AGE = 120
 
+_WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
+
 
 def full_name(name: Column) -> Column:
     """``<title>. <first> <last>``, or null if a part is missing."""
@@ -48,7 +51,11 @@ def unless_blank(text: Column) -> Column:
 
 def tidy(text: Column) -> Column:
     """``text`` with single spaces between its words and none around them; null if no word is left."""
-    return F.nullif(F.trim(F.regexp_replace(text, r"[ \t\r\n\u00A0]+", " ")), F.lit(""))
+    # Most values are tidy already, and a search of their bytes is far cheaper than a pattern.
+    is_untidy = reduce(or_, (text.contains(gap) for gap in ("  ", *_WHITE_SPACE.strip(" "))))
+    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
+    collapsed = F.when(trimmed != "", F.array_join(F.split(trimmed, f"[{_WHITE_SPACE}]+"), " "))
+    return F.when(is_untidy, collapsed).when(F.trim(text) != "", F.trim(text))
 
 
 def email_key(email: Column) -> Column:
@@ -66,11 +73,11 @@ def phone_key(phone: Column) -> Column:
     return F.when(phone.rlike("[1-9]"), F.regexp_replace(phone, "[^0-9]+", ""))
 
 
-def any_field(test) -> Column:
+def any_field(test: Callable[[Column], Column]) -> Column:
     """Whether ``test``, a function of a column, holds for some profile field."""
     return reduce(or_, (test(F.col(name)) for name in PROFILE_FIELDS))
 
 
-def fields_where(test) -> Column:
+def fields_where(test: Callable[[str], Column]) -> Column:
     """The profile fields for whose name ``test`` holds, alphabetically and joined by commas."""
     return F.concat_ws(",", *(F.when(test(name), name) for name in sorted(PROFILE_FIELDS)))

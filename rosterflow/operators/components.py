@@ -3,13 +3,19 @@
 In each pass every node moves to the node of least random priority within two steps of it, and the
 graph is rebuilt on those (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
 Contractions", 2018). A star collapses at once and a chain shrinks to about a third, so the passes
-grow with the logarithm of the longest chain and each is smaller than the one before.
+grow with the logarithm of the longest chain and each is smaller than the one before. Once a count
+shows that the remaining edges are few enough for one task, that task finishes them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.joins import hot_key_rows, salted_join
+from rosterflow.schemas import record
 from rosterflow.storage import materialize
 
 
@@ -19,44 +25,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns each ``node`` with its ``component``, named by its least node, and the component's ``size``.
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
-    edge_count = edges.count()
-    join = salted_join if edge_count > hot_key_rows(edges) else _plain_join
-
-    moves = []
-    while not moves or not edges.isEmpty():
-        moves.append(materialize(_moves(edges, len(moves), join), "moves"))
-        edges = materialize(_contract(edges, moves[-1], join), "edges")
+    passes = []
+    while edges.count() > hot_key_rows(edges):
+        passes.append(materialize(_moves(edges, seed=len(passes)), "moves"))
+        edges = materialize(_contract(edges, passes[-1]), "edges")
 
-    labels = moves.pop()
-    for earlier in reversed(moves):
-        onward = labels.select(F.col("node").alias("target"), F.col("target").alias("final"))
-        labels = join(earlier, onward, ["target"], "left").select("node", F.coalesce("final", "target").alias("target"))
+    node = edges.schema["a"].dataType
+    labels = materialize(edges.coalesce(1).mapInArrow(_finisher(), record(node=node, target=node)), "labels")
+    for moves in reversed(passes):
+        onward = salted_join(moves, labels.toDF("target", "final"), ["target"])
+        labels = materialize(onward.select("node", F.coalesce("final", "target").alias("target")), "labels")
 
-    labels = materialize(labels, "labels")
     components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join(labels, components, ["target"], "inner").select("node", "component", "size")
-
-
-def _plain_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    return rows.join(table, keys, how)
+    return salted_join(labels, components, ["target"], "inner").select("node", "component", "size")
 
 
-def _moves(edges: DataFrame, seed: int, join) -> DataFrame:
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``target`` of least priority within two steps."""
 
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("priority"), F.col(name).alias("id"))
 
     arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     one_step = arcs.groupBy(F.col("node").alias("neighbour")).agg(
         F.min(F.least(ranked("node"), ranked("neighbour"))).alias("best")
     )
-    return join(arcs, one_step, ["neighbour"], "inner").groupBy("node").agg(F.min("best")["id"].alias("target"))
+    two_steps = salted_join(arcs, one_step, ["neighbour"], "inner")
+    return two_steps.groupBy("node").agg(F.min("best")["id"].alias("target"))
 
 
-def _contract(edges: DataFrame, moves: DataFrame, join) -> DataFrame:
+def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     """The distinct edges between targets."""
+    moved = edges
     for end in ("a", "b"):
-        edges = join(edges, moves.toDF(end, f"new_{end}"), [end], "inner")
-    between = edges.where(F.col("new_a") != F.col("new_b"))
+        moved = salted_join(moved, moves.toDF(end, f"new_{end}"), [end], "inner", sample=edges)
+    between = moved.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+
+
+def _finisher() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that gives connected nodes one target. As a closure it reaches executors by value."""
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [batch.columns for batch in batches]
+        if not columns:
+            return
+        ends = pa.concat_arrays([a for a, _ in columns] + [b for _, b in columns]).dictionary_encode()
+        a, b = np.split(ends.indices.to_numpy(), 2)
+        root = np.arange(len(ends.dictionary))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": ends.dictionary, "target": ends.dictionary.take(root)})
+
+    return finish

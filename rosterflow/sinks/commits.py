@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.schemas import LONG, with_fields
-from rosterflow.storage import Location, OwnFolder, no_rows
+from rosterflow.storage import PARQUET_OPTIONS, Location, OwnFolder, no_rows
 
 COMMIT = "commit"
 
@@ -46,7 +46,8 @@ class _Commits:
             return False
         attempt = OwnFolder(self.root / f"{COMMIT}={number}", "attempt=")
         try:
-            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(attempt.path)
+            writer = rows.select(*self.schema.names).write.options(**PARQUET_OPTIONS)
+            writer.partitionBy(*self.partition_by).parquet(attempt.path)
             if check:
                 check(self.load([attempt.path]).drop(COMMIT))
         except Exception:

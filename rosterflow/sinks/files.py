@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rosterflow.sinks.checkpoints import Checkpoint
-from rosterflow.storage import Location
+from rosterflow.storage import PARQUET_OPTIONS, Location
 
 # Spark 4.1 ships the Avro format but knows its short name only with the spark-avro package.
 FORMATS = {"parquet": "parquet", "csv": "csv", "avro": "org.apache.spark.sql.avro.AvroFileFormat"}
@@ -25,6 +25,7 @@ _CSV_DIALECT = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_WRITE_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": _CSV_DIALECT, "avro": {}}
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,8 @@ class FileTable:
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append a batch every ``interval`` until stopped, or, without one, until the backlog is done."""
         spark = rows.sparkSession
-        writer = rows.writeStream.format(FORMATS[self.file_format]).outputMode("append").option("path", self.path)
-        if self.file_format == "csv":
-            writer = writer.options(**_CSV_DIALECT)
+        writer = rows.writeStream.format(FORMATS[self.file_format]).outputMode("append")
+        writer = writer.options(path=self.path, **_WRITE_OPTIONS[self.file_format])
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         output = Location(spark, self.path)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterflow.errors import CountMismatch
 from rosterflow.schemas import ENVELOPE
 from rosterflow.sources.files import stream_files
-from rosterflow.storage import Location, OwnFolder, literal_glob
+from rosterflow.storage import Location, OwnFolder, write_new
 
 DEFAULT_TOPIC = "streaming-topic"
 DEFAULT_PARTITIONS = 6
@@ -146,8 +146,7 @@ class FolderBroker:
             start = max((span.stop for span in spans.values()), default=0)
             numbered, span = _number(messages, start)
             staged = OwnFolder(log / "_staging", "")
-            self._envelopes(numbered, topic).write.parquet(staged.path)
-            stored = spark.read.schema(ENVELOPE).parquet(literal_glob(staged.path)).count()
+            stored = write_new(self._envelopes(numbered, topic), staged.path).count()
             if stored != len(span):
                 staged.discard()
                 raise CountMismatch(f"{len(span)} messages were sent to {topic} but {stored} were stored")

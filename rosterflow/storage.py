@@ -5,6 +5,9 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,15 @@ from pyspark.sql.types import StructType
 
 from rosterflow.errors import FeedError
 
+# Columns in which hardly a value repeats. Parquet would build a dictionary for each and then give it up.
+_NEARLY_UNIQUE = (
+    "record_id request_id msg_offset msg_time msg_value body digest "
+    "full_name address email phone username registered_date latitude longitude"
+)
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _NEARLY_UNIQUE.split()}
+
+_intermediates: ContextVar[list["OwnFolder"]] = ContextVar("intermediates")
+
 
 def literal_glob(path: str) -> str:
     """A glob pattern that matches ``path`` and nothing else."""
@@ -99,15 +111,34 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(Location(spark, shared_folder(spark)), f"{label}-").path
 
 
-def write_new(rows: DataFrame, path: str) -> DataFrame:
+def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and return them read back."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
-    return write_new(rows, fresh_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    folder = OwnFolder(Location(spark, shared_folder(spark)), f"{label}-")
+    _intermediates.get([]).append(folder)
+    return write_new(rows, folder.path, partition_by)
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Delete what :func:`materialize` writes within the block when the block ends.
+
+    Those tables hold personal data, and results read from them, so store the results within the block.
+    """
+    made_here = []
+    token = _intermediates.set(made_here)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made_here:
+            folder.discard()
 
 
 def literal_row(spark: SparkSession, schema: StructType, **values) -> DataFrame:
