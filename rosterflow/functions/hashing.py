@@ -1,6 +1,7 @@
-"""The postcode hash and keyed pseudonyms."""
+"""The postcode hash, digests of content and keyed pseudonyms."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,17 @@ def postcode_hash(postcode: Column) -> Column:
     return hex_to_decimal(F.md5(postcode))
 
 
+def sha256(content: Column | str) -> Column:
+    """The 32 bytes that stand in for ``content`` wherever comparing it would mean shuffling all of it."""
+    return F.unhex(F.sha2(content, 256))
+
+
+def digest_of_texts(names: Sequence[str]) -> Column:
+    """One digest of several text columns. Their lengths go in too, so that no text can pass for its neighbour's."""
+    lengths = (F.coalesce(F.octet_length(name), F.lit(-1)) for name in names)
+    return sha256(F.concat_ws(",", *lengths, *names))
+
+
 def hmac_pads(key: bytes) -> tuple[bytes, bytes]:
     """The inner and the outer padded key of HMAC-SHA-256 (RFC 2104)."""
     if len(key) > _SHA256_BLOCK_BYTES:
@@ -50,5 +62,5 @@ def hmac_pads(key: bytes) -> tuple[bytes, bytes]:
 
 def hmac_sha256(text: Column, inner_pad: Column, outer_pad: Column) -> Column:
     """The HMAC of ``text`` in hex, under the key that :func:`hmac_pads` was given."""
-    inner = F.sha2(F.concat(inner_pad, text.cast("binary")), 256)
-    return F.sha2(F.concat(outer_pad, F.unhex(inner)), 256)
+    inner = sha256(F.concat(inner_pad, text.cast("binary")))
+    return F.sha2(F.concat(outer_pad, inner), 256)

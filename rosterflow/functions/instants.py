@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC, whatever the session time zone is."""
 
+from datetime import date, datetime, time, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def utc_midnight(day: date) -> datetime:
+    """The instant at which ``day`` begins."""
+    return datetime.combine(day, time(), timezone.utc)
+
+
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in milliseconds, rounded down."""
     return floor_div(F.unix_micros(end) - F.unix_micros(start), 1000)

@@ -22,9 +22,10 @@ from pyspark.sql.types import (
 
 from rosterflow.functions.instants import from_epoch_seconds, from_iso_text
 from rosterflow.functions.numbers import whole_number
-from rosterflow.schemas import LONG, TEXT, with_fields
+from rosterflow.schemas import BOOLEAN, LONG, TEXT, record, with_fields
 
 _FAULT = "_json_fault"
+_END = "_end_of_document"
 _MARK = "'"
 
 # Standard JSON only, with values of any length. Passing options also stops Catalyst from pruning
@@ -54,6 +55,20 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.from_json(text, with_fields(schema, **{_FAULT: TEXT}), _OPTIONS)
 
 
+def parse_document(text: Column, schema: StructType) -> Column:
+    """Like :func:`parse_object`, but nothing may follow the object. :func:`document` gives its fields.
+
+    The parser stops at the closing brace, so ``text`` is parsed as the first member of a larger object.
+    """
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(f',"{_END}":true}}'))
+    return parse_object(wrapped, record(document=schema, **{_END: BOOLEAN}))
+
+
+def document(parsed: Column) -> Column:
+    """The object that :func:`parse_document` read, or null if the text was anything but one object."""
+    return F.when(parsed[_END], parsed["document"])
+
+
 def has_fault(parsed: Column) -> Column:
     """Whether :func:`parse_object` met broken JSON, or a value of the wrong type."""
     return parsed[_FAULT].isNotNull()

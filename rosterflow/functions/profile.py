@@ -11,7 +11,7 @@ from rosterflow.schemas import PROFILE_FIELDS
 
 OLDEST_AGE = 120
 
-_WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
+_WHITE_SPACE = "[ \t\r\n\N{NO-BREAK SPACE}]+"
 
 
 def full_name(name: Column) -> Column:
@@ -51,11 +51,7 @@ def unless_blank(text: Column) -> Column:
 
 def tidy(text: Column) -> Column:
     """``text`` with single spaces between its words and none around them; null if no word is left."""
-    # Most values are tidy already, and a search of their bytes is far cheaper than a pattern.
-    is_untidy = reduce(or_, (text.contains(gap) for gap in ("  ", *_WHITE_SPACE.strip(" "))))
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    collapsed = F.when(trimmed != "", F.array_join(F.split(trimmed, f"[{_WHITE_SPACE}]+"), " "))
-    return F.when(is_untidy, collapsed).when(F.trim(text) != "", F.trim(text))
+    return F.nullif(F.trim(F.regexp_replace(text, _WHITE_SPACE, " ")), F.lit(""))
 
 
 def email_key(email: Column) -> Column:

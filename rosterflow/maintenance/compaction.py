@@ -1,18 +1,16 @@
 """Rewrite the many small files of a landing into a few large ones in daily folders."""
 
-import json
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from rosterflow.errors import CountMismatch
+from rosterflow.functions.constants import constant
 from rosterflow.functions.instants import utc_date
-from rosterflow.schemas import with_fields
 from rosterflow.sinks.commits import DailyTable
-from rosterflow.storage import Location, OwnFolder, shared_folder
+from rosterflow.storage import Location, discarding_scratch, fresh_folder, write_new
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -20,10 +18,11 @@ _TRIAL_ROWS = 100_000
 
 
 class Compaction:
-    """Compacts the flat Parquet folder ``source`` into the daily table at ``target``.
+    """Compacts the flat, append-only Parquet folder ``source`` into the daily table at ``target``.
 
     Readers that go through :meth:`read` get the small files until a compaction has been counted and
-    committed, and the large ones from then on, never both. The source is left as it is.
+    committed, and the large ones from then on, never both. The source is left as it is. What is
+    appended to it later shows after the next run, which rewrites only the days that have grown.
     """
 
     def __init__(
@@ -34,50 +33,61 @@ class Compaction:
         time_column: str = "landed_at",
         date_column: str = "landed_date",
     ):
+        self.spark = spark
         self.source = Location(spark, source)
-        self.rows = spark.read.parquet(source)
-        self.date = utc_date(time_column).alias(date_column)
-        self.table = DailyTable(spark, target, with_fields(self.rows.schema, **{date_column: DateType()}), date_column)
+        self.rows = spark.read.parquet(source).withColumn(date_column, utc_date(time_column))
+        self.table = DailyTable(spark, target, self.rows.schema, date_column)
 
     def run(self, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-        """Write each day as the fewest files of about ``file_bytes``, and return the table."""
-        day = F.coalesce(self.date.cast("string"), F.lit("none"))
-        rows_by_day = dict(self.rows.groupBy(day).count().collect())
-        total = sum(rows_by_day.values())
-        row_bytes = self._row_bytes(total, max(rows_by_day.values(), default=0), file_bytes)
-
-        # Files are numbered through all days and dealt to tasks in turn, so a large day is spread over
-        # as many tasks as it has files, and no task gets two files of one day.
-        files = [max(1, math.ceil(rows * row_bytes / file_bytes)) for rows in rows_by_day.values()]
-        spans = dict(zip(rows_by_day, zip(accumulate(files, initial=0), files)))
-        span = F.from_json(F.lit(json.dumps(spans)), "map<string,array<int>>")[day]
-        file_no = span[0] + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), span[1])
-        parallelism = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(parallelism, *files, math.ceil(total * row_bytes / file_bytes))
-        dealt = self.rows.select("*", self.date, file_no.alias("_file_no")).repartitionById(tasks, "_file_no")
-
-        def same_count(written: DataFrame) -> None:
-            if (count := written.count()) != total:
-                raise CountMismatch(f"{self.source.path} has {total} rows but its compaction has {count}")
-
-        self.table.replace_days(dealt, check=same_count)
+        """Write each changed day as the fewest files of about ``file_bytes``, and return the table."""
+        in_source = self._rows_by_day(self.rows)
+        compacted = self._rows_by_day(self.table.read()) if self.table.has_commits() else {}
+        changed = {day: rows for day, rows in in_source.items() if rows != compacted.get(day)}
+        if shrunk := sorted(day for day, rows in changed.items() if rows < compacted.get(day, 0)):
+            raise CountMismatch(f"{self.source.path} has lost rows of {', '.join(shrunk)} since they were compacted")
+
+        def same_counts(written: DataFrame) -> None:
+            if self._rows_by_day(written) != changed:
+                raise CountMismatch(f"the compaction of {self.source.path} doesn't have the rows that it should")
+
+        if changed:
+            row_bytes = self._row_bytes(sum(in_source.values()), max(changed.values()), file_bytes)
+            self.table.replace_days(self._dealt_to_files(changed, file_bytes / row_bytes), check=same_counts)
         return self.read()
 
     def read(self) -> DataFrame:
-        return self.table.read() if self.table.has_commits() else self.rows.select("*", self.date)
+        return self.table.read() if self.table.has_commits() else self.rows
+
+    def _day(self) -> Column:
+        return F.coalesce(F.col(self.table.date_column).cast("string"), F.lit("undated"))
+
+    def _rows_by_day(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._day()).count().collect())
+
+    def _dealt_to_files(self, rows_by_day: dict[str, int], rows_per_file: float) -> DataFrame:
+        """The rows of the given days, partitioned so that each task writes whole files.
+
+        Files are numbered through all days and dealt to tasks in turn, so a large day is spread over as
+        many tasks as it has files, and no task gets two files of one day.
+        """
+        files = [math.ceil(rows / rows_per_file) for rows in rows_by_day.values()]
+        first_file_and_count = dict(zip(rows_by_day, zip(accumulate(files, initial=0), files)))
+        span = constant(first_file_and_count, "map<string,array<int>>")[self._day()]
+        file_no = span[0] + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), span[1])
+
+        full_files = math.ceil(sum(rows_by_day.values()) / rows_per_file)
+        tasks = max(self.spark.sparkContext.defaultParallelism, full_files, *files)
+        return self.rows.withColumn("_file_no", file_no).dropna(subset="_file_no").repartitionById(tasks, "_file_no")
 
     def _row_bytes(self, total: int, largest_day: int, file_bytes: int) -> float:
         """The bytes that a row takes in a large file.
 
         Small files overstate that many times over, so where it matters a trial file is measured.
         """
-        at_most = self.source.size() / max(total, 1)
+        at_most = self.source.size() / total
         if largest_day * at_most <= file_bytes:
             return at_most
-        spark = self.rows.sparkSession
-        trial = OwnFolder(Location(spark, shared_folder(spark)), "compaction-trial-")
-        try:
-            self.rows.sample(min(1.0, _TRIAL_ROWS / total), seed=1).repartition(1).write.parquet(trial.path)
-            return trial.size() / spark.read.parquet(trial.path).count()
-        finally:
-            trial.discard()
+        with discarding_scratch():
+            trial = fresh_folder(self.spark, "compaction-trial")
+            sample = write_new(self.rows.sample(min(1.0, _TRIAL_ROWS / total), seed=1).repartition(1), trial)
+            return Location(self.spark, trial).size() / sample.count()

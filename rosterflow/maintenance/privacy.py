@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from rosterflow.operators.accounts import latest, per_account
 from rosterflow.operators.erasure import ErasureList
 from rosterflow.sinks.commits import replace_table
 
+MASKING_KEY_VARIABLE = "ROSTERFLOW_MASKING_KEY"
 SHORTEST_KEY_BYTES = 16
 
 
@@ -60,7 +62,7 @@ def mask(landed: DataFrame, key: bytes) -> DataFrame:
     """
     if len(key) < SHORTEST_KEY_BYTES:
         raise ValueError(f"the masking key needs at least {SHORTEST_KEY_BYTES} bytes")
-    pads = landed.sparkSession.createDataFrame([(list(hmac_pads(key)),)], "pads array<binary>")
+    pads = landed.sparkSession.createDataFrame(pa.table({"pads": [list(hmac_pads(key))]}))
     return landed.withColumn("pads", pads.scalar()).select(
         "record_id",
         hmac_sha256(F.col("username"), F.col("pads")[0], F.col("pads")[1]).alias("pseudonym"),

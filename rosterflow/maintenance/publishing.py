@@ -3,9 +3,10 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterflow.functions.hashing import sha256
 from rosterflow.operators import responses as api
 from rosterflow.operators.joins import salted_join
 from rosterflow.operators.messages import encode
@@ -30,18 +31,17 @@ def ingest_strictly(requests: DataFrame, responses: DataFrame, broker: Broker, t
     what the attempt published before stays. A run whose first attempt failed gets one more. Runs are
     independent, so all of them are decided at once by finding where each attempt stops.
     """
-    messages = materialize(encode(api.complete_profiles(responses), keep=["request_id"]), "strict-messages")
-    good = messages.select("request_id").distinct().withColumn("is_good", F.lit(True))
-    calls = requests.select("request_id", "run_id", "attempt", "call_no").join(good, "request_id", "left")
-    calls = materialize(calls, "strict-calls")
+    messages = encode(api.complete_profiles(responses), keep=["request_id"]).dropDuplicates(["request_id"])
+    calls = requests.select("request_id", "run_id", "attempt", "call_no").join(messages, "request_id", "left")
+    calls = materialize(calls.withColumn("failed", F.col("msg_value").isNull()), "strict-calls")
 
     turn = F.struct("call_no", "request_id")
-    attempts = materialize(_attempts_taken(calls, F.when(F.col("is_good").isNull(), turn)), "strict-attempts")
+    attempts = materialize(_attempts_taken(calls, F.when(F.col("failed"), turn)), "strict-attempts")
     taken = salted_join(calls, attempts, ["run_id", "attempt"], "inner")
     before_stop = F.col("stop").isNull() | (turn < F.col("stop"))
 
-    sent = messages.dropDuplicates(["request_id"]).join(taken.where(before_stop).select("request_id"), "request_id")
-    broker.publish(materialize(sent.select("msg_value"), "strict-outbox"), topic, uuid.uuid4().hex)
+    outbox = materialize(taken.where(before_stop).select("msg_value"), "strict-outbox")
+    logger.info("published to %s, by partition: %s", topic, broker.publish(outbox, topic, uuid.uuid4().hex))
 
     return taken.groupBy("run_id").agg(
         F.max("attempt_no").alias("attempts"),
@@ -57,7 +57,7 @@ def delivery_outcomes(responses: DataFrame, topic_messages: DataFrame) -> DataFr
     Messages carry no id, so they are found on the topic by a digest of their bytes. Calls that gave
     the very same message share the position of its first copy.
     """
-    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    digest = sha256("msg_value").alias("digest")
     expected = api.to_outcomes(responses).select("request_id", "status", "reason", digest).distinct()
     found = topic_messages.groupBy(digest).agg(F.min(F.struct("msg_time", "topic", *POSITION)).alias("copy"))
     outcome = F.coalesce("reason", F.when(F.col("copy").isNull(), "missing").otherwise("delivered"))
@@ -66,7 +66,7 @@ def delivery_outcomes(responses: DataFrame, topic_messages: DataFrame) -> DataFr
     )
 
 
-def _attempts_taken(calls: DataFrame, failing_turn) -> DataFrame:
+def _attempts_taken(calls: DataFrame, failing_turn: Column) -> DataFrame:
     """The one or two attempts of each run that take place, with the turn at which each stops."""
     attempts = calls.groupBy("run_id", "attempt").agg(F.min(failing_turn).alias("stop"))
     in_run = Window.partitionBy("run_id").orderBy("attempt")

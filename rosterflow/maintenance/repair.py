@@ -1,17 +1,16 @@
 """Make good what earlier landings lost: a damaged day, and tables in the declared types."""
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from rosterflow.functions.instants import utc_date
+from rosterflow.functions.instants import utc_date, utc_midnight
 from rosterflow.functions.numbers import whole_number
 from rosterflow.functions.profile import has_account, landing_order
 from rosterflow.operators.joins import salted_join
 from rosterflow.operators.messages import decode
-from rosterflow.schemas import INT, POSITION, POSITIONED_PROFILE, with_fields
+from rosterflow.schemas import DATE, INT, POSITION, POSITIONED_PROFILE, with_fields
 from rosterflow.sinks.commits import DailyTable
 
 # The API gives coordinates with four decimals; further digits of a float are noise.
@@ -20,7 +19,7 @@ _COORDINATE_DECIMALS = 4
 
 def daily_messages_table(spark: SparkSession, path: str) -> DailyTable:
     """Decoded messages in folders by the date of their ``msg_time``."""
-    return DailyTable(spark, path, with_fields(POSITIONED_PROFILE, msg_date=DateType()), "msg_date")
+    return DailyTable(spark, path, with_fields(POSITIONED_PROFILE, msg_date=DATE), "msg_date")
 
 
 def decode_by_day(messages: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def decode_by_day(messages: DataFrame) -> DataFrame:
 
 def reland_day(messages: DataFrame, table: DailyTable, day: date) -> None:
     """Decode the messages of one UTC day again and replace that day. Without any, nothing changes."""
-    start = datetime.combine(day, time(), timezone.utc)
+    start = utc_midnight(day)
     of_day = messages.where((F.col("msg_time") >= start) & (F.col("msg_time") < start + timedelta(days=1)))
     table.replace_days(decode_by_day(of_day))
 
@@ -63,7 +62,7 @@ def recover_lost_fields(legacy: DataFrame, landed: DataFrame) -> DataFrame:
         filled = landed.where(has_account() & F.col(field).isNotNull())
         return filled.groupBy(*keys).agg(F.min_by(field, landing_order()).alias(f"landed_{field}"))
 
-    rows = legacy.select(*home, F.col("zip").isNull().alias("lacks_zip"), F.col("picture").isNull().alias("lacks_picture"))
+    rows = legacy.select(*home, *(F.col(name).isNull().alias(f"lacks_{name}") for name in ("zip", "picture")))
     with_picture = salted_join(rows, earliest("picture", ["username"]), ["username"])
     with_both = salted_join(with_picture, earliest("zip", home), home, sample=rows)
     return with_both.select(

@@ -34,7 +34,8 @@ def unusual_accounts(landed: DataFrame) -> DataFrame:
     described = materialize(current.select("username", F.array(*bins).alias("bins")), "account-traits")
 
     with_model = described.withColumn("model", _surprise_by_bin(described, len(traits)))
-    surprises = with_model.select("username", F.array(*(F.col("model")[F.col("bins")[at]] for at in range(len(traits)))).alias("bits"))
+    bits = (F.col("model")[F.col("bins")[at]] for at in range(len(traits)))
+    surprises = with_model.select("username", F.array(*bits).alias("bits"))
     worst = (F.array_position("bits", F.array_max("bits")) - 1).cast("int")
     scored = surprises.select(
         "username",

@@ -12,10 +12,12 @@ both paired with a third, which agrees with them on all the fields that they sha
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.profile import email_key, has_one_at_sign, phone_key, plausible_age, tidy
@@ -29,6 +31,7 @@ logger = logging.getLogger(__name__)
 IDENTIFIERS = ("address", "email", "phone")
 FIELDS = ("name", *IDENTIFIERS, "age")
 
+_FIRST_GUESS_OF_M = 0.9
 _MOST_ITERATIONS = 500
 
 
@@ -45,12 +48,13 @@ class MatchModel:
         """Fit to the candidates' counts by pattern. All other pairs are taken to be strangers."""
         agrees = np.array(list(patterns), dtype=float).reshape(-1, len(FIELDS))
         counts = np.array(list(patterns.values()), dtype=float)
-        model = cls((counts.sum() / 2 + 0.5) / (all_pairs + 1), np.full(len(FIELDS), 0.9), u)
+        model = cls(_smoothed_share(counts.sum() / 2, all_pairs), np.full(len(FIELDS), _FIRST_GUESS_OF_M), u)
         for _ in range(_MOST_ITERATIONS):
             when_agreeing, when_differing = model.weights()
             log_odds = model.prior_weight() + agrees @ when_agreeing + (1 - agrees) @ when_differing
             matches = counts / (1 + np.exp2(-log_odds))
-            before, model = model, cls((matches.sum() + 0.5) / (all_pairs + 1), (matches @ agrees + 0.9) / (matches.sum() + 1), u)
+            m = (matches @ agrees + _FIRST_GUESS_OF_M) / (matches.sum() + 1)
+            before, model = model, cls(_smoothed_share(matches.sum(), all_pairs), m, u)
             if np.abs(model.m - before.m).max() < 1e-9:
                 break
         return model
@@ -64,8 +68,10 @@ class MatchModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``match_weight`` in bits and ``match_probability`` to pairs with ``<field>_agrees`` columns."""
-        evidence = zip(FIELDS, *(weights.tolist() for weights in self.weights()))
-        weight = sum(F.when(F.col(f"{name}_agrees"), agreeing).otherwise(differing) for name, agreeing, differing in evidence)
+        weight = sum(
+            F.when(F.col(f"{name}_agrees"), float(agreeing)).otherwise(float(differing))
+            for name, agreeing, differing in zip(FIELDS, *self.weights())
+        )
         probability = 1 / (1 + F.pow(F.lit(2.0), -(weight + self.prior_weight())))
         return pairs.withColumns({"match_weight": weight, "match_probability": probability})
 
@@ -76,32 +82,42 @@ def likely_pairs(landed: DataFrame) -> DataFrame:
     Names agree if they are at most two edits apart. A missing value agrees with nothing.
     """
     people = materialize(_comparable(landed), "comparable-accounts")
-    values = people.unpivot("username", list(FIELDS), "field", "value").dropna()
-    values = values.select("username", "field", F.xxhash64("field", "value").alias("value_id"))
+    values = people.unpivot("id", list(FIELDS), "field", "value").dropna()
+    values = values.select("id", "field", F.xxhash64("field", "value").alias("value_id"))
     repeated = materialize(values.groupBy("field", "value_id").count().where(F.col("count") > 1), "repeated-values")
 
     is_identifier = F.col("field").isin(*IDENTIFIERS)
-    shared = salted_join(values.where(is_identifier), repeated.where(is_identifier).select("value_id"), ["value_id"], "left_semi")
-    sharers = materialize(people.join(shared, "username", "left_semi"), "sharing-accounts")
+    shared = salted_join(values.where(is_identifier), repeated.where(is_identifier), ["value_id"], "left_semi")
+    per_account = shared.groupBy("id").agg(F.collect_list("value_id").alias("shared_values"))
+    sharers = materialize(people.join(per_account, "id"), "sharing-accounts")
     candidates = materialize(_exact_candidates(sharers).union(_near_name_candidates(sharers)).distinct(), "candidates")
     pairs = materialize(_compare(candidates, sharers), "compared-pairs")
 
-    population = people.count()
+    model = _learn(pairs, repeated, population=people.count())
+    logger.info("bits of evidence per agreeing field: %s", dict(zip(FIELDS, model.weights()[0].round(1).tolist())))
+    return model.score(pairs)
+
+
+def _learn(pairs: DataFrame, repeated: DataFrame, population: int) -> MatchModel:
+    """Fit the model to two small summaries: the agreeing pairs per field, and the candidates per pattern."""
     all_pairs = population * (population - 1) / 2
     holders = F.col("count").cast("double")
     agreeing = dict(repeated.groupBy("field").agg(F.sum(holders * (holders - 1) / 2)).collect())
-    u = np.array([(agreeing.get(name, 0.0) + 0.5) / (all_pairs + 1) for name in FIELDS])
-
+    u = np.array([_smoothed_share(agreeing.get(name, 0.0), all_pairs) for name in FIELDS])
     patterns = pairs.groupBy(*(f"{name}_agrees" for name in FIELDS)).count().collect()
-    model = MatchModel.fit({row[:-1]: row[-1] for row in sorted(patterns)}, all_pairs, u)
-    logger.info("bits of evidence per agreeing field: %s", dict(zip(FIELDS, model.weights()[0].round(1).tolist())))
-    return model.score(pairs)
+    return MatchModel.fit({row[:-1]: row[-1] for row in sorted(patterns)}, all_pairs, u)
+
+
+def _smoothed_share(part: float, whole: float) -> float:
+    """A share that is never 0 or 1, so that its odds are finite."""
+    return (part + 0.5) / (whole + 1)
 
 
 def _comparable(landed: DataFrame) -> DataFrame:
-    """Each account's current values in the form in which they are compared."""
+    """Each account's current values in the form in which they are compared, under a numeric ``id``."""
     email = email_key(F.col("email"))
-    return accounts.current(landed, "full_name", "address", "zip", "email", "phone", "age").select(
+    return accounts.current(landed, "record_id", "full_name", "address", "zip", "email", "phone", "age").select(
+        F.col("record_id").alias("id"),
         "username",
         F.lower(tidy(F.col("full_name"))).alias("name"),
         F.concat("zip", F.lit("\n"), F.lower(tidy(F.col("address")))).alias("address"),
@@ -113,20 +129,29 @@ def _comparable(landed: DataFrame) -> DataFrame:
 
 def _exact_candidates(people: DataFrame) -> DataFrame:
     """Each account ``b`` with the first account ``a`` that shares a set of fields with it."""
-    field_sets = [
-        names for size in range(1, len(FIELDS) + 1) for names in combinations(FIELDS, size) if set(names) & set(IDENTIFIERS)
+    every_set = (names for size in range(1, len(FIELDS) + 1) for names in combinations(FIELDS, size))
+    keys = [
+        F.when(reduce(and_, (F.col(name).isNotNull() for name in names)), F.xxhash64(*names))
+        for names in every_set
+        if set(names) & set(IDENTIFIERS)
     ]
-    keys = [F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(number), *names)) for number, names in enumerate(field_sets)]
-    blocks = people.select(F.explode(F.array(*keys)).alias("block"), F.col("username").alias("b")).dropna()
+
+    def value_id(name: str) -> Column:
+        """Null for an identifier that nobody else has, which spares most of the sets."""
+        hashed = F.xxhash64(F.lit(name), name)
+        counts = F.array_contains("shared_values", hashed) if name in IDENTIFIERS else F.col(name).isNotNull()
+        return F.when(counts, hashed).alias(name)
+
+    hashed_people = people.select(F.col("id").alias("b"), *map(value_id, FIELDS))
+    blocks = hashed_people.select(F.explode(F.array(*keys)).alias("block"), "b").dropna()
     firsts = blocks.groupBy("block").agg(F.min("b").alias("a"), F.count("*").alias("size")).where(F.col("size") > 1)
     return salted_join(blocks, firsts, ["block"], "inner").where(F.col("a") != F.col("b")).select("a", "b")
 
 
 def _near_name_candidates(people: DataFrame) -> DataFrame:
     """The first accounts ``a`` and ``b`` of two similar names that share an identifier."""
-    held = people.unpivot(["username", "name"], list(IDENTIFIERS), "field", "value").dropna()
-    firsts = held.groupBy(F.xxhash64("field", "value").alias("block"), "name").agg(F.min("username").alias("first"))
-    firsts = materialize(firsts, "first-of-name")
+    held = people.select("id", "name", F.explode("shared_values").alias("block")).dropna()
+    firsts = materialize(held.groupBy("block", "name").agg(F.min("id").alias("first")), "first-of-name")
     pairs = near_pairs(firsts, ["block"], "name")
     for side in "ab":
         pairs = pairs.join(firsts.toDF("block", f"text_{side}", side), ["block", f"text_{side}"])
@@ -136,12 +161,12 @@ def _near_name_candidates(people: DataFrame) -> DataFrame:
 def _compare(candidates: DataFrame, people: DataFrame) -> DataFrame:
     pairs = candidates
     for side in "ab":
-        person = people.select(F.col("username").alias(side), F.struct(*FIELDS).alias(f"of_{side}"))
+        person = people.select(F.col("id").alias(side), F.struct("username", *FIELDS).alias(f"of_{side}"))
         pairs = salted_join(pairs, person, [side], "inner", sample=candidates)
     agrees = {name: F.col("of_a")[name] == F.col("of_b")[name] for name in FIELDS}
     agrees["name"] = F.levenshtein("of_a.name", "of_b.name", MOST_EDITS) >= 0
     return pairs.select(
-        F.col("a").alias("username_a"),
-        F.col("b").alias("username_b"),
+        F.least("of_a.username", "of_b.username").alias("username_a"),
+        F.greatest("of_a.username", "of_b.username").alias("username_b"),
         *(agreement.eqNullSafe(True).alias(f"{name}_agrees") for name, agreement in agrees.items()),
     )

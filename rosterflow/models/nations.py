@@ -53,7 +53,8 @@ class NationModel:
             rows = self._cells.join(rows.withColumn("cell", cell)).select(*rows.columns, answer)
             answers.append(rows.columns[-1])
         overall = self._cells.table.where(F.col("cell") == _WHOLE_GLOBE).select("guess").scalar()
-        return rows.select(*located.columns, F.coalesce(F.greatest(*answers)["guess"], overall).alias("predicted_nation"))
+        surest = F.greatest(*answers)["guess"]
+        return rows.select(*located.columns, F.coalesce(surest, overall).alias("predicted_nation"))
 
 
 def suggest_nations(landed: DataFrame, countries: DataFrame, trained_until: datetime, model_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.constants import constant
 from rosterflow.functions.geo import AXES, unit_vector
 from rosterflow.schemas import DOUBLE, INT, record
 from rosterflow.sinks.commits import SnapshotTable
@@ -52,7 +53,8 @@ class Segments:
         return cls(np.array(rows).reshape(-1, 4)[:, 1:])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        centres = spark.range(1, numPartitions=1).select(F.posexplode(_literal(self.centres)).alias("cluster_id", "centre"))
+        numbered = F.posexplode(_literal(self.centres)).alias("cluster_id", "centre")
+        centres = spark.range(1, numPartitions=1).select(numbered)
         SnapshotTable(spark, path, _CENTRES).replace(
             centres.withColumns({axis: F.col("centre")[at] for at, axis in enumerate(AXES)})
         )
@@ -68,8 +70,12 @@ class Segments:
     def _nearest(self) -> Column:
         if not len(self.centres):
             return F.lit(None).cast("int")
-        squares = (" + ".join(f"({a} - {c!r}D) * ({a} - {c!r}D)" for a, c in zip(AXES, centre)) for centre in self.centres.tolist())
-        distances = F.expr(f"array({', '.join(squares)})")
+
+        def squared_distance(centre: list[float]) -> str:
+            return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(AXES, centre))
+
+        # As SQL text the hundreds of terms take one call to the JVM, in every pass of the fit.
+        distances = F.expr(f"array({', '.join(map(squared_distance, self.centres.tolist()))})")
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -95,4 +101,4 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
 
 
 def _literal(matrix: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(matrix.tolist())), "array<array<double>>")
+    return constant(matrix.tolist(), "array<array<double>>")

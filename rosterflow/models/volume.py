@@ -36,7 +36,8 @@ def forecast_week(landed: DataFrame, cutoff: datetime) -> DataFrame:
     history = _with_empty_hours(hourly.where(F.col("week") < 0))
 
     known = hourly.groupBy("slot").agg(
-        sum_if(F.col("week") == 0, "rows").alias("actual_rows"), sum_if(F.col("week") == -1, "rows").alias("week_before_rows")
+        sum_if(F.col("week") == 0, "rows").alias("actual_rows"),
+        sum_if(F.col("week") == -1, "rows").alias("week_before_rows"),
     )
     slots = landed.sparkSession.range(WEEK_HOURS, numPartitions=1).toDF("slot")
     week = slots.join(known, "slot", "left").join(_hour_factors(history), "slot", "left")

@@ -30,7 +30,9 @@ def clean(profiles: DataFrame, seen_at: str = "msg_time") -> DataFrame:
         "longitude": F.when(on_globe(), F.col("longitude")),
         "registered_date": F.when(registered <= F.col(seen_at), registered),
     }
-    return profiles.withColumns(changes).where(any_field(lambda field: field.isNotNull()))
+    others = [name for name in profiles.columns if name not in changes]
+    cleaned = select_once(profiles, others, [value.alias(name) for name, value in changes.items()])
+    return cleaned.where(any_field(lambda field: field.isNotNull())).select(*profiles.columns)
 
 
 def judge(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Joins of many rows to a table with one row per key, safe when a single key holds most rows."""
+"""Joins that stay balanced when a single key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,24 +59,39 @@ def salted_join(
     if rows.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
-        hot = _hot_keys(rows if sample is None else sample, keys)
-        if not hot:
-            return rows.join(table, list(keys), how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(_key_hash(rows, keys).isin(hot), min(4 * partitions, _MOST_SALTS)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+        salts = _salts_per_key(rows if sample is None else sample, keys, hot_key_rows(rows))
+    return _join_with_salts(rows, table, keys, how, salts, F.spark_partition_id())
+
 
+def many_to_many_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """An inner join in which both sides repeat their keys.
+
+    The result of a key grows with the square of its rows, so far smaller keys count as hot than in
+    :func:`salted_join`, and they are spread by ``row_id`` because they may well lie in one partition.
+    """
+    salts = _salts_per_key(rows, keys, math.isqrt(hot_key_rows(rows)))
+    return _join_with_salts(rows, others, keys, "inner", salts, F.hash(row_id))
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash of the keys in the types that ``rows`` gives them, so that it agrees on both sides."""
-    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+def _join_with_salts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column | None, spread: Column
+) -> DataFrame:
+    if salts is None:
+        return rows.join(table, list(keys), how)
+    salted = rows.withColumn(_SALT, F.pmod(spread, salts))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    threshold = hot_key_rows(rows)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
-    counts = rows.select(*keys).sample(fraction, seed=1).groupBy(_key_hash(rows, keys).alias("key")).count()
-    hottest = counts.where(F.col("count") >= fraction * threshold).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    return [row.key for row in hottest.collect()]
+def _salts_per_key(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:
+    """Over how many salts to spread a row's key, or None if no key has ``hot_rows`` rows."""
+    # The keys are hashed in the types that ``rows`` gives them, so that both sides of the join agree.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
+    counts = rows.select(*keys).sample(fraction, seed=1).groupBy(key_hash.alias("key")).count()
+    hottest = counts.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    hot = [row.key for row in hottest.collect()]
+    if not hot:
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(key_hash.isin(hot), min(4 * partitions, _MOST_SALTS)).otherwise(1)

@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rosterflow.functions import json_text
 from rosterflow.functions.hashing import postcode_hash
@@ -43,7 +43,7 @@ def parse(responses: DataFrame) -> DataFrame:
         F.when(F.col("status").isNull(), "no_reply")
         .when(~is_ok(), "bad_status")
         .when(first_user().isNotNull(), None)
-        .when(json_text.is_sound(json_text.parse_object(body, record())), "no_result")
+        .when(json_text.document(json_text.parse_document(body, record(results=TEXT))).isNotNull(), "no_result")
         .otherwise("bad_body")
     )
     return with_users.withColumn("reason", reason)
@@ -56,7 +56,7 @@ def first_user() -> Column:
 
 def result_texts(body: Column) -> Column:
     """The elements of a body's ``results`` as text."""
-    return _parse_body(body, TEXT)["results"]
+    return json_text.document(_parse_body(body, TEXT))["results"]
 
 
 def flatten(user: Column) -> list[Column]:
@@ -110,8 +110,8 @@ def to_outcomes(responses: DataFrame) -> DataFrame:
     accepted = F.col("reason").isNull()
     users = parse(responses).select(*REJECT.names, first_user().alias("user"))
     flat = users.select(*REJECT.names, *flatten(F.col("user")))
-    outcomes = flat.withColumns({"body": F.when(~accepted, F.col("body")), "msg_value": F.when(accepted, message_value())})
-    return outcomes.select(*REJECT.names, "msg_value")
+    either = {"body": F.when(~accepted, F.col("body")), "msg_value": F.when(accepted, message_value())}
+    return flat.withColumns(either).select(*REJECT.names, "msg_value")
 
 
 def complete_profiles(responses: DataFrame) -> DataFrame:
@@ -129,8 +129,8 @@ def complete_profiles(responses: DataFrame) -> DataFrame:
     return complete.select("request_id", *flatten(F.col("user"))).dropna(subset=["latitude", "longitude"])
 
 
-def _parse_body(body: Column, element) -> Column:
-    return json_text.parse_object(body, record(results=ArrayType(element)))
+def _parse_body(body: Column, element: DataType) -> Column:
+    return json_text.parse_document(body, record(results=ArrayType(element)))
 
 
 def _users(body: Column, parsed: Column, user_schema: StructType) -> Column:
@@ -141,7 +141,7 @@ def _users(body: Column, parsed: Column, user_schema: StructType) -> Column:
         return F.when(json_text.marked_type(marked) == "object", user)
 
     one_by_one = F.zip_with(result_texts(body), result_texts(json_text.mark_strings(body)), parse_element)
-    return F.when(json_text.has_fault(parsed), one_by_one).otherwise(parsed["results"])
+    return F.when(json_text.has_fault(parsed), one_by_one).otherwise(json_text.document(parsed)["results"])
 
 
 def _leaves(value: Column, schema: StructType) -> Iterator[Column]:

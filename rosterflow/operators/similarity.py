@@ -1,73 +1,127 @@
 """An exact join of texts that lie within two edits of each other, without comparing all pairs.
 
-Cut a text into five segments. Two edits leave at least three of them untouched, and these appear in the
-other text at almost the same places. Each text is therefore keyed by what remains after dropping any two
-segments, and only texts that share a key are compared. This extends the partition filter of Li, Deng, Wang
-and Feng, "Pass-Join" (2011); keys of three segments stay selective when texts begin alike, as names with
-titles do.
+Cut a text into four segments. Two edits leave at least two of them untouched, and these appear in the other
+text at almost the same places (Li, Deng, Wang and Feng, "Pass-Join", 2011). So each text is filed in one
+bucket for every way of keeping two segments, and is compared only with the texts in its buckets.
+
+Many texts can share two segments, as all the Mr. Johns of one tower block do. A crowded bucket is therefore
+split again in the same way, by the segments that were left over. This goes on until the bucket is small, or
+until so little is left over that all its texts match. The work thus grows with the texts and the matches.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.constants import constant
+from rosterflow.operators.joins import Lookup
+from rosterflow.storage import materialize
+
 MOST_EDITS = 2
 
-_SEGMENTS = 5
+_SEGMENTS = 4
+_EDITED_SEGMENTS = list(combinations(range(_SEGMENTS), 2))
 
 
-def near_pairs(texts: DataFrame, block: Sequence[str], column: str) -> DataFrame:
+def near_pairs(texts: DataFrame, block: Sequence[str], column: str, crowd: int = 64) -> DataFrame:
     """Each pair of different texts of one block with an edit distance of 1 or 2, once.
 
     ``texts`` holds distinct, non-null values of ``block`` and ``column``, and is read several times. The
     result has the ``block`` columns, ``text_a``, ``text_b`` and ``distance``. Edits count code points.
+    Buckets of more than ``crowd`` texts are split, which affects the speed but never the result.
     """
+    # Ids and buckets are hashes, which keeps the shuffles narrow. A collision can only add a candidate.
     items = texts.select(*block, F.col(column).alias("text"), F.xxhash64(*block, column).alias("id"))
-    shorter = _keys(items, block, [(first, second, 0, 0) for first, second in combinations(range(_SEGMENTS), 2)])
-    longer = _keys(items, block, list(_probes()))
-
-    # Keys and ids are hashes, which keeps the wide shuffle narrow. A collision can only add a candidate.
-    matches = shorter.toDF("key", "id_a").join(longer.toDF("key", "id_b"), "key")
-    candidates = matches.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
+    pairs = _candidates(items.select("id", F.xxhash64(*block).alias("bucket"), F.col("text").alias("rest")), crowd)
     for side in "ab":
         item = F.struct(F.struct(*block).alias("block"), "text")
-        candidates = candidates.join(items.select(F.col("id").alias(f"id_{side}"), item.alias(side)), f"id_{side}")
+        pairs = pairs.join(items.select(F.col("id").alias(f"id_{side}"), item.alias(side)), f"id_{side}")
 
     once = (F.col("id_a") < F.col("id_b")) | (F.col("a.text") < F.col("b.text"))
-    pairs = candidates.where(once & (F.col("a.block") == F.col("b.block"))).select(
+    measured = pairs.where(once & (F.col("a.block") == F.col("b.block"))).select(
         "a.block.*",
         F.col("a.text").alias("text_a"),
         F.col("b.text").alias("text_b"),
         F.levenshtein("a.text", "b.text", MOST_EDITS).alias("distance"),
     )
-    return pairs.where(F.col("distance") > 0)
+    return measured.where(F.col("distance") > 0)
+
+
+def _candidates(entries: DataFrame, crowd: int) -> DataFrame:
+    """The distinct ``id_a`` and ``id_b`` of the entries that match.
+
+    Each text takes part twice: it is *filed* as the shorter of a pair, and *probes* as the one that is
+    longer by ``growth``.
+    """
+    filed = entries.withColumn("growth", F.lit(0))
+    probes = entries.withColumn("growth", F.explode(F.sequence(F.lit(0), F.least(F.length("rest"), F.lit(MOST_EDITS)))))
+    matches = []
+    while True:
+        filed, probes = _split(filed, with_shifts=False), _split(probes, with_shifts=True)
+        sizes = filed.where(F.col("can_split")).groupBy("bucket").count()
+        crowded = materialize(sizes.where(F.col("count") > crowd).select("bucket"), "crowded-buckets")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, matches, _compare(filed, probes)).distinct()
+        in_crowd = Lookup(crowded, ["bucket"])
+        matches.append(_compare(in_crowd.join(filed, "left_anti"), in_crowd.join(probes, "left_anti")))
+        filed = materialize(in_crowd.join(filed, "left_semi"), "crowded-texts")
+        probes = materialize(in_crowd.join(probes, "left_semi"), "crowded-probes")
+
+
+def _split(entries: DataFrame, with_shifts: bool) -> DataFrame:
+    """One entry for each way of editing two segments: the others narrow its ``bucket``, these are its ``rest``."""
+    ways = constant([_ways(growth, with_shifts) for growth in range(MOST_EDITS + 1)], "array<array<array<int>>>")
+    growth, length = F.col("growth"), F.col("shorter_length")
+    first, second, shift = (F.col("way")[at] for at in range(3))
+
+    def start_of(segment: Column) -> Column:
+        return (length * segment / _SEGMENTS).cast("int")
+
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + shift,
+        start_of(second) + shift,
+        start_of(second + 1) + growth,
+        length + growth,
+    ]
+    head, first_edited, middle, second_edited, tail = (
+        F.substr("rest", start + 1, end - start) for start, end in zip(cuts, cuts[1:])
+    )
+    measured = entries.withColumn("shorter_length", F.length("rest") - growth)
+    return measured.withColumn("way", F.explode(ways[growth])).select(
+        "id",
+        F.xxhash64("bucket", length, first, second, head, middle, tail).alias("bucket"),
+        F.concat(first_edited, second_edited).alias("rest"),
+        "growth",
+        (cuts[2] - cuts[1] + cuts[4] - cuts[3] > MOST_EDITS).alias("can_split"),
+    )
 
 
-def _probes() -> Iterator[tuple[int, int, int, int]]:
-    """How a text may derive from one that isn't longer: ``(first, second, growth, shift)``.
+def _ways(growth: int, with_shifts: bool) -> list[tuple[int, int, int]]:
+    """The ``(first, second, shift)`` by which two edits can make a text longer by ``growth``.
 
-    The segments ``first`` and ``second`` were edited and the text grew by ``growth``. What lies between
-    them moved by ``shift``. Two edits in one segment are covered by dropping it with a neighbour.
+    The segments ``first`` and ``second`` were edited, and what lies between them moved by ``shift``. Two
+    edits in one segment are covered by taking it together with a neighbour.
     """
-    for first, second in combinations(range(_SEGMENTS), 2):
-        for growth in range(MOST_EDITS + 1):
-            shifts = [0] if second == first + 1 else [shift for shift in (-1, 0, 1) if abs(growth - shift) <= 1]
-            yield from ((first, second, growth, shift) for shift in shifts)
-
-
-def _keys(items: DataFrame, block: Sequence[str], ways: list[tuple[int, int, int, int]]) -> DataFrame:
-    """One ``key`` per item and way, with the item's ``id``."""
-    constant = F.from_json(F.lit(str([list(way) for way in ways])), "array<array<int>>")
-    rows = items.select("id", "text", F.length("text").alias("length"), F.xxhash64(*block).alias("block"))
-    first, second, growth, shift = (F.col("way")[at] for at in range(4))
-    original_length = F.col("length") - growth
-
-    def stretch(start_segment, end_segment, moved_by):
-        start, end = ((original_length * segment / _SEGMENTS).cast("int") for segment in (start_segment, end_segment))
-        return F.substr("text", start + moved_by + 1, end - start)
-
-    kept = stretch(0, first, 0), stretch(first + 1, second, shift), stretch(second + 1, _SEGMENTS, growth)
-    key = F.xxhash64("block", original_length, first, second, *kept)
-    return rows.withColumn("way", F.explode(constant)).where(original_length >= 0).select(key.alias("key"), "id")
+    shifts = [shift for shift in (-1, 0, 1) if abs(growth - shift) <= 1]
+    return [
+        (first, second, shift)
+        for first, second in _EDITED_SEGMENTS
+        for shift in (shifts if with_shifts and second > first + 1 else [0])
+    ]
+
+
+def _compare(filed: DataFrame, probes: DataFrame) -> DataFrame:
+    """The ids of the entries that share a bucket and have similar rests."""
+    a, b = (
+        side.select("bucket", "id", "rest").toDF("bucket", f"id_{name}", f"rest_{name}")
+        for name, side in (("a", filed), ("b", probes))
+    )
+    # Spark's size estimate overlooks that each text has many entries, and would broadcast too much.
+    neighbours = a.hint("shuffle_hash").join(b, "bucket")
+    similar = neighbours.where(F.levenshtein("rest_a", "rest_b", MOST_EDITS) > 0)
+    return similar.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))

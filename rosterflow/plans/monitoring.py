@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.operators.messages import decode_fields
 from rosterflow.reports import api, delivery, drift, exposure, quality, sketches, topic
 from rosterflow.sources.tables import Tables
 
@@ -18,6 +19,17 @@ def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.outages(tables["fetch_requests"], tables["api_responses"])
 
 
+def calls_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls whose failure may pass, as a table of requests to fetch again."""
+    tables = Tables(spark, data_dir)
+    return api.calls_worth_retrying(tables["fetch_requests"], tables["api_responses"])
+
+
+def ingest_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ingest run, with its overlap with earlier runs and the scheduled runs missed before it."""
+    return api.run_schedule(Tables(spark, data_dir)["fetch_requests"])
+
+
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type that the API sends, and since when."""
     return drift.response_leaves(Tables(spark, data_dir)["api_responses"])
@@ -54,6 +66,11 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.lateness(Tables(spark, data_dir)["topic_messages"])
 
 
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sends were delivered more than once, per topic and day."""
+    return topic.redeliveries(Tables(spark, data_dir)["topic_messages"])
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that producers send, including those that landing drops."""
     return drift.message_keys(Tables(spark, data_dir)["topic_messages"])
@@ -98,3 +115,11 @@ def postcode_hash_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts could be singled out by city, gender and age."""
     return exposure.reidentification(Tables(spark, data_dir)["landed_profiles"])
+
+
+def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each erasure request, the rows that it still names in the landed table, the legacy table and the log."""
+    tables = Tables(spark, data_dir)
+    log = decode_fields(tables["topic_messages"], ["username", "email"], keep=())
+    stores = {"landed": tables["landed_profiles"], "legacy": tables["legacy_profiles"], "topic": log}
+    return exposure.rows_per_erasure(tables["erasure_requests"], stores)

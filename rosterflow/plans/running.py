@@ -47,7 +47,7 @@ def stream_account_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts on the topic that the landed table has never seen."""
     tables = Tables(spark, data_dir)
-    new_accounts = NewAccounts(spark, fresh_folder(spark, "new-accounts"), tables["landed_profiles"])
+    new_accounts = NewAccounts(spark, fresh_folder(spark, "new-accounts"), lambda: tables["landed_profiles"])
     return new_accounts.catch_up(tables.profile_stream())
 
 

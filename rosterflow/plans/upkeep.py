@@ -13,8 +13,6 @@ from rosterflow.sinks.commits import replace_table
 from rosterflow.sources.tables import Tables
 from rosterflow.storage import fresh_folder, write_new
 
-MASKING_KEY_VARIABLE = "ROSTERFLOW_MASKING_KEY"
-
 LAST_EXPORT = datetime(2025, 4, 1, tzinfo=timezone.utc)
 RETENTION_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
@@ -68,7 +66,7 @@ def masked_export(spark: SparkSession, data_dir: str, key: bytes | None = None)
     The key defaults to ``ROSTERFLOW_MASKING_KEY``. Without that too, a random one is used that ends with
     the process, so that nobody can ever link the export to another.
     """
-    key = key or os.environ.get(MASKING_KEY_VARIABLE, "").encode() or _throwaway_key()
+    key = key or os.environ.get(privacy.MASKING_KEY_VARIABLE, "").encode() or _throwaway_key()
     return write_new(privacy.mask(Tables(spark, data_dir)["landed_profiles"], key), fresh_folder(spark, "export"))
 
 

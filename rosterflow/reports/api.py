@@ -1,4 +1,4 @@
-"""How well the profile API answers."""
+"""How well the profile API answers, and how well the calls to it keep their schedule."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from rosterflow.functions.instants import HOUR, MINUTE, millis_between, period_number, period_start
 from rosterflow.functions.numbers import sum_if
 from rosterflow.operators.joins import Lookup
-from rosterflow.operators.ordered import OrderedGroups, running_sum
+from rosterflow.operators.ordered import OrderedGroups, greatest_before, previous, running_sum
+from rosterflow.operators.responses import parse
 from rosterflow.storage import materialize
 
+# Request Timeout, Too Early and Too Many Requests: the client errors that the same call may not get again.
+_PASSING_CLIENT_ERRORS = (408, 425, 429)
+
 
 def health_by_hour(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Success rate and exact median and 95th-percentile wait, per endpoint and hour of request.
@@ -20,7 +24,9 @@ def health_by_hour(requests: DataFrame, responses: DataFrame) -> DataFrame:
     wait = F.when(F.col("status").isNotNull(), millis_between("requested_at", "received_at"))
     calls = _with_reply(requests, responses).withColumns({"hour": period_number("requested_at", HOUR), "wait": wait})
     histogram = calls.groupBy(*keys, "wait").agg(
-        F.count("*").alias("requests"), F.count("wait").alias("answered"), F.count_if(F.col("status") == 200).alias("ok")
+        F.count("*").alias("requests"),
+        F.count("wait").alias("answered"),
+        F.count_if(F.col("status") == 200).alias("ok"),
     )
     in_hour = Window.partitionBy(*keys)
     ranked = histogram.withColumns(
@@ -59,9 +65,7 @@ def outages(requests: DataFrame, responses: DataFrame, slot_seconds: int = 5 * M
     bad_slots = materialize(numbered.where(~F.col("is_good")).select("slot", "outage"), "bad-slots")
 
     hit = Lookup(bad_slots, ["slot"]).join(per_run, "inner")
-    runs = hit.groupBy("outage", "run_id").agg(
-        F.sum("requests").alias("requests"), F.sum("failed").alias("failed")
-    )
+    runs = hit.groupBy("outage", "run_id").agg(F.sum("requests").alias("requests"), F.sum("failed").alias("failed"))
     totals = runs.groupBy("outage").agg(
         F.sum("requests").alias("requests"),
         F.sum("failed").alias("failed"),
@@ -75,7 +79,44 @@ def outages(requests: DataFrame, responses: DataFrame, slot_seconds: int = 5 * M
     return periods.join(totals, "outage").drop("outage")
 
 
+def calls_worth_retrying(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The calls that failed for a ``cause`` that may pass, as a table of requests to fetch into a new folder.
+
+    The causes are ``never_stored``, ``no_reply``, ``bad_body``, ``server_error`` and ``try_later``. A call
+    that was refused for good, or properly answered without a result, would only fail again.
+    """
+    status, reason = F.col("status"), F.col("reason")
+    replies = parse(responses).select("request_id", "status", "reason", F.lit(True).alias("is_stored")).distinct()
+    cause = (
+        F.when(F.col("is_stored").isNull(), "never_stored")
+        .when(reason.isin("no_reply", "bad_body"), reason)
+        .when(status.between(500, 599), "server_error")
+        .when(status.isin(*_PASSING_CLIENT_ERRORS), "try_later")
+    )
+    calls = requests.join(replies, "request_id", "left")
+    return calls.select("request_id", "url", "run_id", "status", cause.alias("cause")).dropna(subset="cause")
+
+
+def run_schedule(requests: DataFrame, interval_seconds: int = 5 * MINUTE) -> DataFrame:
+    """Each ingest run, from its first call to its last, against a schedule of one run at a time.
+
+    ``overlap_ms`` is how long earlier runs went on after it began, and ``missed_before`` how many
+    scheduled intervals passed without any run beginning since the run before it.
+    """
+    runs = requests.groupBy("run_id").agg(
+        F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at"), F.count("*").alias("calls")
+    )
+    in_order = OrderedGroups.of(materialize(runs, "runs"), [], ["started_at", "run_id"])
+    placed = in_order.add(before=previous("started_at"), busy_until=greatest_before(F.col("ended_at"))).rows()
+    slot, slot_before = (period_number(start, interval_seconds) for start in ("started_at", "before.started_at"))
+    return placed.select(
+        *runs.columns,
+        F.greatest(millis_between("started_at", "busy_until"), F.lit(0)).alias("overlap_ms"),
+        F.greatest(slot - slot_before - 1, F.lit(0)).alias("missed_before"),
+    )
+
+
 def _with_reply(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each call with the ``status`` and ``received_at`` of its reply, if it has one."""
-    replies = responses.groupBy("request_id").agg(F.max("status").alias("status"), F.max("received_at").alias("received_at"))
+    replies = responses.groupBy("request_id").agg(*(F.max(name).alias(name) for name in ("status", "received_at")))
     return requests.join(replies, "request_id", "left")

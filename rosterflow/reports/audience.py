@@ -19,7 +19,9 @@ def demographics(landed: DataFrame) -> DataFrame:
     keys = ["nation", "gender", "age_band"]
     age = F.when(F.col("age") >= 0, F.col("age"))
     current = accounts.current(landed, "nation", "gender", "age").withColumn("age_band", age_band())
-    finest = current.groupBy(*keys).agg(F.count("*").alias("accounts"), F.sum(age).alias("years"), F.count(age).alias("aged"))
+    finest = current.groupBy(*keys).agg(
+        F.count("*").alias("accounts"), F.sum(age).alias("years"), F.count(age).alias("aged")
+    )
     cube = finest.cube(*keys).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("accounts").alias("accounts"),

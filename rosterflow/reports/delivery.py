@@ -34,7 +34,9 @@ def reconcile(receipts: DataFrame, messages: DataFrame) -> DataFrame:
         messages.select(*position, "msg_time"), allowMissingColumns=True
     )
     sides = both.groupBy(*position).agg(
-        F.min("send_id").alias("send_id"), F.min_by("sent_at", "send_id").alias("sent_at"), F.max("msg_time").alias("msg_time")
+        F.min("send_id").alias("send_id"),
+        F.min_by("sent_at", "send_id").alias("sent_at"),
+        F.max("msg_time").alias("msg_time"),
     )
     is_lost = F.col("msg_time").isNull()
     return sides.where(is_lost | F.col("send_id").isNull()).select(
@@ -48,7 +50,8 @@ def reconcile(receipts: DataFrame, messages: DataFrame) -> DataFrame:
 def latency_quantiles(receipts: DataFrame) -> DataFrame:
     """Estimated median and tail delivery times per topic and producer. Negative times are left out."""
     delivered = receipts.where(F.col("error_text").isNull() & (F.col("reported_at") >= F.col("sent_at")))
-    sends = delivered.select("send_id", "topic", "producer", millis_between("sent_at", "reported_at").alias("ms")).distinct()
+    latency = millis_between("sent_at", "reported_at")
+    sends = delivered.select("send_id", "topic", "producer", latency.alias("ms")).distinct()
     quantiles = F.percentile_approx("ms", [0.5, 0.95, 0.99], _QUANTILE_ACCURACY)
     return sends.groupBy("topic", "producer").agg(
         F.count("*").alias("sends"),

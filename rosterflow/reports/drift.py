@@ -24,7 +24,8 @@ def message_keys(messages: DataFrame) -> DataFrame:
     layout = json_text.skeleton(F.col("msg_value").cast("string")).alias("layout")
     layouts = messages.groupBy("topic", layout).agg(*_seen("msg_time"))
     entries = layouts.select("topic", *_SEEN, F.inline(_entries(json_text.mark_strings(F.col("layout")))))
-    keys = entries.groupBy("topic", F.col("key").alias("field_name"), json_text.marked_type(F.col("value")).alias("json_type"))
+    json_type = json_text.marked_type(F.col("value"))
+    keys = entries.groupBy("topic", F.col("key").alias("field_name"), json_type.alias("json_type"))
     return keys.agg(F.col("key").isin(*PROFILE_FIELDS).alias("declared"), *_seen_in_all("messages"))
 
 
@@ -62,8 +63,8 @@ def schema_losses(messages: DataFrame) -> DataFrame:
 
     def counts(name: str) -> Column:
         sent = F.col("sent")[name]
-        lost = F.count_if(sent & F.col(name).isNull())
-        declared, lossless = (lost if s[name].dataType != TEXT else F.lit(0).cast("bigint") for s in (DECLARED, LOSSLESS))
+        lost, nothing = F.count_if(sent & F.col(name).isNull()), F.lit(0).cast("bigint")
+        declared, lossless = (nothing if types[name].dataType == TEXT else lost for types in (DECLARED, LOSSLESS))
         return F.struct(
             F.lit(name).alias("field_name"),
             F.count_if(sent).alias("sent"),
@@ -88,7 +89,11 @@ def _open_objects(nodes: DataFrame, is_object: Column) -> DataFrame:
 
 
 def _seen(time_column: str) -> list[Column]:
-    return [F.count("*").alias("documents"), F.min(time_column).alias("first_seen"), F.max(time_column).alias("last_seen")]
+    return [
+        F.count("*").alias("documents"),
+        F.min(time_column).alias("first_seen"),
+        F.max(time_column).alias("last_seen"),
+    ]
 
 
 def _seen_in_all(count_name: str) -> list[Column]:

@@ -1,12 +1,17 @@
-"""How easily people in the landed table could be identified."""
+"""What is held about people, and how easily they could be identified from it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import sum_if
+from rosterflow.functions.profile import email_key, unless_blank
 from rosterflow.operators import accounts
 from rosterflow.operators.enrichment import with_zip
-from rosterflow.operators.joins import Lookup
+from rosterflow.operators.joins import Lookup, salted_join
+from rosterflow.storage import materialize
 
 
 def postcode_hashes(landed: DataFrame, places: DataFrame) -> DataFrame:
@@ -34,3 +39,29 @@ def reidentification(landed: DataFrame, safe_group: int = 5) -> DataFrame:
         sum_if(F.col("size") < safe_group, "size").alias("at_risk_accounts"),
     )
     return nations.withColumn("at_risk_share", F.col("at_risk_accounts") / F.col("accounts"))
+
+
+def rows_per_erasure(requests: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
+    """For each erasure request, the rows that it names in each store of profiles, as ``<store>_rows``.
+
+    Those are the rows with its username plus those with its email, less those with both. Each of the three
+    is counted before it is joined, so no request is ever paired with its rows.
+    """
+    person = [unless_blank(F.col("username")).alias("username"), email_key(F.col("email")).alias("email")]
+    tagged = (rows.select(*person, F.lit(name).alias("store")) for name, rows in stores.items())
+    per_store = (F.count_if(F.col("store") == name).alias(name) for name in stores)
+    held = materialize(reduce(DataFrame.union, tagged).groupBy("username", "email").agg(*per_store), "rows-held")
+
+    asked = requests.select("erasure_id", "requested_at", *person)
+    counted = asked
+    for term, keys in {"by_username": ["username"], "by_email": ["email"], "by_both": ["username", "email"]}.items():
+        counts = held.groupBy(*keys).agg(F.struct(*(F.sum(name).alias(name) for name in stores)).alias(term))
+        counted = salted_join(counted, counts, keys, sample=asked)
+
+    def rows_in(store: str) -> Column:
+        by_username, by_email, by_both = (
+            F.coalesce(F.col(term)[store], F.lit(0)) for term in ("by_username", "by_email", "by_both")
+        )
+        return (by_username + by_email - by_both).alias(f"{store}_rows")
+
+    return counted.select("erasure_id", "requested_at", *map(rows_in, stores))

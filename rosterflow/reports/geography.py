@@ -27,7 +27,8 @@ def density_map(landed: DataFrame) -> DataFrame:
         grid_index("latitude", finest).alias("row"), grid_index("longitude", finest).alias("column"), "nation"
     ).count()
 
-    zoomed = counts.select("*", F.posexplode(F.lit([size / finest for size in ZOOM_CELL_DEGREES])).alias("zoom", "width"))
+    widths = F.lit([size / finest for size in ZOOM_CELL_DEGREES])
+    zoomed = counts.select("*", F.posexplode(widths).alias("zoom", "width"))
     cell = {"cell_row": F.floor(F.col("row") / F.col("width")), "cell_col": F.floor(F.col("column") / F.col("width"))}
     nations = zoomed.groupBy("zoom", *(index.cast("int").alias(name) for name, index in cell.items()), "nation").agg(
         F.sum("count").alias("accounts")

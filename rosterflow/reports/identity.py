@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.profile import email_key, has_account, phone_key
 from rosterflow.operators import accounts
 from rosterflow.operators.components import connected_components
-from rosterflow.operators.joins import salted_join
+from rosterflow.operators.joins import many_to_many_join, salted_join
 from rosterflow.operators.similarity import near_pairs
 from rosterflow.storage import materialize
 
@@ -29,10 +29,12 @@ def duplicate_pairs(landed: DataFrame) -> DataFrame:
     pairs = near_pairs(names, _HOME, "name").union(namesakes)
     for side in "ab":
         named = neighbours.select(*_HOME, F.col("name").alias(f"text_{side}"), F.col("username").alias(side))
-        pairs = salted_join(named, pairs, [*_HOME, f"text_{side}"], "inner")
+        pairs = many_to_many_join(named, pairs, [*_HOME, f"text_{side}"], row_id=side)
 
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("username_a"), F.greatest("a", "b").alias("username_b"), F.col("distance").alias("name_distance")
+        F.least("a", "b").alias("username_a"),
+        F.greatest("a", "b").alias("username_b"),
+        F.col("distance").alias("name_distance"),
     )
 
 
@@ -48,6 +50,9 @@ def linked_groups(landed: DataFrame) -> DataFrame:
     edges = salted_join(contacts, shared, ["contact"], "inner").select(F.col("username").alias("a"), "b")
 
     groups = connected_components(edges).withColumnRenamed("node", "username")
-    return held.select("username").distinct().join(groups, "username", "left").select(
-        "username", F.coalesce("component", "username").alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")
+    everyone = held.select("username").distinct()
+    return everyone.join(groups, "username", "left").select(
+        "username",
+        F.coalesce("component", "username").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )

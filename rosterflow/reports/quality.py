@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from rosterflow.functions.hashing import digest_of_texts
 from rosterflow.functions.instants import HOUR, period_number, period_start, utc_date
 from rosterflow.functions.numbers import sum_if
 from rosterflow.functions.profile import any_field, has_one_at_sign, plausible_age
@@ -12,17 +13,22 @@ from rosterflow.storage import materialize
 
 _WEEK_DAYS = 7
 
+# To be counted together, the values of all fields share three columns: one for each family of types.
+_SLOT_TYPES = {"text": TEXT, "whole": LONG, "real": DOUBLE}
+_SLOT_OF_TYPE = {TEXT: "text", INT: "whole", INSTANT: "whole", DOUBLE: "real"}
+
 
 def column_profile(landed: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values, the top value's rows, blanks and lengths for each profile field."""
+    """Nulls, exact distinct values, the top value's rows, blanks and lengths for each profile field.
+
+    One scan counts every value of every field, and all the figures are taken from those counts.
+    """
 
     def cell(number: int, field: StructField) -> Column:
         value = F.unix_micros(field.name) if field.dataType == INSTANT else F.col(field.name)
-        slots = {"text": (TEXT, [TEXT]), "whole": (LONG, [INT, INSTANT]), "real": (DOUBLE, [DOUBLE])}
-        return F.struct(
-            F.lit(number).alias("field_no"),
-            *((value if field.dataType in takes else F.lit(None)).cast(kind).alias(slot) for slot, (kind, takes) in slots.items()),
-        )
+        slots = dict.fromkeys(_SLOT_TYPES, F.lit(None)) | {_SLOT_OF_TYPE[field.dataType]: value}
+        typed = (slots[slot].cast(data_type).alias(slot) for slot, data_type in _SLOT_TYPES.items())
+        return F.struct(F.lit(number).alias("field_no"), *typed)
 
     cells = landed.select(F.inline(F.array(*(cell(number, field) for number, field in enumerate(LOSSLESS)))))
     values = cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
@@ -58,8 +64,10 @@ def violations(landed: DataFrame) -> DataFrame:
     verdicts = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
     broken = landed.select("record_id", F.explode(verdicts).alias("rule_name")).dropna()
 
-    # Joining on the id and not on the content keeps a huge group of copies out of any one task.
-    originals = landed.groupBy(*PROFILE_FIELDS, "landed_at").agg(F.min("record_id").alias("record_id"))
+    # No text is shuffled. Joining on the id and not on the content keeps a huge group of copies out of any one task.
+    numbers = [name for name in PROFILE_FIELDS if name not in TEXT_FIELDS]
+    copies = landed.groupBy("landed_at", *numbers, digest_of_texts(TEXT_FIELDS))
+    originals = copies.agg(F.min("record_id").alias("record_id"))
     repeated = landed.select("record_id").join(originals, "record_id", "left_anti")
     return broken.union(repeated.withColumn("rule_name", F.lit("repeated_row")))
 
@@ -80,7 +88,8 @@ def mix_drift(landed: DataFrame, fields: tuple[str, ...] = ("nation", "gender",
 
     difference = F.abs(F.col("on_day") / F.col("day_rows") - F.col("in_baseline") / F.col("baseline_rows"))
     return comparable.groupBy(*keys, "day_rows", "baseline_rows").agg(
-        F.least(F.sum(difference) / 2, F.lit(1.0)).alias("drift"), F.count_if(F.col("in_baseline") == 0).alias("new_values")
+        F.least(F.sum(difference) / 2, F.lit(1.0)).alias("drift"),
+        F.count_if(F.col("in_baseline") == 0).alias("new_values"),
     )
 
 
@@ -93,7 +102,8 @@ def volume_alerts(landed: DataFrame, factor: int = 3) -> DataFrame:
     """Flag hours with ``factor`` times fewer or more rows than the median of that hour the week before."""
     hourly = hourly_volume(landed)
     span = hourly.select((F.min("hour") + 24 * _WEEK_DAYS).alias("first"), F.max("hour").alias("last"))
-    days = span.where(F.col("first") <= F.col("last")).withColumn("start", F.explode(F.sequence("first", "last", F.lit(24))))
+    span = span.where(F.col("first") <= F.col("last"))
+    days = span.withColumn("start", F.explode(F.sequence("first", "last", F.lit(24))))
     every_hour = days.select(F.explode(F.sequence("start", F.least(F.col("start") + 23, "last"))).alias("hour"))
 
     spread = hourly.withColumn("later", F.explode(F.lit(list(range(_WEEK_DAYS + 1)))))

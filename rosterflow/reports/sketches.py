@@ -52,9 +52,10 @@ def frequent_values(
 
 def account_overlap(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each pair of named sources, estimates of the accounts in each, in either and in both."""
-    tagged = (rows.where(has_account()).select(F.lit(name).alias("source"), "username") for name, rows in sources.items())
+    tagged = (rows.select(F.lit(name).alias("source"), "username") for name, rows in sources.items())
+    accounts = reduce(DataFrame.union, tagged).where(has_account())
     usernames = {name: F.when(F.col("source") == name, F.col("username")) for name in sources}
-    sketches = reduce(DataFrame.union, tagged).select(
+    sketches = accounts.select(
         *(F.theta_sketch_agg(username, _THETA_LOG_SIZE).alias(name) for name, username in usernames.items())
     )
 

@@ -1,8 +1,9 @@
-"""The health of the broker's log, judged from the envelopes alone."""
+"""The health of the broker's log, judged without decoding any message."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterflow.functions.hashing import sha256
 from rosterflow.functions.instants import DAY, HOUR, MINUTE, millis_between, period_number, period_start, utc_date
 from rosterflow.operators.ordered import OrderedGroups, greatest_before, previous
 
@@ -53,5 +54,22 @@ def partition_load(messages: DataFrame) -> DataFrame:
     return days.withColumn("topic_share", F.col("messages") / of_topic)
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Per topic and day, how many sends were delivered more than once, and how many of those to several partitions.
+
+    Messages with the same time and the same bytes are one send.
+    """
+    sends = messages.groupBy("topic", "msg_time", sha256("msg_value")).agg(
+        F.count("*").alias("copies"), (F.min("msg_partition") < F.max("msg_partition")).alias("is_scattered")
+    )
+    return sends.groupBy("topic", utc_date("msg_time").alias("msg_date")).agg(
+        F.sum("copies").alias("messages"),
+        F.count("*").alias("sends"),
+        F.count_if(F.col("copies") > 1).alias("redelivered"),
+        F.count_if("is_scattered").alias("across_partitions"),
+        F.max("copies").alias("most_copies"),
+    )
+
+
 def _in_arrival_order(messages: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(messages.select(*_PARTITION, "msg_offset", "msg_time"), _PARTITION, ["msg_offset"])

@@ -4,7 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -16,10 +18,12 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
 BYTES = BinaryType()
+DATE = DateType()
 INSTANT = TimestampType()
 
 

@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterflow.errors import FeedError
 from rosterflow.schemas import LONG, with_fields
-from rosterflow.storage import PARQUET_OPTIONS, Location, OwnFolder, no_rows
+from rosterflow.storage import PARQUET_OPTIONS, Location, OwnFolder, literal_glob, no_rows
 
 COMMIT = "commit"
+FOLD_EVERY = 32
 
 #: Looks at the written rows before readers can, and raises to call the commit off.
 Check = Callable[[DataFrame], None]
 
+_BEFORE_FIRST_BATCH = -1
 _MARKER = "_COMMITTED"
 _COMMIT_FOLDER = re.compile(rf"(.*/{COMMIT}=(-?\d+)/attempt=\w+)/{_MARKER}")
 
 
 class _Commits:
+    """The numbered commits in one folder. The kinds of table differ in which of them a reader gets."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = Location(spark, path)
@@ -59,10 +64,10 @@ class _Commits:
 
     def load(self, folders: Iterable[str]) -> DataFrame:
         """The rows in ``folders``, with the number of their commit."""
-        schema, folders = with_fields(self.schema, **{COMMIT: LONG}), list(folders)
-        if not folders:
+        schema, paths = with_fields(self.schema, **{COMMIT: LONG}), [literal_glob(folder) for folder in folders]
+        if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.root.path).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths).select(*schema.names)
 
     def discard_own(self, below: int) -> None:
         """Delete the commits below a number that this very object wrote."""
@@ -100,6 +105,14 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._commits = _Commits(spark, path, schema)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "SnapshotTable":
+        """An existing table, with the schema of its latest version."""
+        versions = list(_Commits(spark, path, StructType()).folders().values())
+        if not versions:
+            raise FeedError(f"{path} holds no committed table")
+        return cls(spark, path, spark.read.parquet(literal_glob(versions[-1])).schema)
+
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Switch readers to ``rows`` if they pass ``check``, and return the table."""
         self._commits.write(rows, self._commits.next_number(), check)
@@ -146,8 +159,11 @@ class MergedTable:
     """A result that batches are merged into, at a cost that follows the batch and not the table.
 
     Each batch commits its own partial result, and readers combine the parts with ``merge``. Every
-    ``fold_every`` batches the parts are merged on disk. ``merge`` gets the parts' rows with their
-    ``commit`` number, and must give the same answer whether or not some were merged before.
+    ``fold_every`` batches the parts are folded into the result on disk, provided that they have grown to
+    a tenth of its size; a huge result is thus not rewritten for the sake of a few small batches.
+
+    ``merge`` gets the parts' rows with their ``commit`` number, and must give the same answer whether or
+    not some were merged before.
     """
 
     def __init__(
@@ -156,40 +172,60 @@ class MergedTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 32,
+        fold_every: int = FOLD_EVERY,
     ):
         self._parts = _Commits(spark, f"{path}/parts", schema)
         self._folds = _Commits(spark, f"{path}/folds", schema)
         self._merge = merge
         self._fold_every = fold_every
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Give the table its content from before the first batch. A second call changes nothing."""
+        if not self._folds.folders():
+            self._folds.write(rows, _BEFORE_FIRST_BATCH)
+
     def merge_in(self, part: DataFrame, batch_id: int) -> bool:
         """Commit a batch's result, which is already merged within itself. A replay changes nothing."""
-        folded = max(self._folds.folders(), default=None)
-        if folded is not None and batch_id <= folded:
+        folded = max(self._folds.folders(), default=_BEFORE_FIRST_BATCH)
+        if batch_id <= folded:
             return False
         is_new = self._parts.write(part, batch_id)
-        if batch_id - (folded or 0) >= self._fold_every:
+        if (batch_id - folded) % self._fold_every == 0 and self._is_worth_folding():
             self._folds.write(self.read(), batch_id)
-            if folded is not None:
-                # The previous fold and the parts after it stay, for readers that have already begun.
-                self._folds.discard_own(below=folded)
-                self._parts.discard_own(below=folded + 1)
+            # The previous fold and the parts after it stay, for readers that have already begun.
+            self._folds.discard_own(below=folded)
+            self._parts.discard_own(below=folded + 1)
         return is_new
 
     def has_batches(self) -> bool:
-        """Whether a stream has written to the table. Starting content has a negative number."""
-        return bool(self._folds.folders()) or self._parts.next_number() > 0
+        """Whether a stream has written to the table."""
+        return any(number > _BEFORE_FIRST_BATCH for number in (*self._folds.folders(), *self._parts.folders()))
 
     def read(self) -> DataFrame:
-        fold = list(self._folds.folders().items())[-1:]
-        parts = [folder for number, folder in self._parts.folders().items() if not fold or number > fold[0][0]]
+        fold, parts = self._current_folders()
         rows = self._parts.load(parts)
         if fold:
-            rows = rows.unionByName(self._folds.load([fold[0][1]]))
-        merged = self._merge(rows) if len(parts) + len(fold) > 1 else rows
+            rows = rows.unionByName(self._folds.load(fold))
+        merged = self._merge(rows) if len(fold) + len(parts) > 1 else rows
         return merged.select(*self._parts.schema.names)
 
+    def superseded(self) -> list[str]:
+        """The folders that a later fold contains, for the operator to delete once nobody reads them."""
+        fold, parts = self._current_folders()
+        return sorted({*self._folds.folders().values(), *self._parts.folders().values()} - {*fold, *parts})
+
+    def _current_folders(self) -> tuple[list[str], list[str]]:
+        """The latest fold, if there is one, and the parts that came after it."""
+        folds = self._folds.folders()
+        folded = max(folds, default=_BEFORE_FIRST_BATCH)
+        parts = [folder for number, folder in self._parts.folders().items() if number > folded]
+        return list(folds.values())[-1:], parts
+
+    def _is_worth_folding(self) -> bool:
+        spark = self._parts.spark
+        fold_bytes, part_bytes = (sum(Location(spark, path).size() for path in of) for of in self._current_folders())
+        return 10 * part_bytes >= fold_bytes
+
 
 def latest_commit_wins(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """The merge in which a row replaces earlier rows with the same keys."""
@@ -204,3 +240,10 @@ def latest_commit_wins(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
 def replace_table(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
     """Make ``rows`` the content of the :class:`SnapshotTable` at ``path``, and return it read back."""
     return SnapshotTable(rows.sparkSession, path, rows.schema).replace(rows, check)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The :class:`SnapshotTable` at ``path``, or the plain Parquet files there if it has no commits."""
+    if Location(spark, path).glob(f"{COMMIT}=*"):
+        return SnapshotTable.open(spark, path).read()
+    return spark.read.parquet(path)

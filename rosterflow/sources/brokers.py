@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.errors import CountMismatch
+from rosterflow.functions.constants import constant
 from rosterflow.schemas import ENVELOPE
 from rosterflow.sources.files import stream_files
 from rosterflow.storage import Location, OwnFolder, write_new
@@ -22,6 +23,9 @@ from rosterflow.storage import Location, OwnFolder, write_new
 DEFAULT_TOPIC = "streaming-topic"
 DEFAULT_PARTITIONS = 6
 
+#: Names of topics, or None for all of them.
+Topics = Sequence[str] | None
+
 # The Kafka source's name for each column of the envelope.
 _KAFKA_COLUMNS = {
     "topic": "topic",
@@ -38,11 +42,11 @@ class Broker(Protocol):
     #: Whether a publication that is tried again after a crash may deliver its messages twice.
     may_redeliver: ClassVar[bool]
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str] | None, fail_on_data_loss: bool = False) -> DataFrame:
-        """Stream ``topics`` (all if None) from the earliest retained message or from the checkpoint."""
+    def subscribe(self, spark: SparkSession, topics: Topics, fail_on_data_loss: bool = False) -> DataFrame:
+        """Stream ``topics`` from the earliest retained message or from the checkpoint."""
 
-    def read(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
-        """The retained messages of ``topics`` (all if None), as a batch."""
+    def read(self, spark: SparkSession, topics: Topics) -> DataFrame:
+        """The retained messages of ``topics``, as a batch."""
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
         """Send each ``msg_value`` without a key and return how many each partition received.
@@ -71,7 +75,7 @@ class KafkaBroker:
 
     may_redeliver: ClassVar[bool] = True
 
-    def reader_options(self, topics: Sequence[str] | None, fail_on_data_loss: bool = False) -> dict[str, str]:
+    def reader_options(self, topics: Topics, fail_on_data_loss: bool = False) -> dict[str, str]:
         options = {
             **self._connection(),
             **({"subscribePattern": "(?!__).*"} if topics is None else {"subscribe": ",".join(topics)}),
@@ -87,11 +91,11 @@ class KafkaBroker:
     def writer_options(self, topic: str) -> dict[str, str]:
         return {"topic": topic, "kafka.client.id": self.client_id, "kafka.acks": "all", **self._connection()}
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str] | None, fail_on_data_loss: bool = False) -> DataFrame:
+    def subscribe(self, spark: SparkSession, topics: Topics, fail_on_data_loss: bool = False) -> DataFrame:
         options = self.reader_options(topics, fail_on_data_loss)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def read(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
+    def read(self, spark: SparkSession, topics: Topics) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.reader_options(topics)).load())
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
@@ -130,11 +134,11 @@ class FolderBroker:
         Location(spark, self.path).make_folder()
         return self
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str] | None, fail_on_data_loss: bool = False) -> DataFrame:
+    def subscribe(self, spark: SparkSession, topics: Topics, fail_on_data_loss: bool = False) -> DataFrame:
         log = stream_files(spark, self.path, ENVELOPE, self.max_files_per_batch, skip_vanished=not fail_on_data_loss)
         return _of_topics(log, topics)
 
-    def read(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
+    def read(self, spark: SparkSession, topics: Topics) -> DataFrame:
         return _of_topics(spark.read.schema(ENVELOPE).parquet(self.path, recursiveFileLookup=True), topics)
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
@@ -153,7 +157,8 @@ class FolderBroker:
             staged.rename(log / f"{span.start:020d}-{span.stop:020d}-{publication_id}")
             spans[publication_id] = span
         turns = spans[publication_id]
-        return {first % self.partitions: len(turns[at :: self.partitions]) for at, first in enumerate(turns[: self.partitions])}
+        hands = (turns[seat :: self.partitions] for seat in range(self.partitions))
+        return {hand.start % self.partitions: len(hand) for hand in hands if hand}
 
     def latest_offsets(self, spark: SparkSession, topic: str, reader: StreamingQuery | None) -> dict[int, int]:
         return dict(self.read(spark, [topic]).groupBy("msg_partition").max("msg_offset").collect())
@@ -180,7 +185,7 @@ def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
     return messages.select(F.col("msg_value").alias("value"), (turn % partitions).cast("int").alias("partition"))
 
 
-def _of_topics(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+def _of_topics(log: DataFrame, topics: Topics) -> DataFrame:
     return log if topics is None else log.where(F.col("topic").isin(*topics))
 
 
@@ -193,7 +198,7 @@ def _number(messages: DataFrame, start: int) -> tuple[DataFrame, range]:
     """Give the messages a ``turn`` without gaps and without a shuffle, from one count per task."""
     counts = dict(messages.groupBy(F.spark_partition_id()).count().collect())
     starts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0) + 1)), initial=start))
-    start_of = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
+    start_of = constant(starts, "array<bigint>")
 
     # These ids hold the task in their upper bits and the row within the task in their lower 33.
     task, row = F.shiftright("_id", 33).cast("int"), F.col("_id") % (1 << 33)

@@ -4,6 +4,7 @@ An endpoint may answer differently each time, so replies are written before anyt
 and every later step reads the stored copy.
 """
 
+import math
 import time
 import urllib.error
 import urllib.request
@@ -14,25 +15,30 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType
 
-from rosterflow.schemas import RESPONSE, TEXT, with_fields
-from rosterflow.storage import Location
+from rosterflow.schemas import BOOLEAN, RESPONSE, TEXT, with_fields
+from rosterflow.storage import Location, materialize
 
 #: Takes a request id, a URL and a timeout in seconds; gives the status and the body, or raises.
 Endpoint = Callable[[int, str, float], tuple[int, str]]
 
-REPLY = with_fields(RESPONSE, timed_out=BooleanType(), error_text=TEXT)
+REPLY = with_fields(RESPONSE, timed_out=BOOLEAN, error_text=TEXT)
 
 
 @dataclass(frozen=True)
 class FetchLimits:
-    """At most ``tasks * calls_per_task`` calls are open at once, across the whole cluster."""
+    """At most ``tasks * calls_per_task`` calls are open at once, across the whole cluster.
+
+    The replies are stored whenever each task has made about ``calls_per_file`` calls, so a lost executor
+    or a stopped job costs no more calls than that.
+    """
 
     timeout_seconds: float = 10.0
     tasks: int = 8
     calls_per_task: int = 4
+    calls_per_file: int = 250_000
 
 
 def http_get(request_id: int, url: str, timeout: float) -> tuple[int, str]:
@@ -70,8 +76,9 @@ def fetch_and_store(
     pending = requests.select("request_id", "url")
     if Location(spark, path).holds_data():
         pending = pending.join(stored_replies(spark, path), "request_id", "left_anti")
-    replies = pending.repartition(limits.tasks, "request_id").mapInArrow(_caller(endpoint, limits), REPLY)
-    replies.write.mode("append").parquet(path)
+    for wave in _in_waves(pending, limits.tasks * limits.calls_per_file):
+        replies = wave.repartition(limits.tasks, "request_id").mapInArrow(_caller(endpoint, limits), REPLY)
+        replies.write.mode("append").parquet(path)
     return stored_replies(spark, path)
 
 
@@ -79,6 +86,16 @@ def stored_replies(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPLY).parquet(path)
 
 
+def _in_waves(requests: DataFrame, size: int) -> list[DataFrame]:
+    """The requests in parts of about ``size``, each of which is read without the others."""
+    count = math.ceil(requests.count() / size)
+    if count <= 1:
+        return [requests]
+    numbered = requests.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(count)))
+    stored = materialize(numbered.hint("rebalance", "wave"), "pending-requests", partition_by=["wave"])
+    return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(count)]
+
+
 def _caller(endpoint: Endpoint, limits: FetchLimits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that executors run. It refers to nothing in this package but ``endpoint``."""
     schema, timeout, threads = to_arrow_schema(REPLY), limits.timeout_seconds, limits.calls_per_task

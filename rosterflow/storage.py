@@ -22,7 +22,7 @@ _NEARLY_UNIQUE = (
 )
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _NEARLY_UNIQUE.split()}
 
-_intermediates: ContextVar[list["OwnFolder"]] = ContextVar("intermediates")
+_scratch_folders: ContextVar[list["OwnFolder"]] = ContextVar("scratch_folders")
 
 
 def literal_glob(path: str) -> str:
@@ -108,7 +108,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return OwnFolder(Location(spark, shared_folder(spark)), f"{label}-").path
+    folder = OwnFolder(Location(spark, shared_folder(spark)), f"{label}-")
+    _scratch_folders.get([]).append(folder)
+    return folder.path
 
 
 def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -119,24 +121,21 @@ def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
-    spark = rows.sparkSession
-    folder = OwnFolder(Location(spark, shared_folder(spark)), f"{label}-")
-    _intermediates.get([]).append(folder)
-    return write_new(rows, folder.path, partition_by)
+    return write_new(rows, fresh_folder(rows.sparkSession, label), partition_by)
 
 
 @contextmanager
-def discarding_intermediates() -> Iterator[None]:
-    """Delete what :func:`materialize` writes within the block when the block ends.
+def discarding_scratch() -> Iterator[None]:
+    """When the block ends, delete the folders that :func:`fresh_folder` and :func:`materialize` made in it.
 
-    Those tables hold personal data, and results read from them, so store the results within the block.
+    They hold personal data and shouldn't linger. Results read from them, so store those within the block.
     """
     made_here = []
-    token = _intermediates.set(made_here)
+    token = _scratch_folders.set(made_here)
     try:
         yield
     finally:
-        _intermediates.reset(token)
+        _scratch_folders.reset(token)
         for folder in made_here:
             folder.discard()
 

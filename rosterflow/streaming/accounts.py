@@ -16,8 +16,8 @@ from rosterflow.operators.joins import Lookup
 from rosterflow.operators.messages import decode, decode_fields
 from rosterflow.operators.ordered import OrderedGroups, previous
 from rosterflow.schemas import ENVELOPE, INSTANT, INT, LONG, LOSSLESS, POSITION, TEXT, only, record, with_fields
-from rosterflow.sinks.commits import AppendTable, latest_commit_wins
-from rosterflow.streaming.job import RunningResult
+from rosterflow.sinks.commits import FOLD_EVERY, AppendTable, latest_commit_wins
+from rosterflow.streaming.job import RunningResult, TableLoader
 
 _MESSAGE_ORDER = ("msg_time", *POSITION)
 
@@ -32,7 +32,7 @@ class CurrentProfiles(RunningResult):
         fields = [name for name in LOSSLESS.names if name != "username"]
         latest = accounts.current(landed, *fields, "landed_at").withColumnRenamed("landed_at", "updated_at")
         no_position = {name: F.lit(None).cast(self.schema[name].dataType) for name in POSITION}
-        self.result.merge_in(latest.withColumns({"origin": F.lit("landed"), **no_position}), batch_id=-1)
+        self.result.start_with(latest.withColumns({"origin": F.lit("landed"), **no_position}))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         profiles = decode(stream, keep=_MESSAGE_ORDER).where(has_account())
@@ -40,8 +40,8 @@ class CurrentProfiles(RunningResult):
 
     def merge(self, parts: DataFrame) -> DataFrame:
         # A landed row has a null position, which sorts first, so at equal times a message wins.
-        record_ = F.struct(*(name for name in self.schema.names if name != "username"))
-        newest = F.max_by(record_, F.struct("updated_at", *POSITION))
+        values = F.struct(*(name for name in self.schema.names if name != "username"))
+        newest = F.max_by(values, F.struct("updated_at", *POSITION))
         return parts.groupBy("username").agg(newest.alias("newest")).select("username", "newest.*")
 
     def read(self) -> DataFrame:
@@ -49,23 +49,27 @@ class CurrentProfiles(RunningResult):
 
 
 class NewAccounts(RunningResult):
-    """The accounts on the topic that ``landed`` has never seen, each with its first message."""
+    """The accounts on the topic that a landed table has never seen, each with its first message.
+
+    ``load_landed`` gives that table, which must not be fed from the same messages while the job runs.
+    """
 
     schema = record(
         username=TEXT, first_seen=INSTANT, email=TEXT, nation=TEXT, messages=LONG, msg_partition=INT, msg_offset=LONG
     )
 
-    def __init__(self, spark: SparkSession, folder: str, landed: DataFrame, fold_every: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, load_landed: TableLoader, fold_every: int = FOLD_EVERY):
         super().__init__(spark, folder, fold_every)
-        self.known = landed.where(has_account()).select("username").distinct()
+        self.load_landed = load_landed
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         profiles = decode_fields(stream, ["username", "email", "nation"], keep=_MESSAGE_ORDER).where(has_account())
         return profiles.withColumnRenamed("msg_time", "first_seen").withColumn("messages", F.lit(1))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        known = self.load_landed().select("username", F.lit(True).alias("is_known")).distinct()
         # Catalyst would move an anti join below the aggregation, where busy accounts still skew it.
-        seen = self.merge(batch).join(self.known.withColumn("is_known", F.lit(True)), "username", "left")
+        seen = self.merge(batch).join(known, "username", "left")
         self.result.merge_in(seen.where(F.col("is_known").isNull()), batch_id)
 
     def merge(self, parts: DataFrame) -> DataFrame:
@@ -98,7 +102,8 @@ class AccountBursts(RunningResult):
         in_order = Window.partitionBy("username").orderBy("burst_start")
         reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_gap = F.unix_micros("burst_start") - F.unix_micros(reached) > self.gap_seconds * 1_000_000
-        numbered = parts.withColumn("after_gap", after_gap).withColumn("burst_no", F.count_if("after_gap").over(in_order))
+        marked = parts.withColumn("after_gap", after_gap)
+        numbered = marked.withColumn("burst_no", F.count_if("after_gap").over(in_order))
         return numbered.groupBy("username", "burst_no").agg(
             F.min("burst_start").alias("burst_start"),
             F.max("burst_end").alias("burst_end"),
@@ -122,7 +127,7 @@ class ContactChanges(RunningResult):
         ]
     )
 
-    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
         super().__init__(spark, folder, fold_every)
         sighting = StructType([*only(ENVELOPE, _MESSAGE_ORDER), *only(LOSSLESS, ["username", *self.fields])])
         self.sightings = AppendTable(spark, f"{folder}/sightings", sighting)
@@ -138,7 +143,8 @@ class ContactChanges(RunningResult):
             earlier = touched.join(self.sightings.read_before(batch_id), "left_semi")
             sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
-        values = sightings.unpivot(["username", *_MESSAGE_ORDER, "is_new"], list(self.fields), "field_name", "new_value")
+        sighting = ["username", *_MESSAGE_ORDER, "is_new"]
+        values = sightings.unpivot(sighting, list(self.fields), "field_name", "new_value")
         ordered = OrderedGroups.of(values.dropna(subset="new_value"), ["username", "field_name"], _MESSAGE_ORDER)
         entries = ordered.add(before=previous("new_value", "is_new")).rows()
         is_change = F.col("before.new_value") != F.col("new_value")

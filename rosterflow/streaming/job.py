@@ -1,6 +1,7 @@
 """The frame of a streaming job that handles each micro-batch itself."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rosterflow.sinks.checkpoints import Checkpoint
-from rosterflow.sinks.commits import MergedTable
+from rosterflow.sinks.commits import FOLD_EVERY, MergedTable
+
+#: Gives a table as it is now. A DataFrame would go on reading the files that were there when it was made.
+TableLoader = Callable[[], DataFrame]
 
 
 class StreamJob(ABC):
@@ -57,7 +61,7 @@ class RunningResult(StreamJob):
 
     schema: StructType
 
-    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
         super().__init__(spark, folder)
         self.result = MergedTable(spark, f"{folder}/result", self.schema, self.merge, fold_every)
 

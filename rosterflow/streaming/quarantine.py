@@ -52,9 +52,10 @@ class QuarantinedLanding:
         )
         return self.sink.start(routed, interval)
 
-    def profiles(self) -> DataFrame:
-        """The complete profiles."""
-        return self._routed().where(F.col("destination") == "profiles").select(*POSITIONED_PROFILE.names)
+    def read(self) -> DataFrame:
+        """The complete profiles, whether they were admitted at once or rescued later."""
+        admitted = self._routed().where(F.col("destination") == "profiles").withColumn("element_no", F.lit(0))
+        return admitted.select(*_RESCUED.names).unionByName(self.rescued.read())
 
     def quarantine(self) -> DataFrame:
         """The messages that are still in quarantine, with their original bytes and the verdict."""

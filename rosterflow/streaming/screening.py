@@ -1,18 +1,18 @@
 """Landings that check each batch against something stored: earlier sends, erasures, known accounts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType
 
+from rosterflow.functions.hashing import sha256
 from rosterflow.functions.instants import utc_date
 from rosterflow.functions.profile import has_account
 from rosterflow.operators.bloom import BloomFilter
 from rosterflow.operators.erasure import ErasureList
 from rosterflow.operators.messages import decode, decode_fields
 from rosterflow.schemas import (
+    BOOLEAN,
     BYTES,
+    DATE,
     INSTANT,
     LOSSLESS,
     POSITION,
@@ -22,7 +22,7 @@ from rosterflow.schemas import (
     with_fields,
 )
 from rosterflow.sinks.commits import AppendTable
-from rosterflow.streaming.job import StreamJob, on_dates_of
+from rosterflow.streaming.job import StreamJob, TableLoader, on_dates_of
 
 
 class _AppendingJob(StreamJob):
@@ -45,14 +45,14 @@ class DeduplicatedLanding(_AppendingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = with_fields(LOSSLESS, msg_time=INSTANT, digest=BYTES, msg_date=DateType())
+        schema = with_fields(LOSSLESS, msg_time=INSTANT, digest=BYTES, msg_date=DATE)
         self.table = AppendTable(spark, f"{folder}/table", schema, partition_by=["msg_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("msg_time", "msg_value", utc_date("msg_time").alias("msg_date"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        digest = F.coalesce(F.unhex(F.sha2("msg_value", 256)), F.lit(b""))
+        digest = F.coalesce(sha256("msg_value"), F.lit(b""))
         sends = batch.distinct().withColumn("digest", digest)
         if batch_id > 0:
             landed = on_dates_of(self.table.read_before(batch_id), batch, "msg_date")
@@ -69,7 +69,7 @@ class ErasureScreenedLanding(_AppendingJob):
     ``load_requests`` is called for every batch, so a new request takes effect without a restart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, load_requests: Callable[[], DataFrame]):
+    def __init__(self, spark: SparkSession, folder: str, load_requests: TableLoader):
         super().__init__(spark, folder)
         self.load_requests = load_requests
         self.table = AppendTable(spark, f"{folder}/table", POSITIONED_PROFILE)
@@ -87,7 +87,7 @@ class KnownAccountTagger(_AppendingJob):
     def __init__(self, spark: SparkSession, folder: str, known: BloomFilter):
         super().__init__(spark, folder)
         self.known = known
-        schema = with_fields(only(POSITIONED_PROFILE, [*POSITION, "username"]), maybe_known=BooleanType())
+        schema = with_fields(only(POSITIONED_PROFILE, [*POSITION, "username"]), maybe_known=BOOLEAN)
         self.table = AppendTable(spark, f"{folder}/table", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

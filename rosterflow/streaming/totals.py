@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StructType
+from pyspark.sql.types import StructType
 
 from rosterflow.functions.instants import HOUR, MINUTE, period_number, period_start, utc_date
 from rosterflow.operators.messages import decode_fields, with_readable
-from rosterflow.schemas import DOUBLE, ENVELOPE, INSTANT, INT, LONG, POSITION, TEXT, only, record
-from rosterflow.sinks.commits import AppendTable, latest_commit_wins
+from rosterflow.schemas import BOOLEAN, DATE, DOUBLE, ENVELOPE, INSTANT, INT, LONG, POSITION, TEXT, only, record
+from rosterflow.sinks.commits import FOLD_EVERY, AppendTable, latest_commit_wins
 from rosterflow.streaming.job import RunningResult, StreamJob, on_dates_of
 
 
@@ -59,7 +59,7 @@ class UnreadableAlerts(_StatefulTotals):
     """
 
     keys = ("window_start",)
-    schema = record(window_start=INSTANT, messages=LONG, unreadable=LONG, unreadable_share=DOUBLE, alert=BooleanType())
+    schema = record(window_start=INSTANT, messages=LONG, unreadable=LONG, unreadable_share=DOUBLE, alert=BOOLEAN)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         windows = with_readable(stream, keep=["msg_time"]).groupBy(F.window("msg_time", "1 hour", "15 minutes"))
@@ -84,11 +84,9 @@ class WindowCounts(RunningResult):
     schema = record(window_start=INSTANT, nation=TEXT, messages=LONG, usernames=LONG)
     window_seconds = 5 * MINUTE
 
-    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
         super().__init__(spark, folder, fold_every)
-        members = record(
-            window_start=INSTANT, nation=TEXT, username=TEXT, messages=LONG, is_new=BooleanType(), msg_date=DateType()
-        )
+        members = record(window_start=INSTANT, nation=TEXT, username=TEXT, messages=LONG, is_new=BOOLEAN, msg_date=DATE)
         self.members = AppendTable(spark, f"{folder}/members", members, partition_by=["msg_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -135,7 +133,7 @@ class ClosedWindows(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         profiles = decode_fields(stream, ["nation"], keep=["msg_time"]).withWatermark("msg_time", self.delay)
-        windows = profiles.groupBy(F.window("msg_time", f"{HOUR} seconds"), "nation").agg(F.count("*").alias("messages"))
+        windows = profiles.groupBy(F.window("msg_time", "1 hour"), "nation").agg(F.count("*").alias("messages"))
         counts = windows.select(F.col("window.start").alias("window_start"), "nation", "messages")
         messages = stream.select(*self._MESSAGE.names).withColumn("kind", F.lit("late"))
         return counts.withColumn("kind", F.lit("closed")).unionByName(messages, allowMissingColumns=True)
