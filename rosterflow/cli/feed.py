@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.cli import options
 from rosterflow.cli.options import BROKER, DATA_LOSS, RESPONSES, STATE, STREAM_OUTPUT, TYPES, command, option
+from rosterflow.errors import FeedError
 from rosterflow.maintenance import publishing
 from rosterflow.schemas import RESPONSE
 from rosterflow.sinks.commits import read_table
@@ -62,6 +63,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 )
 def land(spark: SparkSession, args: Namespace) -> None:
     """Decode the topic and append it to a folder."""
+    if args.fail_on_data_loss and args.broker_folder:
+        raise FeedError("a folder can't tell that messages have expired; the command audit checks their offsets")
     messages = options.broker(args).subscribe(spark, args.topic.split(","), args.fail_on_data_loss)
     to_rows, folders = (dated_rows, DATED_FOLDERS) if args.dated_folders else (landed_rows, ())
     rows = to_rows(messages, options.schema(args)).where(args.where)

@@ -34,8 +34,12 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
 }
 
-_LONGEST_LONG = len(str(-(2**63)))
+# Letting the parser convert to these types would cost an exception for every hash and every URL, and would
+# read times in the session's zone.
 _READ_AS_TEXT = (INSTANT, LONG, BYTES)
+_LONGEST_LONG = len(str(-(2**63)))
+
+_PLAIN, _MARKED = "_plain", "_marked"
 
 
 def message_value() -> Column:
@@ -83,34 +87,12 @@ def decode(
 
     With ``diagnose`` there are two more columns: ``readable`` tells whether there was an object,
     and the struct ``sent`` tells for each field whether it had a value, fitting or not.
-
-    Ordinary messages are parsed once. The few for which that isn't conclusive are parsed again
-    with their strings marked, which shows the JSON type of every value.
     """
-    text, first, second = F.col("msg_value").cast("string"), F.col("_first"), F.col("_second")
-    typed = [field for field in schema if field.dataType != TEXT]
-    read_as_text = [field for field in typed if field.dataType in _READ_AS_TEXT]
-
-    first_schema = with_fields(schema, **{field.name: TEXT for field in read_as_text})
-    parsed = messages.withColumn("_first", json_text.parse_object(text, first_schema))
-    values = {field.name: first[field.name] for field in schema}
-    sent = {name: value.isNotNull() for name, value in values.items()}
-    readable = json_text.is_sound(first)
-
-    if typed:
-        in_doubt = reduce(or_, (_is_unusual(first, field) for field in read_as_text), json_text.has_fault(first))
-        marked = json_text.parse_object(json_text.mark_strings(text), record(**{f.name: TEXT for f in typed}))
-        parsed = parsed.withColumn("_second", F.when(in_doubt, marked))
-        readable |= json_text.is_sound(second)
-        for field in typed:
-            exact = json_text.marked_as(second[field.name], field.dataType)
-            values[field.name] = F.when(second.isNull(), _usual_value(first, field)).otherwise(exact)
-            sent[field.name] = F.when(second.isNull(), sent[field.name]).otherwise(second[field.name].isNotNull())
-
-    columns = [value.alias(name) for name, value in values.items()]
+    columns = [_value(field).alias(field.name) for field in schema]
     if diagnose:
-        columns += [readable.alias("readable"), F.struct(*(sent[name].alias(name) for name in sent)).alias("sent")]
-    return select_once(parsed, keep, columns)
+        sent = F.struct(*(_was_sent(field).alias(field.name) for field in schema))
+        columns += [F.col(_PLAIN).isNotNull().alias("readable"), sent.alias("sent")]
+    return select_once(_parse(messages, schema), keep, columns)
 
 
 def decode_fields(messages: DataFrame, names: Sequence[str], keep: Sequence[str] = POSITION) -> DataFrame:
@@ -123,18 +105,47 @@ def with_readable(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
     return decode(messages, record(), keep, diagnose=True).drop("sent")
 
 
-def _is_unusual(parsed: Column, field: StructField) -> Column:
-    """Whether a field read as text is anything but a time of day, a URL or an oversized integer.
+def _parse(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Add the structs ``_PLAIN`` and ``_MARKED``, both null for an unreadable message.
 
-    Letting the parser convert these fields would cost an exception for every hash and every URL.
+    Ordinary messages are parsed once, into the first. The few for which that isn't conclusive are parsed
+    again with their strings marked, which shows the JSON type of each value that isn't meant to be text.
     """
-    text = parsed[field.name]
+    text, plain, marked = F.col("msg_value").cast("string"), F.col(_PLAIN), F.col(_MARKED)
+    typed = [field for field in schema if field.dataType != TEXT]
+    read_as_text = [field for field in typed if field.dataType in _READ_AS_TEXT]
+
+    plain_schema = with_fields(schema, **{field.name: TEXT for field in read_as_text})
+    parsed = messages.withColumn(_PLAIN, json_text.parse_object(text, plain_schema))
+    # The parser may recover from broken JSON and return the fields that it had read, which must not count.
+    if not typed:
+        return parsed.withColumn(_PLAIN, F.when(json_text.is_sound(plain), plain))
+
+    in_doubt = reduce(or_, map(_is_unusual, read_as_text), json_text.has_fault(plain))
+    again = json_text.parse_object(json_text.mark_strings(text), record(**{field.name: TEXT for field in typed}))
+    readable = json_text.is_sound(plain) | json_text.is_sound(marked)
+    both = parsed.withColumn(_MARKED, F.when(in_doubt, again))
+    return both.withColumns({_PLAIN: F.when(readable, plain), _MARKED: F.when(readable, marked)})
+
+
+def _is_unusual(field: StructField) -> Column:
+    """Whether a field read as text is anything but a time of day, a URL or an oversized integer."""
+    text = F.col(_PLAIN)[field.name]
     return F.length(text) <= _LONGEST_LONG if field.dataType == LONG else ~text.contains(":")
 
 
-def _usual_value(parsed: Column, field: StructField) -> Column:
-    if field.dataType == INSTANT:
-        return from_iso_text(parsed[field.name])
+def _value(field: StructField) -> Column:
+    usual = F.col(_PLAIN)[field.name]
+    if field.dataType == TEXT:
+        return usual
     if field.dataType in _READ_AS_TEXT:
-        return F.lit(None).cast(field.dataType)
-    return parsed[field.name]
+        usual = from_iso_text(usual) if field.dataType == INSTANT else F.lit(None)
+    exact = json_text.marked_as(F.col(_MARKED)[field.name], field.dataType)
+    return F.when(F.col(_MARKED).isNull(), usual).otherwise(exact)
+
+
+def _was_sent(field: StructField) -> Column:
+    sent = F.col(_PLAIN)[field.name].isNotNull()
+    if field.dataType == TEXT:
+        return sent
+    return F.when(F.col(_MARKED).isNull(), sent).otherwise(F.col(_MARKED)[field.name].isNotNull())

@@ -121,6 +121,9 @@ class FolderBroker:
 
     Each publication becomes visible by one rename, so publishing needs a file system whose renames
     are atomic, and one writer per topic at a time.
+
+    ``fail_on_data_loss`` catches only a file that vanishes while it is being read. One that went earlier
+    leaves no trace but a gap in the offsets, which :class:`rosterflow.streaming.audited.AuditedLanding` finds.
     """
 
     path: str

@@ -61,7 +61,10 @@ def http_get(request_id: int, url: str, timeout: float) -> tuple[int, str]:
             body += chunk
             if time.monotonic() > deadline:
                 raise TimeoutError(f"no complete reply within {timeout} seconds")
-        return reply.status, body.decode(reply.headers.get_content_charset() or "utf-8", errors="replace")
+    try:
+        return reply.status, body.decode(reply.headers.get_content_charset("utf-8"), errors="replace")
+    except LookupError:
+        return reply.status, body.decode("utf-8", errors="replace")
 
 
 def fetch_and_store(

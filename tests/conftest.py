@@ -7,7 +7,7 @@ import pytest
 
 from rosterflow.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from rosterflow.session import build_session
-from tests.support import settings
+from tests.support import Topic, settings
 
 
 @pytest.fixture(scope="session")
@@ -34,12 +34,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def topic(spark, tmp_path) -> Topic:
+    return Topic(spark, tmp_path / "topic")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths meant for large ones, in a session that isn't in UTC."""
     changes = {
         BROADCAST_BYTES_SETTING: "0",
         HOT_KEY_ROWS_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
     with settings(spark, changes):

@@ -2,17 +2,20 @@
 
 import json
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -133,9 +136,12 @@ class Inbox:
         self._numbers = count()
 
     def deliver(self, *rows: Mapping) -> Path:
-        file = Path(self.path) / f"{next(self._numbers):04d}.parquet"
-        pq.write_table(arrow_table(rows, self.schema), file)
-        return file
+        """Add a file that appears all at once and is clearly newer than those before it."""
+        number = next(self._numbers)
+        hidden = Path(self.path) / f".{number}"
+        pq.write_table(arrow_table(rows, self.schema), hidden)
+        os.utime(hidden, (at(seconds=number).timestamp(),) * 2)
+        return hidden.rename(hidden.with_name(f"{number:04d}.parquet"))
 
 
 class Topic(Inbox):
@@ -175,6 +181,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage puts out."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(row["task"] for row in dicts(rows.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
+def local_files(rows: DataFrame) -> list[Path]:
+    return [Path(unquote(urlsplit(file).path)) for file in rows.inputFiles()]
+
+
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

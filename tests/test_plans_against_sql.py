@@ -1,14 +1,44 @@
 """Every plan that SQL can state returns what its statement returns."""
 
+from pathlib import Path
+
 import pytest
 
 from rosterflow.plans import catalog, sql
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_matches_sql
 
+PLANS = catalog()
 STATEMENTS = sql.statements()
 
 
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_tables(spark, data_root, name):
     data_dir = data_root / "sf0.01"
-    assert_matches_sql(catalog()[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+    assert_matches_sql(PLANS[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_tables_by_the_paths_for_large_input(spark, as_if_large, odd_dir, name):
+    assert_matches_sql(PLANS[name](spark, str(odd_dir)), STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = PLANS[name](spark, str(empty_dir))
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+    else:
+        assert len(result.collect()) == {"approx_source_overlap": 3, "forecast_hourly_volume": 168}.get(name, 0)
