@@ -31,8 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterflow", description="A feed of user profiles on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True)
     for command in (*feed.COMMANDS, *upkeep.COMMANDS, *results.COMMANDS):
-        summary = command.handler.__doc__
-        subparser = subparsers.add_parser(command.handler.__name__, help=summary, description=summary)
+        name, summary = command.handler.__name__.replace("_", "-"), command.handler.__doc__
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(handler=command.handler)
         options.all_of(*command.options, options.OBJECT_STORE)(subparser)
     subparsers.add_parser("list", help="List the plans.")

@@ -17,10 +17,14 @@ from rosterflow.sinks.commits import read_table
 from rosterflow.sinks.files import FORMATS, FileTable
 from rosterflow.sources.files import stream_files
 from rosterflow.sources.http import FetchLimits, fetch_and_store
+from rosterflow.storage import Location, write_new
 from rosterflow.streaming.audited import AuditedLanding
 from rosterflow.streaming.feed import Feed
 from rosterflow.streaming.ingest import Ingest
-from rosterflow.streaming.landing import DATED_FOLDERS, LIVE_INTERVAL, dated_rows, landed_rows
+from rosterflow.streaming.landing import DATED_FOLDERS, LIVE_INTERVAL, dated_rows, landed_rows, stamped_rows
+
+# The rows of each kind of landed table, and the columns that name its folders.
+_LAYOUTS = {"plain": (landed_rows, ()), "stamped": (stamped_rows, ()), "dated": (dated_rows, DATED_FOLDERS)}
 
 
 @command(
@@ -51,6 +55,21 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(asdict(job.run(stream_files(spark, args.responses, RESPONSE, args.max_per_batch)))))
 
 
+@command(
+    options.path("--requests", "Parquet table of the calls, with their runs and attempts"),
+    RESPONSES,
+    BROKER,
+    options.path("--output", "a new folder for the outcome of each run"),
+)
+def ingest_strictly(spark: SparkSession, args: Namespace) -> None:
+    """Publish each run's profiles up to its first failing call, with one retry. It keeps no progress."""
+    if Location(spark, args.output).exists():
+        raise FeedError(f"{args.output} exists, so these runs may have been published already")
+    requests, responses = spark.read.parquet(args.requests), spark.read.schema(RESPONSE).parquet(args.responses)
+    outcomes = publishing.ingest_strictly(requests, responses, options.broker_to_publish(spark, args), args.topic)
+    write_new(outcomes, args.output)
+
+
 @command(
     BROKER,
     STREAM_OUTPUT,
@@ -59,14 +78,21 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     DATA_LOSS,
     option("--format", choices=FORMATS, default="parquet", help="(default: %(default)s)"),
     option("--where", default="true", help="SQL condition that landed profiles must meet"),
-    option("--dated-folders", action="store_true", help="folders by topic and day; --topic may list several"),
+    option(
+        "--layout",
+        choices=_LAYOUTS,
+        default="plain",
+        help="stamped adds record_id and landed_at; dated makes folders by topic and day, and --topic may list several",
+    ),
 )
 def land(spark: SparkSession, args: Namespace) -> None:
     """Decode the topic and append it to a folder."""
     if args.fail_on_data_loss and args.broker_folder:
         raise FeedError("a folder can't tell that messages have expired; the command audit checks their offsets")
+    if "," in args.topic and args.layout != "dated":
+        raise FeedError("only --layout dated keeps the messages of several topics apart")
     messages = options.broker(args).subscribe(spark, args.topic.split(","), args.fail_on_data_loss)
-    to_rows, folders = (dated_rows, DATED_FOLDERS) if args.dated_folders else (landed_rows, ())
+    to_rows, folders = _LAYOUTS[args.layout]
     rows = to_rows(messages, options.schema(args)).where(args.where)
     FileTable(args.output, args.checkpoint, args.format, folders).start(rows, options.interval(args)).awaitTermination()
 
@@ -99,4 +125,4 @@ def republish(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(publishing.republish(read_table(spark, args.table), broker, args.topic), sort_keys=True))
 
 
-COMMANDS = (fetch, ingest, land, feed, audit, archive, republish)
+COMMANDS = (fetch, ingest, ingest_strictly, land, feed, audit, archive, republish)

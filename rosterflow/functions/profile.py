@@ -11,7 +11,8 @@ from rosterflow.schemas import PROFILE_FIELDS
 
 OLDEST_AGE = 120
 
-_WHITE_SPACE = "[ \t\r\n\N{NO-BREAK SPACE}]+"
+# A run of spaces, tabs, line breaks and no-break spaces, unless it is one plain space.
+_UNTIDY_GAP = r"[ \t\r\n\xa0](?:[ \t\r\n\xa0]++|(?<! ))"
 
 
 def full_name(name: Column) -> Column:
@@ -50,8 +51,8 @@ def unless_blank(text: Column) -> Column:
 
 
 def tidy(text: Column) -> Column:
-    """``text`` with single spaces between its words and none around them; null if no word is left."""
-    return F.nullif(F.trim(F.regexp_replace(text, _WHITE_SPACE, " ")), F.lit(""))
+    """``text`` with single spaces between its words and none around them."""
+    return F.trim(F.regexp_replace(text, _UNTIDY_GAP, " "))
 
 
 def email_key(email: Column) -> Column:

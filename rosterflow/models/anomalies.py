@@ -19,7 +19,7 @@ from rosterflow.storage import materialize
 _BINS = 1 << 14
 
 _SHAPED_FIELDS = ("full_name", "address", "city", "email", "phone", "zip", "picture")
-_CHARACTER_KINDS = (r"[0-9]", r"\p{L}", r"@", r"[\p{Cntrl} �\\\"]", r"\A | \z")
+_CHARACTER_KINDS = (r"[0-9]", r"\p{L}", r"@", r"[\p{Cntrl}\u00a0\ufffd\\\"]", r"\A | \z")
 
 
 def unusual_accounts(landed: DataFrame) -> DataFrame:

@@ -115,12 +115,16 @@ def _smoothed_share(part: float, whole: float) -> float:
 
 def _comparable(landed: DataFrame) -> DataFrame:
     """Each account's current values in the form in which they are compared, under a numeric ``id``."""
+
+    def plain(name: str) -> Column:
+        return F.nullif(F.lower(tidy(F.col(name))), F.lit(""))
+
     email = email_key(F.col("email"))
     return accounts.current(landed, "record_id", "full_name", "address", "zip", "email", "phone", "age").select(
         F.col("record_id").alias("id"),
         "username",
-        F.lower(tidy(F.col("full_name"))).alias("name"),
-        F.concat("zip", F.lit("\n"), F.lower(tidy(F.col("address")))).alias("address"),
+        plain("full_name").alias("name"),
+        F.concat("zip", F.lit("\n"), plain("address")).alias("address"),
         F.when(has_one_at_sign(email), email).alias("email"),
         phone_key(F.col("phone")).alias("phone"),
         F.when(plausible_age(), F.col("age").cast("string")).alias("age"),

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructField
 
 from rosterflow.functions import json_text
 from rosterflow.functions.geo import on_globe
-from rosterflow.functions.profile import any_field, fields_where, plausible_age, tidy
+from rosterflow.functions.profile import any_field, fields_where, plausible_age, tidy, unless_blank
 from rosterflow.operators.messages import decode
-from rosterflow.operators.projection import select_once
+from rosterflow.operators.projection import select_once, with_columns_once
 from rosterflow.schemas import DOUBLE, INT, LOSSLESS, POSITION, PROFILE_FIELDS, TEXT, TEXT_FIELDS
 
 # What a quoted number has to look like to be rescued.
@@ -20,7 +20,8 @@ def clean(profiles: DataFrame, seen_at: str = "msg_time") -> DataFrame:
 
     A registration after ``seen_at`` is impossible. Cleaning twice changes nothing.
     """
-    text = {name: tidy(F.col(name)) for name in TEXT_FIELDS}
+    tidied = with_columns_once(profiles, {name: tidy(F.col(name)) for name in TEXT_FIELDS})
+    text = {name: unless_blank(F.col(name)) for name in TEXT_FIELDS}
     registered = F.col("registered_date")
     changes = text | {
         "gender": F.lower(text["gender"]),
@@ -30,9 +31,7 @@ def clean(profiles: DataFrame, seen_at: str = "msg_time") -> DataFrame:
         "longitude": F.when(on_globe(), F.col("longitude")),
         "registered_date": F.when(registered <= F.col(seen_at), registered),
     }
-    others = [name for name in profiles.columns if name not in changes]
-    cleaned = select_once(profiles, others, [value.alias(name) for name, value in changes.items()])
-    return cleaned.where(any_field(lambda field: field.isNotNull())).select(*profiles.columns)
+    return with_columns_once(tidied, changes).where(any_field(lambda field: field.isNotNull()))
 
 
 def judge(messages: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def judge(messages: DataFrame) -> DataFrame:
         .otherwise("empty")
     )
     bad_fields = F.when(readable & lacks_field, fields_where(lambda name: F.col(name).isNull()))
-    return decoded.select(*messages.columns, *PROFILE_FIELDS, verdict.alias("verdict"), bad_fields.alias("bad_fields"))
+    return with_columns_once(decoded.drop("sent"), {"verdict": verdict, "bad_fields": bad_fields}).drop("readable")
 
 
 def rescue(messages: DataFrame) -> DataFrame:
@@ -68,30 +67,32 @@ def rescue(messages: DataFrame) -> DataFrame:
     records = messages.select(*POSITION, F.posexplode(both).alias("element_no", "element"))
     keys = [*POSITION, "element_no"]
     # A string that merely contains an object is no object once it is marked, and gives no entries.
-    entries = [_with_lower_case_keys(F.col("element")[form]).alias(form) for form in ("plain", "marked")]
+    entries = [F.reverse(json_text.object_entries(F.col("element")[form])).alias(form) for form in ("plain", "marked")]
     parsed = select_once(records, keys, entries)
-    profiles = select_once(parsed, keys, [_lenient_value(field).alias(field.name) for field in LOSSLESS])
+
+    # The entries are in reverse, so the first match of a name is the last in the message.
+    members = [_in_lower_case(F.col("plain.key")).alias("names"), F.col("plain.value").alias("texts")]
+    named = select_once(parsed, keys, [*members, F.col("marked.value").alias("marked_values")])
+    found = select_once(named, keys, [_last_value(field).alias(field.name) for field in LOSSLESS])
+    profiles = select_once(found, keys, [_lenient_value(field).alias(field.name) for field in LOSSLESS])
     return profiles.dropna(subset=list(PROFILE_FIELDS))
 
 
-def _with_lower_case_keys(json: Column) -> Column:
-    """The entries of an object, with keys in lower case if they are all ASCII."""
+def _in_lower_case(keys: Column) -> Column:
+    """Each key in lower case if it is all ASCII, otherwise null."""
+    return F.transform(keys, lambda key: F.when(F.length(key) == F.octet_length(key), F.lower(key)))
 
-    def lowered(entry: Column) -> Column:
-        key = F.when(F.length(entry.key) == F.octet_length(entry.key), F.lower(entry.key))
-        return F.struct(key.alias("key"), entry.value.alias("value"))
 
-    return F.transform(json_text.object_entries(json), lowered)
+def _last_value(field: StructField) -> Column:
+    place = F.array_position("names", field.name).cast("int") - 1
+    return F.get("texts" if field.dataType == TEXT else "marked_values", place)
 
 
 def _lenient_value(field: StructField) -> Column:
-    def last_value(entries: str) -> Column:
-        return F.try_element_at(F.filter(entries, lambda entry: entry.key == field.name), F.lit(-1))["value"]
-
+    value = F.col(field.name)
     if field.dataType == TEXT:
-        return last_value("plain")
-    marked = last_value("marked")
+        return value
     if field.dataType in _QUOTED_NUMBERS:
-        content = json_text.marked_string(marked)
-        marked = F.when(content.rlike(_QUOTED_NUMBERS[field.dataType]), content).otherwise(marked)
-    return json_text.marked_as(marked, field.dataType)
+        content = json_text.marked_string(value)
+        value = F.when(content.rlike(_QUOTED_NUMBERS[field.dataType]), content).otherwise(value)
+    return json_text.marked_as(value, field.dataType)

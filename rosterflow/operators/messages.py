@@ -1,7 +1,7 @@
 """Encode flat profiles as JSON messages and decode them again, in batch or on a stream."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,7 @@ _LONGEST_LONG = len(str(-(2**63)))
 _PLAIN, _MARKED = "_plain", "_marked"
 
 
+@cache
 def message_value() -> Column:
     """The row's 14 profile columns as a UTF-8 JSON object, in order and with nulls written out.
 
@@ -134,6 +135,7 @@ def _is_unusual(field: StructField) -> Column:
     return F.length(text) <= _LONGEST_LONG if field.dataType == LONG else ~text.contains(":")
 
 
+@cache
 def _value(field: StructField) -> Column:
     usual = F.col(_PLAIN)[field.name]
     if field.dataType == TEXT:

@@ -56,7 +56,7 @@ def nearest_within(rows: DataFrame, places: DataFrame, radius_km: float) -> Data
     for reach_km in (radius_km * _FIRST_SEARCH, radius_km):
         reach = reach_km / EARTH_RADIUS_KM
         listed = spots.withColumn("_cube", F.explode(_cubes_within(reach)))
-        asking = searched.withColumn("_cube", F.when(F.col("_found").isNull(), _cube(reach, (0, 0, 0))))
+        asking = searched.withColumn("_cube", F.when(F.col("_found").isNull(), _cube(reach)))
         in_reach = F.when(F.col("nearest.distance_km") <= reach_km, F.col("nearest"))
         searched = nearest_by_key(asking, listed, ["_cube"]).select(
             *rows.columns, F.coalesce("_found", in_reach).alias("_found")
@@ -64,10 +64,12 @@ def nearest_within(rows: DataFrame, places: DataFrame, radius_km: float) -> Data
     return searched.withColumnRenamed("_found", "nearest")
 
 
-def _cube(reach: float, shifts: Sequence[int]) -> Column:
-    """A hash of the cube, ``2 * reach`` wide, that holds the point shifted by multiples of ``reach``."""
-    return F.xxhash64(*(F.floor(F.col(axis) / (2 * reach) + shift / 2) for axis, shift in zip(AXES, shifts)))
+def _cube(reach: float) -> Column:
+    """A hash of the cube, ``2 * reach`` wide, that holds the point."""
+    return F.xxhash64(*(F.floor(F.col(axis) / (2 * reach)) for axis in AXES))
 
 
 def _cubes_within(reach: float) -> Column:
-    return F.array(*(_cube(reach, shifts) for shifts in product((-1, 1), repeat=3)))
+    """The hashes of the eight cubes that hold everything within ``reach`` of the point."""
+    below = [F.floor(F.col(axis) / (2 * reach) - 0.5) for axis in AXES]
+    return F.array(*(F.xxhash64(*corner) for corner in product(*((index, index + 1) for index in below))))

@@ -1,6 +1,6 @@
-"""A projection for expressions that are too costly to evaluate twice."""
+"""Projections for expressions that are too costly to evaluate twice."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +14,13 @@ def select_once(rows: DataFrame, keep: Sequence[str], computed: Sequence[Column]
     and this one yields exactly one row. Filters on the ``keep`` columns still reach the scan.
     """
     return rows.select(*keep, F.inline(F.array(F.struct(*computed))))
+
+
+def with_columns_once(rows: DataFrame, computed: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` in the manner of :func:`select_once`, for many expressions that follow a decoding.
+
+    All columns pass through the generator, which makes Spark give it a Java method of its own. In one method
+    with the decoding, the code would pass the 8 KB beyond which the JVM only interprets it.
+    """
+    columns = {name: F.col(name) for name in rows.columns} | dict(computed)
+    return select_once(rows, (), [column.alias(name) for name, column in columns.items()])

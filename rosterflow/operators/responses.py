@@ -1,8 +1,7 @@
 """From raw API responses to flat profiles, in batch or on a stream."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,26 +58,30 @@ def result_texts(body: Column) -> Column:
     return json_text.document(_parse_body(body, TEXT))["results"]
 
 
-def flatten(user: Column) -> list[Column]:
-    """The 14 profile columns of an API user. A missing leaf makes its whole column null."""
-    location = user["location"]
+@cache
+def flatten(user: str) -> tuple[Column, ...]:
+    """The 14 profile columns of the API user in the named column. A missing leaf makes its whole column null."""
+
+    def part(path: str) -> Column:
+        return F.col(f"{user}.{path}")
+
     columns = {
-        "full_name": full_name(user["name"]),
-        "gender": user["gender"],
-        "age": user["dob"]["age"],
-        "address": street_address(location["street"]),
-        "city": location["city"],
-        "email": user["email"],
-        "phone": user["phone"],
-        "nation": location["country"],
-        "username": user["login"]["username"],
-        "registered_date": user["registered"]["date"],
-        "zip": postcode_hash(location["postcode"]),
-        "latitude": finite_number(location["coordinates"]["latitude"]),
-        "longitude": finite_number(location["coordinates"]["longitude"]),
-        "picture": user["picture"]["large"],
+        "full_name": full_name(part("name")),
+        "gender": part("gender"),
+        "age": part("dob.age"),
+        "address": street_address(part("location.street")),
+        "city": part("location.city"),
+        "email": part("email"),
+        "phone": part("phone"),
+        "nation": part("location.country"),
+        "username": part("login.username"),
+        "registered_date": part("registered.date"),
+        "zip": postcode_hash(part("location.postcode")),
+        "latitude": finite_number(part("location.coordinates.latitude")),
+        "longitude": finite_number(part("location.coordinates.longitude")),
+        "picture": part("picture.large"),
     }
-    return [column.alias(name) for name, column in columns.items()]
+    return tuple(column.alias(name) for name, column in columns.items())
 
 
 def first_results(responses: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
@@ -89,14 +92,14 @@ def first_results(responses: DataFrame, keep: Sequence[str] = ("request_id",)) -
 
 def first_profiles(responses: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """The flat profile that each usable response begins with."""
-    return first_results(responses, keep).select(*keep, *flatten(F.col("user")))
+    return first_results(responses, keep).select(*keep, *flatten("user"))
 
 
 def all_profiles(responses: DataFrame) -> DataFrame:
     """Every profile of every call in lossless types, with its position ``result_no``."""
     parsed = parse(without_repeats(responses.where(is_ok()).select("request_id", "status", "body")))
     users = parsed.select("request_id", F.posexplode("users").alias("result_no", "user"))
-    flat = users.where(F.col("user").isNotNull()).select("request_id", "result_no", *flatten(F.col("user")))
+    flat = users.where(F.col("user").isNotNull()).select("request_id", "result_no", *flatten("user"))
     return flat.withColumn("registered_date", from_iso_text(F.col("registered_date")))
 
 
@@ -109,24 +112,20 @@ def to_outcomes(responses: DataFrame) -> DataFrame:
     """One row per response, with either its ``msg_value`` or its ``reason`` and raw ``body``."""
     accepted = F.col("reason").isNull()
     users = parse(responses).select(*REJECT.names, first_user().alias("user"))
-    flat = users.select(*REJECT.names, *flatten(F.col("user")))
+    flat = users.select(*REJECT.names, *flatten("user"))
     either = {"body": F.when(~accepted, F.col("body")), "msg_value": F.when(accepted, message_value())}
     return flat.withColumns(either).select(*REJECT.names, "msg_value")
 
 
 def complete_profiles(responses: DataFrame) -> DataFrame:
     """The first profiles that hold every leaf, if only as null, and two numeric coordinates."""
+    users = first_results(responses, ["request_id", "body"]).withColumn("is_filled", _all_leaves_filled("user"))
     # With ``true`` in place of ``null`` and every leaf read as text, only absent leaves parse as null.
-    all_text = with_fields(API_USER, dob=record(age=TEXT))
-    is_filled = _all_leaves_filled(F.col("user"))
-    no_nulls = F.when(~is_filled, F.replace("body", F.lit("null"), F.lit("true")))
-
-    users = first_results(responses, ["request_id", "body"]).withColumn("body", no_nulls)
-    parsed = users.withColumn("_parsed", _parse_body(F.col("body"), all_text))
-    held = F.get(_users(F.col("body"), F.col("_parsed"), all_text), 0)
-    judged = select_once(parsed, ["request_id", "user"], [held.alias("held")])
-    complete = judged.where(is_filled | _all_leaves_filled(F.col("held")))
-    return complete.select("request_id", *flatten(F.col("user"))).dropna(subset=["latitude", "longitude"])
+    without_nulls = F.get(result_texts(F.replace("body", F.lit("null"), F.lit("true"))), 0)
+    held = json_text.parse_object(without_nulls, with_fields(API_USER, dob=record(age=TEXT)))
+    judged = select_once(users, ["request_id", "user", "is_filled"], [F.when(~F.col("is_filled"), held).alias("held")])
+    complete = judged.where(F.col("is_filled") | _all_leaves_filled("held"))
+    return complete.select("request_id", *flatten("user")).dropna(subset=["latitude", "longitude"])
 
 
 def _parse_body(body: Column, element: DataType) -> Column:
@@ -144,13 +143,11 @@ def _users(body: Column, parsed: Column, user_schema: StructType) -> Column:
     return F.when(json_text.has_fault(parsed), one_by_one).otherwise(json_text.document(parsed)["results"])
 
 
-def _leaves(value: Column, schema: StructType) -> Iterator[Column]:
+def _leaf_paths(parent: str, schema: StructType) -> Iterator[str]:
     for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _leaves(value[field.name], field.dataType)
-        else:
-            yield value[field.name]
+        path = f"{parent}.{field.name}"
+        yield from _leaf_paths(path, field.dataType) if isinstance(field.dataType, StructType) else [path]
 
 
-def _all_leaves_filled(user: Column) -> Column:
-    return reduce(and_, (leaf.isNotNull() for leaf in _leaves(user, API_USER)))
+def _all_leaves_filled(user: str) -> Column:
+    return F.expr(" AND ".join(f"{path} IS NOT NULL" for path in _leaf_paths(user, API_USER)))

@@ -117,11 +117,11 @@ def _ways(growth: int, with_shifts: bool) -> list[tuple[int, int, int]]:
 
 def _compare(filed: DataFrame, probes: DataFrame) -> DataFrame:
     """The ids of the entries that share a bucket and have similar rests."""
-    a, b = (
-        side.select("bucket", "id", "rest").toDF("bucket", f"id_{name}", f"rest_{name}")
-        for name, side in (("a", filed), ("b", probes))
-    )
+    a = filed.select("bucket", F.col("id").alias("id_a"), F.col("rest").alias("rest_a"))
+    b = probes.select("bucket", "growth", F.col("id").alias("id_b"), F.col("rest").alias("rest_b"))
     # Spark's size estimate overlooks that each text has many entries, and would broadcast too much.
-    neighbours = a.hint("shuffle_hash").join(b, "bucket")
-    similar = neighbours.where(F.levenshtein("rest_a", "rest_b", MOST_EDITS) > 0)
+    neighbours = a.hint("merge").join(b, "bucket")
+    # Texts of one length find each other from both sides, and one side will do.
+    is_needed = (F.col("growth") > 0) | (F.col("id_a") <= F.col("id_b"))
+    similar = neighbours.where(is_needed & (F.levenshtein("rest_a", "rest_b", MOST_EDITS) > 0))
     return similar.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))

@@ -41,17 +41,18 @@ def responses_to_landed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_fail_fast_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each run's profiles up to its first failing call, retry once, and report per run."""
     tables = Tables(spark, data_dir)
-    return publishing.ingest_strictly(tables["fetch_requests"], tables["api_responses"], new_broker(spark))
+    return publishing.ingest_strictly(tables["fetch_requests"], tables.for_parsing("api_responses"), new_broker(spark))
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the responses that yield no profile, with their raw bodies and the reason."""
-    return replace_table(responses.rejects(Tables(spark, data_dir)["api_responses"]), fresh_folder(spark, "rejects"))
+    rejects = responses.rejects(Tables(spark, data_dir).for_parsing("api_responses"))
+    return replace_table(rejects, fresh_folder(spark, "rejects"))
 
 
 def backfill_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the profile table straight from stored responses, with every result of a bulk response."""
-    profiles = responses.all_profiles(Tables(spark, data_dir)["api_responses"])
+    profiles = responses.all_profiles(Tables(spark, data_dir).for_parsing("api_responses"))
     return replace_table(profiles, fresh_folder(spark, "backfill"))
 
 

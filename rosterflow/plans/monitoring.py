@@ -22,7 +22,7 @@ def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def calls_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls whose failure may pass, as a table of requests to fetch again."""
     tables = Tables(spark, data_dir)
-    return api.calls_worth_retrying(tables["fetch_requests"], tables["api_responses"])
+    return api.calls_worth_retrying(tables["fetch_requests"], tables.for_parsing("api_responses"))
 
 
 def ingest_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def ingest_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type that the API sends, and since when."""
-    return drift.response_leaves(Tables(spark, data_dir)["api_responses"])
+    return drift.response_leaves(Tables(spark, data_dir).for_parsing("api_responses"))
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that producers send, including those that landing drops."""
-    return drift.message_keys(Tables(spark, data_dir)["topic_messages"])
+    return drift.message_keys(Tables(spark, data_dir).for_parsing("topic_messages"))
 
 
 def declared_schema_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +120,6 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each erasure request, the rows that it still names in the landed table, the legacy table and the log."""
     tables = Tables(spark, data_dir)
-    log = decode_fields(tables["topic_messages"], ["username", "email"], keep=())
+    log = decode_fields(tables.for_parsing("topic_messages"), ["username", "email"], keep=())
     stores = {"landed": tables["landed_profiles"], "legacy": tables["legacy_profiles"], "topic": log}
     return exposure.rows_per_erasure(tables["erasure_requests"], stores)

@@ -10,7 +10,8 @@ WITH people AS (
     WHERE json_type(person) = 'OBJECT'
 )
 SELECT request_id, result_no, person,
-    (person ->> '$.name.title') || '. ' || (person ->> '$.name.first') || ' ' || (person ->> '$.name.last') AS full_name,
+    (person ->> '$.name.title') || '. ' || (person ->> '$.name.first') || ' '
+        || (person ->> '$.name.last') AS full_name,
     person ->> '$.gender' AS gender,
     CASE WHEN json_type(person, '$.dob.age') LIKE '%INT' THEN try_cast(person ->> '$.dob.age' AS INTEGER) END AS age,
     (person ->> '$.location.street.number') || ', ' || (person ->> '$.location.street.name') AS address,

@@ -1,7 +1,8 @@
 WITH hours AS (
     SELECT calls.url, to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS hour_start, count(*) AS requests,
         count(status) AS answered, count(*) FILTER (status = 200) AS ok,
-        list_sort(list(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000)::BIGINT) FILTER (status IS NOT NULL)) AS waits
+        list_sort(list(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000)::BIGINT)
+            FILTER (status IS NOT NULL)) AS waits
     FROM fetch_requests calls LEFT JOIN (SELECT DISTINCT * FROM api_responses) USING (request_id)
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT * FROM (SELECT (landed_at AT TIME ZONE 'UTC')::DATE AS day, nation, gender, age::VARCHAR AS age FROM landed_profiles)
+    SELECT * FROM (SELECT (landed_at AT TIME ZONE 'UTC')::DATE AS day, nation, gender, age::VARCHAR AS age
+        FROM landed_profiles)
     UNPIVOT INCLUDE NULLS (item FOR field_name IN (nation, gender, age))
 ), counts AS (
     SELECT landed_date, field_name, item,

@@ -5,7 +5,8 @@ WITH forms AS (
     JOIN {{decode_messages}} lossless USING (msg_partition, msg_offset)
 ), names AS (
     SELECT unnest([
-        'full_name', 'gender', 'age', 'address', 'city', 'email', 'phone', 'nation', 'username', 'registered_date', 'zip',
+        'full_name', 'gender', 'age', 'address', 'city', 'email', 'phone', 'nation', 'username', 'registered_date',
+            'zip',
         'latitude', 'longitude', 'picture'
     ]) AS field_name
 )

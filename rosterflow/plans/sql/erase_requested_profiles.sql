@@ -1,6 +1,7 @@
 WITH named AS (
     SELECT record_id, username FROM landed_profiles
-    WHERE username IN (SELECT username FROM {{_erasure_values}}) OR lower(trim(email, ' ')) IN (SELECT email FROM {{_erasure_values}})
+    WHERE username IN (SELECT username FROM {{_erasure_values}})
+        OR lower(trim(email, ' ')) IN (SELECT email FROM {{_erasure_values}})
 )
 SELECT * FROM landed_profiles
 ANTI JOIN named USING (record_id)

@@ -6,7 +6,8 @@ WITH good AS (
         '$.phone', '$.login.username', '$.registered.date', '$.picture.large'
     ]))
 ), calls AS (
-    SELECT *, bool_and(request_id IN (FROM good)) OVER (PARTITION BY run_id, attempt ORDER BY call_no, request_id) AS sent
+    SELECT *, bool_and(request_id IN (FROM good))
+        OVER (PARTITION BY run_id, attempt ORDER BY call_no, request_id) AS sent
     FROM fetch_requests
 ), attempts AS (
     SELECT run_id, count(*) FILTER (sent) AS published, bool_and(sent) AS succeeded,

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT * FROM (SELECT msg_partition, msg_offset, COLUMNS(* EXCLUDE (msg_partition, msg_offset)) IS NULL FROM {{decode_messages}})
+    SELECT * FROM (SELECT msg_partition, msg_offset, COLUMNS(* EXCLUDE (msg_partition, msg_offset)) IS NULL
+        FROM {{decode_messages}})
     UNPIVOT (is_null FOR field_name IN (COLUMNS(* EXCLUDE (msg_partition, msg_offset))))
 ), lacking AS (
     SELECT msg_partition, msg_offset, string_agg(field_name, ',' ORDER BY field_name) FILTER (is_null) AS null_fields

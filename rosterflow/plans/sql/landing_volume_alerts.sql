@@ -11,5 +11,6 @@ WITH counts AS (
     QUALIFY hour >= min(hour) OVER () + 168
 )
 SELECT to_timestamp(hour * 3600) AS hour_start, landed_rows, usual_rows,
-    CASE WHEN 3 * landed_rows < usual_rows THEN 'low' WHEN usual_rows > 0 AND landed_rows > 3 * usual_rows THEN 'high' END AS alert
+    CASE WHEN 3 * landed_rows < usual_rows THEN 'low' WHEN usual_rows > 0
+        AND landed_rows > 3 * usual_rows THEN 'high' END AS alert
 FROM usual

@@ -1,5 +1,6 @@
 WITH RECURSIVE contacts AS (
-    SELECT username, lower(trim(email, ' ')) AS contact FROM landed_profiles WHERE username <> '' AND contains(email, '@')
+    SELECT username, lower(trim(email, ' ')) AS contact FROM landed_profiles
+    WHERE username <> '' AND contains(email, '@')
     UNION
     SELECT username, regexp_replace(phone, '[^0-9]', '', 'g') FROM landed_profiles
     WHERE username <> '' AND regexp_matches(phone, '[1-9]')

@@ -1,6 +1,7 @@
 WITH arrivals AS (
     SELECT topic, msg_partition,
-        (epoch_us(max(msg_time) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset)) - epoch_us(msg_time)) // 1000 AS millis
+        (epoch_us(max(msg_time) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset))
+            - epoch_us(msg_time)) // 1000 AS millis
     FROM topic_messages
 )
 SELECT topic, msg_partition, count(*) AS messages, count(*) FILTER (millis > 0) AS late,

@@ -10,6 +10,7 @@ WITH flows AS (
     WHERE from_nation <> to_nation
     GROUP BY ALL
 )
-SELECT there.from_nation, there.to_nation, there.moves, there.accounts, there.moves - coalesce(back.moves, 0) AS net_moves,
+SELECT there.from_nation, there.to_nation, there.moves, there.accounts,
+    there.moves - coalesce(back.moves, 0) AS net_moves,
     there.first_move_at, there.last_move_at
 FROM flows there LEFT JOIN flows back ON back.from_nation = there.to_nation AND back.to_nation = there.from_nation

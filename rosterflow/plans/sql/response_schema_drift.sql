@@ -3,7 +3,8 @@ WITH RECURSIVE nodes AS (
     FROM {{_parsed_responses}}
     WHERE reason IS NULL
     UNION ALL
-    SELECT request_id, received_at, concat_ws('.', leaf_path, unnest(json_keys(item))), unnest(json_extract(item, '$.*'))
+    SELECT request_id, received_at, concat_ws('.', leaf_path, unnest(json_keys(item))),
+        unnest(json_extract(item, '$.*'))
     FROM nodes
     WHERE json_type(item) = 'OBJECT'
 )

@@ -10,7 +10,7 @@ from rosterflow.sources.tables import Tables
 
 def profile_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed in one batch stage: responses are flattened, encoded and decoded losslessly."""
-    profiles = responses.first_profiles(Tables(spark, data_dir)["api_responses"])
+    profiles = responses.first_profiles(Tables(spark, data_dir).for_parsing("api_responses"))
     return messages.decode(messages.encode(profiles), keep=())
 
 
@@ -21,13 +21,13 @@ def status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored response, how many results it holds and why it would be rejected."""
-    parsed = responses.parse(Tables(spark, data_dir)["api_responses"])
+    parsed = responses.parse(Tables(spark, data_dir).for_parsing("api_responses"))
     return parsed.select("request_id", F.array_size("users").alias("results"), "reason")
 
 
 def first_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account and the name, still in parts, of the first result of each usable response."""
-    users = responses.first_results(Tables(spark, data_dir)["api_responses"])
+    users = responses.first_results(Tables(spark, data_dir).for_parsing("api_responses"))
     return users.select(
         "request_id",
         "user.login.username",
@@ -39,7 +39,7 @@ def first_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat profile of each usable response."""
-    return responses.first_profiles(Tables(spark, data_dir)["api_responses"])
+    return responses.first_profiles(Tables(spark, data_dir).for_parsing("api_responses"))
 
 
 def full_name(spark: SparkSession, data_dir: str) -> DataFrame:

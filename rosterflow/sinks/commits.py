@@ -90,6 +90,9 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self._commits.load(self._commits.folders().values()).drop(COMMIT)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return bool(self._commits.folders(batch_id))
+
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._commits.load(self._commits.folders(batch_id).values()).drop(COMMIT)
 

@@ -1,10 +1,17 @@
-"""Parquet files read as a stream."""
+"""Parquet files as the input of jobs that parse JSON."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterflow.storage import Location, literal_glob
 
+# Spark gives a task at least 4 MB of a file. So much compressed JSON takes seconds to parse, and far less is
+# worth a task of its own.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 384 << 10
+
 
 def stream_files(
     spark: SparkSession,
@@ -17,8 +24,21 @@ def stream_files(
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=skip_vanished)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if Location(spark, path).is_file():
-        # The file source takes a folder or a pattern, so a single file is given as a pattern.
-        folder, slash, name = literal_glob(path).rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    if not Location(spark, path).is_file():
+        return reader.parquet(path)
+    # The file source takes a folder or a pattern, so a single file is given as a pattern.
+    folder, slash, name = literal_glob(path).rpartition("/")
+    return spread_small_file(reader.parquet(f"{folder}{slash}{{{name}}}"), path)
+
+
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` to more tasks, if it is one file that would leave most cores idle.
+
+    Folders, which may grow to any size, and files that Spark splits well by itself are never shuffled.
+    """
+    file = Location(rows.sparkSession, path)
+    if not file.is_file():
+        return rows
+    splits = math.ceil(file.size() / _SMALLEST_SPLIT_BYTES)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, file.size() // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow import schemas
 from rosterflow.sources.brokers import DEFAULT_TOPIC, FolderBroker
-from rosterflow.sources.files import stream_files
+from rosterflow.sources.files import spread_small_file, stream_files
 
 SCHEMAS: dict[str, StructType] = {
     "fetch_requests": schemas.REQUEST,
@@ -35,6 +36,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def for_parsing(self, name: str) -> DataFrame:
+        """A table in enough tasks for a batch job that parses all of its JSON."""
+        return spread_small_file(self[name], self.path(name))
+
     def stream(self, name: str) -> DataFrame:
         return stream_files(self.spark, self.path(name), SCHEMAS[name])
 
@@ -49,4 +54,4 @@ class Tables:
 
     def profile_messages(self) -> DataFrame:
         """The messages of the main profile topic, as a batch."""
-        return self.broker.read(self.spark, [DEFAULT_TOPIC])
+        return self.for_parsing("topic_messages").where(F.col("topic") == DEFAULT_TOPIC)

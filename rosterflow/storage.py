@@ -36,7 +36,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, child: str) -> "Location":
@@ -54,12 +54,11 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted full paths that match ``pattern`` below this folder."""
-        wanted = Location(self.spark, f"{literal_glob(self.path)}/{pattern}")
-        return sorted(status.getPath().toString() for status in self._files.globStatus(wanted._path) or ())
+        return sorted(status.getPath().toString() for status in self._matches(pattern))
 
     def holds_data(self) -> bool:
         """Whether this folder has entries besides hidden and bookkeeping ones."""
-        return bool(self.glob("[!_.]*"))
+        return len(self._matches("[!_.]*")) > 0
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -78,6 +77,10 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FeedError(f"could not move {self.path} to {target.path}")
 
+    def _matches(self, pattern: str) -> Sequence:
+        wanted = Location(self.spark, f"{literal_glob(self.path)}/{pattern}")
+        return self._files.globStatus(wanted._path) or ()
+
 
 class OwnFolder(Location):
     """A new, uniquely named folder. It is the only kind of location that can be deleted."""

@@ -17,6 +17,7 @@ from rosterflow.operators.messages import decode, decode_fields
 from rosterflow.operators.ordered import OrderedGroups, previous
 from rosterflow.schemas import ENVELOPE, INSTANT, INT, LONG, LOSSLESS, POSITION, TEXT, only, record, with_fields
 from rosterflow.sinks.commits import FOLD_EVERY, AppendTable, latest_commit_wins
+from rosterflow.storage import discarding_scratch, materialize
 from rosterflow.streaming.job import RunningResult, TableLoader
 
 _MESSAGE_ORDER = ("msg_time", *POSITION)
@@ -67,10 +68,8 @@ class NewAccounts(RunningResult):
         return profiles.withColumnRenamed("msg_time", "first_seen").withColumn("messages", F.lit(1))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.load_landed().select("username", F.lit(True).alias("is_known")).distinct()
-        # Catalyst would move an anti join below the aggregation, where busy accounts still skew it.
-        seen = self.merge(batch).join(known, "username", "left")
-        self.result.merge_in(seen.where(F.col("is_known").isNull()), batch_id)
+        known = self.load_landed().select("username").distinct()
+        self.result.merge_in(self.merge(batch).join(known, "username", "left_anti"), batch_id)
 
     def merge(self, parts: DataFrame) -> DataFrame:
         first = F.min(F.struct("first_seen", *POSITION, "email", "nation"))
@@ -115,8 +114,8 @@ class ContactChanges(RunningResult):
     """A log of changes to each account's email and phone, in the order of message time.
 
     A late message can add a change, and can alter or cancel the one after it. So all ``sightings`` of
-    the two fields are kept. A batch is sorted in among those of its own accounts, and rewrites only
-    the entries that are new or have a new predecessor; a cancelled entry has equal values.
+    the two fields are kept. A batch is sorted in among those that could be its neighbours, and rewrites
+    only the entries that are new or have a new predecessor; a cancelled entry has equal values.
     """
 
     fields = ("email", "phone")
@@ -137,21 +136,34 @@ class ContactChanges(RunningResult):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.sightings.append(batch, batch_id)
-        sightings = self.sightings.read_batch(batch_id).withColumn("is_new", F.lit(True))
-        if batch_id > 0:
-            touched = Lookup(sightings.select("username").distinct(), ["username"])
-            earlier = touched.join(self.sightings.read_before(batch_id), "left_semi")
-            sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
-
-        sighting = ["username", *_MESSAGE_ORDER, "is_new"]
-        values = sightings.unpivot(sighting, list(self.fields), "field_name", "new_value")
-        ordered = OrderedGroups.of(values.dropna(subset="new_value"), ["username", "field_name"], _MESSAGE_ORDER)
-        entries = ordered.add(before=previous("new_value", "is_new")).rows()
-        is_change = F.col("before.new_value") != F.col("new_value")
-        to_write = entries.where(F.when(F.col("is_new"), is_change).otherwise(F.col("before.is_new")))
-        self.result.merge_in(
-            to_write.withColumns({"changed_at": F.col("msg_time"), "old_value": F.col("before.new_value")}), batch_id
-        )
+        new = self.sightings.read_batch(batch_id)
+        with discarding_scratch():
+            values = self._values(new).withColumn("is_new", F.lit(True))
+            if batch_id > 0:
+                earlier = materialize(self._neighbours(new, self.sightings.read_before(batch_id)), "sightings")
+                values = values.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            self.result.merge_in(self._changed_entries(values), batch_id)
 
     def merge(self, parts: DataFrame) -> DataFrame:
         return latest_commit_wins([*POSITION, "field_name"])(parts).where(F.col("old_value") != F.col("new_value"))
+
+    def _values(self, sightings: DataFrame) -> DataFrame:
+        """One row for each sighting and field that has a value."""
+        others = [name for name in sightings.columns if name not in self.fields]
+        return sightings.unpivot(others, list(self.fields), "field_name", "new_value").dropna(subset="new_value")
+
+    def _neighbours(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The earlier values from an account's first new message on, and the last one before that."""
+        touched = Lookup(new.groupBy("username").agg(F.min("msg_time").alias("since")), ["username"])
+        values = self._values(touched.join(earlier, "inner"))
+        own_group_if_recent = F.when(F.col("msg_time") >= F.col("since"), F.struct(*POSITION))
+        groups = values.groupBy("username", "field_name", own_group_if_recent)
+        last = F.max(F.struct(*_MESSAGE_ORDER, "new_value"))
+        return groups.agg(last.alias("last")).select("username", "field_name", "last.*")
+
+    def _changed_entries(self, values: DataFrame) -> DataFrame:
+        ordered = OrderedGroups.of(values, ["username", "field_name"], _MESSAGE_ORDER)
+        entries = ordered.add(before=previous("new_value", "is_new")).rows()
+        is_change = F.col("before.new_value") != F.col("new_value")
+        changed = entries.where(F.when(F.col("is_new"), is_change).otherwise(F.col("before.is_new")))
+        return changed.withColumns({"changed_at": F.col("msg_time"), "old_value": F.col("before.new_value")})

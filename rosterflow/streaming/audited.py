@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.errors import DataLoss
+from rosterflow.functions.constants import constant
 from rosterflow.functions.instants import millis_between
 from rosterflow.operators.messages import decode
 from rosterflow.schemas import INSTANT, INT, LONG, POSITION, POSITIONED_PROFILE, record, with_fields
@@ -92,7 +93,7 @@ class AuditedLanding(StreamJob):
     def _progress_of(self, written: DataFrame, batch_id: int, duration_ms: int) -> DataFrame:
         reader = self.spark.streams.get(self.checkpoint.query_id())
         ends = self.broker.latest_offsets(self.spark, self.topic, reader)
-        end_of = F.create_map(*(F.lit(number) for entry in ends.items() for number in entry)).cast("map<int,bigint>")
+        end = constant(ends, "map<string,bigint>")[F.col("msg_partition").cast("string")]
 
         before = self.log.read_batch(batch_id - 1).select("msg_partition", F.col("last_offset").alias("reached"))
         rows = F.coalesce("landed_rows", F.lit(0))
@@ -104,7 +105,7 @@ class AuditedLanding(StreamJob):
                 "last_offset": last,
                 "landed_rows": rows,
                 "lost_offsets": F.greatest(expected - rows, F.lit(0)),
-                "offset_lag": F.when(F.lit(bool(ends)), F.greatest(end_of[F.col("msg_partition")] - last, F.lit(0))),
+                "offset_lag": F.when(end.isNotNull(), F.greatest(end - last, F.lit(0))),
                 "time_lag_ms": millis_between("newest", F.current_timestamp()),
                 "duration_ms": F.lit(duration_ms).cast("bigint"),
                 "finished_at": F.current_timestamp(),

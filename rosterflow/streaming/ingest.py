@@ -37,7 +37,7 @@ class Ingest(StreamJob):
     """Publishes the first profile of each usable response and sets the other responses aside.
 
     ``folder`` holds the checkpoint, the ``rejects`` with their raw bodies, and a ``ledger`` with the
-    counts of each batch.
+    counts of each batch. The ledger is written last, so a batch that it lists is never published again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, broker: Broker, topic: str = DEFAULT_TOPIC):
@@ -63,6 +63,8 @@ class Ingest(StreamJob):
         return responses.to_outcomes(stream)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if self.ledger.has_batch(batch_id):
+            return
         accepted = F.col("reason").isNull()
         batch.persist()
         try:

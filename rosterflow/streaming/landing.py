@@ -5,6 +5,7 @@ those operators to :func:`rosterflow.operators.messages.decode` and start a ``Fi
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.functions.instants import utc_date
@@ -15,12 +16,26 @@ LIVE_INTERVAL = "1 second"
 
 DATED_FOLDERS = ("topic", "msg_date")
 
+_MOST_PARTITIONS = 100_000
+
 
 def landed_rows(messages: DataFrame, schema: StructType = LOSSLESS) -> DataFrame:
     """One row per message. Tables in the declared types have the fields alone, others the position too."""
     return decode(messages, schema, keep=() if schema == DECLARED else POSITION)
 
 
+def stamped_rows(messages: DataFrame, schema: StructType = LOSSLESS) -> DataFrame:
+    """One row per message of a single topic, in the shape that upkeep and reports expect of a landed table.
+
+    ``record_id`` follows from the message's position and ``landed_at`` is the time of its batch, so a batch
+    that runs again gives the same rows.
+    """
+    record_id = F.col("msg_offset") * _MOST_PARTITIONS + F.col("msg_partition")
+    return decode(messages, schema).select(
+        record_id.alias("record_id"), *schema.names, F.current_timestamp().alias("landed_at")
+    )
+
+
 def dated_rows(messages: DataFrame, schema: StructType = LOSSLESS) -> DataFrame:
     """One row per message for a table partitioned by :data:`DATED_FOLDERS`.
 

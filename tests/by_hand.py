@@ -1,10 +1,11 @@
-"""The feed's rules for one value at a time, in plain Python, for the Spark code to be compared with."""
+"""The feed's rules and measures in plain Python, for the Spark code to be compared with."""
 
 import base64
 import binascii
 import hashlib
 import json
 import math
+from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import numpy as np
@@ -152,3 +153,39 @@ def unit_vector(latitude: float, longitude: float) -> np.ndarray:
 
 def distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6371 * math.asin(min(1.0, np.linalg.norm(unit_vector(*a) - unit_vector(*b)) / 2))
+
+
+def assert_good_segments(rows: list[dict]) -> None:
+    points = np.array([unit_vector(row["latitude"], row["longitude"]) for row in rows])
+    own = np.array([unit_vector(row["centre_latitude"], row["centre_longitude"]) for row in rows])
+    ids = np.array([row["cluster_id"] for row in rows])
+    assert set(ids) <= set(range(20))
+
+    distances = np.linalg.norm(points - own, axis=1)
+    for cluster_id in set(ids):
+        centre, mean = own[ids == cluster_id][0], points[ids == cluster_id].mean(axis=0)
+        assert (distances <= np.linalg.norm(points - centre, axis=1) + 1e-6).all()
+        assert np.linalg.norm(centre - mean / np.linalg.norm(mean)) <= 0.02
+    with_one_centre = 2 * (len(points) - np.linalg.norm(points.sum(axis=0)))
+    assert (distances**2).sum() <= with_one_centre / 10 + 1e-6
+
+
+def squared_error(rows: list[dict], forecast: str) -> float:
+    return sum((row[forecast] - row["actual_rows"]) ** 2 for row in rows)
+
+
+def accuracy_of_coarse_grid(training: list[dict], held_out: list[dict]) -> float:
+    """How often the commonest training nation of the same ten-degree cell, or else of all, is right."""
+    cells, overall = defaultdict(Counter), Counter(row["nation"] for row in training)
+    for row in training:
+        cells[row["latitude"] // 10, row["longitude"] // 10][row["nation"]] += 1
+    guesses = ((cells[row["latitude"] // 10, row["longitude"] // 10] or overall).most_common(1) for row in held_out)
+    return np.mean([guess[0][0] == row["nation"] for guess, row in zip(guesses, held_out)])
+
+
+def assert_good_quantiles(row: dict, ascending: list[int]) -> None:
+    """Each estimate is off by at most two ranks in a thousand."""
+    assert (row["sends"], row["max_ms"]) == (len(ascending), ascending[-1])
+    for share, name in {0.5: "p50_ms", 0.95: "p95_ms", 0.99: "p99_ms"}.items():
+        lowest, highest = math.floor((share - 0.002) * row["sends"]), math.ceil((share + 0.002) * row["sends"])
+        assert ascending[max(lowest, 1) - 1] <= row[name] <= ascending[highest - 1]

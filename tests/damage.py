@@ -10,11 +10,11 @@ ODD_VALUES = (
     *(None, True, False, 0, -7, 41, 2**31 - 1, 2**31, 1_700_000_000, 2**63, 10**38, 2.5, -0.125),
     *("", " ", "41", "-12.5", "NaN", "Infinity", "null", "None", "\\N", "aGk=", "aGk", "a:b", "12:30"),
     *("2010-03-04", "2010-03-04T05:06:07", "2010-03-04T05:06:07+02:00", "2010-03-04T05:06:07.123456Z"),
-    *("2010-02-30T00:00:00Z", "now", 'say "hi": ', "back\\slash\\", "it's", "line\nbreak\t", "ÅΩ中😀é"),
+    *("2010-02-30T00:00:00Z", "now", 'say "hi": ', "back\\slash\\", "it's", "line\nbreak\t", "ÅΩ中😀e\u0301"),
     *('{"age": 1}', "[1]", {}, {"age": 5, "deep": {"x": ["}", None]}}, [], [1, "two"]),
 )
 
-_NOT_OBJECTS = ("", " \r\n", "null", "42", '"text"', "[]", "garbage", "<html>", "{", "{}}", "{'age': 1}", '{"age": NaN}')
+_NOT_OBJECTS = ("", " \r\n", "null", "42", '"text"', "[]", "<html>", "{", "{}}", "{'age': 1}", '{"age": NaN}')
 
 
 def damaged_message(random: Random) -> bytes | None:

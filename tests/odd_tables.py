@@ -15,7 +15,7 @@ from tests.by_hand import postcode_hash
 from tests.support import USER, arrow_table, at, message, profile_bytes, response
 
 _NATIONS = ["Nowhere", "nowhere", "Côte d'Or / North, Isle of", "Unlisted", "", None]
-_USERNAMES = [None, "", " ", "hot", "hot", "hot", "Hot", "hot ", "￿", "😀"]
+_USERNAMES = [None, "", " ", "hot", "hot", "hot", "Hot", "hot ", "\uffff", "😀"]
 _EMAILS = [None, "", "  ", "@", "a@", "a@@b", "a b@c", " Shared@Example.com", "shared@example.com", "é@ö.example"]
 
 _FIELD_VALUES = {
@@ -23,7 +23,7 @@ _FIELD_VALUES = {
     "gender": [None, "female", "Female", "male", " "],
     "age": [None, -(2**31), -1, 0, 9, 10, 18, 120, 121, 2**31 - 1],
     "address": [None, "", "1, Tower", "1, Tower", "1, tower"],
-    "city": [None, "", "a", "B", "é", "￿", "😀", "Testville"],
+    "city": [None, "", "a", "B", "é", "\uffff", "😀", "Testville"],
     "phone": [None, "", "000-000", "(0) 1", "01", "n/a"],
     "nation": _NATIONS,
     "registered_date": [None, at(days=-36500), at(days=-800), at(days=-435), at(microseconds=-1), at(days=900)],
@@ -118,7 +118,8 @@ def _requests(random: Random) -> list[dict]:
 
 
 def _responses(random: Random, requests: list[dict]) -> list[dict]:
-    results = [[USER], [USER], [USER | {"email": None}], [USER | {"dob": {"age": "9"}}, None, {}], [None, USER], [], [{}]]
+    quoted_age = USER | {"dob": {"age": "9"}}
+    results = [[USER], [USER], [USER | {"email": None}], [quoted_age, None, {}], [None, USER], [], [{}]]
     bodies = [json.dumps({"results": users}) for users in results] * 2 + [None, "", "<html>", '{"results": [']
     waits = [timedelta(seconds=seconds, microseconds=extra) for seconds in (0, 120, 9) for extra in (-1, 0, 1)]
     rows = [
@@ -138,7 +139,8 @@ def _messages(random: Random) -> list[dict]:
     sends = []
     for _ in range(500):
         changes = {name: random.choice(_FIELD_VALUES[name]) for name in ("gender", "age", "phone", "nation")}
-        value = random.choice(unreadable) if random.random() < 0.12 else profile_bytes(**changes, **_person(random, 300))
+        is_broken = random.random() < 0.12
+        value = random.choice(unreadable) if is_broken else profile_bytes(**changes, **_person(random, 300))
         sends.append((value, _near_an_edge(random, at(days=random.choice((0, 0, 1, 2))), timedelta(minutes=30), 8)))
     sends += random.choices(sends, k=60)
 

@@ -11,7 +11,7 @@ from rosterflow.maintenance.compaction import Compaction
 from rosterflow.maintenance.privacy import MASKING_KEY_VARIABLE
 from rosterflow.maintenance.repair import daily_messages_table
 from rosterflow.plans import catalog
-from rosterflow.schemas import DECLARED, ERASURE_REQUEST, LANDED, LOSSLESS, RESPONSE
+from rosterflow.schemas import DECLARED, ERASURE_REQUEST, LANDED, LOSSLESS, REQUEST, RESPONSE
 from rosterflow.sinks.commits import read_table
 from tests.support import USER, Inbox, at, column, landed_rows, message, profile_bytes, response
 
@@ -55,7 +55,7 @@ def test_responses_are_fetched_ingested_landed_and_migrated(tmp_path, run, read)
 def test_the_topic_is_archived_filtered_relanded_and_audited(spark, tmp_path, topic, run, read):
     topic.deliver(message(0, profile_bytes(age=17)), message(2, profile_bytes()))
     run("archive --broker-folder @topic --output @archive --checkpoint @archived --once")
-    run("land --broker-folder @archive --output @adults --checkpoint @progress --where age>=18 --dated-folders --once")
+    run("land --broker-folder @archive --output @adults --checkpoint @progress --where age>=18 --layout dated --once")
     run("reland --broker-folder @archive --table @daily --day 2025-05-01")
     assert column(read("adults"), "msg_offset") == [2]
     assert column(daily_messages_table(spark, str(tmp_path / "daily")).read(), "age") == [17, 42]
@@ -66,6 +66,26 @@ def test_the_topic_is_archived_filtered_relanded_and_audited(spark, tmp_path, to
         run("audit --broker-folder @topic --state @audited --fail-on-data-loss --once")
 
 
+def test_a_stamped_landing_feeds_the_reports(topic, run, read):
+    topic.deliver(message(0, profile_bytes(city="old")), message(1, profile_bytes()), message(1, None, partition=1))
+    run("land --broker-folder @topic --output @data/landed_profiles.parquet --checkpoint @done --layout stamped --once")
+    landed = read("data/landed_profiles.parquet")
+    assert landed.dtypes == [(field.name, field.dataType.simpleString()) for field in LANDED]
+    assert landed.select("record_id").distinct().count() == 3
+    run("run current_profiles --data @data --output @current")
+    assert read("current").select("city", "row_count").collect() == [("Testville", 2)]
+
+
+def test_strict_ingest_reports_per_run_and_refuses_to_repeat_itself(tmp_path, run, read):
+    Inbox(tmp_path / "requests", REQUEST).deliver({"request_id": 1, "run_id": 7, "attempt": 1, "call_no": 1})
+    Inbox(tmp_path / "responses", RESPONSE).deliver(response(1, USER))
+    line = "ingest-strictly --requests @requests --responses @responses --broker-folder @broker --output @outcomes"
+    run(line)
+    assert read("outcomes").collect() == [(7, 1, 1, True, None)]
+    with pytest.raises(FeedError, match="published already"):
+        run(line)
+
+
 def test_results_that_follow_the_topic_can_be_exported(tmp_path, topic, run, read):
     topic.deliver(message(0, profile_bytes(age="42")), message(1, profile_bytes(username="new")))
     Inbox(tmp_path / "landed", LANDED).deliver(*landed_rows([{"username": "user1"}]))

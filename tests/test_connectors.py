@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rosterflow.errors import FeedError
-from rosterflow.schemas import ENVELOPE
+from rosterflow.schemas import BYTES, ENVELOPE, INSTANT, INT, LONG, TEXT, record, with_fields
 from rosterflow.session import object_store_settings
 from rosterflow.sources.brokers import FolderBroker, KafkaBroker, from_kafka_records
 from tests.support import START, dicts, frame, message
@@ -31,9 +31,9 @@ def test_kafka_is_read_from_the_start_and_past_expired_offsets():
 
 
 def test_kafka_records_become_envelopes(spark):
-    record = {"value": b"x", "topic": "a", "partition": 3, "offset": 2**40, "timestamp": START, "timestampType": 0}
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-    envelopes = from_kafka_records(frame(spark, [record], columns))
+    sent = {"value": b"x", "topic": "a", "partition": 3, "offset": 2**40, "timestamp": START, "timestampType": 0}
+    columns = record(key=BYTES, value=BYTES, topic=TEXT, partition=INT, offset=LONG)
+    envelopes = from_kafka_records(frame(spark, [sent], with_fields(columns, timestamp=INSTANT, timestampType=INT)))
     assert envelopes.schema == ENVELOPE
     assert dicts(envelopes) == [message(2**40, b"x", partition=3, topic="a", msg_key=None)]
 

@@ -71,8 +71,8 @@ def test_dates_are_those_of_utc_in_any_session_zone(spark, as_if_large):
 
 
 def test_tidy_leaves_single_inner_spaces(spark):
-    cases = {" a \t\r\n b\xa0": "a b", "a  b": "a b", "None": "None", "a b": "a b", " \xa0\n": None, "": None}
-    check(spark, profile.tidy, cases)
+    cases = {" a \t\r\n b\xa0": "a b", "a  b": "a b", "None": "None", "a\u2003b": "a\u2003b", " \xa0\n": "", None: None}
+    check(spark, profile.tidy, cases | {f"a{gap}b": "a b" for gap in " \t\r\n\xa0"})
 
 
 def test_contacts_are_compared_in_a_plain_form(spark):

@@ -87,7 +87,7 @@ def test_a_failed_delivery_fails_the_run_and_no_retry_publishes_twice(spark, inb
 
     run_again(ingest, inbox)
     crash_before_last_commit(ingest.checkpoint.folder.path)
-    run_again(ingest, inbox)
+    assert run_again(ingest, inbox, UnreachableBroker(broker.path)) == IngestCounts()
     assert published(spark, broker) == [PROFILE]
     assert ingest.totals() == IngestCounts(responses_read=2, published=1, rejected=1)
     assert ingest.rejects.read().count() == 1

@@ -33,7 +33,7 @@ from tests.support import (
 
 ODD_TEXTS = [
     *(None, "", " ", " outer ", "NULL", "null", "\\N", '""', '"', "\\", 'a\\"b', "a,b", "#comment", "\tx\t"),
-    *("a\nb", "a\rb", "a\r\nb", "\n", "\r", "\0", "﻿x", "x ", "ÅΩ中😀", "long " * 50_000),
+    *("a\nb", "a\rb", "a\r\nb", "\n", "\r", "\0", "\ufeffx", "x ", "ÅΩ中😀", "long " * 50_000),
 ]
 
 
@@ -129,8 +129,9 @@ def test_an_archive_can_take_the_place_of_the_broker(spark, tmp_path, topic, tab
 def test_lookups_neither_drop_nor_repeat_a_message(spark, either_size, topic, table):
     countries = frame(spark, [{"nation": "Nowhere", "country_code": "NW"}], COUNTRY)
     towns = [(2, "Nowhere", "second"), (1, "Nowhere", "first"), (0, "Unlisted", "abroad")]
-    places = ({"place_id": number, "nation": nation, "city": city, "postcode": "12345"} for number, nation, city in towns)
-    values = [profile_bytes(), profile_bytes(zip=1), profile_bytes(nation="Unlisted"), profile_bytes(nation="nowhere"), None]
+    places = (dict(zip(("place_id", "nation", "city"), town), postcode="12345") for town in towns)
+    changes = [{}, {"zip": 1}, {"nation": "Unlisted"}, {"nation": "nowhere"}]
+    values = [*(profile_bytes(**change) for change in changes), None]
     topic.deliver(*(message(offset, value) for offset, value in enumerate(values)))
     landed = table.catch_up(enrich(landed_rows(topic.stream()), countries, frame(spark, places, POSTAL_PLACE)))
     assert column(landed, "country_code") == ["NW", "NW", None, None, None]

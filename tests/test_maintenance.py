@@ -2,7 +2,6 @@
 
 import hashlib
 import hmac
-from collections import Counter
 from datetime import date
 from random import Random
 

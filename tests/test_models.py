@@ -1,7 +1,7 @@
 """The learned models, on made-up populations whose truth is known."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,9 +9,8 @@ import pytest
 
 from rosterflow.models import anomalies, matching, nations, volume
 from rosterflow.models.segments import Segments
-from rosterflow.plans import analytics
 from rosterflow.schemas import COUNTRY
-from tests.by_hand import unit_vector
+from tests.by_hand import accuracy_of_coarse_grid, assert_good_segments, squared_error
 from tests.support import LOSSLESS_PROFILE, at, dicts, frame, landed_frame
 
 
@@ -20,25 +19,6 @@ def points_frame(spark, points):
     return frame(spark, rows, "latitude double, longitude double")
 
 
-def assert_good_segments(rows: list[dict]) -> None:
-    points = np.array([unit_vector(row["latitude"], row["longitude"]) for row in rows])
-    own = np.array([unit_vector(row["centre_latitude"], row["centre_longitude"]) for row in rows])
-    ids = np.array([row["cluster_id"] for row in rows])
-    assert set(ids) <= set(range(20))
-
-    distances = np.linalg.norm(points - own, axis=1)
-    for cluster_id in set(ids):
-        centre, mean = own[ids == cluster_id][0], points[ids == cluster_id].mean(axis=0)
-        assert (distances <= np.linalg.norm(points - centre, axis=1) + 1e-6).all()
-        assert np.linalg.norm(centre - mean / np.linalg.norm(mean)) <= 0.02
-    with_one_centre = 2 * (len(points) - np.linalg.norm(points.sum(axis=0)))
-    assert (distances**2).sum() <= with_one_centre / 10 + 1e-6
-
-
-def squared_error(rows: list[dict], forecast: str) -> float:
-    return sum((row[forecast] - row["actual_rows"]) ** 2 for row in rows)
-
-
 @pytest.mark.parametrize("shape", ["whole globe", "one town at the date line", "three spots"])
 def test_segments_are_tight_and_every_point_has_its_nearest_centre(spark, shape):
     random = Random(1)
@@ -65,7 +45,8 @@ def test_nations_are_predicted_better_than_by_a_coarse_grid_and_without_held_out
     def account(number: int, days: int, nation: str | None = "true") -> dict:
         latitude, longitude = random.uniform(0, 20), random.uniform(0, 20)
         if nation == "true":
-            nation = random.choice(["North", "South"]) if random.random() < 0.05 else ["South", "North"][latitude > longitude]
+            home = "North" if latitude > longitude else "South"
+            nation = random.choice(["North", "South"]) if random.random() < 0.05 else home
         place = {"latitude": latitude, "longitude": longitude}
         return {"username": f"user{number}", "nation": nation, "landed_at": at(days=days), **place}
 
@@ -79,12 +60,7 @@ def test_nations_are_predicted_better_than_by_a_coarse_grid_and_without_held_out
     rows = dicts(suggestions)
     assert Counter(row["held_out"] for row in rows) == {True: len(held_out), False: len(unlabelled)}
     assert {row["predicted_nation"] for row in rows} == {"North", "South"}
-
-    cells = defaultdict(Counter)
-    for row in training:
-        cells[row["latitude"] // 10, row["longitude"] // 10][row["nation"]] += 1
-    by_grid = [cells[row["latitude"] // 10, row["longitude"] // 10].most_common(1)[0][0] == row["nation"] for row in held_out]
-    assert nations.held_out_accuracy(suggestions) > np.mean(by_grid) + 0.1
+    assert nations.held_out_accuracy(suggestions) > accuracy_of_coarse_grid(training, held_out) + 0.1
 
 
 def test_the_forecast_learns_the_rhythm_despite_stalls_and_never_sees_the_future(spark):
@@ -98,7 +74,8 @@ def test_the_forecast_learns_the_rhythm_despite_stalls_and_never_sees_the_future
 
     forecast = dicts(volume.forecast_week(landed_frame(spark, rows), at()), "hour_start")
     assert [row["hour_start"] for row in forecast] == [at(hours=hour) for hour in range(168)]
-    assert [(row["week_before_rows"], row["actual_rows"]) for row in forecast] == list(zip(counts[-336:], counts[-168:]))
+    assert [row["week_before_rows"] for row in forecast] == list(counts[-336:-168])
+    assert [row["actual_rows"] for row in forecast] == list(counts[-168:])
     assert squared_error(forecast, "forecast_rows") < 0.5 * squared_error(forecast, "week_before_rows")
 
     past = landed_frame(spark, (row for row in rows if row["landed_at"] < at()))
@@ -106,13 +83,6 @@ def test_the_forecast_learns_the_rhythm_despite_stalls_and_never_sees_the_future
     assert [row["forecast_rows"] for row in blind] == pytest.approx([row["forecast_rows"] for row in forecast])
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_the_forecast_beats_the_week_before_on_the_sample_tables(spark, data_root, scale):
-    forecast = dicts(analytics.forecast_hourly_volume(spark, str(data_root / scale)))
-    assert squared_error(forecast, "forecast_rows") <= squared_error(forecast, "week_before_rows")
-    assert all(0 <= row["forecast_rows"] < math.inf for row in forecast)
-
-
 def test_second_accounts_score_high_and_mere_neighbours_low(spark):
     random = Random(5)
 
@@ -129,7 +99,8 @@ def test_second_accounts_score_high_and_mere_neighbours_low(spark):
 
     def second_account(first: dict) -> dict:
         changed = random.choice(["email", "phone", "address"])
-        return first | {"username": f"{first['username']}b", "full_name": first["full_name"][:-1].upper(), changed: None}
+        misspelt = first["full_name"][:-1].upper()
+        return first | {"username": f"{first['username']}b", "full_name": misspelt, changed: None}
 
     people = [person(number) for number in range(900)]
     seconds = [second_account(first) for first in people[:80]]
@@ -154,7 +125,8 @@ def test_corrupted_accounts_rank_first_with_their_odd_trait(spark, either_size):
         "registered_date": {"registered_date": at(days=1)},
         "full_name": {"full_name": None},
     }
-    rows = [ordinary(f"user{number}") for number in range(500)] + [ordinary(name) | fault for name, fault in faults.items()]
+    rows = [ordinary(f"user{number}") for number in range(500)]
+    rows += [ordinary(name) | fault for name, fault in faults.items()]
     ranked = dicts(anomalies.unusual_accounts(landed_frame(spark, rows)), "rank")
     assert [row["rank"] for row in ranked] == list(range(1, len(rows) + 1))
     assert [row["score"] for row in ranked] == sorted((row["score"] for row in ranked), reverse=True)

@@ -1,10 +1,17 @@
 """The physical plans have the shapes that large inputs need."""
 
+import re
+
 import pytest
 
 from rosterflow.operators import responses
+from rosterflow.operators.cleaning import clean, judge
+from rosterflow.operators.messages import decode
 from rosterflow.plans import catalog
+from rosterflow.schemas import DECLARED
+from rosterflow.sources.files import spread_small_file
 from rosterflow.sources.tables import Tables
+from rosterflow.storage import Location
 from tests.support import physical_plan, settings
 
 
@@ -47,3 +54,23 @@ def test_filters_and_columns_reach_the_scan(plan_of, name, pushed_filter, column
 def test_one_shuffle_with_an_aggregation_before_it(plan_of, name):
     _, before_shuffle = plan_of(name).split("Exchange")
     assert "partial_" in before_shuffle
+
+
+@pytest.mark.parametrize(
+    "transform",
+    [decode, judge, lambda log: decode(log, DECLARED), lambda log: clean(decode(log, keep=["msg_offset", "msg_time"]))],
+    ids=["lossless", "judged", "declared", "cleaned"],
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, data_root, capsys, transform):
+    transform(Tables(spark, str(data_root / "sf0.001")).profile_messages()).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize(("megabytes", "is_spread"), [(0.1, False), (3, True), (100_000, False)])
+def test_only_a_lone_file_of_middling_size_is_spread(spark, tmp_path, monkeypatch, megabytes, is_spread):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(Location, "size", lambda location: int(megabytes * 2**20))
+    (tmp_path / "file").touch()
+    rows = spark.range(10)
+    assert (spread_small_file(rows, str(tmp_path / "file")) is not rows) == is_spread
+    assert spread_small_file(rows, str(tmp_path)) is rows

@@ -37,7 +37,8 @@ def test_pairs_equal_brute_force(spark, crowd):
 
 def test_every_pair_at_a_crowded_address_appears_once(spark, either_size):
     random = Random(1)
-    names = ["Mr. John Example " + "".join(random.choices("abcdefg", k=5)) for _ in range(250)] + ["MS. ANN", "Ms. Ann"] * 15
+    names = ["Mr. John Example " + "".join(random.choices("abcdefg", k=5)) for _ in range(250)]
+    names += ["MS. ANN", "Ms. Ann"] * 15
     people = [{"username": f"user{number:03d}", "full_name": name} for number, name in enumerate(names)]
     elsewhere = [
         {"username": "other zip", "full_name": "Ms. Ann", "address": "1, Tower", "zip": "2"},

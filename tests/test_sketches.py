@@ -1,6 +1,5 @@
 """Estimates stay within their stated error of the exact answers."""
 
-import math
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations
@@ -14,7 +13,8 @@ from rosterflow.operators.bloom import BloomFilter
 from rosterflow.reports import delivery, sketches
 from rosterflow.schemas import RECEIPT
 from rosterflow.streaming.screening import KnownAccountTagger
-from tests.support import at, column, frame, landed_frame, message, profile_bytes
+from tests.by_hand import assert_good_quantiles
+from tests.support import at, column, dicts, frame, landed_frame, message, profile_bytes
 
 
 def accounts(spark, numbers: range) -> DataFrame:
@@ -73,14 +73,9 @@ def test_latency_quantiles_lie_within_their_ranks(spark):
         for number, (producer, micros, error) in enumerate(sends)
     ]
 
-    found = delivery.latency_quantiles(frame(spark, receipts + receipts[:5000], RECEIPT)).collect()
-    assert {row.producer for row in found} == set(latencies)
-    for row in found:
-        values = latencies[row.producer]
-        assert (row.sends, row.max_ms) == (len(values), values[-1])
-        for share, estimate in {0.5: row.p50_ms, 0.95: row.p95_ms, 0.99: row.p99_ms}.items():
-            lowest, highest = math.floor((share - 0.002) * row.sends), math.ceil((share + 0.002) * row.sends)
-            assert values[max(lowest, 1) - 1] <= estimate <= values[highest - 1]
+    for row in dicts(delivery.latency_quantiles(frame(spark, receipts + receipts[:5000], RECEIPT))):
+        assert_good_quantiles(row, latencies.pop(row["producer"]))
+    assert not latencies
 
 
 def test_the_bloom_filter_knows_all_it_was_given_and_little_else(spark, either_size, tmp_path):
