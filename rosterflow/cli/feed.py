@@ -5,7 +5,7 @@ import time
 from argparse import Namespace
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.cli import options
@@ -19,16 +19,14 @@ from rosterflow.sources.files import stream_files
 from rosterflow.sources.http import FetchLimits, fetch_and_store
 from rosterflow.storage import Location, write_new
 from rosterflow.streaming.audited import AuditedLanding
-from rosterflow.streaming.feed import Feed
+from rosterflow.streaming.feed import Feed, fetch_and_ingest
 from rosterflow.streaming.ingest import Ingest
 from rosterflow.streaming.landing import DATED_FOLDERS, LIVE_INTERVAL, dated_rows, landed_rows, stamped_rows
 
 # The rows of each kind of landed table, and the columns that name its folders.
 _LAYOUTS = {"plain": (landed_rows, ()), "stamped": (stamped_rows, ()), "dated": (dated_rows, DATED_FOLDERS)}
 
-
-@command(
-    RESPONSES,
+_CALLS = options.all_of(
     options.one_of(
         option("--requests", metavar="PATH", help="Parquet table with request_id and url"),
         option("--url", help="one URL to call repeatedly"),
@@ -38,14 +36,12 @@ _LAYOUTS = {"plain": (landed_rows, ()), "stamped": (stamped_rows, ()), "dated":
     option("--tasks", type=int, default=FetchLimits.tasks, help="Spark tasks that make calls"),
     option("--calls-per-task", type=int, default=FetchLimits.calls_per_task, help="open calls in each task"),
 )
+
+
+@command(_CALLS, RESPONSES)
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Call the API and store its raw replies."""
-    if args.requests:
-        requests = spark.read.parquet(args.requests)
-    else:
-        first_id = time.time_ns()
-        requests = spark.range(first_id, first_id + args.calls).toDF("request_id").withColumn("url", F.lit(args.url))
-    fetch_and_store(requests, args.responses, limits=FetchLimits(args.timeout, args.tasks, args.calls_per_task))
+    fetch_and_store(_requests(spark, args), args.responses, limits=_limits(args))
 
 
 @command(RESPONSES, STATE, BROKER)
@@ -55,6 +51,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(asdict(job.run(stream_files(spark, args.responses, RESPONSE, args.max_per_batch)))))
 
 
+@command(_CALLS, STATE, BROKER, options.path("--output", "folder to which the outcome of each call is appended"))
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Fetch and ingest in one run, and record where on the topic each call's message is, or why it isn't."""
+    job = Ingest(spark, args.state, options.broker_to_publish(spark, args), args.topic)
+    fetch_and_ingest(_requests(spark, args), job, limits=_limits(args)).write.mode("append").parquet(args.output)
+
+
 @command(
     options.path("--requests", "Parquet table of the calls, with their runs and attempts"),
     RESPONSES,
@@ -125,4 +128,15 @@ def republish(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(publishing.republish(read_table(spark, args.table), broker, args.topic), sort_keys=True))
 
 
-COMMANDS = (fetch, ingest, ingest_strictly, land, feed, audit, archive, republish)
+def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.requests:
+        return spark.read.parquet(args.requests)
+    first_id = time.time_ns()
+    return spark.range(first_id, first_id + args.calls).toDF("request_id").withColumn("url", F.lit(args.url))
+
+
+def _limits(args: Namespace) -> FetchLimits:
+    return FetchLimits(args.timeout, args.tasks, args.calls_per_task)
+
+
+COMMANDS = (fetch, ingest, deliver, ingest_strictly, land, feed, audit, archive, republish)

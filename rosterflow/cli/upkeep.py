@@ -45,7 +45,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 )
 def reland(spark: SparkSession, args: Namespace) -> None:
     """Land one day of the topic again, in place of that day of a daily table."""
-    messages = options.broker(args).read(spark, [args.topic])
+    messages = options.broker(args).read(spark, [args.topic], since=utc_midnight(args.day))
     repair.reland_day(messages, repair.daily_messages_table(spark, args.table), args.day)
 
 

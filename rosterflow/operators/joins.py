@@ -12,6 +12,7 @@ BROADCAST_BYTES_SETTING = "spark.rosterflow.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.rosterflow.hotKeyRows"
 
 _SAMPLED_PER_HOT_KEY = 50
+# Any further key has less than a thousandth of the rows, and is joined without a salt.
 _MOST_HOT_KEYS = 1000
 _MOST_SALTS = 4096
 _STREAM_SALTS = 16

@@ -7,6 +7,7 @@ one it is talking to.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import accumulate
 from typing import ClassVar, Protocol
 
@@ -23,6 +24,9 @@ from rosterflow.storage import Location, OwnFolder, write_new
 DEFAULT_TOPIC = "streaming-topic"
 DEFAULT_PARTITIONS = 6
 
+# About a terabyte of profiles. A larger backlog is taken in several batches.
+_OFFSETS_PER_BATCH = 2_000_000_000
+
 #: Names of topics, or None for all of them.
 Topics = Sequence[str] | None
 
@@ -45,8 +49,8 @@ class Broker(Protocol):
     def subscribe(self, spark: SparkSession, topics: Topics, fail_on_data_loss: bool = False) -> DataFrame:
         """Stream ``topics`` from the earliest retained message or from the checkpoint."""
 
-    def read(self, spark: SparkSession, topics: Topics) -> DataFrame:
-        """The retained messages of ``topics``, as a batch."""
+    def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
+        """The retained messages of ``topics`` as a batch: all, or those made at or after ``since``."""
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
         """Send each ``msg_value`` without a key and return how many each partition received.
@@ -76,16 +80,24 @@ class KafkaBroker:
     may_redeliver: ClassVar[bool] = True
 
     def reader_options(self, topics: Topics, fail_on_data_loss: bool = False) -> dict[str, str]:
-        options = {
+        return {
             **self._connection(),
             **({"subscribePattern": "(?!__).*"} if topics is None else {"subscribe": ",".join(topics)}),
             "startingOffsets": "earliest",
             "failOnDataLoss": str(fail_on_data_loss).lower(),
             # Without this a task reads a whole partition, however uneven the partitions are.
             "maxRecordsPerPartition": str(self.max_offsets_per_task),
+            "maxOffsetsPerTrigger": str(self.max_offsets_per_batch or _OFFSETS_PER_BATCH),
         }
-        if self.max_offsets_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_batch)
+
+    def batch_options(self, topics: Topics, since: datetime | None) -> dict[str, str]:
+        options = self.reader_options(topics)
+        del options["maxOffsetsPerTrigger"]
+        if since:
+            del options["startingOffsets"]
+            options["startingTimestamp"] = str(int(since.timestamp() * 1000))
+            # A partition without any such message gives no rows instead of an error.
+            options["startingOffsetsByTimestampStrategy"] = "latest"
         return options
 
     def writer_options(self, topic: str) -> dict[str, str]:
@@ -95,8 +107,9 @@ class KafkaBroker:
         options = self.reader_options(topics, fail_on_data_loss)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def read(self, spark: SparkSession, topics: Topics) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.reader_options(topics)).load())
+    def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
+        records = spark.read.format("kafka").options(**self.batch_options(topics, since)).load()
+        return _made_since(from_kafka_records(records), since)
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
         records = to_kafka_records(messages, self.partitions)
@@ -141,8 +154,9 @@ class FolderBroker:
         log = stream_files(spark, self.path, ENVELOPE, self.max_files_per_batch, skip_vanished=not fail_on_data_loss)
         return _of_topics(log, topics)
 
-    def read(self, spark: SparkSession, topics: Topics) -> DataFrame:
-        return _of_topics(spark.read.schema(ENVELOPE).parquet(self.path, recursiveFileLookup=True), topics)
+    def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
+        log = spark.read.schema(ENVELOPE).parquet(self.path, recursiveFileLookup=True)
+        return _made_since(_of_topics(log, topics), since)
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
         """Deal the messages to the partitions in turn, as folder ``<topic>/<start>-<end>-<id>``."""
@@ -192,6 +206,10 @@ def _of_topics(log: DataFrame, topics: Topics) -> DataFrame:
     return log if topics is None else log.where(F.col("topic").isin(*topics))
 
 
+def _made_since(log: DataFrame, since: datetime | None) -> DataFrame:
+    return log if since is None else log.where(F.col("msg_time") >= since)
+
+
 def _parse_publication(path: str) -> tuple[str, range]:
     start, end, publication_id = path.rpartition("/")[2].split("-", 2)
     return publication_id, range(int(start), int(end))

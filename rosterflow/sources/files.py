@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from rosterflow.storage import Location, literal_glob
 
+BATCH_BYTES_SETTING = "spark.rosterflow.batchBytes"
+
 # Spark gives a task at least 4 MB of a file. So much compressed JSON takes seconds to parse, and far less is
 # worth a task of its own.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -20,10 +22,15 @@ def stream_files(
     max_files_per_batch: int | None = None,
     skip_vanished: bool = False,
 ) -> DataFrame:
-    """Stream the Parquet files at or below ``path``: first those already there, then new ones."""
+    """Stream the Parquet files at or below ``path``: first those already there, then new ones.
+
+    A large backlog is taken in several batches, so that a failure costs one batch and not all of it.
+    """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=skip_vanished)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(1 << 40)))
     if not Location(spark, path).is_file():
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so a single file is given as a pattern.

@@ -2,8 +2,10 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.errors import CountMismatch
@@ -18,15 +20,22 @@ from rosterflow.streaming.landing import landed_rows
 
 logger = logging.getLogger(__name__)
 
+# How far the clocks of the machines that fetch and that publish may be apart.
+_CLOCK_SKEW = timedelta(minutes=10)
+
 
 def fetch_and_ingest(
     requests: DataFrame, ingest: Ingest, endpoint: Endpoint = http_get, limits: FetchLimits = FetchLimits()
 ) -> DataFrame:
     """Call the API, publish what it sent, and return each call's outcome as found on the topic."""
     responses_path = f"{ingest.folder}/responses"
-    replies = fetch_and_store(requests, responses_path, endpoint, limits)
-    published = ingest.catch_up(stream_files(ingest.spark, responses_path, RESPONSE))
-    return delivery_outcomes(replies.join(requests, "request_id", "left_semi"), published)
+    replies = fetch_and_store(requests, responses_path, endpoint, limits).join(requests, "request_id", "left_semi")
+    ingest.run(stream_files(ingest.spark, responses_path, RESPONSE))
+
+    # No message is older than its reply, so the rest of the topic needn't be searched.
+    (first_reply,) = replies.select(F.unix_seconds(F.coalesce(F.min("received_at"), F.now()))).first()
+    since = datetime.fromtimestamp(first_reply, timezone.utc) - _CLOCK_SKEW
+    return delivery_outcomes(replies, ingest.broker.read(ingest.spark, [ingest.topic], since))
 
 
 @dataclass(frozen=True)

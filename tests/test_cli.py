@@ -66,6 +66,12 @@ def test_the_topic_is_archived_filtered_relanded_and_audited(spark, tmp_path, to
         run("audit --broker-folder @topic --state @audited --fail-on-data-loss --once")
 
 
+def test_each_delivery_run_records_the_outcomes_of_its_own_calls(run, read):
+    for calls in (2, 1):
+        run(f"deliver --url unknown://api.example --calls {calls} --state @job --broker-folder @broker --output @log")
+    assert column(read("log"), "outcome", "request_id") == ["no_reply"] * 3
+
+
 def test_a_stamped_landing_feeds_the_reports(topic, run, read):
     topic.deliver(message(0, profile_bytes(city="old")), message(1, profile_bytes()), message(1, None, partition=1))
     run("land --broker-folder @topic --output @data/landed_profiles.parquet --checkpoint @done --layout stamped --once")

@@ -12,7 +12,7 @@ from rosterflow.errors import FeedError
 from rosterflow.schemas import BYTES, ENVELOPE, INSTANT, INT, LONG, TEXT, record, with_fields
 from rosterflow.session import object_store_settings
 from rosterflow.sources.brokers import FolderBroker, KafkaBroker, from_kafka_records
-from tests.support import START, dicts, frame, message
+from tests.support import START, at, column, dicts, frame, message
 
 KAFKA = KafkaBroker("one.example:9092,two.example:9092", "ingest-7", client_options={"security.protocol": "SSL"})
 CONNECTION = {"kafka.bootstrap.servers": KAFKA.servers, "kafka.security.protocol": "SSL"}
@@ -30,6 +30,13 @@ def test_kafka_is_read_from_the_start_and_past_expired_offsets():
     assert KafkaBroker("one.example:9092", max_offsets_per_batch=5).reader_options(["a"])["maxOffsetsPerTrigger"] == "5"
 
 
+def test_a_batch_read_of_kafka_can_start_at_a_time():
+    options = KAFKA.batch_options(["a"], since=START)
+    assert options["startingTimestamp"] == "1746057600000"
+    assert not options.keys() & {"startingOffsets", "maxOffsetsPerTrigger"}
+    assert KAFKA.batch_options(["a"], since=None)["startingOffsets"] == "earliest"
+
+
 def test_kafka_records_become_envelopes(spark):
     sent = {"value": b"x", "topic": "a", "partition": 3, "offset": 2**40, "timestamp": START, "timestampType": 0}
     columns = record(key=BYTES, value=BYTES, topic=TEXT, partition=INT, offset=LONG)
@@ -68,7 +75,13 @@ def test_a_folder_deals_messages_to_partitions_without_gaps_or_repeats(spark, tm
     assert broker.read(spark, None).count() == 13
 
 
+def test_a_batch_read_of_a_folder_can_start_at_a_time(spark, topic):
+    topic.deliver(message(0, None, at(days=1)), message(1, None, at(microseconds=-1)), message(2, None, START))
+    assert column(topic.broker.read(spark, None, since=START), "msg_offset") == [0, 2]
+
+
 def test_the_object_store_takes_its_keys_from_the_environment():
+    # These credentials are made up for the test.
     environment = {"AWS_ACCESS_KEY_ID": "made-up-id", "AWS_SECRET_ACCESS_KEY": "made-up-secret"}
     assert object_store_settings("http://store.example:9000", environment=environment) == {
         "spark.hadoop.fs.s3a.endpoint": "http://store.example:9000",

@@ -15,6 +15,7 @@ from rosterflow.operators.messages import decode
 from rosterflow.schemas import BOOLEAN, COUNTRY, ERASURE_REQUEST, LOSSLESS, POSTAL_PLACE, with_fields
 from rosterflow.sinks.files import FORMATS, FileTable
 from rosterflow.sources.brokers import DEFAULT_TOPIC, FolderBroker
+from rosterflow.sources.files import BATCH_BYTES_SETTING
 from rosterflow.streaming.audited import AuditedLanding
 from rosterflow.streaming.landing import DATED_FOLDERS, LIVE_INTERVAL, dated_rows, landed_rows
 from rosterflow.streaming.quarantine import QuarantinedLanding
@@ -28,6 +29,7 @@ from tests.support import (
     local_files,
     message,
     profile_bytes,
+    settings,
     tuples,
 )
 
@@ -99,6 +101,15 @@ def test_a_live_landing_picks_up_messages_until_it_is_stopped(spark, topic, tabl
         query.stop()
 
 
+def test_a_backlog_beyond_the_batch_size_is_landed_whole_in_several_batches(spark, topic, table):
+    sizes = [topic.deliver(*profiles(offset)).stat().st_size for offset in range(3)]
+    with settings(spark, {BATCH_BYTES_SETTING: str(2 * max(sizes))}):
+        query = table.start(landed_rows(topic.stream()))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 1]
+    assert column(table.read(spark), "msg_offset") == [0, 1, 2]
+
+
 def test_an_added_field_is_null_in_the_untouched_older_files(spark, topic, table):
     topic.deliver(message(0, profile_bytes(verified=True)))
     older = {file: file.read_bytes() for file in local_files(table.catch_up(landed_rows(topic.stream())))}

@@ -1,4 +1,4 @@
-"""Compaction, repair, erasure, retention and the masked export. The masking keys are made up."""
+"""Compaction, repair, erasure, retention and the masked export."""
 
 import hashlib
 import hmac
@@ -25,6 +25,7 @@ from tests.support import (
     tuples,
 )
 
+# This secret is made up for the tests.
 KEY = b"a made-up key for the tests"
 
 
