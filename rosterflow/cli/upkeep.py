@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 _LANDED = path("--table", "the landed table")
 _NEW_FOLDER = path("--output", "a new folder for the Parquet files")
-_VERSIONED = path("--output", "a versioned table, which gets a new version; it may be the input if that is one")
+_VERSIONED = path("--output", "a versioned table, which gets a new version; an input of that kind may be given again")
 
 
 @command(RESPONSES, _VERSIONED)
@@ -70,8 +70,8 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
 @command(_LANDED, path("--requests", "Parquet table with username and email"), _VERSIONED)
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Write a table without the people who asked to be erased."""
-    privacy.erase(read_table(spark, args.table), spark.read.parquet(args.requests), args.output)
-    _name_superseded(spark, args.output)
+    kept = privacy.erase(read_table(spark, args.table), spark.read.parquet(args.requests), args.output)
+    _name_superseded(SnapshotTable(spark, args.output, kept.schema))
 
 
 @command(
@@ -81,8 +81,8 @@ def erase(spark: SparkSession, args: Namespace) -> None:
 )
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Write a table without old rows, except each account's latest."""
-    privacy.expire(read_table(spark, args.table), utc_midnight(args.before), args.output)
-    _name_superseded(spark, args.output)
+    kept = privacy.expire(read_table(spark, args.table), utc_midnight(args.before), args.output)
+    _name_superseded(SnapshotTable(spark, args.output, kept.schema))
 
 
 @command(_LANDED, _NEW_FOLDER)
@@ -94,8 +94,8 @@ def mask(spark: SparkSession, args: Namespace) -> None:
     write_new(privacy.mask(read_table(spark, args.table), key.encode()), args.output)
 
 
-def _name_superseded(spark: SparkSession, table_path: str) -> None:
-    for folder in SnapshotTable.open(spark, table_path).superseded():
+def _name_superseded(table: SnapshotTable) -> None:
+    for folder in table.superseded():
         logger.warning("%s still holds the removed rows; delete it once nobody reads it", folder)
 
 

@@ -18,7 +18,8 @@ from rosterflow.storage import materialize
 _CENTRES = record(cluster_id=INT, x=DOUBLE, y=DOUBLE, z=DOUBLE)
 
 _CELLS_PER_SPREAD = 200
-_CELL_PARTITIONS = 8
+_FEWEST_PARTITIONS = 8
+_CELLS_PER_PARTITION = 200_000
 _SETTLED = 0.005
 _MOST_REFINEMENTS = 50
 
@@ -80,16 +81,18 @@ class Segments:
 
 
 def _rough_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Cluster the occupied cubes of a grid that is fine compared with the spread of the points."""
     variance = points.select(sum(F.var_pop(axis) for axis in AXES)).first()[0] or 0.0
     side = 2.0 ** math.floor(math.log2(max(math.sqrt(variance) / _CELLS_PER_SPREAD, 1e-12)))
     cells = points.groupBy(*(((F.floor(F.col(axis) / side) + 0.5) * side).alias(axis) for axis in AXES)).count()
     cells = materialize(cells, "location-cells")
 
-    few = cells.limit(count + 1).collect()
-    if len(few) <= count:
-        return np.array(sorted(few)).reshape(-1, 4)[:, :3]
-    # The random start depends on the partitioning and order of the rows, so both are fixed.
-    ordered = cells.repartition(_CELL_PARTITIONS, *AXES).sortWithinPartitions(*AXES)
+    cell_count = cells.count()
+    if cell_count <= count:
+        return np.array(sorted(cells.select(*AXES).collect())).reshape(-1, 3)
+    # The random start depends on the partitioning and order of the rows, so both follow from the cells alone.
+    partitions = max(_FEWEST_PARTITIONS, cell_count // _CELLS_PER_PARTITION)
+    ordered = cells.repartition(partitions, *AXES).sortWithinPartitions(*AXES)
     features = ordered.select(array_to_vector(F.array(*AXES)).alias("features"), "count")
     return np.array(KMeans(k=count, seed=seed, weightCol="count", tol=side / 2).fit(features).clusterCenters())
 

@@ -1,8 +1,8 @@
 """Parquet tables that change by whole, numbered commits.
 
-A commit is an ordinary Spark write to a new folder, ``commit=<n>/attempt=<random>``, followed by an
-empty marker file. Readers take marked folders only, so they see all of a commit or none of it. No file
-is renamed or overwritten, which makes this safe on object stores. Each table has one writer at a time.
+A commit is an ordinary Spark write to a new folder, ``<kind>_no=<n>/write_id=<random>``, followed by an
+empty marker file. Readers take marked folders only, so they see all of a commit or none of it. That needs
+no atomic rename, which makes it safe on object stores. Each table has one writer at a time.
 """
 
 import re
@@ -24,32 +24,36 @@ Check = Callable[[DataFrame], None]
 
 _BEFORE_FIRST_BATCH = -1
 _MARKER = "_COMMITTED"
-_COMMIT_FOLDER = re.compile(rf"(.*/{COMMIT}=(-?\d+)/attempt=\w+)/{_MARKER}")
+_COMMIT_FOLDER = re.compile(rf"(.*_no=(-?\d+)/write_id=\w+)/{_MARKER}")
 
 
 class _Commits:
     """The numbered commits in one folder. The kinds of table differ in which of them a reader gets."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, kind: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = Location(spark, path)
+        self.number_column = f"{kind}_no"
         self.schema = schema
         self.partition_by = partition_by
         self._written_here: dict[int, OwnFolder] = {}
 
     def folders(self, number: int | str = "*") -> dict[int, str]:
         """The folder of each finished commit, in order."""
-        found = (_COMMIT_FOLDER.fullmatch(path) for path in self.root.glob(f"{COMMIT}={number}/attempt=*/{_MARKER}"))
-        return dict(sorted((int(match[2]), match[1]) for match in found))
+        markers = self.root.glob(f"{self.number_column}={number}/write_id=*/{_MARKER}")
+        return dict(sorted((int(match[2]), match[1]) for match in map(_COMMIT_FOLDER.fullmatch, markers)))
 
     def next_number(self) -> int:
+        """The number for a new commit. A folder that holds some other kind of table is refused."""
+        if self.root.holds_data() and not self.root.glob(f"{self.number_column}=*"):
+            raise FeedError(f"{self.root.path} already holds a table of another kind")
         return max(self.folders(), default=-1) + 1
 
     def write(self, rows: DataFrame, number: int, check: Check | None = None) -> bool:
         """Commit ``rows`` under ``number``. Returns False, and does nothing, if that is taken."""
         if self.folders(number):
             return False
-        attempt = OwnFolder(self.root / f"{COMMIT}={number}", "attempt=")
+        attempt = OwnFolder(self.root / f"{self.number_column}={number}", "write_id=w")
         try:
             writer = rows.select(*self.schema.names).write.options(**PARQUET_OPTIONS)
             writer.partitionBy(*self.partition_by).parquet(attempt.path)
@@ -64,10 +68,11 @@ class _Commits:
 
     def load(self, folders: Iterable[str]) -> DataFrame:
         """The rows in ``folders``, with the number of their commit."""
-        schema, paths = with_fields(self.schema, **{COMMIT: LONG}), [literal_glob(folder) for folder in folders]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths).select(*schema.names)
+        schema = with_fields(self.schema, **{self.number_column: LONG})
+        paths = [literal_glob(folder) for folder in folders]
+        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
+        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+        return rows.select(*self.schema.names, F.col(self.number_column).alias(COMMIT))
 
     def discard_own(self, below: int) -> None:
         """Delete the commits below a number that this very object wrote."""
@@ -79,7 +84,7 @@ class AppendTable:
     """A table that only grows. Appending under a batch number a second time changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self._commits = _Commits(spark, path, schema, partition_by)
+        self._commits = _Commits(spark, path, "append", schema, partition_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, check: Check | None = None) -> bool:
         return self._commits.write(rows, self._commits.next_number() if batch_id is None else batch_id, check)
@@ -106,15 +111,7 @@ class SnapshotTable:
     """A table whose content is replaced as a whole. Readers get the latest version."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._commits = _Commits(spark, path, schema)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "SnapshotTable":
-        """An existing table, with the schema of its latest version."""
-        versions = list(_Commits(spark, path, StructType()).folders().values())
-        if not versions:
-            raise FeedError(f"{path} holds no committed table")
-        return cls(spark, path, spark.read.parquet(literal_glob(versions[-1])).schema)
+        self._commits = _Commits(spark, path, "snapshot", schema)
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Switch readers to ``rows`` if they pass ``check``, and return the table."""
@@ -134,7 +131,7 @@ class DailyTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str):
         self.date_column = date_column
-        self._commits = _Commits(spark, path, schema, [date_column])
+        self._commits = _Commits(spark, path, "daily", schema, [date_column])
 
     def replace_days(self, rows: DataFrame, check: Check | None = None) -> None:
         """Switch readers to ``rows`` for the dates that occur in them. No other file is touched."""
@@ -177,8 +174,8 @@ class MergedTable:
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = FOLD_EVERY,
     ):
-        self._parts = _Commits(spark, f"{path}/parts", schema)
-        self._folds = _Commits(spark, f"{path}/folds", schema)
+        self._parts = _Commits(spark, path, "part", schema)
+        self._folds = _Commits(spark, path, "fold", schema)
         self._merge = merge
         self._fold_every = fold_every
 
@@ -246,7 +243,22 @@ def replace_table(rows: DataFrame, path: str, check: Check | None = None) -> Dat
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The :class:`SnapshotTable` at ``path``, or the plain Parquet files there if it has no commits."""
-    if Location(spark, path).glob(f"{COMMIT}=*"):
-        return SnapshotTable.open(spark, path).read()
-    return spark.read.parquet(path)
+    """The current rows of the append, snapshot or daily table at ``path``, or of plain Parquet files there."""
+    writes = Location(spark, path).glob("*_no=*/write_id=*")
+    if not writes:
+        return spark.read.parquet(path)
+
+    kind = writes[0].split("/")[-2].partition("_no=")[0]
+    newest_first = reversed(_Commits(spark, path, kind, StructType()).folders().values())
+    with_files = next((folder for folder in newest_first if Location(spark, folder).holds_data()), None)
+    if with_files is None:
+        raise FeedError(f"{path} has no committed files")
+    schema = spark.read.parquet(literal_glob(with_files)).schema
+    match kind:
+        case "append":
+            return AppendTable(spark, path, schema).read()
+        case "snapshot":
+            return SnapshotTable(spark, path, schema).read()
+        case "daily":
+            return DailyTable(spark, path, schema, date_column=schema.names[-1]).read()
+    raise FeedError(f"{path} holds partial results, which only the job that wrote them can merge")

@@ -112,7 +112,7 @@ def test_a_landed_table_is_compacted_erased_expired_and_masked(spark, tmp_path,
     run("compact --table @landed --output @compacted")
     assert len(Compaction(spark, f"{tmp_path}/landed", f"{tmp_path}/compacted").read().inputFiles()) == 2
 
-    run("erase --table @landed --requests @requests --output @kept")
+    run("erase --table @compacted --requests @requests --output @kept")
     run("expire --table @kept --before 2025-05-02 --output @kept")
     monkeypatch.delenv(MASKING_KEY_VARIABLE, raising=False)
     with pytest.raises(FeedError, match=MASKING_KEY_VARIABLE):

@@ -13,7 +13,7 @@ from rosterflow.errors import FeedError
 from rosterflow.schemas import DATE, LONG, TEXT, record
 from rosterflow.sinks.commits import AppendTable, DailyTable, MergedTable, SnapshotTable, read_table
 from rosterflow.storage import discarding_scratch, materialize, shared_folder
-from tests.support import frame, local_files, tuples
+from tests.support import column, frame, local_files, tuples
 
 COUNTS = record(name=TEXT, amount=LONG)
 
@@ -53,12 +53,21 @@ def test_readers_see_nothing_of_a_commit_that_did_not_finish(spark, tmp_path, in
     assert len(table.superseded()) == 1
 
 
-def test_read_table_takes_versioned_and_plain_tables(spark, tmp_path):
-    versioned, plain = str(tmp_path / "versioned"), str(tmp_path / "plain")
+def test_read_table_knows_what_each_kind_of_table_holds(spark, tmp_path):
+    plain, snapshot, append, merged = (str(tmp_path / name) for name in ("plain", "snapshot", "append", "merged"))
+    counts(spark, a=0).write.parquet(plain)
     for amount in (1, 2):
-        SnapshotTable(spark, versioned, COUNTS).replace(counts(spark, a=amount))
-    counts(spark, a=2).write.parquet(plain)
-    assert read_table(spark, versioned).collect() == read_table(spark, plain).collect() == [("a", 2)]
+        SnapshotTable(spark, snapshot, COUNTS).replace(counts(spark, a=amount))
+        AppendTable(spark, append, COUNTS).append(counts(spark, a=amount))
+    amounts = [column(read_table(spark, path), "amount", "amount") for path in (plain, snapshot, append)]
+    assert amounts == [[0], [2], [1, 2]]
+
+    MergedTable(spark, merged, COUNTS, add_up).merge_in(counts(spark, a=1), 0)
+    with pytest.raises(FeedError, match="partial results"):
+        read_table(spark, merged)
+    for path in (plain, append):
+        with pytest.raises(FeedError, match="another kind"):
+            SnapshotTable(spark, path, COUNTS).replace(counts(spark, a=3))
 
 
 def test_replacing_a_day_leaves_the_files_of_other_days(spark, tmp_path):
@@ -69,7 +78,7 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, tmp_path):
 
     table.replace_days(frame(spark, [{"amount": 3, "day": second}], schema))
     table.replace_days(frame(spark, [], schema))
-    assert tuples(table.read()) == Counter([(1, first), (3, second)])
+    assert tuples(table.read()) == tuples(read_table(spark, str(tmp_path))) == Counter([(1, first), (3, second)])
     assert [f"day={first}" in file for file in files_before & set(table.read().inputFiles())] == [True]
     assert [folder.rpartition("/")[2] for folder in table.superseded()] == [f"day={second}"]
 
