@@ -94,7 +94,8 @@ def last_of_each_key(entries: Column) -> Column:
 
     def last_ones(parsed: Column) -> Column:
         keys = parsed["key"]
-        return F.filter(parsed, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
+        unique = F.filter(parsed, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), parsed).otherwise(unique)
 
     # Passing the entries through a lambda parses them once instead of once per key.
     return F.transform(F.array(entries), last_ones)[0]

@@ -15,7 +15,7 @@ from rosterflow.functions.geo import grid_index
 from rosterflow.operators import accounts
 from rosterflow.operators.joins import Lookup
 from rosterflow.schemas import DOUBLE, LONG, TEXT, record
-from rosterflow.sinks.commits import SnapshotTable
+from rosterflow.sinks.commits import SnapshotTable, replace_table
 from rosterflow.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -57,27 +57,31 @@ class NationModel:
         return rows.select(*located.columns, F.coalesce(surest, overall).alias("predicted_nation"))
 
 
-def suggest_nations(landed: DataFrame, countries: DataFrame, trained_until: datetime, model_path: str) -> DataFrame:
+def suggest_nations(landed: DataFrame, countries: DataFrame, trained_until: datetime, folder: str) -> DataFrame:
     """Train on accounts of listed nations landed before ``trained_until``, and predict for all others.
 
-    Those among the others that have a listed nation are ``held_out``; the accuracy on them is logged.
+    Those among the others that have a listed nation are ``held_out``. ``folder`` receives the ``model`` and
+    a report of its ``accuracy`` on them.
     """
     listed = Lookup(countries.select("nation", F.lit(True).alias("labelled")), ["nation"])
     located = listed.join(accounts.current_locations(landed, "nation", "landed_at"))
     located = materialize(located.fillna({"labelled": False}), "located-accounts")
 
     is_training = F.col("labelled") & (F.col("landed_at") < trained_until)
-    model = NationModel.fit(located.where(is_training), model_path)
+    model = NationModel.fit(located.where(is_training), f"{folder}/model")
     suggestions = model.predict(located.where(~is_training)).select(
         "username", "nation", F.col("labelled").alias("held_out"), "predicted_nation"
     )
-    logger.info("accuracy on held-out accounts: %s", held_out_accuracy(suggestions))
+    report = replace_table(_accuracy(suggestions), f"{folder}/accuracy").first()
+    logger.info("accuracy on %d held-out accounts: %s", report.held_out_accounts, report.accuracy)
     return suggestions
 
 
-def held_out_accuracy(suggestions: DataFrame) -> float | None:
+def _accuracy(suggestions: DataFrame) -> DataFrame:
     is_right = F.col("predicted_nation").eqNullSafe(F.col("nation"))
-    return suggestions.where("held_out").select(F.avg(is_right.cast("double"))).first()[0]
+    return suggestions.where("held_out").select(
+        F.count("*").alias("held_out_accounts"), F.avg(is_right.cast("double")).alias("accuracy")
+    )
 
 
 def _cells() -> list[Column]:

@@ -42,7 +42,7 @@ def parse(responses: DataFrame) -> DataFrame:
         F.when(F.col("status").isNull(), "no_reply")
         .when(~is_ok(), "bad_status")
         .when(first_user().isNotNull(), None)
-        .when(json_text.document(json_text.parse_document(body, record(results=TEXT))).isNotNull(), "no_result")
+        .when(json_text.document(json_text.parse_document(body, record())).isNotNull(), "no_result")
         .otherwise("bad_body")
     )
     return with_users.withColumn("reason", reason)

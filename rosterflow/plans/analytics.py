@@ -114,8 +114,8 @@ def predict_missing_nation(
 ) -> DataFrame:
     """Learn nations from coordinates, and suggest one for each account that wasn't trained on."""
     tables = Tables(spark, data_dir)
-    model_path = fresh_folder(spark, "nation-model")
-    return nations.suggest_nations(tables["landed_profiles"], tables["countries"], trained_until, model_path)
+    folder = fresh_folder(spark, "nation-model")
+    return nations.suggest_nations(tables["landed_profiles"], tables["countries"], trained_until, folder)
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_START) -> DataFrame:

@@ -5,6 +5,7 @@ import binascii
 import hashlib
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
@@ -17,18 +18,30 @@ def _no_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-_JSON = json.JSONDecoder(parse_constant=_no_constant)
+class _Object(dict):
+    """A JSON object that also remembers its ``members`` as they were written, repeated keys included."""
+
+    def __init__(self, members: list[tuple]):
+        super().__init__(members)
+        self.members = members
+
+
+_JSON = json.JSONDecoder(parse_constant=_no_constant, object_pairs_hook=_Object)
 
 
 def postcode_hash(postcode: str) -> str:
     return str(int.from_bytes(hashlib.md5(postcode.encode()).digest(), "big"))
 
 
-def leading_object(value: bytes | None) -> dict | None:
+def _leading_value(value: bytes | None):
     try:
-        parsed, _ = _JSON.raw_decode((value or b"").decode(errors="replace").lstrip(" \t\r\n"))
+        return _JSON.raw_decode((value or b"").decode(errors="replace").lstrip(" \t\r\n"))[0]
     except ValueError:
         return None
+
+
+def leading_object(value: bytes | None) -> dict | None:
+    parsed = _leading_value(value)
     return parsed if isinstance(parsed, dict) else None
 
 
@@ -84,6 +97,19 @@ def decode_declared(value: bytes | None) -> dict:
     return row | narrowed | retyped
 
 
+def rescue(value: bytes | None) -> list[dict]:
+    """The records of a message that are complete when decoded leniently, each with its ``element_no``."""
+    parsed, records = _leading_value(value), []
+    for number, element in enumerate(parsed if isinstance(parsed, list) else [parsed]):
+        sent = {key.lower(): member for key, member in getattr(element, "members", ()) if key.isascii()}
+        for name, kind in {"age": int, "latitude": float, "longitude": float}.items():
+            digits = r"-?[0-9]+" if kind is int else r"-?[0-9]+(\.[0-9]+)?"
+            if isinstance(sent.get(name), str) and re.fullmatch(digits, sent[name]):
+                sent[name] = kind(sent[name])
+        records.append({"element_no": number, **decode_lossless(json.dumps(sent).encode())})
+    return [record for record in records if None not in record.values()]
+
+
 def results_of(status: int | None, body: str | None) -> tuple[list, str | None]:
     """The elements of a response's results, and the reason why it is rejected, if it is."""
     if status != 200:

@@ -72,6 +72,21 @@ def test_rescue_allows_quoted_numbers_any_key_case_and_arrays(spark):
     assert rescued == [{"msg_offset": offset, "element_no": number, **LOSSLESS_PROFILE} for offset, number in places]
 
 
+def test_rescued_records_are_those_found_by_hand(spark):
+    broken_at_the_end = profile_bytes()[:-1] + b', "note": "a\n}"}'
+    values = [*damaged_messages(7), *damaged_messages(9), broken_at_the_end, b"[" + profile_bytes() + b', "\n]"]']
+    expected = [{"msg_offset": offset, **row} for offset, value in enumerate(values) for row in by_hand.rescue(value)]
+    assert dicts(rescue(messages_frame(spark, values)).drop("msg_partition"), "msg_offset", "element_no") == expected
+
+
+def test_a_huge_message_is_read_to_its_end(spark):
+    address, extras = '"\\\n😀' * 50_000, {f"key{number}": [f"{number}"] for number in range(20_000)}
+    messages = messages_frame(spark, [json.dumps(extras | PROFILE | {"address": address, "longitude": "-179.9999"})])
+    assert dicts(decode(messages, keep=())) == [LOSSLESS_PROFILE | {"address": address, "longitude": None}]
+    assert dicts(rescue(messages).select(*PROFILE_FIELDS)) == [LOSSLESS_PROFILE | {"address": address}]
+    assert drift.message_keys(messages).count() == len(extras) + len(PROFILE)
+
+
 def test_keys_and_types_are_those_found_by_hand(spark):
     values = damaged_messages(6)
     members = (member for value in values for member in (by_hand.leading_object(value) or {}).items())

@@ -10,6 +10,7 @@ import pytest
 from rosterflow.models import anomalies, matching, nations, volume
 from rosterflow.models.segments import Segments
 from rosterflow.schemas import COUNTRY
+from rosterflow.sinks.commits import read_table
 from tests.by_hand import accuracy_of_coarse_grid, assert_good_segments, squared_error
 from tests.support import LOSSLESS_PROFILE, at, dicts, frame, landed_frame
 
@@ -60,7 +61,9 @@ def test_nations_are_predicted_better_than_by_a_coarse_grid_and_without_held_out
     rows = dicts(suggestions)
     assert Counter(row["held_out"] for row in rows) == {True: len(held_out), False: len(unlabelled)}
     assert {row["predicted_nation"] for row in rows} == {"North", "South"}
-    assert nations.held_out_accuracy(suggestions) > accuracy_of_coarse_grid(training, held_out) + 0.1
+    accuracy = sum(row["predicted_nation"] == row["nation"] for row in rows) / len(held_out)
+    assert accuracy > accuracy_of_coarse_grid(training, held_out) + 0.1
+    assert read_table(spark, f"{tmp_path}/accuracy").collect() == [(len(held_out), pytest.approx(accuracy))]
 
 
 def test_the_forecast_learns_the_rhythm_despite_stalls_and_never_sees_the_future(spark):

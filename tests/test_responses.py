@@ -38,6 +38,9 @@ def test_the_first_reason_that_applies_is_given(spark):
         (500, None, "bad_status"),
         *((200, body, "bad_body") for body in (None, "", "<html>", good[:-1], f"[{good}]", "null", good + " and more")),
         *((200, f'{{"results": {value}}}', "no_result") for value in ("null", "[]", "{}", '"x"', "[null, {}]", "[5]")),
+        (200, good.replace('1.jpg"', '1.jpg\n'), "bad_body"),
+        (200, good[:-2] + ', "\n]}', "bad_body"),
+        (200, '{"results": "\n}', "bad_body"),
         (200, good.replace("results", "Results"), "no_result"),
         (200, '{"results": ["{}"]}', "no_result"),
         (200, '{"results": [{}, 5]}', None),
