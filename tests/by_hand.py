@@ -45,6 +45,11 @@ def leading_object(value: bytes | None) -> dict | None:
     return parsed if isinstance(parsed, dict) else None
 
 
+def json_type(value) -> str:
+    names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", _Object: "object"}
+    return "null" if value is None else names[type(value)]
+
+
 def as_text(value) -> str | None:
     if value is None or isinstance(value, str):
         return value

@@ -14,8 +14,6 @@ from tests import by_hand
 from tests.damage import damaged_body, damaged_message
 from tests.support import LOSSLESS_PROFILE, PROFILE, dicts, frame, messages_frame, profile_bytes, response, tuples
 
-JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
-
 
 def damaged_messages(seed: int) -> list[bytes | None]:
     random = Random(seed)
@@ -90,7 +88,7 @@ def test_a_huge_message_is_read_to_its_end(spark):
 def test_keys_and_types_are_those_found_by_hand(spark):
     values = damaged_messages(6)
     members = (member for value in values for member in (by_hand.leading_object(value) or {}).items())
-    expected = Counter((key, JSON_TYPES.get(type(value), "null"), key in PROFILE_FIELDS) for key, value in members)
+    expected = Counter((key, by_hand.json_type(value), key in PROFILE_FIELDS) for key, value in members)
     found = drift.message_keys(messages_frame(spark, values)).collect()
     assert {(row.field_name, row.json_type, row.declared): row.messages for row in found} == expected
 
@@ -110,7 +108,7 @@ def test_losses_are_those_found_by_hand(spark):
 def test_response_leaves_are_found_at_any_depth(spark):
     def leaves(value, path: tuple = ()):
         if not isinstance(value, dict):
-            yield ".".join(path), JSON_TYPES.get(type(value), "null")
+            yield ".".join(path), by_hand.json_type(value)
         else:
             for key, member in value.items():
                 yield from leaves(member, (*path, key))
