@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import hot_key_rows, salted_join
+from rosterflow.operators.joins import salted_join
 from rosterflow.schemas import record
 from rosterflow.storage import materialize
 
+# The most edges that one task may finish, whatever the settings and the size of the graph.
+MOST_EDGES_IN_A_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``a``-``b``; an edge from a node to itself is ignored.
@@ -26,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
     passes = []
-    while edges.count() > hot_key_rows(edges):
+    while edges.count() > MOST_EDGES_IN_A_TASK:
         passes.append(materialize(_moves(edges, seed=len(passes)), "moves"))
         edges = materialize(_contract(edges, passes[-1]), "edges")
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from rosterflow.schemas import BYTES, TEXT
 
@@ -25,9 +26,11 @@ def hot_key_rows(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalar columns and tell whether every executor can hold a copy."""
+    """Measure a table and tell whether every executor can hold a copy. Nested values count as long as their JSON."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(64 << 20)))
-    lengths = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in table.schema if f.dataType in (TEXT, BYTES)]
+    plain = [F.col(f.name) for f in table.schema if f.dataType in (TEXT, BYTES)]
+    nested = [F.to_json(f.name) for f in table.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
+    lengths = [F.coalesce(F.octet_length(value), F.lit(0)) for value in plain + nested]
     row_bytes = sum(lengths, F.lit(8 * (len(table.columns) + 1)).cast("bigint"))
     return (table.select(F.sum(row_bytes)).first()[0] or 0) <= limit
 

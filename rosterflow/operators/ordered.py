@@ -148,10 +148,10 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return None
 
     constant = F.sort_array(F.from_json(F.lit(as_json), ArrayType(cuts.schema["cut"].dataType), _EXACT_JSON))
-    return F.when(group.isin(groups), _count_up_to(place, constant, count)).otherwise(_UNCUT)
+    return F.when(group.isin(groups), count_up_to(place, constant, count)).otherwise(_UNCUT)
 
 
-def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
+def count_up_to(value: Column, ascending: Column, length: int) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     steps = F.lit([1 << power for power in reversed(range(length.bit_length()))])
     return F.aggregate(

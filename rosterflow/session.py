@@ -1,11 +1,15 @@
 """A Spark session set up for the feed, with optional access to an S3-compatible store."""
 
+import io
 import os
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from rosterflow.errors import FeedError
+from rosterflow.storage import Location, OwnFolder, shared_folder
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +23,8 @@ SETTINGS = {
 
 _KEY_VARIABLES = {"access.key": "AWS_ACCESS_KEY_ID", "secret.key": "AWS_SECRET_ACCESS_KEY"}
 
+_applications_with_package: set[str] = set()
+
 
 def object_store_settings(
     endpoint: str, path_style: bool = True, environment: Mapping[str, str] = os.environ
@@ -39,3 +45,20 @@ def object_store_settings(
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and the resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the Python workers of every executor import this package, also where it isn't installed."""
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_package:
+        return
+    package = Path(__file__).parent
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = OwnFolder(Location(spark, shared_folder(spark)), "code-") / f"{package.name}-modules.zip"
+        target.write_bytes(content.getvalue())
+        context.addPyFile(target.qualified())
+    _applications_with_package.add(context.applicationId)

@@ -42,6 +42,10 @@ class Location:
     def __truediv__(self, child: str) -> "Location":
         return Location(self.spark, f"{self.path}/{child}")
 
+    def qualified(self) -> str:
+        """The path with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -67,6 +71,14 @@ class Location:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rosterflow.operators import components
 from rosterflow.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from rosterflow.session import build_session
 from tests.support import Topic, settings
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("TEST_DATA_DIR is unset: name the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,7 +43,7 @@ def topic(spark, tmp_path) -> Topic:
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths meant for large ones, in a session that isn't in UTC."""
     changes = {
         BROADCAST_BYTES_SETTING: "0",
@@ -48,6 +51,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
+    monkeypatch.setattr(components, "MOST_EDGES_IN_A_TASK", 20)
     with settings(spark, changes):
         yield
 
