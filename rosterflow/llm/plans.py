@@ -3,13 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.llm.decontamination import find_leaks
+from rosterflow.llm.jaccard import JaccardJoin
+from rosterflow.llm.label_propagation import Balance
 from rosterflow.llm.license_texts import NOTICES, PHRASES
 from rosterflow.llm.licenses import scan_licenses
+from rosterflow.llm.mixing import Recipe, plan_mix
 from rosterflow.llm.quality import QualityRules, assess
+from rosterflow.llm.repeats import remove_repeats
+from rosterflow.llm.sharding import assign_shards
 from rosterflow.llm.token_counts import count_tokens
 from rosterflow.llm.vocabularies import PIECE_VOCABULARY, Vocabulary
 from rosterflow.sources.files import spread_small_file
 
+SHARDS = 24
+STANDARD_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2, shards=SHARDS)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Some columns of a table, or all of them, in enough tasks to keep the cores busy."""
@@ -45,13 +54,70 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which is the most similar and where."""
+    found = find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark", "item_id", "text"))
+    best = F.get("leaks", 0)
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        best["item_id"].alias("item_id"),
+        F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
+        best["first_word"].cast("long").alias("first_word"),
+    )
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes of each document, and its tokens under the scored pieces of a public vocabulary."""
     return count_tokens(_documents(spark, data_dir), Vocabulary.read(PIECE_VOCABULARY, tokenizer_dir))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes of each document.
+
+    Sources weigh 5, 2 and 1 in turn, and none is read more than twice.
+    """
+    takes = plan_mix(_documents(spark, data_dir, "source"), STANDARD_MIX).takes
+    return takes.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What goes of each document when all repeated strings of 400 bytes are removed, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def fertility_quality(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Whether each document is fit to train on and why not, with its fertility under the first vocabulary."""
     verdicts = assess(_documents(spark, data_dir, "lang"), QualityRules.standard(tokenizer_dir))
     shown = ("n_tokens", "chars_per_token", "fallback_share", "entropy")
     return verdicts.withColumns({name: F.col("fertility")[0][name] for name in shown}).drop("fertility")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where two documents link if they share 80% of their five-word shingles."""
+    return JaccardJoin.of(_documents(spark, data_dir)).groups()
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards that keep equal texts together.
+
+    ``law`` says that the shards are even in bytes. They are not a function of the id, so there is no ``grown_shard``
+    that a document would have with one shard more.
+    """
+    return assign_shards(_documents(spark, data_dir), Balance(SHARDS)).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
