@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.decontamination import find_leaks
+from rosterflow.llm.html.extraction import extract_main_text, fit_labeller
 from rosterflow.llm.jaccard import JaccardJoin
 from rosterflow.llm.label_propagation import Balance
 from rosterflow.llm.license_texts import NOTICES, PHRASES
@@ -121,3 +122,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and other boilerplate."""
+    pages = read_table(spark, data_dir, "pages", "page_id", "url", "html")
+    return extract_main_text(pages, fit_labeller(pages))
