@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from rosterflow.schemas import ENVELOPE, LANDED
 from rosterflow.sources.brokers import DEFAULT_TOPIC, FolderBroker
-from rosterflow.sources.tables import SCHEMAS
 
 START = datetime(2025, 5, 1, tzinfo=timezone.utc)
 
@@ -195,10 +194,9 @@ def local_files(rows: DataFrame) -> list[Path]:
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
