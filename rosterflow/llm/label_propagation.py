@@ -18,8 +18,8 @@ from rosterflow.operators.joins import Lookup
 from rosterflow.operators.ordered import count_up_to
 from rosterflow.storage import materialize
 
-# Neighbourhoods are dealt to so many piles for each shard, and a node larger than a pile is too coarse to level with.
-_PILES_PER_SHARD = 32
+# A node is small enough to level the shards with if a shard holds this many of its size.
+_FILLERS_PER_SHARD = 32
 
 
 @dataclass(frozen=True)
@@ -47,16 +47,18 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, balance: Balance) -> Dat
     def draw(name: str) -> Column:
         return F.xxhash64(F.lit(balance.seed), name)
 
-    centres = arcs.groupBy("node").agg(F.min(F.least(draw("node"), draw("neighbour"))).alias("centre"))
+    centre = F.min(F.least(draw("node"), draw("neighbour")))
+    centres = arcs.groupBy("node").agg(centre.alias("centre"), F.count("*").alias("degree"))
     drawn = materialize(nodes.select("node", "size", draw("node").alias("draw")).join(centres, "node", "left"), "nodes")
     total = drawn.select(F.sum("size")).first()[0] or 0
-    piles = _PILES_PER_SHARD * balance.shards
-    is_filler = F.isnull("centre") & (F.col("size") * piles <= total)
+    is_filler = F.isnull("centre") & (F.col("size") * _FILLERS_PER_SHARD * balance.shards <= total)
 
     early = drawn.where(~is_filler)
     early_total = early.select(F.sum("size")).first()[0] or 0
-    pile = F.pmod(F.xxhash64(F.coalesce("centre", "draw")), F.lit(piles))
-    labels = materialize(_pack(early, pile, [early_total / balance.shards] * balance.shards), "labels")
+    neighbourhood, slices = F.xxhash64(F.coalesce("centre", "draw")), shuffle_partitions(nodes)
+    by_draw = leading_bits(F.col("draw"), slices)
+    by_neighbourhood = [leading_bits(neighbourhood, slices), F.struct(neighbourhood, by_draw)]
+    labels = materialize(_pack(early, by_neighbourhood, [early_total / balance.shards] * balance.shards), "labels")
 
     capacity = math.floor(total / balance.shards * (1 + balance.tolerance))
     loads = _loads(labels, balance.shards)
@@ -69,17 +71,16 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, balance: Balance) -> Dat
         labels = materialize(moved.withColumn("shard", F.coalesce("wanted", "shard")).drop("wanted"), "labels")
         loads = _loads(labels, balance.shards)
 
-    filler = _pack(drawn.where(is_filler), F.lit(0), _levelling(loads, total - early_total))
+    filler = _pack(drawn.where(is_filler), [by_draw], _levelling(loads, total - early_total))
     return labels.unionByName(filler).select("node", "shard")
 
 
-def _pack(nodes: DataFrame, pile: Column, amounts: list[float]) -> DataFrame:
-    """Lay the nodes end to end, pile after pile, and give each shard in turn its amount. A node's middle decides."""
-    stretch = F.struct(pile, leading_bits(F.col("draw"), shuffle_partitions(nodes)))
-    laid = total_before(nodes, "offset", F.col("size"), [], stretch, ["draw", "node"])
+def _pack(nodes: DataFrame, stretches: list[Column], amounts: list[float]) -> DataFrame:
+    """Lay the nodes end to end and give each shard in turn its amount. A node goes where its middle lies."""
+    laid = total_before(nodes, "offset", F.col("size"), [], stretches, ["draw", "node"])
     ends = F.lit([float(end) for end in accumulate(amounts)])
     shard = F.least(count_up_to(F.col("offset") + F.col("size") / 2, ends, len(amounts)), F.lit(len(amounts) - 1))
-    return laid.select("node", "size", "draw", shard.alias("shard"))
+    return laid.select("node", "size", "draw", "degree", shard.alias("shard"))
 
 
 def _loads(labels: DataFrame, shards: int) -> list[int]:
@@ -95,18 +96,19 @@ def _levelling(loads: list[int], amount: int) -> list[float]:
 
 def _requests(arcs: DataFrame, labels: DataFrame, room: Column) -> DataFrame:
     """The nodes with more neighbours in a ``wanted`` shard that has room for them than in their own."""
-    shard_of = Lookup(labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("wanted")), ["neighbour"])
-    tallies = shard_of.join(arcs, "inner").groupBy("node", "wanted").count().join(labels, "node")
+    neighbours = Lookup(labels.select("node", "shard", "degree").toDF("neighbour", "wanted", "crowd"), ["neighbour"])
+    met = neighbours.join(arcs, "inner").groupBy("node", "wanted")
+    tallies = met.agg(F.count("*").alias("count"), F.min("crowd").alias("crowd")).join(labels, "node")
     is_home = F.col("wanted") == F.col("shard")
-    choice = F.struct("count", F.xxhash64("draw", "wanted").alias("luck"), "wanted")
+    choice = F.struct("count", F.xxhash64("draw", "wanted").alias("luck"), "wanted", "crowd")
     choices = tallies.groupBy(*labels.columns).agg(
         F.max(F.when(~is_home & (F.col("size") <= room), choice)).alias("best"),
         F.sum(F.when(is_home, F.col("count")).otherwise(0)).alias("at_home"),
-        F.sum("count").alias("degree"),
     )
     gain = F.col("best.count") - F.col("at_home")
     urge = F.struct((gain / F.col("degree")).alias("share"), "draw")
-    return choices.where(gain > 0).select(*labels.columns, "best.wanted", gain.alias("gain"), urge.alias("urge"))
+    asking = choices.where(gain > 0)
+    return asking.select(*labels.columns, "best.wanted", "best.crowd", gain.alias("gain"), urge.alias("urge"))
 
 
 def _without_swaps(requests: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -118,7 +120,12 @@ def _without_swaps(requests: DataFrame, arcs: DataFrame) -> DataFrame:
 
 
 def _admitted(requests: DataFrame, room: Column) -> DataFrame:
-    """The requests that each shard has room for, those of a higher power of two in gain first."""
-    stretch = F.struct(-F.floor(F.log2("gain")), leading_bits(F.col("draw"), shuffle_partitions(requests)))
-    queue = total_before(requests, "ahead", F.col("size"), ["wanted"], stretch, ["draw", "node"])
+    """The requests that each shard has room for, by their gain in powers of two.
+
+    At equal gain, those who join a neighbour with few links go first. So the followers of one huge hub, who can't all
+    fit anyway, don't keep small groups apart.
+    """
+    by_draw = leading_bits(F.col("draw"), shuffle_partitions(requests))
+    stretch = F.struct(-F.floor(F.log2("gain")), F.floor(F.log2("crowd")), by_draw)
+    queue = total_before(requests, "ahead", F.col("size"), ["wanted"], [stretch], ["draw", "node"])
     return queue.where(F.col("ahead") + F.col("size") <= room).select("node", "wanted")

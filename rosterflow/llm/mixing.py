@@ -148,7 +148,7 @@ def _select(rows: DataFrame, sources: DataFrame, quotas: DataFrame, block_words:
     """Lay each source's documents on its ring, and intersect their passes with the stretch that each shard takes."""
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row_id"))
     stretch = leading_bits(F.col("draw"), shuffle_partitions(rows))
-    laid = total_before(drawn, "offset", F.col("size"), ["party"], stretch, ["draw", "row_id"])
+    laid = total_before(drawn, "offset", F.col("size"), ["party"], [stretch], ["draw", "row_id"])
     laid = Lookup(sources.drop("source"), ["party"]).join(laid)
 
     # Places count from the seeded block. The document across that block has one more pass, which starts before it.

@@ -46,24 +46,30 @@ def leading_bits(hashed: Column, slices: int) -> Column:
 
 
 def total_before(
-    rows: DataFrame, name: str, value: Column, groups: Sequence[str], stretch: Column, order: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    groups: Sequence[str],
+    stretches: Sequence[Column],
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Add as ``name`` the sum of ``value`` over the earlier rows of the group, ordered by ``stretch``, then ``order``.
+    """Add as ``name`` the sum of ``value`` over the group's earlier rows, ordered by ``stretches`` and then ``order``.
 
-    A task sorts one stretch at a time and a group contributes one total per stretch, so a group may be of any size.
-    ``rows`` is read twice.
+    Each stretch subdivides the one before. A task sorts one innermost stretch at a time, and every level above sees
+    only one total per stretch, so a group may be of any size. ``rows`` is read twice.
     """
-    rows = rows.withColumn("_stretch", stretch)
-    keys = [*groups, "_stretch"]
-
-    def earlier(amount: Column, partition: Sequence[str], by: Sequence[str]) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(amount).over(so_far) - amount
-
+    levels = [f"_stretch_{depth}" for depth in range(len(stretches))]
+    keys = [*groups, *levels]
+    so_far = Window.partitionBy(*keys).orderBy(*order or keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.sum(value).over(so_far) - value
+    if not levels:
+        return rows.withColumn(name, within)
+
+    columns, rows = rows.columns, rows.withColumns(dict(zip(levels, stretches, strict=True)))
     totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
-    carried = totals.select(*keys, earlier(F.col("_total"), groups, ["_stretch"]).alias("_carried"))
-    within = earlier(value, keys, order or ["_stretch"])
-    return rows.join(carried, keys).withColumn(name, F.col("_carried") + within).drop("_stretch", "_carried")
+    carried = total_before(totals, "_carried", F.col("_total"), groups, list(map(F.col, levels[:-1])), levels[-1:])
+    joined = rows.join(carried.select(*keys, F.col("_carried").alias("_base")), keys)
+    return joined.select(*columns, (F.col("_base") + within).alias(name))
 
 
 def tell_apart(docs: DataFrame, **columns: Column) -> DataFrame:
@@ -74,7 +80,7 @@ def tell_apart(docs: DataFrame, **columns: Column) -> DataFrame:
     named = [column.alias(name) for name, column in columns.items()]
     keys = [row_key().alias("key"), document_key().alias("document"), F.spark_partition_id().alias("part")]
     rows = materialize(docs.select(*keys, *named), "rows")
-    numbered = total_before(rows, "copy", F.lit(1), ["document"], F.struct("key", "part"), [])
+    numbered = total_before(rows, "copy", F.lit(1), ["document"], [F.struct("key", "part")])
     row_id = digest(F.col("document"), F.col("copy").cast("string"))
     return materialize(numbered.select("key", row_id.alias("row_id"), *columns), "rows")
 

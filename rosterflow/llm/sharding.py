@@ -56,5 +56,5 @@ def _placements(docs: DataFrame, balance: Balance) -> DataFrame:
     placed = materialize(rows.drop("content").join(partition_graph(rows, links, balance), "node"), "placed")
     drawn = placed.withColumn("draw", F.xxhash64(F.lit(balance.seed), "shard", "node"))
     stretch = leading_bits(F.col("draw"), 8 * shuffle_partitions(rows) // balance.shards + 1)
-    slotted = total_before(drawn, "slot", F.lit(1), ["shard"], stretch, ["draw", "node"])
+    slotted = total_before(drawn, "slot", F.lit(1), ["shard"], [stretch], ["draw", "node"])
     return slotted.select("key", "doc_id", "size", "text_crc32", "shard", "slot")
