@@ -19,3 +19,7 @@ class DataLoss(FeedError):
 
 class ErasureIncomplete(FeedError):
     """A rewritten table still holds someone who asked to be erased."""
+
+
+class NotSettled(FeedError):
+    """A fit that was still changing when it had used up its iterations."""

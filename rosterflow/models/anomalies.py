@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from rosterflow.functions.geo import grid_index, on_globe
 from rosterflow.functions.instants import utc_date
 from rosterflow.operators import accounts
+from rosterflow.operators.joins import Lookup
 from rosterflow.operators.ordered import OrderedGroups, running_sum
 from rosterflow.schemas import PROFILE_FIELDS
 from rosterflow.storage import materialize
 
-# Trait values are hashed into this many bins, which fixes the size of the model.
-_BINS = 1 << 14
-
 _SHAPED_FIELDS = ("full_name", "address", "city", "email", "phone", "zip", "picture")
 _CHARACTER_KINDS = (r"[0-9]", r"\p{L}", r"@", r"[\p{Cntrl}\u00a0\ufffd\\\"]", r"\A | \z")
 
@@ -28,19 +26,16 @@ def unusual_accounts(landed: DataFrame) -> DataFrame:
     A value's surprise is minus the logarithm of the share of accounts whose value is as rare or rarer. A
     trait with many equally common values therefore makes nobody look odd.
     """
-    traits = _traits()
-    current = accounts.current(landed, *(name for name in PROFILE_FIELDS if name != "username"), "landed_at")
-    bins = (number * _BINS + F.pmod(F.hash(trait), F.lit(_BINS)) for number, trait in enumerate(traits.values()))
-    described = materialize(current.select("username", F.array(*bins).alias("bins")), "account-traits")
-
-    with_model = described.withColumn("model", _surprise_by_bin(described, len(traits)))
-    bits = (F.col("model")[F.col("bins")[at]] for at in range(len(traits)))
-    surprises = with_model.select("username", F.array(*bits).alias("bits"))
+    traits = list(_traits())
+    values = materialize(trait_values(landed), "account-traits")
+    entries = F.sort_array(F.collect_list(F.struct("trait", "bits")))
+    model = Lookup(materialize(_surprises(values), "trait-surprises"), ["trait", "value"])
+    surprises = model.join(values).groupBy("username").agg(entries["bits"].alias("bits"))
     worst = (F.array_position("bits", F.array_max("bits")) - 1).cast("int")
     scored = surprises.select(
         "username",
         (-sum(F.col("bits")[at] for at in range(len(traits)))).alias("ordinariness"),
-        F.when(F.array_max("bits") > 0, F.lit(list(traits))[worst]).alias("most_unusual"),
+        F.when(F.array_max("bits") > 0, F.lit(traits)[worst]).alias("most_unusual"),
     )
     ranked = OrderedGroups.of(materialize(scored, "account-scores"), [], ["ordinariness", "username"])
     return (
@@ -50,6 +45,13 @@ def unusual_accounts(landed: DataFrame) -> DataFrame:
     )
 
 
+def trait_values(landed: DataFrame) -> DataFrame:
+    """For each account and the number of each ``trait``, its exact ``value`` as text."""
+    current = accounts.current(landed, *(name for name in PROFILE_FIELDS if name != "username"), "landed_at")
+    values = F.array(*(F.to_json(F.array(trait)) for trait in _traits().values()))
+    return current.select("username", F.posexplode(values).alias("trait", "value"))
+
+
 def _traits() -> dict[str, Column]:
     region = F.when(on_globe(), F.struct(grid_index("latitude", 30), grid_index("longitude", 30)))
     is_origin = (F.col("latitude") == 0) & (F.col("longitude") == 0)
@@ -68,12 +70,14 @@ def _shape(text: Column) -> Column:
     return F.struct(F.floor(F.log(4.0, F.length(text) + 1)), *(text.rlike(kind) for kind in _CHARACTER_KINDS))
 
 
-def _surprise_by_bin(described: DataFrame, trait_count: int) -> Column:
-    """The model: an array with the surprise of every bin."""
-    counts = described.select(F.explode("bins").alias("bin")).groupBy("bin").count()
-    of_trait = Window.partitionBy(F.floor(F.col("bin") / _BINS))
-    as_rare = F.sum("count").over(of_trait.orderBy("count"))
-    surprises = counts.select("bin", F.log2(F.sum("count").over(of_trait) / as_rare).alias("bits"))
-    every_bin = described.sparkSession.range(trait_count * _BINS).select(F.col("id").cast("int").alias("bin"))
-    entries = F.collect_list(F.struct("bin", "bits"))
-    return every_bin.join(surprises, "bin", "left").select(F.sort_array(entries)["bits"]).scalar()
+def _surprises(values: DataFrame) -> DataFrame:
+    """The model: the surprise of every value in ``bits``.
+
+    The window sees one row per distinct count, of which a trait has at most the square root of twice the accounts.
+    """
+    counts = values.groupBy("trait", "value").count()
+    tiers = counts.groupBy("trait", "count").agg(F.sum("count").alias("accounts"))
+    of_trait = Window.partitionBy("trait")
+    as_rare = F.sum("accounts").over(of_trait.orderBy("count"))
+    bits = tiers.select("trait", "count", F.log2(F.sum("accounts").over(of_trait) / as_rare).alias("bits"))
+    return counts.join(bits, ["trait", "count"]).drop("count")

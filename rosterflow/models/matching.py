@@ -2,11 +2,11 @@
 
 This is the model of Fellegi and Sunter ("A Theory for Record Linkage", 1969). A field agrees with
 probability ``m`` within one person and ``u`` between strangers. ``u`` follows from how often values repeat,
-and ``m`` is fitted by expectation-maximisation on the counts of the 32 patterns of agreement.
+and ``m`` is fitted by expectation-maximisation on the counts of the patterns of agreement.
 
-Accounts that agree exactly on a set of fields are each paired with the first of them, not with one another.
-That keeps the pairs linear in the accounts and loses no match: two accounts that aren't paired directly are
-both paired with a third, which agrees with them on all the fields that they share.
+Those counts cover every pair that shares an identifier, but come from the sizes of groups, so no pair is listed
+for them. Pairs are listed only for the patterns that the model calls likely, and there all of them. Strangers at
+one crowded address are thus counted, but never paired.
 """
 
 import logging
@@ -20,9 +20,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.errors import NotSettled
 from rosterflow.functions.profile import email_key, has_one_at_sign, phone_key, plausible_age, tidy
 from rosterflow.operators import accounts
-from rosterflow.operators.joins import salted_join
+from rosterflow.operators.joins import many_to_many_join, salted_join
 from rosterflow.operators.similarity import MOST_EDITS, near_pairs
 from rosterflow.storage import materialize
 
@@ -31,8 +32,19 @@ logger = logging.getLogger(__name__)
 IDENTIFIERS = ("address", "email", "phone")
 FIELDS = ("name", *IDENTIFIERS, "age")
 
+#: The fields in which two accounts agree.
+Pattern = frozenset[str]
+
+# The sets of exactly compared fields that hold an identifier. Accounts with equal values in one form a block.
+_BLOCKINGS = [
+    frozenset(names)
+    for size in range(1, len(FIELDS))
+    for names in combinations(FIELDS[1:], size)
+    if set(names) & set(IDENTIFIERS)
+]
+
 _FIRST_GUESS_OF_M = 0.9
-_MOST_ITERATIONS = 500
+_MOST_ITERATIONS = 200_000
 
 
 @dataclass(frozen=True)
@@ -44,20 +56,17 @@ class MatchModel:
     u: np.ndarray
 
     @classmethod
-    def fit(cls, patterns: Mapping[tuple[bool, ...], int], all_pairs: float, u: np.ndarray) -> "MatchModel":
-        """Fit to the candidates' counts by pattern. All other pairs are taken to be strangers."""
-        agrees = np.array(list(patterns), dtype=float).reshape(-1, len(FIELDS))
-        counts = np.array(list(patterns.values()), dtype=float)
+    def fit(cls, patterns: Mapping[Pattern, int], all_pairs: float, u: np.ndarray) -> "MatchModel":
+        """Fit to the pairs' counts by pattern, taking all other pairs to be strangers. Raises unless it settles."""
+        agrees, counts = _as_rows(patterns), np.array(list(patterns.values()), dtype=float)
         model = cls(_smoothed_share(counts.sum() / 2, all_pairs), np.full(len(FIELDS), _FIRST_GUESS_OF_M), u)
         for _ in range(_MOST_ITERATIONS):
-            when_agreeing, when_differing = model.weights()
-            log_odds = model.prior_weight() + agrees @ when_agreeing + (1 - agrees) @ when_differing
-            matches = counts / (1 + np.exp2(-log_odds))
+            matches = counts * model._probabilities(agrees)
             m = (matches @ agrees + _FIRST_GUESS_OF_M) / (matches.sum() + 1)
             before, model = model, cls(_smoothed_share(matches.sum(), all_pairs), m, u)
-            if np.abs(model.m - before.m).max() < 1e-9:
-                break
-        return model
+            if max(np.abs(model.m - before.m).max(), abs(model.prior / before.prior - 1)) < 1e-8:
+                return model
+        raise NotSettled(f"the match model still moves after {_MOST_ITERATIONS} iterations")
 
     def prior_weight(self) -> float:
         return float(np.log2(self.prior / (1 - self.prior)))
@@ -66,6 +75,10 @@ class MatchModel:
         """The evidence in bits that each field gives when it agrees, and when it doesn't."""
         return np.log2(self.m / self.u), np.log2((1 - self.m) / (1 - self.u))
 
+    def probability(self, pattern: Pattern) -> float:
+        """That two accounts which agree in just these fields are one person."""
+        return float(self._probabilities(_as_rows([pattern]))[0])
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``match_weight`` in bits and ``match_probability`` to pairs with ``<field>_agrees`` columns."""
         weight = sum(
@@ -75,37 +88,89 @@ class MatchModel:
         probability = 1 / (1 + F.pow(F.lit(2.0), -(weight + self.prior_weight())))
         return pairs.withColumns({"match_weight": weight, "match_probability": probability})
 
+    def _probabilities(self, agrees: np.ndarray) -> np.ndarray:
+        when_agreeing, when_differing = self.weights()
+        return 1 / (1 + np.exp2(-(self.prior_weight() + agrees @ when_agreeing + (1 - agrees) @ when_differing)))
+
+
+@dataclass(frozen=True)
+class Agreements:
+    """Which accounts agree in which fields, held in groups instead of pairs.
+
+    ``members`` puts each account into a ``cell`` for each ``blocking``: once for its block alone, and once for its
+    block ``with_name``. ``meetings`` has the cells whose members agree, ``cell_a`` and ``cell_b``, and their number of
+    ``pairs``: each cell of several members with itself, and the cells of similar names within a block.
+    """
+
+    people: DataFrame
+    repeated: DataFrame
+    members: DataFrame
+    meetings: DataFrame
 
-def likely_pairs(landed: DataFrame) -> DataFrame:
-    """Score the pairs of accounts that share an address, an email or a phone.
+    @classmethod
+    def of(cls, landed: DataFrame) -> "Agreements":
+        people = materialize(_comparable(landed), "comparable-accounts")
+        values = people.unpivot("id", list(FIELDS), "field", "value").dropna()
+        values = values.select("id", "field", F.xxhash64("field", "value").alias("value_id"))
+        repeated = materialize(values.groupBy("field", "value_id").count().where(F.col("count") > 1), "repeated-values")
+
+        is_identifier = F.col("field").isin(*IDENTIFIERS)
+        shared = salted_join(values.where(is_identifier), repeated.where(is_identifier), ["value_id"], "left_semi")
+        sharers = people.join(shared.groupBy("id").agg(F.collect_list("field").alias("shared_fields")), "id")
+        blocked = materialize(_blocks(sharers), "blocks")
+        names = materialize(blocked.groupBy("blocking", "block", "name").count(), "names")
+        return cls(people, repeated, _in_cells(blocked, "id"), materialize(_meetings(names), "meetings"))
+
+    def pattern_counts(self) -> dict[Pattern, int]:
+        """How many pairs agree in exactly each pattern with an identifier, by inclusion and exclusion."""
+        totals = self.meetings.groupBy("blocking", "with_name").agg(F.sum("pairs")).collect()
+        at_least = {_pattern(blocking, with_name): int(pairs) for blocking, with_name, pairs in sorted(totals)}
+        exactly = {
+            pattern: sum((-1) ** len(wider - pattern) * pairs for wider, pairs in at_least.items() if wider >= pattern)
+            for pattern in at_least
+        }
+        return {pattern: pairs for pattern, pairs in exactly.items() if pairs}
+
+    def chance_of_agreeing(self, all_pairs: float) -> np.ndarray:
+        """For each field, the share of all pairs that have equal values in it."""
+        agreeing = dict(self.repeated.groupBy("field").agg(F.sum(_pairs_among("count"))).collect())
+        return np.array([_smoothed_share(float(agreeing.get(name, 0)), all_pairs) for name in FIELDS])
+
+    def pairs(self, patterns: list[Pattern]) -> DataFrame:
+        """Every pair that agrees at least in one of the patterns, with its ``<field>_agrees`` columns."""
+        narrowest = [pattern for pattern in patterns if not any(other < pattern for other in patterns)]
+        kinds = [2 * _BLOCKINGS.index(pattern - {"name"}) + ("name" in pattern) for pattern in narrowest]
+        is_wanted = (2 * F.col("blocking") + F.col("with_name").cast("int")).isin(kinds)
+        pairs = self.meetings.where(is_wanted).select("cell_a", "cell_b")
+        for side in "ab":
+            members = self.members.where(is_wanted).select(F.col("cell").alias(f"cell_{side}"), F.col("id").alias(side))
+            pairs = many_to_many_join(members, pairs, [f"cell_{side}"], row_id=side)
+        once = pairs.where((F.col("cell_a") != F.col("cell_b")) | (F.col("a") < F.col("b")))
+        ordered = once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return _compare(materialize(ordered.distinct(), "candidates"), self.people)
+
+
+def likely_pairs(landed: DataFrame, min_probability: float = 0.1) -> DataFrame:
+    """Every pair of accounts that shares an address, an email or a phone and is one person with this probability.
 
     Names agree if they are at most two edits apart. A missing value agrees with nothing.
     """
-    people = materialize(_comparable(landed), "comparable-accounts")
-    values = people.unpivot("id", list(FIELDS), "field", "value").dropna()
-    values = values.select("id", "field", F.xxhash64("field", "value").alias("value_id"))
-    repeated = materialize(values.groupBy("field", "value_id").count().where(F.col("count") > 1), "repeated-values")
-
-    is_identifier = F.col("field").isin(*IDENTIFIERS)
-    shared = salted_join(values.where(is_identifier), repeated.where(is_identifier), ["value_id"], "left_semi")
-    per_account = shared.groupBy("id").agg(F.collect_list("value_id").alias("shared_values"))
-    sharers = materialize(people.join(per_account, "id"), "sharing-accounts")
-    candidates = materialize(_exact_candidates(sharers).union(_near_name_candidates(sharers)).distinct(), "candidates")
-    pairs = materialize(_compare(candidates, sharers), "compared-pairs")
-
-    model = _learn(pairs, repeated, population=people.count())
+    agreements = Agreements.of(landed)
+    population, patterns = agreements.people.count(), agreements.pattern_counts()
+    all_pairs = population * (population - 1) / 2
+    model = MatchModel.fit(patterns, all_pairs, agreements.chance_of_agreeing(all_pairs))
     logger.info("bits of evidence per agreeing field: %s", dict(zip(FIELDS, model.weights()[0].round(1).tolist())))
-    return model.score(pairs)
 
+    likely = [pattern for pattern in patterns if model.probability(pattern) >= min_probability]
+    return model.score(agreements.pairs(likely)).where(F.col("match_probability") >= min_probability)
+
+
+def _as_rows(patterns) -> np.ndarray:
+    return np.array([[name in pattern for name in FIELDS] for pattern in patterns], float).reshape(-1, len(FIELDS))
 
-def _learn(pairs: DataFrame, repeated: DataFrame, population: int) -> MatchModel:
-    """Fit the model to two small summaries: the agreeing pairs per field, and the candidates per pattern."""
-    all_pairs = population * (population - 1) / 2
-    holders = F.col("count").cast("double")
-    agreeing = dict(repeated.groupBy("field").agg(F.sum(holders * (holders - 1) / 2)).collect())
-    u = np.array([_smoothed_share(agreeing.get(name, 0.0), all_pairs) for name in FIELDS])
-    patterns = pairs.groupBy(*(f"{name}_agrees" for name in FIELDS)).count().collect()
-    return MatchModel.fit({row[:-1]: row[-1] for row in sorted(patterns)}, all_pairs, u)
+
+def _pattern(blocking: int, with_name: bool) -> Pattern:
+    return _BLOCKINGS[blocking] | ({"name"} if with_name else set())
 
 
 def _smoothed_share(part: float, whole: float) -> float:
@@ -113,6 +178,14 @@ def _smoothed_share(part: float, whole: float) -> float:
     return (part + 0.5) / (whole + 1)
 
 
+def _exact(count: str) -> Column:
+    return F.col(count).cast("decimal(15, 0)")
+
+
+def _pairs_among(count: str) -> Column:
+    return _exact(count) * (_exact(count) - 1) / 2
+
+
 def _comparable(landed: DataFrame) -> DataFrame:
     """Each account's current values in the form in which they are compared, under a numeric ``id``."""
 
@@ -131,35 +204,35 @@ def _comparable(landed: DataFrame) -> DataFrame:
     )
 
 
-def _exact_candidates(people: DataFrame) -> DataFrame:
-    """Each account ``b`` with the first account ``a`` that shares a set of fields with it."""
-    every_set = (names for size in range(1, len(FIELDS) + 1) for names in combinations(FIELDS, size))
-    keys = [
-        F.when(reduce(and_, (F.col(name).isNotNull() for name in names)), F.xxhash64(*names))
-        for names in every_set
-        if set(names) & set(IDENTIFIERS)
-    ]
-
-    def value_id(name: str) -> Column:
-        """Null for an identifier that nobody else has, which spares most of the sets."""
-        hashed = F.xxhash64(F.lit(name), name)
-        counts = F.array_contains("shared_values", hashed) if name in IDENTIFIERS else F.col(name).isNotNull()
-        return F.when(counts, hashed).alias(name)
-
-    hashed_people = people.select(F.col("id").alias("b"), *map(value_id, FIELDS))
-    blocks = hashed_people.select(F.explode(F.array(*keys)).alias("block"), "b").dropna()
-    firsts = blocks.groupBy("block").agg(F.min("b").alias("a"), F.count("*").alias("size")).where(F.col("size") > 1)
-    return salted_join(blocks, firsts, ["block"], "inner").where(F.col("a") != F.col("b")).select("a", "b")
-
-
-def _near_name_candidates(people: DataFrame) -> DataFrame:
-    """The first accounts ``a`` and ``b`` of two similar names that share an identifier."""
-    held = people.select("id", "name", F.explode("shared_values").alias("block")).dropna()
-    firsts = materialize(held.groupBy("block", "name").agg(F.min("id").alias("first")), "first-of-name")
-    pairs = near_pairs(firsts, ["block"], "name")
+def _blocks(sharers: DataFrame) -> DataFrame:
+    """Each account's ``block`` under each ``blocking``. An identifier that nobody else has makes none."""
+
+    def counts(name: str) -> Column:
+        return F.array_contains("shared_fields", name) if name in IDENTIFIERS else F.col(name).isNotNull()
+
+    blocks = [F.when(reduce(and_, map(counts, sorted(names))), F.xxhash64(*sorted(names))) for names in _BLOCKINGS]
+    return sharers.select("id", "name", F.posexplode(F.array(*blocks)).alias("blocking", "block")).dropna(subset="block")
+
+
+def _cell(*name: str) -> Column:
+    return F.xxhash64("blocking", "block", *name)
+
+
+def _in_cells(blocked: DataFrame, kept: str) -> DataFrame:
+    cells = F.stack(F.lit(2), F.lit(False), _cell(), F.lit(True), F.when(F.isnotnull("name"), _cell("name")))
+    return blocked.select(kept, "blocking", cells.alias("with_name", "cell")).dropna(subset="cell")
+
+
+def _meetings(names: DataFrame) -> DataFrame:
+    cells = _in_cells(names, "count").groupBy("blocking", "with_name", "cell").agg(F.sum("count").alias("count"))
+    within = cells.where(F.col("count") > 1).select("blocking", "with_name", "cell", "cell", _pairs_among("count"))
+
+    block = ["blocking", "block"]
+    near = near_pairs(names.dropna(), block, "name")
     for side in "ab":
-        pairs = pairs.join(firsts.toDF("block", f"text_{side}", side), ["block", f"text_{side}"])
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        near = near.join(names.toDF(*block, f"text_{side}", side), [*block, f"text_{side}"])
+    between = near.select("blocking", F.lit(True), _cell("text_a"), _cell("text_b"), _exact("a") * _exact("b"))
+    return within.toDF("blocking", "with_name", "cell_a", "cell_b", "pairs").union(between)
 
 
 def _compare(candidates: DataFrame, people: DataFrame) -> DataFrame:

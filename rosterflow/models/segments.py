@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.errors import NotSettled
 from rosterflow.functions.constants import constant
 from rosterflow.functions.geo import AXES, unit_vector
 from rosterflow.schemas import DOUBLE, INT, record
@@ -21,7 +22,7 @@ _CELLS_PER_SPREAD = 200
 _FEWEST_PARTITIONS = 8
 _CELLS_PER_PARTITION = 200_000
 _SETTLED = 0.005
-_MOST_REFINEMENTS = 50
+_MOST_REFINEMENTS = 500
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,15 @@ class Segments:
         """
         points = located.withColumns(unit_vector()).select(*AXES)
         segments = cls(_on_sphere(_rough_centres(points, count, seed)))
-        for _ in range(_MOST_REFINEMENTS if len(segments.centres) else 0):
+        if not len(segments.centres):
+            return segments
+        for _ in range(_MOST_REFINEMENTS):
             members = points.groupBy(segments._nearest().alias("cluster_id"))
             means = np.array(sorted(members.avg(*AXES).collect()))
             before, segments = segments.centres[means[:, 0].astype(int)], cls(_on_sphere(means[:, 1:]))
             if np.linalg.norm(segments.centres - before, axis=1).max() < _SETTLED:
                 return cls(before)
-        return segments
+        raise NotSettled(f"the centres still move after {_MOST_REFINEMENTS} passes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segments":

@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
-from rosterflow.models import anomalies, matching, nations, volume
+from rosterflow.errors import NotSettled
+from rosterflow.models import anomalies, matching, nations, segments, volume
 from rosterflow.models.segments import Segments
 from rosterflow.schemas import COUNTRY
 from rosterflow.sinks.commits import read_table
@@ -114,6 +116,63 @@ def test_second_accounts_score_high_and_mere_neighbours_low(spark):
     assert len(pairs) < 2 * len(people)
 
 
+def test_four_identical_accounts_give_six_pairs(spark):
+    pairs = dicts(matching.likely_pairs(landed_frame(spark, [LOSSLESS_PROFILE | {"username": name} for name in "abcd"])))
+    assert sorted((row["username_a"], row["username_b"]) for row in pairs) == list(combinations("abcd", 2))
+
+
+def test_pattern_counts_and_pairs_are_those_of_comparing_all_pairs(spark, as_if_large):
+    random = Random(7)
+    # These names differ by as many edits as their lengths do.
+    choices = {
+        "full_name": [None, *("n" * length for length in (3, 4, 6, 12))],
+        "address": [None, "1, a", "2, b", "3, c"],
+        "email": [None, *(f"{letter}@example.com" for letter in "abcde")],
+        "phone": [None, *(f"555-010{digit}" for digit in range(30))],
+        "age": [None, 30, 31],
+    }
+    people = [
+        {"username": f"u{number:02d}", "zip": "1"} | {name: random.choice(values) for name, values in choices.items()}
+        for number in range(70)
+    ]
+
+    def pattern(a: dict, b: dict) -> frozenset[str]:
+        similar = a["full_name"] and b["full_name"] and abs(len(a["full_name"]) - len(b["full_name"])) <= 2
+        return frozenset([name for name in matching.FIELDS[1:] if a[name] and a[name] == b[name]] + ["name"] * bool(similar))
+
+    patterns = {(a["username"], b["username"]): pattern(a, b) for a, b in combinations(people, 2)}
+    agreements = matching.Agreements.of(landed_frame(spark, people))
+    assert agreements.pattern_counts() == Counter(p for p in patterns.values() if p & set(matching.IDENTIFIERS))
+
+    wanted = [frozenset(names) for names in (["name", "address"], ["name", "address", "age"], ["email", "age"], ["phone"])]
+    rows = dicts(agreements.pairs(wanted), "username_a", "username_b")
+    assert [((r["username_a"], r["username_b"]), {n for n in matching.FIELDS if r[f"{n}_agrees"]}) for r in rows] == [
+        (pair, found) for pair, found in patterns.items() if any(found >= least for least in wanted)
+    ]
+
+
+def test_a_fit_that_has_not_settled_raises(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_MOST_ITERATIONS", 2)
+    with pytest.raises(NotSettled):
+        matching.MatchModel.fit({frozenset(["email"]): 50, frozenset(matching.FIELDS): 5}, 1000, np.full(5, 0.05))
+    monkeypatch.setattr(segments, "_MOST_REFINEMENTS", 1)
+    monkeypatch.setattr(segments, "_rough_centres", lambda *_: np.array([[0.0, 0.0, 1.0]]))
+    with pytest.raises(NotSettled):
+        Segments.fit(points_frame(spark, [(0, 0), (1, 1)]))
+
+
+def test_scores_are_those_of_exact_frequencies(spark, data_root):
+    landed = spark.read.parquet(str(data_root / "sf0.1" / "landed_profiles.parquet"))
+    values = dicts(anomalies.trait_values(landed))
+    counts, scores = Counter((row["trait"], row["value"]) for row in values), Counter()
+    tiers = Counter((row["trait"], counts[row["trait"], row["value"]]) for row in values)
+    as_rare = {(t, c): sum(n for (trait, count), n in tiers.items() if trait == t and count <= c) for t, c in tiers}
+    everyone = len({row["username"] for row in values})
+    for row in values:
+        scores[row["username"]] += math.log2(everyone / as_rare[row["trait"], counts[row["trait"], row["value"]]])
+    assert {row["username"]: row["score"] for row in dicts(anomalies.unusual_accounts(landed))} == pytest.approx(scores)
+
+
 def test_corrupted_accounts_rank_first_with_their_odd_trait(spark, either_size):
     random = Random(6)
 
