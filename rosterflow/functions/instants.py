@@ -13,9 +13,12 @@ DAY = 24 * HOUR
 
 _GREATEST_EPOCH_SECOND = (2**63 - 1) // 1_000_000
 
-_TO_THE_MINUTE = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_WITHOUT_OFFSET = r"\A\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)?)?)?\z"
+_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_COMPLETE = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}\z"
+# A calendar date and a time of any precision, each with all its separators or with none.
+_DATE = r"(\d{4})(?!\d\d(?:-|\z)|-\d{3})(?:-?(\d\d)(?:-?(\d\d)|\z)|\z)"
+_TIME = r"(\d\d)(?!\d\d:|:\d{3})(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+_ANY_FORM = rf"\A{_DATE}(?:[T ]{_TIME}{_OFFSET}?)?\z"
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:
@@ -53,13 +56,12 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 
 def from_iso_text(text: Column) -> Column:
-    """The instant of ISO-8601 text, taken as UTC unless it has an offset; null for other text.
+    """The instant of an ISO-8601 calendar date and time, taken as UTC unless it has an offset; null for other text.
 
-    A plain cast would use the session zone, and would read a bare time of day as today's.
+    The basic and the extended format are read, in any precision and with a decimal point or comma. A plain cast
+    knows only some of these, would use the session zone, and would read a bare time of day as today's.
     """
-    with_offset = (
-        F.when(text.rlike(_TO_THE_MINUTE + r":\d\d(?:\.\d+)?" + _OFFSET), text)
-        .when(text.rlike(_TO_THE_MINUTE + _OFFSET), F.regexp_replace(text, _TO_THE_MINUTE, "$0:00"))
-        .when(text.rlike(_WITHOUT_OFFSET), F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z")))
-    )
-    return with_offset.try_cast("timestamp")
+    completed = F.regexp_replace(text, _ANY_FORM, "$1-$2-$3T$4:$5:$6.$7\\0$8")
+    for gap, filling in [(r"-(?=[-T])", "-01"), (r"[T:](?=[:.])", "$0\\00"), (r"\.\d+\z", "$0Z")]:
+        completed = F.regexp_replace(completed, gap, filling)
+    return F.when(text.rlike(_COMPLETE), text).when(text.rlike(_ANY_FORM), completed).try_cast("timestamp")

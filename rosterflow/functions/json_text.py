@@ -6,6 +6,8 @@ of every string value. A value parsed from marked text, a *marked value*, shows
 first character.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,14 +27,16 @@ from rosterflow.functions.numbers import whole_number
 from rosterflow.schemas import BOOLEAN, LONG, TEXT, record, with_fields
 
 _FAULT = "_json_fault"
-_END = "_end_of_document"
+# No input can contain this, so none can imitate what is put around it or into it.
+_SECRET = f"_{secrets.token_hex(8)}_"
 _MARK = "'"
 
-# Standard JSON only, with values of any length. Passing options also stops Catalyst from pruning
+# Standard JSON only, with values of any length and depth. Passing options also stops Catalyst from pruning
 # the schema, which would hide faults in the pruned fields.
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": _FAULT,
@@ -47,6 +51,13 @@ _PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}\s])"
 # A quote that follows a letter or digit can only close a string, so this finds the ends of keys.
 _VALUE_AFTER_KEY = rf'":(?<=\w":) ?(?:("){_VALID_STRING_BODY}"|{_PLAIN_NUMBER})'
 
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)([\d-][-+.\deE]*+)'
+
+# The parser refuses longer keys, and Spark has no option for that limit.
+_LONGEST_KEY = 50_000
+_OVERLONG_KEY = rf'"(?=(?:[^"\\]|\\.){{{_LONGEST_KEY + 1}}}+){_VALID_STRING_BODY}"(?=\s*+:)'
+_UP_TO_OVERLONG_KEY = rf'\G((?:[^"]++|(?!{_OVERLONG_KEY})"{_STRING_BODY}")*+){_OVERLONG_KEY}'
+
 _BASE64 = r"\A(?:\s*+[A-Za-z0-9+/]{4})*+\s*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\s*+\z"
 
 
@@ -58,15 +69,34 @@ def parse_object(text: Column, schema: StructType) -> Column:
 def parse_document(text: Column, schema: StructType) -> Column:
     """Like :func:`parse_object`, but nothing may follow the object. :func:`document` gives its fields.
 
-    The parser stops at the closing brace, so ``text`` is parsed as the first member of a larger object.
+    The parser stops at the closing brace, so ``text`` is parsed as the first of exactly two elements of an array.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(f',"{_END}":true}}'))
-    return parse_object(wrapped, record(document=schema, **{_END: BOOLEAN}))
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), with_short_keys(text), F.lit(f',{{"{_SECRET}":true}}]}}'))
+    return parse_object(wrapped, record(**{_SECRET: ArrayType(with_fields(schema, **{_SECRET: BOOLEAN}))}))
 
 
 def document(parsed: Column) -> Column:
-    """The object that :func:`parse_document` read, or null if the text was anything but one object."""
-    return F.when(parsed[_END], parsed["document"])
+    """The object that :func:`parse_document` read, or null unless the text was one object whose fields all fitted."""
+    elements = parsed[_SECRET]
+    return F.when(~has_fault(parsed) & F.get(elements, 1)[_SECRET], F.get(elements, 0))
+
+
+def with_short_keys(text: Column) -> Column:
+    """``text`` with "..." in place of each key that is too long for the parser. Validity is unchanged."""
+    shortened = F.regexp_replace(text, _UP_TO_OVERLONG_KEY, '$1"..."')
+    return F.when(F.octet_length(text) > _LONGEST_KEY, shortened).otherwise(text)
+
+
+def may_hold_fraction(*values: Column) -> Column:
+    """Whether any of these values, read as strings, may be or contain a number that the parser has rewritten."""
+    return F.concat_ws("\n", F.lit(""), *values, F.lit("")).rlike(r'\n(?:[\[{"]|-?\d++\.\d|0\n)')
+
+
+def verbatim_strings(text: Column, schema: StructType) -> Column:
+    """Like :func:`parse_object` for a schema of strings, but every number keeps the spelling that it was sent in."""
+    quoted = parse_object(F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_SECRET}$2"'), schema)
+    unquoted = F.regexp_replace(F.to_json(quoted), rf'(?:\\")?{_SECRET}([-+.\deE]++)(?:\\")?', "$1")
+    return parse_object(unquoted, schema)
 
 
 def has_fault(parsed: Column) -> Column:

@@ -112,23 +112,37 @@ def _parse(messages: DataFrame, schema: StructType) -> DataFrame:
     Ordinary messages are parsed once, into the first. The few for which that isn't conclusive are parsed
     again with their strings marked, which shows the JSON type of each value that isn't meant to be text.
     """
-    text, plain, marked = F.col("msg_value").cast("string"), F.col(_PLAIN), F.col(_MARKED)
+    text, plain, marked = json_text.with_short_keys(F.col("msg_value").cast("string")), F.col(_PLAIN), F.col(_MARKED)
     typed = [field for field in schema if field.dataType != TEXT]
     read_as_text = [field for field in typed if field.dataType in _READ_AS_TEXT]
 
     plain_schema = with_fields(schema, **{field.name: TEXT for field in read_as_text})
     parsed = messages.withColumn(_PLAIN, json_text.parse_object(text, plain_schema))
+    verbatim = _with_numbers_as_sent(plain, text, [field.name for field in schema if field.dataType == TEXT])
     # The parser may recover from broken JSON and return the fields that it had read, which must not count.
     if not typed:
-        return parsed.withColumn(_PLAIN, F.when(json_text.is_sound(plain), plain))
+        return parsed.withColumn(_PLAIN, F.when(json_text.is_sound(plain), verbatim))
 
     in_doubt = reduce(or_, map(_is_unusual, read_as_text), json_text.has_fault(plain))
     again = json_text.parse_object(json_text.mark_strings(text), record(**{field.name: TEXT for field in typed}))
     readable = json_text.is_sound(plain) | json_text.is_sound(marked)
-    both = parsed.withColumn(_MARKED, F.when(in_doubt, again))
+    both = parsed.withColumns({_PLAIN: verbatim, _MARKED: F.when(in_doubt, again)})
     return both.withColumns({_PLAIN: F.when(readable, plain), _MARKED: F.when(readable, marked)})
 
 
+def _with_numbers_as_sent(plain: Column, text: Column, strings: Sequence[str]) -> Column:
+    """The parser turns ``1.50`` in a string field into ``1.5``, so the few such messages have these fields read anew."""
+    if not strings:
+        return plain
+
+    def corrected(exact: Column) -> Column:
+        return reduce(lambda parsed, name: parsed.withField(f"`{name}`", exact[name]), strings, plain)
+
+    again = json_text.verbatim_strings(text, record(**dict.fromkeys(strings, TEXT)))
+    in_doubt = json_text.may_hold_fraction(*(plain[name] for name in strings))
+    return F.when(in_doubt, F.transform(F.array(again), corrected)[0]).otherwise(plain)
+
+
 def _is_unusual(field: StructField) -> Column:
     """Whether a field read as text is anything but a time of day, a URL or an oversized integer."""
     text = F.col(_PLAIN)[field.name]

@@ -12,9 +12,11 @@ from rosterflow.functions.hashing import postcode_hash
 from rosterflow.functions.instants import from_iso_text
 from rosterflow.functions.numbers import finite_number
 from rosterflow.functions.profile import full_name, street_address
+from rosterflow.operators.joins import Lookup
 from rosterflow.operators.messages import message_value
 from rosterflow.operators.projection import select_once
 from rosterflow.schemas import API_USER, RESPONSE, TEXT, record, with_fields
+from rosterflow.storage import materialize
 
 REJECT = with_fields(RESPONSE, reason=TEXT)
 
@@ -25,8 +27,14 @@ def is_ok() -> Column:
 
 
 def without_repeats(responses: DataFrame) -> DataFrame:
-    """One row per call. A reply that was stored twice is the same in every column."""
-    return responses.distinct()
+    """One row per call. A reply that was stored twice is the same in every column.
+
+    The repeated calls are found from their ids alone, and only their rows are grouped.
+    """
+    repeated = responses.groupBy("request_id").count().where(F.col("count") > 1).select("request_id")
+    lookup = Lookup(materialize(repeated, "repeated-calls"), ["request_id"])
+    once = lookup.join(responses, "left_semi").dropDuplicates(["request_id"])
+    return lookup.join(responses, "left_anti").unionByName(once)
 
 
 def parse(responses: DataFrame) -> DataFrame:
@@ -105,7 +113,7 @@ def all_profiles(responses: DataFrame) -> DataFrame:
 
 def rejects(responses: DataFrame) -> DataFrame:
     """Each call whose response yields no profile, once, with the reason."""
-    return without_repeats(parse(responses).where(first_user().isNull()).select(*REJECT.names))
+    return parse(responses).where(first_user().isNull()).select(*REJECT.names).dropDuplicates(["request_id"])
 
 
 def to_outcomes(responses: DataFrame) -> DataFrame:

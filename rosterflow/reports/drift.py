@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions import json_text
 from rosterflow.operators.messages import decode
-from rosterflow.operators.responses import is_ok, result_texts
+from rosterflow.operators.responses import is_ok, result_texts, without_repeats
 from rosterflow.schemas import DECLARED, LOSSLESS, PROFILE_FIELDS, TEXT, with_fields
 from rosterflow.storage import materialize
 
@@ -21,7 +21,7 @@ _LEVELS_PER_PASS = 4
 
 def message_keys(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type sent to each topic: how often, since when and until when."""
-    layout = json_text.skeleton(F.col("msg_value").cast("string")).alias("layout")
+    layout = json_text.skeleton(json_text.with_short_keys(F.col("msg_value").cast("string"))).alias("layout")
     layouts = messages.groupBy("topic", layout).agg(*_seen("msg_time"))
     entries = layouts.select("topic", *_SEEN, F.inline(_entries(json_text.mark_strings(F.col("layout")))))
     json_type = json_text.marked_type(F.col("value"))
@@ -32,8 +32,8 @@ def message_keys(messages: DataFrame) -> DataFrame:
 def response_leaves(responses: DataFrame) -> DataFrame:
     """Each leaf path and JSON type in the first result, at any depth: how often and when."""
     layout = json_text.skeleton(F.col("body")).alias("layout")
-    calls = responses.where(is_ok()).select("request_id", "received_at", layout).distinct()
-    layouts = calls.groupBy("layout").agg(*_seen("received_at"))
+    calls = without_repeats(responses.where(is_ok()).select("request_id", "received_at", "body"))
+    layouts = calls.groupBy(layout).agg(*_seen("received_at"))
     user = F.get(result_texts(json_text.mark_strings(F.col("layout"))), 0)
     nodes = layouts.select(
         F.sha2("layout", 256).alias("layout_id"), *_SEEN, F.lit(None).cast(TEXT).alias("leaf_path"), user.alias("value")

@@ -26,7 +26,26 @@ class _Object(dict):
         self.members = members
 
 
-_JSON = json.JSONDecoder(parse_constant=_no_constant, object_pairs_hook=_Object)
+class _Fraction(float):
+    """A JSON number with a fraction or an exponent that also remembers the ``token`` it was written as."""
+
+    def __init__(self, token: str):
+        self.token = token
+
+
+class _MinusZero(int):
+    """The one JSON integer that Python would spell differently."""
+
+    token = "-0"
+
+
+_JSON = json.JSONDecoder(
+    parse_constant=_no_constant,
+    parse_float=_Fraction,
+    parse_int=lambda token: _MinusZero() if token == _MinusZero.token else int(token),
+    object_pairs_hook=_Object,
+)
+_INTEGERS = (int, _MinusZero)
 
 
 def postcode_hash(postcode: str) -> str:
@@ -46,27 +65,33 @@ def leading_object(value: bytes | None) -> dict | None:
 
 
 def json_type(value) -> str:
-    names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", _Object: "object"}
-    return "null" if value is None else names[type(value)]
+    names = {str: "string", bool: "boolean", list: "array", _Object: "object"}
+    return "null" if value is None else names.get(type(value), "number")
 
 
 def as_text(value) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else _json_text(value)
+
+
+def _json_text(value) -> str:
+    if isinstance(value, _Object):
+        return "{" + ",".join(f"{_json_text(key)}:{_json_text(member)}" for key, member in value.members) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return value.token if isinstance(value, _Fraction | _MinusZero) else json.dumps(value, ensure_ascii=False)
 
 
 def as_integer(value, bits: int) -> int | None:
-    return value if type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+    return value if type(value) in _INTEGERS and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
 
 
 def as_double(value) -> float | None:
-    return float(value) if type(value) in (int, float) else None
+    return float(value) if type(value) in (*_INTEGERS, _Fraction) else None
 
 
 def as_instant(value) -> datetime | None:
     try:
-        if type(value) is int:
+        if type(value) in _INTEGERS:
             return datetime.fromtimestamp(value, timezone.utc)
         instant = datetime.fromisoformat(value)
     except (TypeError, ValueError, OverflowError, OSError):

@@ -31,6 +31,14 @@ def test_ingest_needs_no_shuffle(spark, data_root):
     assert "Exchange" not in physical_plan(responses.to_outcomes(stored))
 
 
+def test_only_the_bodies_of_repeated_calls_are_shuffled(spark, data_root):
+    stored = Tables(spark, str(data_root / "sf0.01"))["api_responses"]
+    unrepeated, _, repeated = physical_plan(responses.without_repeats(stored)).rpartition("\n   +- ")
+    assert "LeftAnti" in unrepeated and "Exchange hash" not in unrepeated
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", repeated) == ["request_id"]
+    assert "LeftSemi" in repeated.partition("hashpartitioning")[2]
+
+
 @pytest.mark.parametrize(
     ("name", "pushed_filter", "columns_read"),
     [

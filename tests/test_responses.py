@@ -41,6 +41,9 @@ def test_the_first_reason_that_applies_is_given(spark):
         (200, good.replace('1.jpg"', '1.jpg\n'), "bad_body"),
         (200, good[:-2] + ', "\n]}', "bad_body"),
         (200, '{"results": "\n}', "bad_body"),
+        *((200, body, "bad_body") for body in (good + ',"x":1', '1,"document":' + good, f"{good},{good}")),
+        *((200, good + tail, "bad_body") for tail in ("]}", '],"x":[1', ",{}]}", ',"_end_of_document":true}')),
+        (200, f'{{"{"k" * 60_000}": {"[" * 1200}{"]" * 1200}, {good[1:]}', None),
         (200, good.replace("results", "Results"), "no_result"),
         (200, '{"results": ["{}"]}', "no_result"),
         (200, '{"results": [{}, 5]}', None),
