@@ -1,5 +1,6 @@
 """Fitting the block labeller for a crawl, and extracting the main text of all its pages."""
 
+import io
 from itertools import batched, chain, compress
 
 import numpy as np
@@ -15,6 +16,9 @@ from rosterflow.llm.html.labeller import Pass, Weights, train
 from rosterflow.llm.html.layouts import labelled_page
 from rosterflow.llm.rows import whole_text
 
+#: Independently trained networks, whose log odds are added.
+Labeller = list[Weights]
+
 _LARGEST_SAMPLED_PAGE = 256 << 10
 _PAGES_PER_BATCH = 32
 # Stands in for the words of a crawl that has none.
@@ -22,17 +26,21 @@ _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusm
 
 
 def fit_labeller(
-    pages: DataFrame, sample_pages: int = 100, training_pages: int = 2400, epochs: int = 4, seed: int = 0
-) -> Weights:
-    """Train on ``training_pages`` composed pages, which take their words from a sample of the crawl.
+    pages: DataFrame, sample_pages: int = 100, networks: int = 4, training_pages: int = 2400, epochs: int = 4, seed: int = 0
+) -> Labeller:
+    """Train ``networks`` side by side, each in a task of its own on ``training_pages`` composed pages.
 
-    The sample is seeded, and bounded by ``sample_pages`` pages of at most 256 KiB each.
+    These take their words from a seeded sample of the crawl, bounded by ``sample_pages`` pages of at most 256 KiB.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "page_id", "url"), F.lit(max(1, pages.count())))
     near = pages.select(draw.alias("draw"), F.make_valid_utf8("html").alias("html")).where(F.col("draw") < sample_pages)
     sample = near.where(F.octet_length("html") <= _LARGEST_SAMPLED_PAGE).orderBy("draw", "html").limit(sample_pages)
     words = [word for row in sample.collect() for block in leaf_blocks(row.html) for word in block.text.split()]
-    return fit_on_words(words or _FILLER, training_pages, epochs, seed)
+    spark = pages.sparkSession
+    seeds = spark.range(seed * networks, (seed + 1) * networks, numPartitions=networks)
+    shared = spark.sparkContext.broadcast(words or _FILLER)
+    trained = map_batches(seeds, _train, "weights binary", words=shared, training_pages=training_pages, epochs=epochs)
+    return [dict(np.load(io.BytesIO(row.weights))) for row in trained.collect()]
 
 
 def fit_on_words(words: list[str], training_pages: int, epochs: int, seed: int = 0) -> Weights:
@@ -47,7 +55,7 @@ def fit_on_words(words: list[str], training_pages: int, epochs: int, seed: int =
     return train(batches, epochs, seed)
 
 
-def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
+def extract_main_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
     """For each row its ``page_id``, ``url``, main ``text`` and ``n_chars``, in one pass and without a shuffle.
 
     The text is the blocks that the labeller takes for the article, headline included, in page order and joined by
@@ -55,21 +63,30 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     as it makes sense. Null ids and urls and repeated rows each get their row, and further columns are ignored.
     """
     raw = pages.select("page_id", "url", F.make_valid_utf8(whole_text("html")).alias("text"))
-    shared = pages.sparkSession.sparkContext.broadcast(weights)
-    return map_batches(raw, _extract, raw.schema, weights=shared).withColumn("n_chars", F.length("text").cast("long"))
+    shared = pages.sparkSession.sparkContext.broadcast(labeller)
+    return map_batches(raw, _extract, raw.schema, labeller=shared).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_texts(htmls: list[str], weights: Weights) -> list[str]:
+def main_texts(htmls: list[str], labeller: Labeller) -> list[str]:
     """The main text of each page of a batch."""
     pages = list(map(leaf_blocks, htmls))
     if not any(pages):
         return [""] * len(pages)
     sequences = Sequences.of(pages)
-    chosen = np.split(Pass.run(weights, sequences).scores > 0, offsets_of(sequences.lengths)[1:-1])
+    scores = sum(Pass.run(weights, sequences).scores for weights in labeller)
+    chosen = np.split(scores > 0, offsets_of(sequences.lengths)[1:-1])
     return [" ".join(block.text for block in compress(page, main)) for page, main in zip(pages, chosen, strict=True)]
 
 
-def _extract(batches: Batches, weights: Broadcast) -> Batches:
+def _train(batches: Batches, words: Broadcast, training_pages: int, epochs: int) -> Batches:
+    for batch in batches:
+        for seed in batch["id"].to_pylist():
+            stored = io.BytesIO()
+            np.savez_compressed(stored, **fit_on_words(words.value, training_pages, epochs, seed))
+            yield pa.record_batch({"weights": [stored.getvalue()]})
+
+
+def _extract(batches: Batches, labeller: Broadcast) -> Batches:
     for batch in bounded(batches, "text"):
-        texts = pa.array(main_texts(batch["text"].to_pylist(), weights.value), batch["text"].type)
+        texts = pa.array(main_texts(batch["text"].to_pylist(), labeller.value), batch["text"].type)
         yield batch.drop_columns("text").append_column("text", texts)

@@ -18,6 +18,8 @@ Weights = dict[str, np.ndarray]
 
 _PATH_WIDTH, _WORD_WIDTH, _STATE = 12, 4, 24
 _INPUTS = _PATH_WIDTH + _WORD_WIDTH + MEASURES + 1
+# Words learn slowly, or the labeller would trust a stock phrase over the markup around it. A name is met rarely.
+_RATES = {"words": 0.2, "paths": 2}
 _DIRECTIONS = np.arange(2)[:, None]
 
 
@@ -109,7 +111,7 @@ def train(batches: Sequence[tuple[Sequences, np.ndarray]], epochs: int, seed: in
             mean, square = moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weights[name] -= stride * mean / (np.sqrt(square) + 1e-5)
+            weights[name] -= stride * _RATES.get(name, 1) * mean / (np.sqrt(square) + 1e-5)
     return weights
 
 

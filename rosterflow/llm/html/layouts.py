@@ -5,6 +5,7 @@ use semantic tags, some telling class names, and some neither, which makes the l
 """
 
 import random
+import re
 import string
 from collections.abc import Callable, Sequence
 from html import escape
@@ -28,8 +29,9 @@ _MARKINGS = {
     "comment": ("div article", "comment comment-body reply response item entry"),
     "article": ("article article main", "article post entry story content main body-text post-content blog-post"),
     "prose": ("div section", "article-body entry-content post-body text prose section story-body inner"),
-    "frame": ("div div main", "page wrapper container layout row col grid site content main has-sidebar wrap"),
+    "frame": ("div div div div main main form", "page wrapper container layout row col grid site content main has-sidebar wrap"),
 }
+_OTHER_PARAGRAPHS = ("<div>{}</div>", "<div><p>{}</p></div>", "<section><p>{}</p></section>", "{}<br><br>", "{}<br>")
 # Stock phrases of those parts.
 _PHRASES = {
     "menu": "Home|About|About us|Contact|News|Blog|Shop|Help|Log in|Sign up|Search|Next|Previous|Skip to content",
@@ -59,28 +61,44 @@ class _Layout:
         self._nameless = dice.random()
 
     def page(self) -> str:
+        if self._chance(0.04):
+            return self._article()
+        if self._chance(0.12):
+            return self._table()
         top = self._some((self._notice, 0.3), (self._header, 0.6), (self._menu, 0.85), (self._advert, 0.4))
         after = self._some((self._sharing, 0.3), (self._advert, 0.2), (self._comments, 0.5), (self._form, 0.25))
-        centre = (self._article() if self._chance(0.96) else "") + after
+        centre = self._some((self._article, 0.96)) + after
         columns = [self._some((self._sidebar, 0.25)), self._framed(centre), self._some((self._sidebar, 0.4))]
         bottom = self._some((self._advert, 0.15), (self._footer, 0.9), (self._notice, 0.2))
-        if self._chance(0.04):
-            return self._article()
-        if self._chance(0.1):
-            cells = "".join(f"<td>{column}</td>" for column in columns)
-            return f"<table><tr><td>{top}</td></tr><tr>{cells}</tr><tr><td>{bottom}</td></tr></table>"
         return self._framed(top + self._framed("".join(columns)) + bottom)
 
+    def _table(self) -> str:
+        """A page laid out as a table, whose cells hold its parts or are its parts."""
+        are_parts = self._chance(0.7)
+
+        def cell(part: str) -> str:
+            outer = re.fullmatch(r'<\w+( class="[^"]*">.*)</\w+>', part, re.DOTALL)
+            return f"<td{outer[1]}</td>" if outer and are_parts else f"<td>{part}</td>"
+
+        rows = [
+            [(self._header, 0.5), (self._advert, 0.3)],
+            [(self._menu, 0.5)],
+            [(self._menu, 0.4), (self._sidebar, 0.2), (self._article, 1), (self._sidebar, 0.4), (self._advert, 0.2)],
+            [(self._comments, 0.4)],
+            [(self._footer, 0.9), (self._menu, 0.2)],
+        ]
+        cells = ("".join(cell(self._some(option)) for option in row) for row in rows)
+        return self._element("table", "".join(self._element("tr", row) for row in cells))
+
     def _article(self) -> str:
-        paragraph = self._dice.choice(["<p>{}</p>"] * 7 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
-        varied, interrupted = self._dice.choice([0, 0.1, 0.35]), self._dice.choice([0, 0, 0.1, 0.25])
+        paragraph = self._dice.choice(["<p>{}</p>"] * 7 + list(_OTHER_PARAGRAPHS))
+        varied, interrupted = self._dice.choice([0, 0.1, 0.35]), self._dice.choice([0, 0, 0.03, 0.08])
+        breaks = [self._advert, self._advert, self._sharing, self._form, self._notice, self._aside]
         parts = []
         for _ in range(self._count(1, 60 if self._chance(0.1) else 14)):
+            parts.append(self._some(*((build, interrupted / 2) for build in breaks)))
             parts.append(paragraph.format(self._main_text(1 if self._chance(0.25) else 12, 90)))
-            if self._chance(varied):
-                parts.append(self._feature())
-            if self._chance(interrupted):
-                parts.append(self._dice.choice([self._advert, self._advert, self._sharing, self._form, self._notice])())
+            parts.append(self._some((self._feature, varied)))
         if self._chance(0.15):
             cut = self._dice.randrange(len(parts) + 1)
             halves = [self._part("prose", "".join(half)) for half in (parts[:cut], parts[cut:])]
@@ -109,7 +127,8 @@ class _Layout:
         )
 
     def _header(self) -> str:
-        name = self._element(self._dice.choice(["h1", "h2", "div", "p"]), self._maybe_linked(self._text(1, 5)))
+        name = self._maybe_linked(self._text(1, 8))
+        name = self._element(self._dice.choice(["h1", "h2"]), name) if self._chance(0.4) else self._paragraph(name + " ")
         motto = self._paragraph(self._text(3, 14)) * self._chance(0.5)
         return self._part("header", name + motto + self._some((self._menu, 0.4), (self._form, 0.15)))
 
@@ -131,6 +150,9 @@ class _Layout:
     def _sharing(self) -> str:
         return self._part("sharing", self._heading("sharing") + self._links("sharing", self._dice.choice([2, 9])))
 
+    def _aside(self) -> str:
+        return self._part("sidebar", self._paragraph(self._text(6, 70)))
+
     def _sidebar(self) -> str:
         def box() -> str:
             prose = self._paragraph(self._text(6, 60)) + self._links("sharing", 3) * self._chance(0.2)
@@ -153,7 +175,7 @@ class _Layout:
         return self._part("comments", self._heading("comments") + (f"<ol>{thread}</ol>" if "<li>" in frame else thread))
 
     def _footer(self) -> str:
-        lines = [self._paragraph(self._text(2, 30, "footer")) for _ in range(self._count(1, 3))]
+        lines = [self._paragraph(self._maybe_linked(self._text(1, 30, "footer"), 0.15)) for _ in range(self._count(1, 3))]
         lines.insert(self._dice.randrange(2), self._links("footer", 3) * self._chance(0.5))
         return self._part("footer", " ".join(lines))
 
@@ -170,6 +192,12 @@ class _Layout:
         tag = self._dice.choice(tags if self._chance(self._semantic) else ["div"] * 9 + ["section"])
         if self._chance(self._telling) or (tag in ("div", "section") and self._chance(0.7 * self._semantic)):
             name = self._dice.choice(names)
+            # A part that is one paragraph or one list may carry its name on that very element.
+            if _MAIN not in content and self._chance(0.3):
+                if not re.search("<(?!/?a)", content):
+                    tag = "p"
+                elif content.count("<ul>") == 1 and (items := re.fullmatch("<ul>(.*)</ul>", content)):
+                    tag, content = "ul", items[1]
         else:
             name = "".join(self._dice.choices(string.ascii_lowercase + string.digits, k=self._dice.randint(2, 6)))
             name *= not self._chance(self._nameless)
@@ -184,8 +212,8 @@ class _Layout:
     def _paragraph(self, text: str) -> str:
         return self._dice.choice(["{}", "{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format(text)
 
-    def _maybe_linked(self, text: str) -> str:
-        return f'<a href="#">{text}</a>' if self._chance(0.4) else text
+    def _maybe_linked(self, text: str, probability: float = 0.4) -> str:
+        return f'<a href="#">{text}</a>' if self._chance(probability) else text
 
     def _main_text(self, least: int, most: int) -> str:
         """Main text, which now and then has a link or reads like a stock phrase."""

@@ -45,7 +45,7 @@ HAND_WRITTEN = {
 
 
 @pytest.fixture(scope="module")
-def weights(spark, sample_dir):
+def labeller(spark, sample_dir):
     return fit_labeller(spark.read.parquet(f"{sample_dir}/pages.parquet"))
 
 
@@ -86,29 +86,30 @@ def test_gradients_match_finite_differences():
         assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
-def test_held_out_layouts(weights):
+def test_held_out_layouts(labeller):
     blocks, labels = zip(*(labelled_page(words(3000, 1), seed) for seed in range(10**6, 10**6 + 200)), strict=True)
-    assert np.mean((Pass.run(weights, Sequences.of(blocks)).scores > 0) == np.concatenate(labels)) > 0.98
+    scores = sum(Pass.run(weights, Sequences.of(blocks)).scores for weights in labeller)
+    assert np.mean((scores > 0) == np.concatenate(labels)) > 0.98
 
 
 @pytest.mark.parametrize("layout", HAND_WRITTEN)
-def test_hand_written_pages(weights, layout):
-    assert main_texts([HAND_WRITTEN[layout]], weights) == [" ".join([TITLE, *BODY])]
+def test_hand_written_pages(labeller, layout):
+    assert main_texts([HAND_WRITTEN[layout]], labeller) == [" ".join([TITLE, *BODY])]
 
 
-def test_unseen_sample_pages_give_their_articles(spark, data_root, weights):
+def test_unseen_sample_pages_give_their_articles(spark, data_root, labeller):
     def article(page):
         inner = re.sub("</?b>", "", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
     data_dir = str(data_root / "sf0.01")
-    found = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"), weights)
+    found = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"), labeller)
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in sample_rows(data_dir, "pages")]
     assert tuples(found) == Counter((*row, len(row[2])) for row in expected)
     assert "Exchange" not in physical_plan(found)
 
 
-def test_odd_pages(spark, weights):
+def test_odd_pages(spark, labeller):
     long = [prose(20, i) + " 😀." for i in range(5000)]
     pages = [
         (None, None, None, ""),
@@ -119,7 +120,7 @@ def test_odd_pages(spark, weights):
         (3, "w", "<div>" * 20_000 + f"<article>{PARAGRAPHS}", " ".join(BODY)),
     ]
     rows = frame(spark, [dict(zip(("page_id", "url", "html"), page)) for page in pages], PAGE)
-    found = extract_main_text(with_clashing_columns(rows).withColumns({"text": rows.url, "n_chars": rows.url}), weights)
+    found = extract_main_text(with_clashing_columns(rows).withColumns({"text": rows.url, "n_chars": rows.url}), labeller)
     assert tuples(found) == Counter((page_id, url, text, len(text)) for page_id, url, _, text in pages)
 
 
