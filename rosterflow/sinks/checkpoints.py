@@ -30,8 +30,3 @@ class Checkpoint:
     def query_id(self) -> str:
         """The id that the query keeps across restarts."""
         return json.loads((self.folder / "metadata").read_text())["id"]
-
-    def watermark_millis(self, batch_id: int) -> int:
-        """The event-time watermark under which a recent batch ran."""
-        _version, metadata, *_offsets = (self.folder / f"offsets/{batch_id}").read_text().splitlines()
-        return json.loads(metadata)["batchWatermarkMs"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.errors import FeedError
+from rosterflow.operators.joins import Lookup
 from rosterflow.schemas import LONG, with_fields
 from rosterflow.storage import PARQUET_OPTIONS, Location, OwnFolder, literal_glob, no_rows
 
@@ -27,7 +28,7 @@ _MARKER = "_COMMITTED"
 _COMMIT_FOLDER = re.compile(rf"(.*_no=(-?\d+)/write_id=\w+)/{_MARKER}")
 
 
-class _Commits:
+class Commits:
     """The numbered commits in one folder. The kinds of table differ in which of them a reader gets."""
 
     def __init__(self, spark: SparkSession, path: str, kind: str, schema: StructType, partition_by: Sequence[str] = ()):
@@ -74,9 +75,9 @@ class _Commits:
         rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
         return rows.select(*self.schema.names, F.col(self.number_column).alias(COMMIT))
 
-    def discard_own(self, below: int) -> None:
-        """Delete the commits below a number that this very object wrote."""
-        for number in [number for number in self._written_here if number < below]:
+    def discard_own(self, is_outdated: Callable[[int], bool]) -> None:
+        """Of the commits that this very object wrote, delete those whose number is outdated."""
+        for number in list(filter(is_outdated, self._written_here)):
             self._written_here.pop(number).discard()
 
 
@@ -84,7 +85,9 @@ class AppendTable:
     """A table that only grows. Appending under a batch number a second time changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self._commits = _Commits(spark, path, "append", schema, partition_by)
+        self.spark = spark
+        self.schema = schema
+        self._commits = Commits(spark, path, "append", schema, partition_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, check: Check | None = None) -> bool:
         return self._commits.write(rows, self._commits.next_number() if batch_id is None else batch_id, check)
@@ -99,19 +102,19 @@ class AppendTable:
         return bool(self._commits.folders(batch_id))
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._commits.load(self._commits.folders(batch_id).values()).drop(COMMIT)
+        return self.read_batches([batch_id])
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """What the table held when the batch first ran, also if the batch is being replayed."""
-        earlier = (folder for number, folder in self._commits.folders().items() if number < batch_id)
-        return self._commits.load(earlier).drop(COMMIT)
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of these batches. No other commit is listed."""
+        folders = (folder for batch_id in batch_ids for folder in self._commits.folders(batch_id).values())
+        return self._commits.load(folders).drop(COMMIT)
 
 
 class SnapshotTable:
     """A table whose content is replaced as a whole. Readers get the latest version."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._commits = _Commits(spark, path, "snapshot", schema)
+        self._commits = Commits(spark, path, "snapshot", schema)
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Switch readers to ``rows`` if they pass ``check``, and return the table."""
@@ -131,7 +134,7 @@ class DailyTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str):
         self.date_column = date_column
-        self._commits = _Commits(spark, path, "daily", schema, [date_column])
+        self._commits = Commits(spark, path, "daily", schema, [date_column])
 
     def replace_days(self, rows: DataFrame, check: Check | None = None) -> None:
         """Switch readers to ``rows`` for the dates that occur in them. No other file is touched."""
@@ -163,7 +166,8 @@ class MergedTable:
     a tenth of its size; a huge result is thus not rewritten for the sake of a few small batches.
 
     ``merge`` gets the parts' rows with their ``commit`` number, and must give the same answer whether or
-    not some were merged before.
+    not some were merged before. If it combines only rows with equal ``keys``, the folded rows whose keys
+    no part has are passed through without being sorted or grouped.
     """
 
     def __init__(
@@ -173,11 +177,14 @@ class MergedTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = FOLD_EVERY,
+        keys: Sequence[str] = (),
     ):
-        self._parts = _Commits(spark, path, "part", schema)
-        self._folds = _Commits(spark, path, "fold", schema)
+        self._parts = Commits(spark, path, "part", schema)
+        self._folds = Commits(spark, path, "fold", schema)
         self._merge = merge
         self._fold_every = fold_every
+        self._keys = keys
+        self._bytes: dict[str, int] = {}
 
     def start_with(self, rows: DataFrame) -> None:
         """Give the table its content from before the first batch. A second call changes nothing."""
@@ -193,8 +200,8 @@ class MergedTable:
         if (batch_id - folded) % self._fold_every == 0 and self._is_worth_folding():
             self._folds.write(self.read(), batch_id)
             # The previous fold and the parts after it stay, for readers that have already begun.
-            self._folds.discard_own(below=folded)
-            self._parts.discard_own(below=folded + 1)
+            self._folds.discard_own(lambda number: number < folded)
+            self._parts.discard_own(lambda number: number <= folded)
         return is_new
 
     def has_batches(self) -> bool:
@@ -203,11 +210,15 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         fold, parts = self._current_folders()
-        rows = self._parts.load(parts)
-        if fold:
-            rows = rows.unionByName(self._folds.load(fold))
-        merged = self._merge(rows) if len(fold) + len(parts) > 1 else rows
-        return merged.select(*self._parts.schema.names)
+        new, folded, names = self._parts.load(parts), self._folds.load(fold), self._parts.schema.names
+        if len(fold) + len(parts) <= 1:
+            return (folded if fold else new).select(*names)
+        if not (fold and self._keys):
+            return self._merge(new.unionByName(folded)).select(*names)
+        key = F.xxhash64(*self._keys).alias("_key")
+        touched, keyed = Lookup(new.select(key).distinct(), ["_key"]), folded.select("*", key)
+        merged = self._merge(new.unionByName(touched.join(keyed, "left_semi").drop("_key")))
+        return merged.select(*names).union(touched.join(keyed, "left_anti").select(*names))
 
     def superseded(self) -> list[str]:
         """The folders that a later fold contains, for the operator to delete once nobody reads them."""
@@ -222,8 +233,9 @@ class MergedTable:
         return list(folds.values())[-1:], parts
 
     def _is_worth_folding(self) -> bool:
-        spark = self._parts.spark
-        fold_bytes, part_bytes = (sum(Location(spark, path).size() for path in of) for of in self._current_folders())
+        fold, parts = self._current_folders()
+        self._bytes = {path: self._bytes.get(path) or Location(self._parts.spark, path).size() for path in fold + parts}
+        fold_bytes, part_bytes = (sum(map(self._bytes.get, paths)) for paths in (fold, parts))
         return 10 * part_bytes >= fold_bytes
 
 
@@ -249,7 +261,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
     kind = writes[0].split("/")[-2].partition("_no=")[0]
-    newest_first = reversed(_Commits(spark, path, kind, StructType()).folders().values())
+    newest_first = reversed(Commits(spark, path, kind, StructType()).folders().values())
     with_files = next((folder for folder in newest_first if Location(spark, folder).holds_data()), None)
     if with_files is None:
         raise FeedError(f"{path} has no committed files")

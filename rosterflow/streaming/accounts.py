@@ -5,6 +5,10 @@ and would send all messages of a busy account to one task. These jobs aggregate
 their memory in tables instead. Arrival order and batch boundaries never affect their results.
 """
 
+import hashlib
+import uuid
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,13 +21,18 @@ from rosterflow.operators.messages import decode, decode_fields
 from rosterflow.operators.ordered import OrderedGroups, previous
 from rosterflow.schemas import ENVELOPE, INSTANT, INT, LONG, LOSSLESS, POSITION, TEXT, only, record, with_fields
 from rosterflow.sinks.commits import FOLD_EVERY, AppendTable, latest_commit_wins
+from rosterflow.sinks.history import History, Key, SortedRuns
 from rosterflow.storage import discarding_scratch, materialize
 from rosterflow.streaming.job import RunningResult, TableLoader
 
 _MESSAGE_ORDER = ("msg_time", *POSITION)
 
 
-class CurrentProfiles(RunningResult):
+class _AccountResult(RunningResult):
+    keys = ("username",)
+
+
+class CurrentProfiles(_AccountResult):
     """The newest record of each account, from the landed history and then from the topic."""
 
     schema = with_fields(LOSSLESS, updated_at=INSTANT, origin=TEXT, msg_partition=INT, msg_offset=LONG)
@@ -49,10 +58,11 @@ class CurrentProfiles(RunningResult):
         return super().read().drop(*POSITION)
 
 
-class NewAccounts(RunningResult):
+class NewAccounts(_AccountResult):
     """The accounts on the topic that a landed table has never seen, each with its first message.
 
-    ``load_landed`` gives that table, which must not be fed from the same messages while the job runs.
+    ``load_landed`` gives that table, which must not be fed from the same messages. It is taken as it is when the
+    job starts. Its usernames are stored sorted, once for each state of its files, and a batch looks up only its own.
     """
 
     schema = record(
@@ -62,14 +72,25 @@ class NewAccounts(RunningResult):
     def __init__(self, spark: SparkSession, folder: str, load_landed: TableLoader, fold_every: int = FOLD_EVERY):
         super().__init__(spark, folder, fold_every)
         self.load_landed = load_landed
+        self._known = SortedRuns(spark, f"{folder}/known", record(username=TEXT), Key("username"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         profiles = decode_fields(stream, ["username", "email", "nation"], keep=_MESSAGE_ORDER).where(has_account())
         return profiles.withColumnRenamed("msg_time", "first_seen").withColumn("messages", F.lit(1))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.load_landed().select("username").distinct()
-        self.result.merge_in(self.merge(batch).join(known, "username", "left_anti"), batch_id)
+        with discarding_scratch():
+            seen = materialize(self.merge(batch), "seen-accounts")
+            known = self._known.matching(seen, [self._known_run])
+            self.result.merge_in(seen.join(known, "username", "left_anti"), batch_id)
+
+    @cached_property
+    def _known_run(self) -> int:
+        landed = self.load_landed()
+        state = "\n".join(sorted(landed.inputFiles())) or uuid.uuid4().hex
+        number = int.from_bytes(hashlib.sha256(state.encode()).digest()[:7])
+        self._known.write(landed.where(has_account()).select("username").distinct(), number)
+        return number
 
     def merge(self, parts: DataFrame) -> DataFrame:
         first = F.min(F.struct("first_seen", *POSITION, "email", "nation"))
@@ -80,7 +101,7 @@ class NewAccounts(RunningResult):
         return super().read().drop(*POSITION)
 
 
-class AccountBursts(RunningResult):
+class AccountBursts(_AccountResult):
     """Each account's bursts: runs of messages with no gap longer than ``gap_seconds``."""
 
     schema = record(username=TEXT, burst_start=INSTANT, burst_end=INSTANT, messages=LONG)
@@ -110,7 +131,7 @@ class AccountBursts(RunningResult):
         )
 
 
-class ContactChanges(RunningResult):
+class ContactChanges(_AccountResult):
     """A log of changes to each account's email and phone, in the order of message time.
 
     A late message can add a change, and can alter or cancel the one after it. So all ``sightings`` of
@@ -130,6 +151,7 @@ class ContactChanges(RunningResult):
         super().__init__(spark, folder, fold_every)
         sighting = StructType([*only(ENVELOPE, _MESSAGE_ORDER), *only(LOSSLESS, ["username", *self.fields])])
         self.sightings = AppendTable(spark, f"{folder}/sightings", sighting)
+        self._history = History(self.sightings, f"{folder}/index", sighting.names, Key("username"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_fields(stream, ["username", *self.fields], keep=_MESSAGE_ORDER).where(has_account())
@@ -140,7 +162,7 @@ class ContactChanges(RunningResult):
         with discarding_scratch():
             values = self._values(new).withColumn("is_new", F.lit(True))
             if batch_id > 0:
-                earlier = materialize(self._neighbours(new, self.sightings.read_before(batch_id)), "sightings")
+                earlier = materialize(self._neighbours(new, self._history.matching(new, batch_id)), "sightings")
                 values = values.unionByName(earlier.withColumn("is_new", F.lit(False)))
             self.result.merge_in(self._changed_entries(values), batch_id)
 

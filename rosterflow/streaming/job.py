@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -60,10 +59,12 @@ class RunningResult(StreamJob):
     """A job that merges a partial result of each batch into a stored one."""
 
     schema: StructType
+    #: Only rows that are equal in these columns are merged.
+    keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
         super().__init__(spark, folder)
-        self.result = MergedTable(spark, f"{folder}/result", self.schema, self.merge, fold_every)
+        self.result = MergedTable(spark, f"{folder}/result", self.schema, self.merge, fold_every, self.keys)
 
     @abstractmethod
     def merge(self, parts: DataFrame) -> DataFrame:
@@ -77,9 +78,3 @@ class RunningResult(StreamJob):
 
     def read(self) -> DataFrame:
         return self.result.read()
-
-
-def on_dates_of(stored: DataFrame, batch: DataFrame, date_column: str) -> DataFrame:
-    """The stored rows of the dates that occur in ``batch``. Other dates' files aren't opened."""
-    dates = [date for (date,) in batch.select(F.col(date_column).cast("string")).distinct().collect()]
-    return stored.where(F.col(date_column).cast("string").isin(dates))

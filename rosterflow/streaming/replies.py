@@ -23,6 +23,7 @@ class OverdueRequests(RunningResult):
     """
 
     schema = record(request_id=LONG, run_id=LONG, requested_at=INSTANT, status=INT, received_at=INSTANT)
+    keys = ("request_id",)
     deadline_seconds = 120
 
     def merge(self, parts: DataFrame) -> DataFrame:

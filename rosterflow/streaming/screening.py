@@ -22,7 +22,8 @@ from rosterflow.schemas import (
     with_fields,
 )
 from rosterflow.sinks.commits import AppendTable
-from rosterflow.streaming.job import StreamJob, TableLoader, on_dates_of
+from rosterflow.sinks.history import History, Key
+from rosterflow.streaming.job import StreamJob, TableLoader
 
 
 class _AppendingJob(StreamJob):
@@ -39,14 +40,15 @@ class DeduplicatedLanding(_AppendingJob):
     """Lands each send once. Messages with the same time and the same bytes are one send.
 
     A copy may come any time later, so no watermark could bound a state store. The table itself is the
-    memory instead: it keeps a digest of each send in folders by date, and since a copy has the time of
-    its original, a batch reads only the digests of its own dates.
+    memory instead: it keeps a digest of each send, and since a copy has the time of its original, a batch
+    looks up only the digests of its own instants.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = with_fields(LOSSLESS, msg_time=INSTANT, digest=BYTES, msg_date=DATE)
         self.table = AppendTable(spark, f"{folder}/table", schema, partition_by=["msg_date"])
+        self._sends = History(self.table, f"{folder}/index", ["msg_time", "digest"], Key("msg_time", is_instant=True))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("msg_time", "msg_value", utc_date("msg_time").alias("msg_date"))
@@ -55,8 +57,7 @@ class DeduplicatedLanding(_AppendingJob):
         digest = F.coalesce(sha256("msg_value"), F.lit(b""))
         sends = batch.distinct().withColumn("digest", digest)
         if batch_id > 0:
-            landed = on_dates_of(self.table.read_before(batch_id), batch, "msg_date")
-            sends = sends.join(landed, ["msg_time", "digest"], "left_anti")
+            sends = sends.join(self._sends.matching(batch, batch_id), ["msg_time", "digest"], "left_anti")
         self.table.append(decode(sends, keep=["msg_time", "digest", "msg_date"]), batch_id)
 
     def read(self) -> DataFrame:

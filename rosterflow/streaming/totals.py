@@ -1,6 +1,6 @@
 """Counts over the topic, kept up to date as messages arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,14 +8,15 @@ from rosterflow.functions.instants import HOUR, MINUTE, period_number, period_st
 from rosterflow.operators.messages import decode_fields, with_readable
 from rosterflow.schemas import BOOLEAN, DATE, DOUBLE, ENVELOPE, INSTANT, INT, LONG, POSITION, TEXT, only, record
 from rosterflow.sinks.commits import FOLD_EVERY, AppendTable, latest_commit_wins
-from rosterflow.streaming.job import RunningResult, StreamJob, on_dates_of
+from rosterflow.sinks.history import History, Key
+from rosterflow.storage import literal_row
+from rosterflow.streaming.job import RunningResult, StreamJob
 
 
 class _StatefulTotals(RunningResult):
     """A streaming aggregation with few enough groups to keep in Spark's state store for good."""
 
     output_mode = "update"
-    keys: tuple[str, ...]
 
     def merge(self, parts: DataFrame) -> DataFrame:
         return latest_commit_wins(self.keys)(parts)
@@ -82,12 +83,15 @@ class WindowCounts(RunningResult):
     """
 
     schema = record(window_start=INSTANT, nation=TEXT, messages=LONG, usernames=LONG)
+    keys = ("window_start",)
     window_seconds = 5 * MINUTE
 
     def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
         super().__init__(spark, folder, fold_every)
         members = record(window_start=INSTANT, nation=TEXT, username=TEXT, messages=LONG, is_new=BOOLEAN, msg_date=DATE)
         self.members = AppendTable(spark, f"{folder}/members", members, partition_by=["msg_date"])
+        looked_up = ["window_start", "nation", "username", "msg_date"]
+        self._history = History(self.members, f"{folder}/index", looked_up, Key("window_start", is_instant=True))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         start = period_start(period_number("msg_time", self.window_seconds), self.window_seconds)
@@ -97,7 +101,7 @@ class WindowCounts(RunningResult):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         sightings = batch.withColumns({"messages": F.lit(1), "is_new": F.lit(True)})
         if batch_id > 0:
-            earlier = on_dates_of(self.members.read_before(batch_id), batch, "msg_date")
+            earlier = self._history.matching(batch, batch_id)
             sightings = sightings.unionByName(earlier.withColumns({"messages": F.lit(0), "is_new": F.lit(False)}))
         members = sightings.groupBy(*batch.columns).agg(
             F.sum("messages").alias("messages"), F.bool_and("is_new").alias("is_new")
@@ -120,30 +124,42 @@ class ClosedWindows(StreamJob):
     A window closes when a message more than ``delay`` past its end has been seen, and its state is
     dropped then. Spark discards messages for closed windows without a trace, so the raw messages
     travel beside the counts, and those that the same watermark rules out are set aside.
+
+    One message from a producer with a wrong clock would close all windows up to its time. So messages dated more
+    than ``lead`` after the cluster's own clock are set aside too, before they can move the watermark.
     """
 
     _COUNT = record(window_start=INSTANT, nation=TEXT, messages=LONG)
     _MESSAGE = only(ENVELOPE, [*POSITION, "msg_time", "msg_value"])
+    # In milliseconds: the watermark under which a batch ran, and the one that it left behind.
+    _WATERMARKS = record(before=LONG, after=LONG)
 
-    def __init__(self, spark: SparkSession, folder: str, delay: str = "2 hours"):
+    def __init__(self, spark: SparkSession, folder: str, delay: str = "2 hours", lead: str = "10 minutes"):
         super().__init__(spark, folder)
         self.delay = delay
+        self.lead = lead
         schema = StructType([*self._COUNT, *self._MESSAGE, *record(kind=TEXT)])
         self.table = AppendTable(spark, f"{folder}/table", schema, partition_by=["kind"])
+        self._watermarks = AppendTable(spark, f"{folder}/watermarks", self._WATERMARKS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        profiles = decode_fields(stream, ["nation"], keep=["msg_time"]).withWatermark("msg_time", self.delay)
-        windows = profiles.groupBy(F.window("msg_time", "1 hour"), "nation").agg(F.count("*").alias("messages"))
-        counts = windows.select(F.col("window.start").alias("window_start"), "nation", "messages")
-        messages = stream.select(*self._MESSAGE.names).withColumn("kind", F.lit("late"))
+        is_ahead = F.unix_millis("msg_time") > F.unix_millis(F.current_timestamp()) + _millis(self.lead)
+        plausible = decode_fields(stream.where(~is_ahead), ["nation"], keep=["msg_time"])
+        windows = plausible.withWatermark("msg_time", self.delay).groupBy(F.window("msg_time", "1 hour"), "nation")
+        counts = windows.count().select("window.start", "nation", "count").toDF(*self._COUNT.names)
+        messages = stream.select(*self._MESSAGE.names, F.when(is_ahead, "future").otherwise("late").alias("kind"))
         return counts.withColumn("kind", F.lit("closed")).unionByName(messages, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark judges lateness by the watermark of the batch before, which starts at the epoch.
-        closed_until = self.checkpoint.watermark_millis(batch_id - 1) if batch_id else 0
+        # Spark judges lateness by the watermark under which the batch before ran, which starts at the epoch.
+        closed_until, current = self._watermarks.read_batch(batch_id - 1).first() or (0, 0)
         too_late = (period_number("msg_time", HOUR) + 1) * HOUR * 1000 <= closed_until
-        if not self.table.append(batch.where((F.col("kind") == "closed") | too_late), batch_id):
-            _run_for_state(batch)
+        is_plausible, seen = F.col("kind") == "late", Observation()
+        reach = F.max(F.when(is_plausible, F.unix_millis("msg_time") - _millis(self.delay)))
+        observed = batch.observe(seen, F.greatest(reach, F.lit(current)).alias("after"))
+        if not self.table.append(observed.where(~is_plausible | too_late), batch_id):
+            _run_for_state(observed)
+        self._watermarks.append(literal_row(self.spark, self._WATERMARKS, before=current, **seen.get), batch_id)
 
     def has_output(self) -> bool:
         return self.table.has_commits()
@@ -156,6 +172,11 @@ class ClosedWindows(StreamJob):
         """The messages that came after their window had closed, with their original bytes."""
         return self.table.read().where(F.col("kind") == "late").select(*self._MESSAGE.names)
 
+    def set_aside(self) -> DataFrame:
+        """Every message that no count includes, with its original bytes and the ``reason``: late or future."""
+        messages = self.table.read().where(F.col("kind") != "closed")
+        return messages.select(*self._MESSAGE.names, F.col("kind").alias("reason"))
+
     def with_late_counts(self) -> DataFrame:
         """The closed windows, and beside each count the ``late_messages`` that it leaves out."""
         late = decode_fields(self.late_messages(), ["nation"], keep=["msg_time"]).select(
@@ -168,6 +189,10 @@ class ClosedWindows(StreamJob):
         )
 
 
+def _millis(duration: str) -> Column:
+    return F.unix_millis(F.timestamp_seconds(F.lit(0)) + F.lit(duration).cast("interval"))
+
+
 def _run_for_state(batch: DataFrame) -> None:
     """Run a replayed batch whose output is already stored, because only that updates its state."""
     batch.write.format("noop").mode("append").save()

@@ -13,7 +13,7 @@ from rosterflow.errors import FeedError
 from rosterflow.schemas import DATE, LONG, TEXT, record
 from rosterflow.sinks.commits import AppendTable, DailyTable, MergedTable, SnapshotTable, read_table
 from rosterflow.storage import discarding_scratch, materialize, shared_folder
-from tests.support import column, frame, local_files, tuples
+from tests.support import column, frame, local_files, physical_plan, tuples
 
 COUNTS = record(name=TEXT, amount=LONG)
 
@@ -32,7 +32,7 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert table.append(counts(spark, a=1), 0) and table.append(counts(spark, b=2), 1)
     assert not table.append(counts(spark, c=3), 1)
     assert dict(table.read().collect()) == {"a": 1, "b": 2}
-    assert dict(table.read_before(1).collect()) == {"a": 1}
+    assert dict(table.read_batches([0, 7]).collect()) == {"a": 1}
     assert dict(table.read_batch(1).collect()) == {"b": 2}
 
 
@@ -112,6 +112,17 @@ def test_a_large_result_is_not_rewritten_for_small_batches(spark, tmp_path):
     assert table.read().count() == 20_001
 
 
+def test_folded_rows_that_no_part_touches_are_not_shuffled(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, keys=["name"])
+    table.start_with(counts(spark, a=1, b=2).union(frame(spark, [{"amount": 3}], COUNTS)))
+    table.merge_in(counts(spark, b=10, c=20).union(frame(spark, [{"amount": 30}], COUNTS)), 0)
+    assert tuples(table.read()) == Counter([("a", 1), ("b", 12), ("c", 20), (None, 33)])
+
+    untouched = physical_plan(table.read()).rpartition("\n   +- ")[2].partition("BroadcastExchange")[0]
+    assert "LeftAnti" in untouched and "fold_no" in untouched
+    assert not any(step in untouched for step in ("Exchange", "Sort", "Aggregate"))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_those_of_the_block_are_discarded(spark):
     (earlier,) = local_files(materialize(counts(spark, a=1), "earlier"))
     with discarding_scratch():

@@ -1,6 +1,7 @@
 """Results that follow a stream don't depend on arrival order, batch boundaries or crashes."""
 
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -84,3 +85,13 @@ def test_a_closed_window_never_changes_and_what_came_too_late_is_kept(spark, tmp
     assert tuples(windows.with_late_counts().drop("nation")) == Counter(
         [(at(hours=-10), 0, 1), (at(), 2, 1), (at(hours=1), 2, 0), (at(hours=2), 1, 0)]
     )
+
+
+def test_a_message_from_the_far_future_is_set_aside_and_windows_go_on_closing(spark, tmp_path, topic):
+    windows = ClosedWindows(spark, str(tmp_path / "job"), delay="1 hour")
+    topic.deliver(message(0, profile_bytes(), at()), message(1, b"x", datetime.now(timezone.utc) + timedelta(days=3653)))
+    windows.catch_up(topic.stream())
+    topic.deliver(*(message(2 + hour, profile_bytes(), at(hours=hour)) for hour in range(10)))
+    counts = windows.catch_up(topic.stream()).drop("nation")
+    assert tuples(counts) == Counter((at(hours=hour), 1 if hour else 2) for hour in range(8))
+    assert tuples(windows.set_aside().select("msg_offset", "msg_value", "reason")) == Counter([(1, b"x", "future")])
