@@ -67,7 +67,7 @@ BROKER = all_of(
         option("--broker-folder", metavar="PATH", help="a shared folder in place of Kafka"),
     ),
     option("--topic", default=DEFAULT_TOPIC, help="(default: %(default)s)"),
-    option("--partitions", type=int, default=DEFAULT_PARTITIONS, help="partitions to publish to"),
+    option("--partitions", type=int, help="partitions to deal to (default: Kafka chooses; a folder has 6)"),
     option("--client-id", default=KafkaBroker.client_id, help="the producer's name in the brokers' logs"),
     option("--max-per-batch", type=int, help="Kafka offsets, or files, to read per batch"),
     option("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="a client setting, as for TLS"),
@@ -80,7 +80,7 @@ OBJECT_STORE = all_of(
 
 def broker(args: Namespace) -> Broker:
     if args.broker_folder:
-        return FolderBroker(args.broker_folder, args.partitions, args.max_per_batch)
+        return FolderBroker(args.broker_folder, args.partitions or DEFAULT_PARTITIONS, args.max_per_batch)
     client_options = dict(setting.split("=", 1) for setting in args.kafka_option)
     return KafkaBroker(args.brokers, args.client_id, args.partitions, args.max_per_batch, client_options=client_options)
 

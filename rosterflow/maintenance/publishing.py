@@ -11,7 +11,7 @@ from rosterflow.operators import responses as api
 from rosterflow.operators.joins import salted_join
 from rosterflow.operators.messages import encode
 from rosterflow.schemas import POSITION
-from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker
+from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker, header
 from rosterflow.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -54,14 +54,15 @@ def ingest_strictly(requests: DataFrame, responses: DataFrame, broker: Broker, t
 def delivery_outcomes(responses: DataFrame, topic_messages: DataFrame) -> DataFrame:
     """What became of each call: ``delivered`` and where, ``missing``, or why it was rejected.
 
-    Messages carry no id, so they are found on the topic by a digest of their bytes. Calls that gave
-    the very same message share the position of its first copy.
+    A call is delivered only if a message names it in its ``request_id`` header and has the very bytes that its
+    response gives. An equal message of another call never counts. Of several copies, the first is reported.
     """
     digest = sha256("msg_value").alias("digest")
     expected = api.to_outcomes(responses).select("request_id", "status", "reason", digest).distinct()
-    found = topic_messages.groupBy(digest).agg(F.min(F.struct("msg_time", "topic", *POSITION)).alias("copy"))
+    sends = topic_messages.groupBy(header("request_id").try_cast("long").alias("request_id"), digest)
+    found = sends.agg(F.min(F.struct("msg_time", "topic", *POSITION)).alias("copy"))
     outcome = F.coalesce("reason", F.when(F.col("copy").isNull(), "missing").otherwise("delivered"))
-    return salted_join(materialize(expected, "expected-messages"), found, ["digest"]).select(
+    return expected.join(found, ["request_id", "digest"], "left").select(
         "request_id", "status", outcome.alias("outcome"), "copy.topic", "copy.msg_partition", "copy.msg_offset"
     )
 

@@ -8,10 +8,11 @@ from rosterflow.operators.messages import AS_SENT, decode, value_text
 from rosterflow.schemas import DECLARED
 from rosterflow.sinks.commits import replace_table
 from rosterflow.sinks.files import FileTable
-from rosterflow.sources.brokers import DEFAULT_TOPIC, FolderBroker
+from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker, FolderBroker
+from rosterflow.sources.http import Endpoint, http_get
 from rosterflow.sources.tables import Tables
 from rosterflow.storage import fresh_folder
-from rosterflow.streaming.feed import Feed
+from rosterflow.streaming.feed import Feed, fetch_and_ingest
 from rosterflow.streaming.ingest import Ingest
 
 
@@ -26,6 +27,17 @@ def ingest_responses_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(ingest.catch_up(Tables(spark, data_dir).stream("api_responses")), AS_SENT, keep=())
 
 
+def ingest_live_api_to_broker(
+    spark: SparkSession, data_dir: str, broker: Broker | None = None, endpoint: Endpoint = http_get
+) -> DataFrame:
+    """Call the API for every request, publish the profiles, and return each call's outcome as found on the topic.
+
+    ``endpoint`` makes real HTTP calls by default, and ``broker`` defaults to a new folder.
+    """
+    ingest = Ingest(spark, fresh_folder(spark, "ingest"), broker or new_broker(spark))
+    return fetch_and_ingest(Tables(spark, data_dir)["fetch_requests"], ingest, endpoint)
+
+
 def responses_to_landed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and landing end to end, check their counts, and return the table in declared types."""
     feed = Feed(

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -100,6 +101,9 @@ ENVELOPE = record(
     msg_time_type=INT,
 )
 
+# A message together with the headers that its producer set.
+ENVELOPE_WITH_HEADERS = with_fields(ENVELOPE, msg_headers=ArrayType(record(key=TEXT, value=BYTES)))
+
 # The columns that identify a message within its topic.
 POSITION = ("msg_partition", "msg_offset")
 

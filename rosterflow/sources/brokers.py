@@ -5,21 +5,23 @@ one it is talking to.
 """
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from itertools import accumulate
 from typing import ClassVar, Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.errors import CountMismatch
 from rosterflow.functions.constants import constant
-from rosterflow.schemas import ENVELOPE
+from rosterflow.schemas import ENVELOPE, ENVELOPE_WITH_HEADERS
 from rosterflow.sources.files import stream_files
-from rosterflow.storage import Location, OwnFolder, write_new
+from rosterflow.storage import Location, OwnFolder, literal_glob, write_new
 
 DEFAULT_TOPIC = "streaming-topic"
 DEFAULT_PARTITIONS = 6
@@ -39,9 +41,22 @@ _KAFKA_COLUMNS = {
     "msg_value": "value",
     "msg_time": "timestamp",
     "msg_time_type": "timestampType",
+    "msg_headers": "headers",
 }
 
 
+def headers(**values: Column) -> Column:
+    """Headers for the column ``msg_headers``. They travel with a message, outside its key and value."""
+    as_bytes = {name: value.cast("string").cast("binary") for name, value in values.items()}
+    return F.array(*(F.struct(F.lit(name).alias("key"), value.alias("value")) for name, value in as_bytes.items()))
+
+
+def header(name: str) -> Column:
+    """The text of a message's last header of this name, or null."""
+    named = F.filter("msg_headers", lambda entry: entry["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"].cast("string")
+
+
 class Broker(Protocol):
     #: Whether a publication that is tried again after a crash may deliver its messages twice.
     may_redeliver: ClassVar[bool]
@@ -50,13 +65,14 @@ class Broker(Protocol):
         """Stream ``topics`` from the earliest retained message or from the checkpoint."""
 
     def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
-        """The retained messages of ``topics`` as a batch: all, or those made at or after ``since``."""
+        """The retained messages of ``topics`` as a batch with their ``msg_headers``: all, or those from ``since`` on."""
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
-        """Send each ``msg_value`` without a key and return how many each partition received.
+        """Send each ``msg_value`` without a key, with its ``msg_headers`` if there is such a column.
 
-        A failed delivery raises. ``messages`` is counted before it is sent, so it has to be cached or
-        come from files without a shuffle. A retry passes the same ``publication_id``.
+        Returns how many of the messages each partition holds afterwards. A failed delivery raises.
+        ``messages`` is read twice, so it has to be cached or come from files without a shuffle. A retry
+        passes the same ``publication_id``.
         """
 
     def latest_offsets(self, spark: SparkSession, topic: str, reader: StreamingQuery | None) -> dict[int, int]:
@@ -67,15 +83,18 @@ class Broker(Protocol):
 class KafkaBroker:
     """A Kafka cluster. The session needs the ``spark-sql-kafka-0-10`` package.
 
-    ``client_options`` are passed to producers and consumers alike, for example for TLS or SASL.
+    ``client_options`` are passed to producers and consumers alike, for example for TLS or SASL. The producer
+    chooses among all partitions of a topic, unless ``partitions`` asks for messages to be dealt to the first so many.
+    ``clock_skew`` is how far the clocks of the driver and the executors may be apart.
     """
 
     servers: str
     client_id: str = "rosterflow"
-    partitions: int = DEFAULT_PARTITIONS
+    partitions: int | None = None
     max_offsets_per_batch: int | None = None
     max_offsets_per_task: int = 1_000_000
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    clock_skew: timedelta = timedelta(minutes=1)
 
     may_redeliver: ClassVar[bool] = True
 
@@ -91,7 +110,7 @@ class KafkaBroker:
         }
 
     def batch_options(self, topics: Topics, since: datetime | None) -> dict[str, str]:
-        options = self.reader_options(topics)
+        options = self.reader_options(topics) | {"includeHeaders": "true"}
         del options["maxOffsetsPerTrigger"]
         if since:
             del options["startingOffsets"]
@@ -112,11 +131,13 @@ class KafkaBroker:
         return _made_since(from_kafka_records(records), since)
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
-        records = to_kafka_records(messages, self.partitions)
-        delivered = dict(records.groupBy("partition").count().collect())
+        attempt, since = uuid.uuid4().hex, datetime.now(timezone.utc) - self.clock_skew
+        marked = F.concat(F.coalesce(_headers_of(messages), F.array()), headers(attempt=F.lit(attempt)))
+        records = to_kafka_records(messages.withColumn("msg_headers", marked), self.partitions)
         # The write returns only when the cluster has acknowledged every record.
         records.write.format("kafka").options(**self.writer_options(topic)).save()
-        return delivered
+        stored = self.read(messages.sparkSession, [topic], since).where(header("attempt") == attempt)
+        return dict(stored.groupBy("msg_partition").count().collect())
 
     def latest_offsets(self, spark: SparkSession, topic: str, reader: StreamingQuery | None) -> dict[int, int]:
         progress = reader.lastProgress if reader else None
@@ -142,6 +163,8 @@ class FolderBroker:
     path: str
     partitions: int = DEFAULT_PARTITIONS
     max_files_per_batch: int | None = None
+    # For each topic, the files that have been looked at and the newest offsets in them.
+    _ends: dict[str, tuple[set[str], dict[int, int]]] = field(default_factory=dict, init=False, compare=False)
 
     may_redeliver: ClassVar[bool] = False
 
@@ -155,7 +178,7 @@ class FolderBroker:
         return _of_topics(log, topics)
 
     def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
-        log = spark.read.schema(ENVELOPE).parquet(self.path, recursiveFileLookup=True)
+        log = spark.read.schema(ENVELOPE_WITH_HEADERS).parquet(self.path, recursiveFileLookup=True)
         return _made_since(_of_topics(log, topics), since)
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
@@ -178,7 +201,15 @@ class FolderBroker:
         return {hand.start % self.partitions: len(hand) for hand in hands if hand}
 
     def latest_offsets(self, spark: SparkSession, topic: str, reader: StreamingQuery | None) -> dict[int, int]:
-        return dict(self.read(spark, [topic]).groupBy("msg_partition").max("msg_offset").collect())
+        """Only the files that have come since the last call are read."""
+        seen, ends = self._ends.get(topic, (set(), {}))
+        files = set(self.read(spark, None).inputFiles())
+        if new := files - seen:
+            log = spark.read.schema(ENVELOPE).option("ignoreMissingFiles", True).parquet(*map(_as_glob, new))
+            newest = _of_topics(log, [topic]).groupBy("msg_partition").max("msg_offset").collect()
+            ends = ends | {partition: max(end, ends.get(partition, end)) for partition, end in newest}
+        self._ends[topic] = files, ends
+        return dict(ends)
 
     def _envelopes(self, numbered: DataFrame, topic: str) -> DataFrame:
         return numbered.select(
@@ -189,17 +220,29 @@ class FolderBroker:
             "msg_value",
             F.current_timestamp().alias("msg_time"),
             F.lit(0).alias("msg_time_type"),
+            "msg_headers",
         )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
+    present = {ours: theirs for ours, theirs in _KAFKA_COLUMNS.items() if theirs in records.columns}
+    return records.select(*present.values()).toDF(*present)
 
 
-def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
-    """Unkeyed records that each task deals to the partitions in turn."""
+def to_kafka_records(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Unkeyed records. With ``partitions``, each task deals them to so many partitions in turn."""
+    records = messages.select(F.col("msg_value").alias("value"), _headers_of(messages).alias("headers"))
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    return messages.select(F.col("msg_value").alias("value"), (turn % partitions).cast("int").alias("partition"))
+    return records.withColumn("partition", (turn % partitions).cast("int")) if partitions else records
+
+
+def _headers_of(messages: DataFrame) -> Column:
+    given = F.col("msg_headers") if "msg_headers" in messages.columns else F.lit(None)
+    return given.cast(ENVELOPE_WITH_HEADERS["msg_headers"].dataType).alias("msg_headers")
+
+
+def _as_glob(file_uri: str) -> str:
+    return literal_glob(unquote(file_uri))
 
 
 def _of_topics(log: DataFrame, topics: Topics) -> DataFrame:
@@ -227,5 +270,5 @@ def _number(messages: DataFrame, start: int) -> tuple[DataFrame, range]:
     checked = F.when(turn < F.get(start_of, task + 1), turn).otherwise(
         F.raise_error("the messages changed between counting and publishing; cache them first")
     )
-    numbered = messages.withColumn("_id", F.monotonically_increasing_id()).select("msg_value", checked.alias("turn"))
-    return numbered, range(start, starts[-1])
+    identified = messages.withColumn("_id", F.monotonically_increasing_id())
+    return identified.select("msg_value", _headers_of(messages), checked.alias("turn")), range(start, starts[-1])

@@ -10,7 +10,7 @@ from rosterflow.errors import CountMismatch
 from rosterflow.operators import responses
 from rosterflow.schemas import LONG, record
 from rosterflow.sinks.commits import AppendTable
-from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker
+from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker, headers
 from rosterflow.storage import literal_row
 from rosterflow.streaming.job import StreamJob
 
@@ -38,6 +38,7 @@ class Ingest(StreamJob):
 
     ``folder`` holds the checkpoint, the ``rejects`` with their raw bodies, and a ``ledger`` with the
     counts of each batch. The ledger is written last, so a batch that it lists is never published again.
+    Each message names its call in the header ``request_id``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, broker: Broker, topic: str = DEFAULT_TOPIC):
@@ -71,13 +72,14 @@ class Ingest(StreamJob):
             read, rejected = batch.select(F.count("*"), F.count("reason")).first()
             self.rejects.append(batch.where(~accepted), batch_id)
             publication_id = f"{self.checkpoint.query_id()}-{batch_id}"
-            delivered = self.broker.publish(batch.where(accepted), self.topic, publication_id)
+            messages = batch.where(accepted).withColumn("msg_headers", headers(request_id=F.col("request_id")))
+            delivered = self.broker.publish(messages, self.topic, publication_id)
         finally:
             batch.unpersist()
 
-        counts = IngestCounts(read, sum(delivered.values()), rejected)
-        if counts.published + counts.rejected != read:
-            raise CountMismatch(f"batch {batch_id} doesn't add up: {counts}")
+        counts, found = IngestCounts(read, read - rejected, rejected), sum(delivered.values())
+        if found < counts.published or (found > counts.published and not self.broker.may_redeliver):
+            raise CountMismatch(f"batch {batch_id} doesn't add up: {counts}, but {found} are on the topic")
         self.ledger.append(literal_row(self.spark, _LEDGER, **asdict(counts)), batch_id)
         self._this_run += counts
         logger.info("batch %d: %s; delivered to %s by partition: %s", batch_id, counts, self.topic, delivered)

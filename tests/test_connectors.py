@@ -1,7 +1,7 @@
 """Brokers and the object store. No server takes part, and all hosts and keys are made up."""
 
 import json
-from collections import Counter
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rosterflow.errors import FeedError
-from rosterflow.schemas import BYTES, ENVELOPE, INSTANT, INT, LONG, TEXT, record, with_fields
+from rosterflow.schemas import BYTES, ENVELOPE, ENVELOPE_WITH_HEADERS, INSTANT, INT, LONG, TEXT, record, with_fields
 from rosterflow.session import object_store_settings
-from rosterflow.sources.brokers import FolderBroker, KafkaBroker, from_kafka_records
+from rosterflow.sources.brokers import DEFAULT_TOPIC, FolderBroker, KafkaBroker, from_kafka_records
 from tests.support import START, at, column, dicts, frame, message
 
 KAFKA = KafkaBroker("one.example:9092,two.example:9092", "ingest-7", client_options={"security.protocol": "SSL"})
@@ -45,12 +45,22 @@ def test_kafka_records_become_envelopes(spark):
     assert dicts(envelopes) == [message(2**40, b"x", partition=3, topic="a", msg_key=None)]
 
 
-def test_kafka_gets_unkeyed_records_and_the_report_counts_them(spark, monkeypatch):
+def test_kafka_chooses_the_partitions_and_the_report_counts_what_is_on_the_topic(spark, monkeypatch):
     sent = []
+
+    def read(broker, spark, topics, since):
+        """A topic of 600 partitions that lost the first record and holds one of another producer."""
+        stored = [message(0, r["value"], partition=599 - i % 2, msg_headers=r["headers"]) for i, r in enumerate(sent)]
+        return frame(spark, [*stored[1:], message(0, b"0")], ENVELOPE_WITH_HEADERS)
+
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sent.extend(dicts(writer._df)))
-    delivered = KAFKA.publish(numbered_values(spark, 0, 100), "a", "first")
-    assert delivered == Counter(record["partition"] for record in sent)
-    assert sorted(delivered) == list(range(6)) and len(sent) == 100 and "key" not in sent[0]
+    monkeypatch.setattr(KafkaBroker, "read", read)
+    assert KAFKA.publish(numbered_values(spark, 0, 100), "a", "first") == {598: 50, 599: 49}
+    assert len(sent) == 100 and sent[0].keys() == {"value", "headers"}
+    assert KAFKA.batch_options(["a"], since=None)["includeHeaders"] == "true"
+
+    assert replace(KAFKA, partitions=3).publish(numbered_values(spark, 0, 20), "a", "second") == {598: 10, 599: 10}
+    assert {record["partition"] for record in sent[100:]} == {0, 1, 2}
     assert KAFKA.writer_options("a") == CONNECTION | {"topic": "a", "kafka.client.id": "ingest-7", "kafka.acks": "all"}
 
 
@@ -75,6 +85,14 @@ def test_a_folder_deals_messages_to_partitions_without_gaps_or_repeats(spark, tm
     assert broker.read(spark, None).count() == 13
 
 
+def test_the_end_offsets_of_a_folder_are_updated_from_new_files_only(spark, topic):
+    first = topic.deliver(message(5, None), message(9, None, partition=1))
+    assert topic.broker.latest_offsets(spark, DEFAULT_TOPIC, None) == {0: 5, 1: 9}
+    first.write_bytes(b"spoilt on purpose: reading this file again would fail")
+    topic.deliver(message(7, None), message(2, None, partition=1), message(99, None, topic="other"))
+    assert topic.broker.latest_offsets(spark, DEFAULT_TOPIC, None) == {0: 7, 1: 9}
+
+
 def test_a_batch_read_of_a_folder_can_start_at_a_time(spark, topic):
     topic.deliver(message(0, None, at(days=1)), message(1, None, at(microseconds=-1)), message(2, None, START))
     assert column(topic.broker.read(spark, None, since=START), "msg_offset") == [0, 2]

@@ -121,6 +121,14 @@ def test_every_call_gets_its_delivery_outcome(spark, broker, ingest):
     assert delivery_outcomes(never_sent, ingest.read()).first().outcome == "missing"
 
 
+def test_an_equal_message_of_another_call_is_no_delivery(spark, inbox, broker, ingest):
+    inbox.deliver(response(2, USER))
+    run_again(ingest, inbox)
+    equal_calls = frame(spark, [response(number, USER) for number in (1, 2, 3)], RESPONSE)
+    outcomes = delivery_outcomes(equal_calls, ingest.read()).select("request_id", "outcome", "msg_offset")
+    assert tuples(outcomes) == Counter([(1, "missing", None), (2, "delivered", 0), (3, "missing", None)])
+
+
 def test_strict_ingest_stops_at_the_first_failure_and_retries_once(spark, broker, either_size):
     # Each attempt is a string of calls: g is good, b lacks a leaf and u is unanswered.
     runs = {1: ["gg", "g"], 2: ["gbg", "gg"], 3: ["ug", "gb", "g"], 4: ["b"]}
