@@ -10,6 +10,8 @@ from tests.support import assert_matches_sql
 
 PLANS = catalog()
 STATEMENTS = sql.statements()
+# These take other steps on large input, so every run of the tests covers those too.
+CHANGE_WITH_SIZE = ("linked_accounts", "dense_areas", "profile_history")
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +30,9 @@ def test_on_the_sample_tables(spark, data_root, name):
     assert_matches_sql(PLANS[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize(
+    "name", [name if name in CHANGE_WITH_SIZE else pytest.param(name, marks=pytest.mark.exhaustive) for name in STATEMENTS]
+)
 def test_on_odd_tables_by_the_paths_for_large_input(spark, as_if_large, odd_dir, name):
     assert_matches_sql(PLANS[name](spark, str(odd_dir)), STATEMENTS[name], odd_dir)
 
