@@ -211,7 +211,8 @@ def _blocks(sharers: DataFrame) -> DataFrame:
         return F.array_contains("shared_fields", name) if name in IDENTIFIERS else F.col(name).isNotNull()
 
     blocks = [F.when(reduce(and_, map(counts, sorted(names))), F.xxhash64(*sorted(names))) for names in _BLOCKINGS]
-    return sharers.select("id", "name", F.posexplode(F.array(*blocks)).alias("blocking", "block")).dropna(subset="block")
+    blocked = sharers.select("id", "name", F.posexplode(F.array(*blocks)).alias("blocking", "block"))
+    return blocked.dropna(subset="block")
 
 
 def _cell(*name: str) -> Column:

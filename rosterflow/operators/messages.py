@@ -131,7 +131,7 @@ def _parse(messages: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _with_numbers_as_sent(plain: Column, text: Column, strings: Sequence[str]) -> Column:
-    """The parser turns ``1.50`` in a string field into ``1.5``, so the few such messages have these fields read anew."""
+    """The parser turns ``1.50`` in a string field into ``1.5``, so such messages have these fields read anew."""
     if not strings:
         return plain
 

@@ -65,7 +65,7 @@ class Broker(Protocol):
         """Stream ``topics`` from the earliest retained message or from the checkpoint."""
 
     def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
-        """The retained messages of ``topics`` as a batch with their ``msg_headers``: all, or those from ``since`` on."""
+        """The retained messages of ``topics`` with their ``msg_headers``: all, or those from ``since`` on."""
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
         """Send each ``msg_value`` without a key, with its ``msg_headers`` if there is such a column.

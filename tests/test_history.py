@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from rosterflow.schemas import INSTANT, LONG, TEXT, record
+from rosterflow.schemas import ENVELOPE, INSTANT, LONG, TEXT, record
 from rosterflow.sinks import history
 from rosterflow.sinks.commits import AppendTable
 from rosterflow.sinks.history import History, Key, SortedRuns
@@ -14,7 +14,7 @@ from rosterflow.storage import Location
 from rosterflow.streaming.accounts import ContactChanges, NewAccounts
 from rosterflow.streaming.screening import DeduplicatedLanding
 from rosterflow.streaming.totals import WindowCounts
-from tests.support import ENVELOPE, at, frame, landed_frame, message, profile_bytes, tuples
+from tests.support import at, frame, landed_frame, message, profile_bytes, tuples
 
 ROW = record(name=TEXT, seen=INSTANT, batch=LONG)
 
@@ -58,7 +58,7 @@ def absorb(job, batch_id: int, username: str, days: int) -> None:
 @pytest.mark.parametrize(
     ("kind", "table"), [(DeduplicatedLanding, "table"), (WindowCounts, "members"), (ContactChanges, "sightings")]
 )
-def test_a_late_batch_neither_lists_nor_opens_the_many_commits_before_it(spark, tmp_path, monkeypatch, opened, kind, table):
+def test_a_batch_neither_lists_nor_opens_the_commits_before_it(spark, tmp_path, monkeypatch, opened, kind, table):
     job = kind(spark, str(tmp_path))
     absorb(job, 0, "early", days=0)
     for batch_id in range(1, 72):

@@ -117,7 +117,8 @@ def test_second_accounts_score_high_and_mere_neighbours_low(spark):
 
 
 def test_four_identical_accounts_give_six_pairs(spark):
-    pairs = dicts(matching.likely_pairs(landed_frame(spark, [LOSSLESS_PROFILE | {"username": name} for name in "abcd"])))
+    landed = landed_frame(spark, [LOSSLESS_PROFILE | {"username": name} for name in "abcd"])
+    pairs = dicts(matching.likely_pairs(landed))
     assert sorted((row["username_a"], row["username_b"]) for row in pairs) == list(combinations("abcd", 2))
 
 
@@ -138,13 +139,14 @@ def test_pattern_counts_and_pairs_are_those_of_comparing_all_pairs(spark, as_if_
 
     def pattern(a: dict, b: dict) -> frozenset[str]:
         similar = a["full_name"] and b["full_name"] and abs(len(a["full_name"]) - len(b["full_name"])) <= 2
-        return frozenset([name for name in matching.FIELDS[1:] if a[name] and a[name] == b[name]] + ["name"] * bool(similar))
+        equal = [name for name in matching.FIELDS[1:] if a[name] and a[name] == b[name]]
+        return frozenset(equal + ["name"] * bool(similar))
 
     patterns = {(a["username"], b["username"]): pattern(a, b) for a, b in combinations(people, 2)}
     agreements = matching.Agreements.of(landed_frame(spark, people))
     assert agreements.pattern_counts() == Counter(p for p in patterns.values() if p & set(matching.IDENTIFIERS))
 
-    wanted = [frozenset(names) for names in (["name", "address"], ["name", "address", "age"], ["email", "age"], ["phone"])]
+    wanted = [frozenset(names.split()) for names in ("name address", "name address age", "email age", "phone")]
     rows = dicts(agreements.pairs(wanted), "username_a", "username_b")
     assert [((r["username_a"], r["username_b"]), {n for n in matching.FIELDS if r[f"{n}_agrees"]}) for r in rows] == [
         (pair, found) for pair, found in patterns.items() if any(found >= least for least in wanted)

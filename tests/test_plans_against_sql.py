@@ -31,7 +31,8 @@ def test_on_the_sample_tables(spark, data_root, name):
 
 
 @pytest.mark.parametrize(
-    "name", [name if name in CHANGE_WITH_SIZE else pytest.param(name, marks=pytest.mark.exhaustive) for name in STATEMENTS]
+    "name",
+    [name if name in CHANGE_WITH_SIZE else pytest.param(name, marks=pytest.mark.exhaustive) for name in STATEMENTS],
 )
 def test_on_odd_tables_by_the_paths_for_large_input(spark, as_if_large, odd_dir, name):
     assert_matches_sql(PLANS[name](spark, str(odd_dir)), STATEMENTS[name], odd_dir)

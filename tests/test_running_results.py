@@ -89,7 +89,8 @@ def test_a_closed_window_never_changes_and_what_came_too_late_is_kept(spark, tmp
 
 def test_a_message_from_the_far_future_is_set_aside_and_windows_go_on_closing(spark, tmp_path, topic):
     windows = ClosedWindows(spark, str(tmp_path / "job"), delay="1 hour")
-    topic.deliver(message(0, profile_bytes(), at()), message(1, b"x", datetime.now(timezone.utc) + timedelta(days=3653)))
+    in_ten_years = datetime.now(timezone.utc) + timedelta(days=3653)
+    topic.deliver(message(0, profile_bytes(), at()), message(1, b"x", in_ten_years))
     windows.catch_up(topic.stream())
     topic.deliver(*(message(2 + hour, profile_bytes(), at(hours=hour)) for hour in range(10)))
     counts = windows.catch_up(topic.stream()).drop("nation")
