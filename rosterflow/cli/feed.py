@@ -17,11 +17,14 @@ from rosterflow.sinks.commits import read_table
 from rosterflow.sinks.files import FORMATS, FileTable
 from rosterflow.sources.files import stream_files
 from rosterflow.sources.http import FetchLimits, fetch_and_store
+from rosterflow.sources.tables import Tables
 from rosterflow.storage import Location, write_new
 from rosterflow.streaming.audited import AuditedLanding
+from rosterflow.streaming.curation import CuratedLanding
 from rosterflow.streaming.feed import Feed, fetch_and_ingest
 from rosterflow.streaming.ingest import Ingest
 from rosterflow.streaming.landing import DATED_FOLDERS, LIVE_INTERVAL, dated_rows, landed_rows, stamped_rows
+from rosterflow.streaming.rekeying import KEYED_TOPIC, Rekeying
 
 # The rows of each kind of landed table, and the columns that name its folders.
 _LAYOUTS = {"plain": (landed_rows, ()), "stamped": (stamped_rows, ()), "dated": (dated_rows, DATED_FOLDERS)}
@@ -128,6 +131,34 @@ def republish(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(publishing.republish(read_table(spark, args.table), broker, args.topic), sort_keys=True))
 
 
+@command(RESPONSES, BROKER, options.path("--output", "the table of outcomes, which is replaced"))
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Send each usable response once, and record its position on the topic or its error. It keeps no progress."""
+    responses = spark.read.schema(RESPONSE).parquet(args.responses)
+    publishing.publish_with_outcomes(responses, options.broker_to_publish(spark, args), args.topic, args.output)
+
+
+@command(STATE, BROKER, options.trigger("1 minute"), option("--keyed-topic", default=KEYED_TOPIC))
+def rekey(spark: SparkSession, args: Namespace) -> None:
+    """Copy the topic to another that is keyed by username."""
+    broker = options.broker(args)
+    job = Rekeying(spark, args.state, broker, args.keyed_topic)
+    job.start(broker.subscribe(spark, [args.topic]), options.interval(args)).awaitTermination()
+
+
+@command(
+    STATE,
+    BROKER,
+    options.trigger("1 minute"),
+    options.path("--data", "folder with the tables erasure_requests, countries and postal_places"),
+)
+def curate(spark: SparkSession, args: Namespace) -> None:
+    """Land the topic into a curated table and a quarantine, with a summary that accounts for every message."""
+    job = CuratedLanding(spark, args.state, Tables(spark, args.data))
+    job.start(options.broker(args).subscribe(spark, [args.topic]), options.interval(args)).awaitTermination()
+    job.verify()
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.requests:
         return spark.read.parquet(args.requests)
@@ -139,4 +170,4 @@ def _limits(args: Namespace) -> FetchLimits:
     return FetchLimits(args.timeout, args.tasks, args.calls_per_task)
 
 
-COMMANDS = (fetch, ingest, deliver, ingest_strictly, land, feed, audit, archive, republish)
+COMMANDS = (fetch, ingest, deliver, ingest_strictly, land, feed, audit, archive, republish, publish, rekey, curate)

@@ -2,20 +2,25 @@
 
 import logging
 import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.hashing import sha256
 from rosterflow.operators import responses as api
-from rosterflow.operators.joins import salted_join
-from rosterflow.operators.messages import encode
+from rosterflow.operators.joins import Lookup, salted_join
+from rosterflow.operators.messages import decode_fields, encode
 from rosterflow.schemas import POSITION
-from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker, header
+from rosterflow.sinks.commits import replace_table
+from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker, header, headers
 from rosterflow.storage import materialize
 
 logger = logging.getLogger(__name__)
 
+#: How far the clocks of the machines that fetch and that publish may be apart.
+CLOCK_SKEW = timedelta(minutes=10)
+
 
 def republish(profiles: DataFrame, broker: Broker, topic: str = DEFAULT_TOPIC) -> dict[int, int]:
     """Publish every row of a stored profile table, and return the messages delivered per partition."""
@@ -24,6 +29,36 @@ def republish(profiles: DataFrame, broker: Broker, topic: str = DEFAULT_TOPIC) -
     return delivered
 
 
+def publish_with_outcomes(responses: DataFrame, broker: Broker, topic: str, path: str) -> DataFrame:
+    """Send each usable call's profile once, store at ``path`` what became of each send, and return that table.
+
+    A send is ``delivered`` if the topic, read back, has a message that names it; ``username`` and ``email`` are those
+    of that message. Any other send has the broker's ``error_text``. Sends that a failure may have held up are offered
+    again for as long as that delivers some of them.
+    """
+    run, since = uuid.uuid4().hex, datetime.now(timezone.utc) - CLOCK_SKEW
+    calls = api.without_repeats(responses.where(api.is_ok()).select("request_id", "status", "body"))
+    named = headers(run=F.lit(run), request_id=F.col("request_id"))
+    sends = materialize(encode(api.first_profiles(calls), ["request_id"]), "sends").withColumn("msg_headers", named)
+
+    pending, count, before = sends, sends.count(), None
+    while before is None or 0 < count < before:
+        errors = broker.offer(pending, topic, uuid.uuid4().hex).select("request_id", "error_text")
+        ours = broker.read(responses.sparkSession, [topic], since).where(header("run") == run)
+        arrived = ours.withColumn("request_id", header("request_id").cast("long"))
+        arrived = materialize(decode_fields(arrived, ["username", "email"], ["request_id", *POSITION]), "arrived")
+        missing = materialize(pending.select("request_id").join(arrived, "request_id", "left_anti"), "missing")
+        pending = materialize(Lookup(missing, ["request_id"]).join(pending, "left_semi"), "pending")
+        count, before = pending.count(), count
+    logger.info("found on %s, by partition: %s", topic, dict(arrived.groupBy("msg_partition").count().collect()))
+
+    first = arrived.groupBy("request_id").agg(F.min(F.struct(*POSITION, "username", "email")).alias("copy"))
+    joined = sends.select("request_id").join(first, "request_id", "left").join(errors, "request_id", "left")
+    error_text = F.when(F.isnull("copy"), F.coalesce("error_text", F.lit("not found on the topic")))
+    outcomes = joined.withColumns({"delivered": F.isnotnull("copy"), "error_text": error_text})
+    return replace_table(outcomes.select("request_id", "delivered", "error_text", "copy.*"), path)
+
+
 def ingest_strictly(requests: DataFrame, responses: DataFrame, broker: Broker, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Ingest runs of calls the fail-fast way, and return one row of outcome per run.
 

@@ -15,8 +15,8 @@ from rosterflow.schemas import DOUBLE, INT, LOSSLESS, POSITION, PROFILE_FIELDS,
 _QUOTED_NUMBERS = {INT: r"\A-?[0-9]+\z", DOUBLE: r"\A-?[0-9]+(?:\.[0-9]+)?\z"}
 
 
-def clean(profiles: DataFrame, seen_at: str = "msg_time") -> DataFrame:
-    """Tidy white space, unify case, null impossible values and drop rows with nothing left.
+def clean(profiles: DataFrame, seen_at: str = "msg_time", keep_empty: bool = False) -> DataFrame:
+    """Tidy white space, unify case, null impossible values and, unless ``keep_empty``, drop rows with nothing left.
 
     A registration after ``seen_at`` is impossible. Cleaning twice changes nothing.
     """
@@ -31,7 +31,8 @@ def clean(profiles: DataFrame, seen_at: str = "msg_time") -> DataFrame:
         "longitude": F.when(on_globe(), F.col("longitude")),
         "registered_date": F.when(registered <= F.col(seen_at), registered),
     }
-    return with_columns_once(tidied, changes).where(any_field(lambda field: field.isNotNull()))
+    cleaned = with_columns_once(tidied, changes)
+    return cleaned if keep_empty else cleaned.where(any_field(lambda field: field.isNotNull()))
 
 
 def judge(messages: DataFrame) -> DataFrame:

@@ -42,6 +42,13 @@ class ErasureList:
         remaining = _with_email_key(self.usernames.join(profiles, "left_anti"))
         return self.emails.join(remaining, "left_anti").select(*profiles.columns)
 
+    def tag(self, profiles: DataFrame, column: str) -> DataFrame:
+        """Add a column that tells whether the list names the profile."""
+        tagged = _with_email_key(profiles)
+        for mark, lookup in {"_by_username": self.usernames, "_by_email": self.emails}.items():
+            tagged = Lookup(lookup.table.withColumn(mark, F.lit(True)), lookup.keys).join(tagged)
+        return tagged.select(*profiles.columns, F.coalesce("_by_username", "_by_email", F.lit(False)).alias(column))
+
     def names_any(self, profiles: DataFrame) -> bool:
         by_username = self.usernames.join(profiles.select("username"), "left_semi")
         by_email = self.emails.join(_with_email_key(profiles).select(_EMAIL), "left_semi")

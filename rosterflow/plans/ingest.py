@@ -8,17 +8,18 @@ from rosterflow.operators.messages import AS_SENT, decode, value_text
 from rosterflow.schemas import DECLARED
 from rosterflow.sinks.commits import replace_table
 from rosterflow.sinks.files import FileTable
-from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker, FolderBroker
+from rosterflow.sources.brokers import DEFAULT_PARTITIONS, DEFAULT_TOPIC, Broker, FolderBroker
 from rosterflow.sources.http import Endpoint, http_get
 from rosterflow.sources.tables import Tables
 from rosterflow.storage import fresh_folder
 from rosterflow.streaming.feed import Feed, fetch_and_ingest
 from rosterflow.streaming.ingest import Ingest
+from rosterflow.streaming.rekeying import KEYED_TOPIC, Rekeying
 
 
-def new_broker(spark: SparkSession) -> FolderBroker:
+def new_broker(spark: SparkSession, partitions: int = DEFAULT_PARTITIONS) -> FolderBroker:
     """An empty folder in the role of the broker."""
-    return FolderBroker(fresh_folder(spark, "broker")).create(spark)
+    return FolderBroker(fresh_folder(spark, "broker"), partitions).create(spark)
 
 
 def ingest_responses_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,27 @@ def republish_landed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     publishing.republish(Tables(spark, data_dir)["landed_profiles"], broker)
     published = broker.read(spark, [DEFAULT_TOPIC]).withColumn("msg_text", value_text())
     return decode(published, AS_SENT, keep=["msg_partition", "msg_text"])
+
+
+def publish_with_delivery_outcomes(
+    spark: SparkSession, data_dir: str, broker: Broker | None = None, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Send each usable call's profile once, and record its position on the topic or the broker's error."""
+    stored = Tables(spark, data_dir).for_parsing("api_responses")
+    return publishing.publish_with_outcomes(stored, broker or new_broker(spark), topic, fresh_folder(spark, "outcomes"))
+
+
+def rekey_topic_by_account(
+    spark: SparkSession,
+    data_dir: str,
+    broker: Broker | None = None,
+    source_topic: str = DEFAULT_TOPIC,
+    keyed_topic: str = KEYED_TOPIC,
+) -> DataFrame:
+    """Copy the messages of accounts to a topic keyed by username, and return that topic.
+
+    Without a ``broker``, the exported log is read and a new folder with four partitions is written.
+    """
+    messages = (broker or Tables(spark, data_dir).broker).subscribe(spark, [source_topic])
+    target = broker or new_broker(spark, partitions=4)
+    return Rekeying(spark, fresh_folder(spark, "rekeying"), target, keyed_topic).catch_up(messages)

@@ -14,6 +14,7 @@ from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker
 from rosterflow.sources.tables import Tables
 from rosterflow.storage import fresh_folder
 from rosterflow.streaming.audited import AuditedLanding
+from rosterflow.streaming.curation import CuratedLanding
 from rosterflow.streaming.landing import DATED_FOLDERS, LIVE_INTERVAL, dated_rows, landed_rows
 from rosterflow.streaming.quarantine import QuarantinedLanding
 from rosterflow.streaming.screening import DeduplicatedLanding, ErasureScreenedLanding
@@ -127,6 +128,15 @@ def stream_block_erased(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.catch_up(tables.profile_stream())
 
 
+def curate_topic_in_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic into a curated table and a quarantine, and account for every message by day, fate and region."""
+    tables = Tables(spark, data_dir)
+    landing = CuratedLanding(spark, fresh_folder(spark, "curation"), tables)
+    summary = landing.catch_up(tables.profile_stream())
+    landing.verify()
+    return summary
+
+
 def _land(rows: DataFrame, **layout) -> DataFrame:
     return FileTable.under(fresh_folder(rows.sparkSession, "landing"), **layout).catch_up(rows)
 

@@ -93,6 +93,8 @@ class History:
 
     def matching(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """The rows of earlier batches with a key that ``wanted`` has, and those whose key only hashes alike."""
+        if batch_id == 0:
+            return self._table.read_batches([]).select(*self._runs.columns)
         runs, first = [], 0
         for level in range(batch_id.bit_length(), 0, -1):
             while first + RUN_LENGTH**level <= batch_id:

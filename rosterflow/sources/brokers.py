@@ -5,6 +5,7 @@ one it is talking to.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,13 +14,16 @@ from itertools import accumulate
 from typing import ClassVar, Protocol
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.errors import CountMismatch
+from rosterflow.errors import CountMismatch, FeedError
 from rosterflow.functions.constants import constant
-from rosterflow.schemas import ENVELOPE, ENVELOPE_WITH_HEADERS
+from rosterflow.operators.ordered import OrderedGroups, running_sum
+from rosterflow.schemas import ENVELOPE, ENVELOPE_WITH_HEADERS, POSITION
 from rosterflow.sources.files import stream_files
 from rosterflow.storage import Location, OwnFolder, literal_glob, write_new
 
@@ -29,6 +33,10 @@ DEFAULT_PARTITIONS = 6
 # About a terabyte of profiles. A larger backlog is taken in several batches.
 _OFFSETS_PER_BATCH = 2_000_000_000
 
+_KAFKA_ERROR = re.compile(r"org\.apache\.kafka\.[\w.]+Exception: .*")
+_KEYED = "keyed"
+_NEXT_OFFSETS = "_next_offsets.json"
+
 #: Names of topics, or None for all of them.
 Topics = Sequence[str] | None
 
@@ -75,6 +83,18 @@ class Broker(Protocol):
         passes the same ``publication_id``.
         """
 
+    def offer(self, messages: DataFrame, topic: str, publication_id: str) -> DataFrame:
+        """Like :meth:`publish`, but a refusal raises nothing.
+
+        Returns the messages that may not have been stored, with the broker's ``error_text``.
+        """
+
+    def publish_keyed(self, messages: DataFrame, topic: str, publication_id: str) -> None:
+        """Send stored messages of another topic, each to the partition of its ``msg_key``.
+
+        Messages with one key and one old ``msg_partition`` keep the order of their old ``msg_offset``.
+        """
+
     def latest_offsets(self, spark: SparkSession, topic: str, reader: StreamingQuery | None) -> dict[int, int]:
         """The newest known offset of each partition of the topic that ``reader`` is streaming."""
 
@@ -95,6 +115,7 @@ class KafkaBroker:
     max_offsets_per_task: int = 1_000_000
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     clock_skew: timedelta = timedelta(minutes=1)
+    max_value_bytes: int = 1_000_000
 
     may_redeliver: ClassVar[bool] = True
 
@@ -133,17 +154,38 @@ class KafkaBroker:
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
         attempt, since = uuid.uuid4().hex, datetime.now(timezone.utc) - self.clock_skew
         marked = F.concat(F.coalesce(_headers_of(messages), F.array()), headers(attempt=F.lit(attempt)))
-        records = to_kafka_records(messages.withColumn("msg_headers", marked), self.partitions)
-        # The write returns only when the cluster has acknowledged every record.
-        records.write.format("kafka").options(**self.writer_options(topic)).save()
+        self._send(to_kafka_records(messages.withColumn("msg_headers", marked), self.partitions), topic)
         stored = self.read(messages.sparkSession, [topic], since).where(header("attempt") == attempt)
         return dict(stored.groupBy("msg_partition").count().collect())
 
+    def offer(self, messages: DataFrame, topic: str, publication_id: str) -> DataFrame:
+        """Spark's sink stops at the first refusal and doesn't say which record it was, so then all are in doubt."""
+        fits = F.coalesce(F.octet_length("msg_value"), F.lit(0)) <= self.max_value_bytes
+        failure = None
+        try:
+            self._send(to_kafka_records(messages.where(fits), self.partitions), topic)
+        except (Py4JJavaError, PySparkException) as error:
+            if not (found := _KAFKA_ERROR.search(str(error))):
+                raise
+            failure = found[0]
+        errors = messages.withColumn("error_text", F.when(fits, failure).otherwise("message too large"))
+        return errors.where(F.isnotnull("error_text"))
+
+    def publish_keyed(self, messages: DataFrame, topic: str, publication_id: str) -> None:
+        """Spark's sink can't set a record's time, so the old one travels in the header ``source_micros``."""
+        timed = F.concat(F.coalesce(_headers_of(messages), F.array()), headers(source_micros=F.unix_micros("msg_time")))
+        ordered = messages.repartition("msg_key", "msg_partition").sortWithinPartitions("msg_offset")
+        self._send(ordered.select("msg_key", "msg_value", timed).toDF("key", "value", "headers"), topic)
+
     def latest_offsets(self, spark: SparkSession, topic: str, reader: StreamingQuery | None) -> dict[int, int]:
         progress = reader.lastProgress if reader else None
         ends = json.loads(progress.json)["sources"][0].get("latestOffset") if progress else None
         return {int(partition): end - 1 for partition, end in (ends or {}).get(topic, {}).items()}
 
+    def _send(self, records: DataFrame, topic: str) -> None:
+        """Returns only when the cluster has acknowledged every record."""
+        records.write.format("kafka").options(**self.writer_options(topic)).save()
+
     def _connection(self) -> dict[str, str]:
         options = {"bootstrap.servers": self.servers, **self.client_options}
         return {f"kafka.{name}": value for name, value in options.items()}
@@ -185,6 +227,8 @@ class FolderBroker:
         """Deal the messages to the partitions in turn, as folder ``<topic>/<start>-<end>-<id>``."""
         spark = messages.sparkSession
         log = Location(spark, self.path) / topic
+        if log.glob(f"{_KEYED}-*"):
+            raise FeedError(f"{topic} holds keyed messages, and a folder can't mix the two kinds")
         spans = dict(_parse_publication(path) for path in log.glob("[0-9]*-*-*"))
         if publication_id not in spans:
             start = max((span.stop for span in spans.values()), default=0)
@@ -200,6 +244,39 @@ class FolderBroker:
         hands = (turns[seat :: self.partitions] for seat in range(self.partitions))
         return {hand.start % self.partitions: len(hand) for hand in hands if hand}
 
+    def offer(self, messages: DataFrame, topic: str, publication_id: str) -> DataFrame:
+        """A folder refuses nothing."""
+        self.publish(messages, topic, publication_id)
+        return messages.limit(0).withColumn("error_text", F.lit(""))
+
+    def publish_keyed(self, messages: DataFrame, topic: str, publication_id: str) -> None:
+        """Append them with their old times as folder ``<topic>/keyed-<number>-<id>``, which notes the next offsets."""
+        spark = messages.sparkSession
+        log = Location(spark, self.path) / topic
+        if log.glob("[0-9]*"):
+            raise FeedError(f"{topic} holds unkeyed messages, and a folder can't mix the two kinds")
+        earlier = log.glob(f"{_KEYED}-*")
+        if any(path.endswith(f"-{publication_id}") for path in earlier):
+            return
+        starts = json.loads((Location(spark, earlier[-1]) / _NEXT_OFFSETS).read_text()) if earlier else None
+        starts = starts or [0] * self.partitions
+
+        placed = messages.withColumn("target", F.pmod(F.xxhash64("msg_key"), F.lit(len(starts))).cast("int"))
+        ranked = OrderedGroups.of(placed, ["target"], POSITION).add(rank=running_sum(F.lit(1))).rows()
+        envelope = {
+            "topic": F.lit(topic),
+            "msg_partition": F.col("target"),
+            "msg_offset": constant(starts, "array<bigint>")[F.col("target")] + F.col("rank") - 1,
+            "msg_time_type": F.lit(0),
+            "msg_headers": _headers_of(messages),
+        }
+        staged = OwnFolder(log / "_staging", "")
+        stored = write_new(ranked.withColumns(envelope).select(*ENVELOPE_WITH_HEADERS.names), staged.path)
+        counts = dict(stored.groupBy("msg_partition").count().collect())
+        ends = [start + counts.get(partition, 0) for partition, start in enumerate(starts)]
+        (staged / _NEXT_OFFSETS).write_bytes(json.dumps(ends).encode())
+        staged.rename(log / f"{_KEYED}-{len(earlier):020d}-{publication_id}")
+
     def latest_offsets(self, spark: SparkSession, topic: str, reader: StreamingQuery | None) -> dict[int, int]:
         """Only the files that have come since the last call are read."""
         seen, ends = self._ends.get(topic, (set(), {}))

@@ -2,14 +2,14 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.errors import CountMismatch
-from rosterflow.maintenance.publishing import delivery_outcomes
+from rosterflow.maintenance.publishing import CLOCK_SKEW, delivery_outcomes
 from rosterflow.schemas import RESPONSE
 from rosterflow.sinks.files import FileTable
 from rosterflow.sources.brokers import DEFAULT_TOPIC, Broker
@@ -20,9 +20,6 @@ from rosterflow.streaming.landing import landed_rows
 
 logger = logging.getLogger(__name__)
 
-# How far the clocks of the machines that fetch and that publish may be apart.
-_CLOCK_SKEW = timedelta(minutes=10)
-
 
 def fetch_and_ingest(
     requests: DataFrame, ingest: Ingest, endpoint: Endpoint = http_get, limits: FetchLimits = FetchLimits()
@@ -34,7 +31,7 @@ def fetch_and_ingest(
 
     # No message is older than its reply, so the rest of the topic needn't be searched.
     (first_reply,) = replies.select(F.unix_seconds(F.coalesce(F.min("received_at"), F.now()))).first()
-    since = datetime.fromtimestamp(first_reply, timezone.utc) - _CLOCK_SKEW
+    since = datetime.fromtimestamp(first_reply, timezone.utc) - CLOCK_SKEW
     return delivery_outcomes(replies, ingest.broker.read(ingest.spark, [ingest.topic], since))
 
 

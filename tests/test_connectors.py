@@ -5,6 +5,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -64,6 +65,25 @@ def test_kafka_chooses_the_partitions_and_the_report_counts_what_is_on_the_topic
     assert KAFKA.writer_options("a") == CONNECTION | {"topic": "a", "kafka.client.id": "ingest-7", "kafka.acks": "all"}
 
 
+def test_kafka_gets_keyed_records_in_their_old_order(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sent.extend(dicts(writer._df)))
+    old = [message(offset, str(offset), msg_key=b"k") for offset in (3, 1, 2)]
+    KAFKA.publish_keyed(frame(spark, old, ENVELOPE).repartition(3), "a", "first")
+    assert [(record["key"], record["value"]) for record in sent] == [(b"k", b"1"), (b"k", b"2"), (b"k", b"3")]
+
+
+def test_what_kafka_refuses_comes_back_with_its_error(spark, monkeypatch):
+    error = "org.apache.kafka.common.errors.TimeoutException: Expiring 1 record(s)"
+
+    def refuse(writer):
+        raise PySparkException(f"Job aborted\nCaused by: {error}\n")
+
+    monkeypatch.setattr(DataFrameWriter, "save", refuse)
+    refused = replace(KAFKA, max_value_bytes=1).offer(numbered_values(spark, 9, 11), "a", "first")
+    assert column(refused, "error_text", "msg_value") == ["message too large", error]
+
+
 def test_kafka_lag_comes_from_the_progress_of_the_reader(spark):
     progress = SimpleNamespace(json=json.dumps({"sources": [{"latestOffset": {"a": {"0": 10, "1": 3}}}]}))
     assert KAFKA.latest_offsets(spark, "a", SimpleNamespace(lastProgress=progress)) == {0: 9, 1: 2}

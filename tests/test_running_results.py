@@ -13,6 +13,7 @@ from rosterflow.schemas import REQUEST, RESPONSE
 from rosterflow.sources.files import stream_files
 from rosterflow.sources.tables import Tables
 from rosterflow.streaming.accounts import AccountBursts, ContactChanges, CurrentProfiles, NewAccounts
+from rosterflow.streaming.curation import CuratedLanding
 from rosterflow.streaming.replies import OverdueRequests, calls_and_replies
 from rosterflow.streaming.totals import ClosedWindows, NationTotals, UnreadableAlerts, WindowCounts
 from tests.odd_tables import odd_tables, write_tables
@@ -29,6 +30,7 @@ JOBS = {
     "stream_nation_totals": NationTotals,
     "stream_unreadable_alerts": UnreadableAlerts,
     "stream_window_counts": WindowCounts,
+    "curate_topic_in_layers": CuratedLanding,
 }
 
 
@@ -48,6 +50,8 @@ def test_shuffled_batches_with_a_crash_give_the_result_of_one_pass(spark, tmp_pa
     new_job = partial(JOBS[name], spark, str(tmp_path / "job"), fold_every=2)
     if JOBS[name] is NewAccounts:
         new_job = partial(new_job, load_landed=lambda: landed)
+    if JOBS[name] is CuratedLanding:
+        new_job = partial(new_job, tables=Tables(spark, str(data_dir)))
     if JOBS[name] is CurrentProfiles:
         new_job().create_from(landed)
 
