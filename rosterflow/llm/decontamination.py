@@ -156,12 +156,13 @@ def _verified(suspects: DataFrame, weighted: DataFrame, search: LeakSearch) -> D
     first_word = F.greatest("origin", F.lit(0))
     passage = F.slice("words", first_word + 1, F.col("origin") + F.col("length") - first_word)
     passages = places.select("key", "item", first_word.alias("first_word"), passage.alias("passage"))
-    paired = Lookup(weighted, ["item"]).join(passages.withColumn("found", _shingle_set("passage", search.shingle_words)))
+    shingled = passages.withColumn("found", _shingle_set("passage", search.shingle_words))
+    paired = Lookup(weighted, ["item"]).join(shingled).withColumn("n_words", F.size("passage"))
 
     def total(weights: Column | str) -> Column:
         return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
 
     shared = F.zip_with("shingles", "weights", lambda s, w: F.when(F.array_contains("found", s), w).otherwise(0.0))
     similarity = total(shared) / (total("weights") + F.size(F.array_except("found", "shingles")))
-    scored = paired.select("key", "item", "first_word", F.size("passage").alias("n_words"), similarity.alias("similarity"))
+    scored = paired.select("key", "item", "first_word", "n_words", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= search.min_similarity)

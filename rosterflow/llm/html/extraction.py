@@ -26,7 +26,12 @@ _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusm
 
 
 def fit_labeller(
-    pages: DataFrame, sample_pages: int = 100, networks: int = 4, training_pages: int = 2400, epochs: int = 4, seed: int = 0
+    pages: DataFrame,
+    sample_pages: int = 100,
+    networks: int = 4,
+    training_pages: int = 2400,
+    epochs: int = 4,
+    seed: int = 0,
 ) -> Labeller:
     """Train ``networks`` side by side, each in a task of its own on ``training_pages`` composed pages.
 

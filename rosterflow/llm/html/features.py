@@ -38,7 +38,8 @@ class Sequences:
     def of(cls, pages: Sequence[Sequence[Block]]) -> "Sequences":
         blocks = list(chain.from_iterable(pages))
         paths = [block.path for block in blocks]
-        words, block_of_word = split_words(pc.ascii_lower(pa.array([block.text for block in blocks], pa.large_string())))
+        texts = pa.array([block.text for block in blocks], pa.large_string())
+        words, block_of_word = split_words(pc.ascii_lower(texts))
         return cls(
             np.array(list(map(len, pages))),
             Bags(np.fromiter(chain.from_iterable(paths), np.int64), np.array(list(map(len, paths)))),

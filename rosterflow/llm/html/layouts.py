@@ -13,7 +13,7 @@ from html import escape
 from rosterflow.llm.html.blocks import Block, leaf_blocks
 
 # Begins each block of main text while a page is being composed.
-_MAIN = ""
+_MAIN = "\ue000"
 
 # For each part of a page, its semantic tags and the class names that sites commonly give it.
 _MARKINGS = {
@@ -29,8 +29,13 @@ _MARKINGS = {
     "comment": ("div article", "comment comment-body reply response item entry"),
     "article": ("article article main", "article post entry story content main body-text post-content blog-post"),
     "prose": ("div section", "article-body entry-content post-body text prose section story-body inner"),
-    "frame": ("div div div div main main form", "page wrapper container layout row col grid site content main has-sidebar wrap"),
+    "frame": (
+        "div div div div main main form",
+        "page wrapper container layout row col grid site content main has-sidebar wrap",
+    ),
 }
+# How often a layout uses a semantic tag, and how often a telling name.
+_STYLES = ((1, 1), (1, 0.3), (1, 0), (0, 1), (0, 1), (0.5, 0.6), (0, 0), (0, 0))
 _OTHER_PARAGRAPHS = ("<div>{}</div>", "<div><p>{}</p></div>", "<section><p>{}</p></section>", "{}<br><br>", "{}<br>")
 # Stock phrases of those parts.
 _PHRASES = {
@@ -56,7 +61,7 @@ def labelled_page(words: Sequence[str], seed: int) -> tuple[list[Block], list[bo
 class _Layout:
     def __init__(self, words: Sequence[str], dice: random.Random):
         self._words, self._dice = words, dice
-        self._semantic, self._telling = dice.choice([(1, 1), (1, 0.3), (1, 0), (0, 1), (0, 1), (0.5, 0.6), (0, 0), (0, 0)])
+        self._semantic, self._telling = dice.choice(_STYLES)
         self._stock = dice.choice([0, 0.3, 0.8])
         self._nameless = dice.random()
 
@@ -128,7 +133,8 @@ class _Layout:
 
     def _header(self) -> str:
         name = self._maybe_linked(self._text(1, 8))
-        name = self._element(self._dice.choice(["h1", "h2"]), name) if self._chance(0.4) else self._paragraph(name + " ")
+        is_heading = self._chance(0.4)
+        name = self._element(self._dice.choice(["h1", "h2"]), name) if is_heading else self._paragraph(name + " ")
         motto = self._paragraph(self._text(3, 14)) * self._chance(0.5)
         return self._part("header", name + motto + self._some((self._menu, 0.4), (self._form, 0.15)))
 
@@ -136,7 +142,8 @@ class _Layout:
         return self._part("menu", self._links("menu", 2))
 
     def _notice(self) -> str:
-        button = self._dice.choice(["", "<button>{}</button>", ' <a href="#">{}</a>']).format(self._text(1, 2, "notice"))
+        pattern = self._dice.choice(["", "<button>{}</button>", ' <a href="#">{}</a>'])
+        button = pattern.format(self._text(1, 2, "notice"))
         return self._part("notice", self._paragraph(self._text(5, 40, "notice")) + button)
 
     def _advert(self) -> str:
@@ -169,21 +176,22 @@ class _Layout:
 
         def comment() -> str:
             said = "".join(paragraph.format(self._text(3, 70)) for _ in range(self._count(1, 2)))
-            return frame.format(author.format(self._text(1, 3, "comment")) + said + reply.format(self._text(1, 1, "comment")))
+            byline = author.format(self._text(1, 3, "comment"))
+            return frame.format(byline + said + reply.format(self._text(1, 1, "comment")))
 
         thread = "".join(comment() for _ in range(self._count(1, 9)))
         return self._part("comments", self._heading("comments") + (f"<ol>{thread}</ol>" if "<li>" in frame else thread))
 
     def _footer(self) -> str:
-        lines = [self._paragraph(self._maybe_linked(self._text(1, 30, "footer"), 0.15)) for _ in range(self._count(1, 3))]
+        texts = (self._maybe_linked(self._text(1, 30, "footer"), 0.15) for _ in range(self._count(1, 3)))
+        lines = list(map(self._paragraph, texts))
         lines.insert(self._dice.randrange(2), self._links("footer", 3) * self._chance(0.5))
         return self._part("footer", " ".join(lines))
 
     def _links(self, kind: str, most_words: int) -> str:
         links = [f'<a href="#">{self._text(1, most_words, kind)}</a>' for _ in range(self._count(2, 8))]
-        pattern, separator = self._dice.choice(
-            [("<ul><li>{}</li></ul>", "</li><li>")] * 3 + [("{}", " | "), ("<p>{}</p>", " "), ("<div>{}</div>", "</div><div>")]
-        )
+        unlisted = [("{}", " | "), ("<p>{}</p>", " "), ("<div>{}</div>", "</div><div>")]
+        pattern, separator = self._dice.choice([("<ul><li>{}</li></ul>", "</li><li>")] * 3 + unlisted)
         return pattern.format(separator.join(links))
 
     def _part(self, kind: str, content: str) -> str:

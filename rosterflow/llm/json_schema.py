@@ -27,10 +27,12 @@ def parse_strictly(text: Column) -> Column:
     """The variant of a text that is exactly one JSON value without repeated keys, and otherwise null."""
     # The parser stops after the first value. A text can't hold its own hash, so it can't fake the end of this array.
     end = F.sha2(text, 256)
-    return F.transform(
-        F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == end, F.try_variant_get(pair, "$[0]", "variant")),
-    )[0]
+
+    def first_of(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == end, F.try_variant_get(pair, "$[0]", "variant"))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]'))
+    return F.transform(F.array(F.try_parse_json(wrapped)), first_of)[0]
 
 
 def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
@@ -57,7 +59,8 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
         broken["enum"] = ~text.isin(*(F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]))
     if "pattern" in schema:
         broken["pattern"] = ~string.rlike(schema["pattern"])
-    for measure, (least, most) in zip((number, F.length(string), F.array_size(elements)), _BOUNDS.values(), strict=True):
+    measures = number, F.length(string), F.array_size(elements)
+    for measure, (least, most) in zip(measures, _BOUNDS.values(), strict=True):
         broken |= {least: measure < schema[least]} if least in schema else {}
         broken |= {most: measure > schema[most]} if most in schema else {}
     properties = schema.get("properties", {})

@@ -41,8 +41,8 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, balance: Balance) -> Dat
     ``nodes`` has a unique ``node`` and its positive ``size``. ``edges`` has the undirected ends ``a`` and ``b``. Edges
     that are repeated count once, and those from a node to itself, to null or to no known node are without effect.
     """
-    ends = edges.where(F.col("a") != F.col("b")).select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    arcs = materialize(ends.distinct(), "arcs")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
+    arcs = materialize(edges.where(F.col("a") != F.col("b")).select(both_ways).distinct(), "arcs")
 
     def draw(name: str) -> Column:
         return F.xxhash64(F.lit(balance.seed), name)
@@ -116,7 +116,8 @@ def _without_swaps(requests: DataFrame, arcs: DataFrame) -> DataFrame:
     leaving = requests.select(F.col("node").alias("neighbour"), F.col("shard").alias("wanted"), "urge")
     met = Lookup(leaving, ["neighbour"]).join(arcs, "inner")
     rivals = met.groupBy("node", "wanted").agg(F.max("urge").alias("rival"))
-    return requests.join(rivals, ["node", "wanted"], "left").where(F.isnull("rival") | (F.col("urge") >= F.col("rival")))
+    contested = requests.join(rivals, ["node", "wanted"], "left")
+    return contested.where(F.isnull("rival") | (F.col("urge") >= F.col("rival")))
 
 
 def _admitted(requests: DataFrame, room: Column) -> DataFrame:

@@ -158,6 +158,7 @@ def _select(rows: DataFrame, sources: DataFrame, quotas: DataFrame, block_words:
     passes = laps.withColumn("begin", F.pmod(F.col("offset") - origin, ring) + F.col("lap") * ring)
     passes = passes.withColumn("end", F.col("begin") + F.col("size")).where((F.col("lap") >= 0) | (F.col("end") > 0))
 
+    # Passes meet the shards' runs in cells about as long as a run. A piece counts in the cell where it starts.
     def cell(place: Column) -> Column:
         return F.floor(place / F.greatest(F.ceil(F.col("target") / recipe.shards), F.lit(block_words)))
 
@@ -166,10 +167,12 @@ def _select(rows: DataFrame, sources: DataFrame, quotas: DataFrame, block_words:
 
     low = F.col("blocks_before") * block_words
     high = F.least(low + F.col("blocks") * block_words, F.col("source_size") * recipe.max_epochs)
-    runs = quotas.select("party", cells(low, high), F.struct("shard", low.alias("low"), high.alias("high")).alias("run"))
+    run = F.struct("shard", low.alias("low"), high.alias("high"))
+    runs = quotas.select("party", cells(low, high), run.alias("run"))
     by_cell = runs.dropna().groupBy("party", "cell").agg(F.collect_list("run").alias("runs"))
     located = passes.select("*", cells(F.greatest("begin", F.lit(0)), F.col("end")))
-    met = Lookup(materialize(by_cell, "runs"), ["party", "cell"]).join(located).withColumn("run", F.explode_outer("runs"))
+    met = Lookup(materialize(by_cell, "runs"), ["party", "cell"]).join(located)
+    met = met.withColumn("run", F.explode_outer("runs"))
 
     first, after = F.greatest("begin", "run.low"), F.least("end", "run.high")
     piece = F.struct(

@@ -92,8 +92,8 @@ def _repeated_windows(texts: DataFrame, width: int, group_bytes: int) -> DataFra
 
 def _with_rivals(distinct: DataFrame, width: int, group_bytes: int) -> DataFrame:
     """One place of each segment whose anchor also has other segments, and whether they are too ``crowded``."""
-    volume = F.sum(F.col("place.windows") + width)
-    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), (volume > 4 * group_bytes).alias("crowded"))
+    crowded = F.sum(F.col("place.windows") + width) > 4 * group_bytes
+    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), crowded.alias("crowded"))
     rivals = salted_join(distinct, anchors.where(F.col("variants") > 1), ["anchor"], "inner")
     return rivals.select("place.*", "anchor", "crowded")
 

@@ -25,7 +25,7 @@ def with_fingerprint(windows: DataFrame, hashes: str) -> DataFrame:
     runs = range(0, MOST_SHINGLES, _RUN)
 
     def tally(first: int, lane: int) -> str:
-        votes = (f"(coalesce(get({hashes}, {i}), 0L) >>> {lane} & {_EVERY_NIBBLE}L)" for i in range(first, first + _RUN))
+        votes = (f"(coalesce(get({hashes}, {first + i}), 0L) >>> {lane} & {_EVERY_NIBBLE}L)" for i in range(_RUN))
         return f"if(size({hashes}) > {first}, {' + '.join(votes)}, 0L) AS tally_{first}_{lane}"
 
     def majority(bit: int) -> str:

@@ -1,8 +1,8 @@
 """Chat transcripts with their tool calls linked, ordered and validated, as canonical JSON. Built-in expressions only.
 
-*Messages* have ``conv_id``, ``turn``, ``role`` and ``text``. A call has the role ``tool_call``, a ``call_id``, a ``tool``,
-its JSON arguments as ``text``, and in ``depends_on`` the ids of the calls that must come first. A result has the role
-``tool`` and the ``call_id`` that it answers. A table without the three further columns is one of plain chats.
+*Messages* have ``conv_id``, ``turn``, ``role`` and ``text``. A call has the role ``tool_call``, a ``call_id``, a
+``tool``, its JSON arguments as ``text``, and in ``depends_on`` the ids of the calls that must come first. A result has
+the role ``tool`` and the ``call_id`` that it answers. A table without the three further columns is one of plain chats.
 """
 
 from collections.abc import Mapping
@@ -75,8 +75,8 @@ def _entries(rows: DataFrame, message: Column, layer: Column, call_id: Column, n
         F.xxhash64("json").alias("tie"),
     )
     is_call = (whole_text("role") == CALL).alias("is_call")
-    serialised = rows.withColumn("json", F.to_json(message, _COMPACT))
-    return serialised.select("conv_id", "conversation", place.alias("place"), "json", is_call, n_faults.alias("n_faults"))
+    serialised = rows.withColumns({"json": F.to_json(message, _COMPACT), "n_faults": n_faults})
+    return serialised.select("conv_id", "conversation", place.alias("place"), "json", is_call, "n_faults")
 
 
 def _linked(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:

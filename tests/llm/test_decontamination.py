@@ -76,18 +76,19 @@ def test_verbatim_items_of_every_length_are_found_at_every_offset(spark):
     lengths = [*range(5, 30), 41, 42, 54, 55, 66, 67, 81, 82, 400]
     items = [{"item_id": n, "text": prose(n, n)} for n in lengths]
     planted = [(n, offset) for n in lengths for offset in range(min(n // 3, 16) + 1)]
-    texts = [f"{prose(offset, -1)} {prose(n, n).upper().replace(' ', ', ')}! {prose(offset % 2, -2)}" for n, offset in planted]
+    shouted = {n: prose(n, n).upper().replace(" ", ", ") for n in lengths}
+    texts = [f"{prose(offset, -1)} {shouted[n]}! {prose(offset % 2, -2)}" for n, offset in planted]
     search = LeakSearch(radius=3, index_rows_per_pass=1500)
     found = find_leaks(documents(spark, numbered(texts)), frame(spark, items, ITEM), search)
-    assert {pair: (leak["first_word"], leak["n_words"], leak["similarity"]) for pair, leak in leaks_of(found).items()} == {
-        (doc_id, n): (offset, n, 1.0) for doc_id, (n, offset) in enumerate(planted)
-    }
+    places = {pair: (leak["first_word"], leak["n_words"], leak["similarity"]) for pair, leak in leaks_of(found).items()}
+    assert places == {(doc_id, n): (offset, n, 1.0) for doc_id, (n, offset) in enumerate(planted)}
     assert runs_no_python(found)
 
 
 def test_edited_items_are_mostly_found_and_nothing_else_is(spark):
     items = [{"item_id": i, "text": prose(30 + 4 * i, i)} for i in range(30)]
-    texts = [f"{prose(i % 17, 100 + i)} {edited(items[i % 30]['text'], 1 + i % 4 // 3, i)} {prose(9, 999)}" for i in range(240)]
+    copies = [edited(items[i % 30]["text"], 1 + i % 4 // 3, i) for i in range(240)]
+    texts = [f"{prose(i % 17, 100 + i)} {copy} {prose(9, 999)}" for i, copy in enumerate(copies)]
     found = leaks_of(find_leaks(documents(spark, numbered(texts)), frame(spark, items, ITEM)))
     expected = brute_force(numbered(texts), items)
     assert all(0.8 <= leak["similarity"] <= expected[pair] + 1e-12 for pair, leak in found.items())

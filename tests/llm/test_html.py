@@ -18,6 +18,7 @@ from tests.llm.corpus import prose, sample_rows, with_clashing_columns, words
 from tests.support import frame, physical_plan, tuples
 
 PAGE = "page_id long, url string, html string"
+SCRAPS = [" ", *'< > </ <! <![ <? -- ]] & &# &#x ; = " p div li a svg script x 99999999 /'.split()]
 
 TITLE = "Ferry timetable changes"
 BODY = [
@@ -66,7 +67,7 @@ def test_blocks(markup, expected):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- ]] & &# &#x ; = \" p div li a svg script x 99999999 /".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert all(block.text for block in leaf_blocks("".join(parts)))
 
@@ -120,7 +121,8 @@ def test_odd_pages(spark, labeller):
         (3, "w", "<div>" * 20_000 + f"<article>{PARAGRAPHS}", " ".join(BODY)),
     ]
     rows = frame(spark, [dict(zip(("page_id", "url", "html"), page)) for page in pages], PAGE)
-    found = extract_main_text(with_clashing_columns(rows).withColumns({"text": rows.url, "n_chars": rows.url}), labeller)
+    clashing = with_clashing_columns(rows).withColumns({"text": rows.url, "n_chars": rows.url})
+    found = extract_main_text(clashing, labeller)
     assert tuples(found) == Counter((page_id, url, text, len(text)) for page_id, url, _, text in pages)
 
 

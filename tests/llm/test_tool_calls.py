@@ -107,9 +107,10 @@ def test_every_kind_of_fault_is_named(spark):
         *(call(7, 0, "a"), call(7, 0, "a")),
         call(8, 0, None),
     ]
-    rows = answered + [result(row["conv_id"], 9, row["call_id"]) for row in answered] + [call(9, 0, "a"), result(9, 1, "b")]
+    rows = answered + [result(row["conv_id"], 9, row["call_id"]) for row in answered]
+    rows += [call(9, 0, "a"), result(9, 1, "b")]
     found = transcripts(format_chats(frame(spark, rows, MESSAGE), TOOLS))
-    assert {conv: [(m.get("id"), *m["faults"]) for m in messages if "faults" in m] for conv, messages in found.items()} == {
+    assert {conv: [(m.get("id"), *m["faults"]) for m in chat if "faults" in m] for conv, chat in found.items()} == {
         1: [("a", "unknown_tool")],
         2: [("a", "malformed_arguments")],
         3: [("a", "$: required city")],
@@ -133,14 +134,16 @@ def test_random_dependencies_are_ordered_by_depth_across_parts(spark, as_if_larg
             depth[name] = max((depth[other] + 1 for other in needs), default=0)
             rows += [call(1, turn, name, *needs), result(1, dice.randrange(99), name)]
         expected += [name for name in sorted(depth, key=lambda name: (depth[name], name)) for _ in range(2)]
-    formatted = format_chats(frame(spark, [*rows, said(2, 0, "user", "hi")], MESSAGE), TOOLS, messages_per_part=70).cache()
+    messages = frame(spark, [*rows, said(2, 0, "user", "hi")], MESSAGE)
+    formatted = format_chats(messages, TOOLS, messages_per_part=70).cache()
     assert [message["id"] for message in transcripts(formatted)[1]] == expected
     assert [row["n_messages"] for row in dicts(formatted, "conv_id", "part")] == [70, 70, 70, 70, 20, 1]
 
 
 def test_odd_rows_of_plain_chats(spark):
     long = "word " * 200_000
-    rows = [{}, said(None, 0, "user", ""), said(1, None, "user", "z"), said(1, 0, None, long), *[said(1, 1, "user", None)] * 2]
+    rows = [{}, said(None, 0, "user", ""), said(1, None, "user", "z"), said(1, 0, None, long)]
+    rows += [said(1, 1, "user", None)] * 2
     plain = with_clashing_columns(frame(spark, rows, "conv_id long, turn long, role string, text string"))
     assert transcripts(format_chats(plain.withColumn("json", F.lit(1)), {})) == {
         None: [{"content": "", "role": "user"}, {}],
