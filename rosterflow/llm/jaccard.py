@@ -68,8 +68,11 @@ class JaccardJoin:
         if not representatives.is_small:
             texts = materialize(texts, "texts")
         postings = _shared_postings(texts, _levels(texts, rule, 1 << counter_bits), rule)
-        suspects = Lookup(materialize(postings.select("node").distinct(), "suspects"), ["node"])
-        return cls(rule, members, classes, materialize(suspects.join(texts, "left_semi"), "texts"), postings)
+        enough = postings.groupBy("node", "required").count().where(F.col("count") >= F.col("required"))
+        suspects = Lookup(materialize(enough.select("node"), "suspects"), ["node"])
+        texts = materialize(suspects.join(texts, "left_semi").dropDuplicates(["node"]), "texts")
+        leading = postings.where(100 * F.col("reach").cast("long") >= rule.min_percent * F.col("size").cast("long"))
+        return cls(rule, members, classes, texts, suspects.join(leading.drop("required"), "left_semi"))
 
     def groups(self) -> DataFrame:
         """For each row its ``doc_id``, ``n_shingles``, and the least id of its class and of all that it can reach.
@@ -136,8 +139,9 @@ class JaccardJoin:
         side = math.isqrt((pairs.select(F.sum("shingles")).first()[0] or 0) // _CELL_SHINGLES) + 1
         side = max(side, math.isqrt(4 * pairs.sparkSession.sparkContext.defaultParallelism))
         row, column = (F.pmod(F.xxhash64(end), F.lit(side)) for end in ("a", "b"))
-        needs = pairs.select((row * side + column).alias("cell"), F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = needs.join(self.texts.dropDuplicates(["node"]), "node")
+        needs = pairs.select((row * side + column).alias("cell"), F.explode(F.array("a", "b")).alias("node"))
+        routes = Lookup(needs.groupBy("node").agg(F.collect_set("cell").alias("cells")), ["node"])
+        texts = routes.join(self.texts, "inner").select(F.explode("cells").alias("cell"), "node", "text")
         rule = self.rule
 
         def verify(cell_pairs: pa.Table, cell_texts: pa.Table) -> pa.Table:
@@ -172,9 +176,10 @@ def _levels(texts: DataFrame, rule: Resemblance, counters: int) -> Broadcast:
 def _shared_postings(texts: DataFrame, levels: Broadcast, rule: Resemblance) -> DataFrame:
     """The ``signature``, ``node``, ``size`` and ``reach`` of all signatures but the rare tokens of a single class.
 
+    Each also has the number of shared signatures that is ``required`` of its node.
     A rare token's bucket is bounded by its counter. The buckets of combinations aren't, so those stay spread out.
     """
-    schema = "signature long, node long, size int, reach int, is_rare boolean"
+    schema = "signature long, node long, size int, reach int, required int, is_rare boolean"
     signed = map_batches(texts, _sign, schema, levels=levels, rule=rule)
     place = F.when(F.col("is_rare"), F.col("signature")).otherwise(F.xxhash64("signature", "node"))
     bucket = Window.partitionBy(place)
@@ -282,6 +287,7 @@ def _sign(batches: Batches, levels: Broadcast, rule: Resemblance) -> Batches:
             "node": np.repeat(batch["node"].to_numpy(), counts),
             "size": np.repeat(list(map(len, sets)), counts).astype(np.int32),
             "reach": np.concatenate(reaches).astype(np.int32),
+            "required": np.repeat([rule.least_signatures(len(tokens)) for tokens in sets], counts).astype(np.int32),
             "is_rare": np.repeat([True, False] * len(sets), kinds),
         }
         yield pa.record_batch(columns)

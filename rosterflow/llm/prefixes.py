@@ -7,7 +7,9 @@ of two or three tokens are, which far fewer unrelated sets have in common. To ke
 split into groups, and tokens are combined only within their group.
 
 A token *covers* if it completes a combination. A set that shares none of a prefix's signatures lacks at least one
-token for each covering one. So the prefix is extended until more tokens cover than a similar set may lack.
+token for each covering one. So the prefix is extended until more tokens cover than a similar set may lack, and then
+by a margin: every further covering token is one more signature that similar sets must share. A set with only a few
+shared signatures, as from common phrases, is thus ruled out without being paired with anything.
 """
 
 from collections import defaultdict
@@ -37,6 +39,14 @@ class Resemblance:
         """The fewest tokens that a set of this size shares with any set that it links to."""
         return -(-size * self.min_percent // 100)
 
+    def margin(self, size: int) -> int:
+        """By how many covering tokens a prefix is longer than it has to be: at most half of those to spare."""
+        return min(2 + size // 25, (self.least_overlap(size) - 1) // 2)
+
+    def least_signatures(self, size: int) -> int:
+        """The fewest signatures that a set of this size shares with any set that it links to."""
+        return self.margin(self.least_overlap(size)) + 1
+
     def links(self, overlap, size, other_size):
         """Whether this overlap links sets of these sizes, for numbers as well as for columns."""
         return overlap * (100 + self.min_percent) >= (size + other_size) * self.min_percent
@@ -83,7 +93,7 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, rule: Resemblance) -> tup
     their number is returned as well.
     """
     size = len(tokens)
-    needed = size - rule.least_overlap(size) + 1
+    needed = size - rule.least_overlap(size) + 1 + rule.margin(size)
     singles = tokens[levels == 0][:needed]
     reaches = size - np.arange(len(singles))
     if len(singles) == needed:
@@ -104,9 +114,9 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, rule: Resemblance) -> tup
 def _groups(size: int, rule: Resemblance) -> int:
     """Into how many groups sets of at least this size split a class; 0 if they are too small to combine tokens.
 
-    The first tokens of a group don't cover, three in both classes together, and enough must be left that do.
+    The first tokens of a group don't cover, three in both classes together. They get the half that the margin leaves.
     """
-    return min(size // 8, (rule.least_overlap(size) - 1) // 3)
+    return min(size // 8, (rule.least_overlap(size) - 1) // 6)
 
 
 def _combinations(frequent: list[tuple[int, int]], groups: int, needed: int) -> Iterator[tuple[int, int]]:

@@ -64,7 +64,9 @@ def test_sets_at_the_threshold_share_a_signature_within_reach(union, percent, se
         found, reaches, _ = signatures(np.delete(tokens, lacking), np.delete(levels, lacking), rule)
         signed.append(dict(zip(found.tolist(), reaches.tolist(), strict=True)))
         sizes.append(union - len(lacking))
-    assert any(rule.links(min(signed[0][key], signed[1][key]), *sizes) for key in signed[0].keys() & signed[1].keys())
+    shared = signed[0].keys() & signed[1].keys()
+    assert len(shared) >= max(map(rule.least_signatures, sizes))
+    assert any(rule.links(min(signed[0][key], signed[1][key]), *sizes) for key in shared)
 
 
 def test_combinations_stay_linear_in_the_size_of_a_set():
