@@ -11,6 +11,7 @@ are verified one by one, so no link that joins two groups is ever missed.
 import math
 import zlib
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from rosterflow.storage import materialize
 _PAGE = 1 << 14
 # A large bucket is compared in tiles of about this many members a side.
 _TILE = 1024
+# With no more pairs than this left for each posting, comparing them is cheaper than trying new pivots.
+_PAIRS_PER_POSTING = 256
 # The shingles that one verification holds in memory, at most about.
 _CELL_SHINGLES = 1_000_000
 
@@ -111,22 +114,24 @@ class JaccardJoin:
 
     def _labels(self) -> DataFrame:
         """A ``label`` for each ``node`` with a link, equal within each connected group."""
-        postings, links, pairs_left = self.postings.withColumns({"label": F.col("node"), "outside": F.lit(True)}), [], 0
+        postings = self.postings.withColumns({"label": F.col("node"), "outside": F.lit(True)})
+        links, pairs_left = [], math.inf
 
         def connect(pairs: DataFrame) -> DataFrame:
-            found = materialize(self._verified(pairs), "links")
-            links[:] = [links[0].union(found) if links else found]
-            return materialize(connected_components(links[0]).select("node", F.col("component").alias("label")), "labels")
+            links.append(materialize(self._verified(pairs), "links"))
+            components = connected_components(reduce(DataFrame.union, links))
+            return materialize(components.select("node", F.col("component").alias("label")), "labels")
 
         while True:
             labels = connect(_pairs_with_pivots(postings, self.rule))
             relabelled = Lookup(labels, ["node"]).join(postings.select(*self.postings.columns))
             postings = _in_open_buckets(relabelled.withColumn("label", F.coalesce("label", "node")))
-            before, (count, pairs_left) = pairs_left, postings.select(F.count("*"), F.sum("outsiders")).first()
+            pairs_before = pairs_left
+            count, pairs_left = postings.select(F.count("*"), F.sum("outsiders")).first()
             if not count:
                 return labels
-            # New pivots are worth their pass only while they keep cutting a quadratic amount of work.
-            if pairs_left <= _TILE * count or 0 < before < 2 * pairs_left:
+            # New pivots are worth their pass only while they keep halving a quadratic amount of work.
+            if pairs_left <= _PAIRS_PER_POSTING * count or 2 * pairs_left > pairs_before:
                 return connect(_pairs_across_labels(postings, self.rule))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
@@ -184,7 +189,8 @@ def _shared_postings(texts: DataFrame, levels: Broadcast, rule: Resemblance) ->
     place = F.when(F.col("is_rare"), F.col("signature")).otherwise(F.xxhash64("signature", "node"))
     bucket = Window.partitionBy(place)
     is_shared = ~F.col("is_rare") | (F.min("node").over(bucket) < F.max("node").over(bucket))
-    return materialize(signed.withColumn("is_shared", is_shared).where("is_shared").drop("is_rare", "is_shared"), "postings")
+    shared = signed.withColumn("is_shared", is_shared).where("is_shared")
+    return materialize(shared.drop("is_rare", "is_shared"), "postings")
 
 
 def _candidates(met: DataFrame, rule: Resemblance) -> DataFrame:
@@ -193,7 +199,7 @@ def _candidates(met: DataFrame, rule: Resemblance) -> DataFrame:
     size, other_size = F.col("size").cast("long"), F.col("other.size")
     possible = met.where((F.col("label") != F.col("other.label")) & rule.links(reach, size, other_size))
     ends = ["node", "other.node"]
-    return possible.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), (size + other_size).alias("shingles"))
+    return possible.select(F.least(*ends), F.greatest(*ends), size + other_size).toDF("a", "b", "shingles")
 
 
 def _pairs_with_pivots(postings: DataFrame, rule: Resemblance) -> DataFrame:
@@ -215,7 +221,8 @@ def _in_open_buckets(postings: DataFrame) -> DataFrame:
     )
     buckets = buckets.withColumn("outsiders", F.col("members") - F.col("largest.count")).where(F.col("outsiders") > 0)
     found = Lookup(materialize(buckets, "buckets"), ["signature"]).join(postings, "inner")
-    return materialize(found.withColumn("outside", F.col("label") != F.col("largest.label")).drop("largest"), "postings")
+    marked = found.withColumn("outside", F.col("label") != F.col("largest.label"))
+    return materialize(marked.drop("largest"), "postings")
 
 
 def _pairs_across_labels(postings: DataFrame, rule: Resemblance) -> DataFrame:

@@ -24,8 +24,9 @@ import pyarrow.compute as pc
 from rosterflow.llm.batches import offsets_of, split_words, word_hashes
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# The frequency level, a binary logarithm, from which tokens are combined in threes and not in twos.
-_TRIPLES_FROM = 11
+# The frequency levels from which tokens are combined in twos, and in threes.
+PAIRS_FROM = 128
+TRIPLES_FROM = PAIRS_FROM + 10
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,16 @@ def counter_of(tokens: np.ndarray, counters: int) -> np.ndarray:
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
-    """For each counter 0 if its count is within the noise of the rare tokens in it, else the excess's bit length."""
+    """For each counter a byte that rises with its count.
+
+    Counts within the noise of the rare tokens that share a counter lie evenly below ``PAIRS_FROM``. Even their order
+    matters: it keeps a token out of prefixes long before it stands out. Above, a level is a power of two of the excess.
+    """
     usual = int(np.median(counts))
-    levels = np.zeros(len(counts), np.uint8)
-    frequent = counts > usual + 5 * usual**0.5 + 8
-    levels[frequent] = np.log2(counts[frequent] - usual).astype(np.uint8) + 1
+    noise = int(5 * usual**0.5) + 8
+    levels = ((counts - usual + noise) * PAIRS_FROM // (2 * noise + 1)).clip(0, PAIRS_FROM).astype(np.uint8)
+    frequent = levels == PAIRS_FROM
+    levels[frequent] += np.log2(counts[frequent] - usual).astype(np.uint8)
     return levels
 
 
@@ -94,13 +100,14 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, rule: Resemblance) -> tup
     """
     size = len(tokens)
     needed = size - rule.least_overlap(size) + 1 + rule.margin(size)
-    singles = tokens[levels == 0][:needed]
+    order = np.argsort(levels, kind="stable")
+    singles = tokens[order[: min(needed, np.count_nonzero(levels < PAIRS_FROM))]]
     reaches = size - np.arange(len(singles))
     if len(singles) == needed:
         return singles, reaches, needed
 
-    order = np.argsort(levels, kind="stable")[len(singles) :]
-    frequent = list(zip(tokens[order].tolist(), np.where(levels[order] < _TRIPLES_FROM, 2, 3).tolist(), strict=True))
+    rest = order[len(singles) :]
+    frequent = list(zip(tokens[rest].tolist(), np.where(levels[rest] < TRIPLES_FROM, 2, 3).tolist(), strict=True))
     combined: dict[int, int] = {}
     # A pair of sets meets under the grouping of the smaller one, so a set signs under that of each possible partner.
     scales = range(rule.least_overlap(size).bit_length() - 1, size.bit_length())

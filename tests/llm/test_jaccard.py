@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from rosterflow.llm import jaccard, plans
 from rosterflow.llm.jaccard import JaccardJoin, drop_near_copies
-from rosterflow.llm.prefixes import Resemblance, signatures
+from rosterflow.llm.prefixes import PAIRS_FROM, TRIPLES_FROM, Resemblance, signatures
 from rosterflow.llm.sql import statement
 from tests.llm.corpus import ascii_lower, documents, edited, numbered, odd_rows, plain_words, prose, words
 from tests.support import assert_matches_sql, dicts, tuples
@@ -54,7 +54,7 @@ def varied_corpus():
 def test_sets_at_the_threshold_share_a_signature_within_reach(union, percent, seed, rare_share):
     dice, rule = np.random.default_rng(seed), Resemblance(min_percent=percent)
     tokens = np.sort(dice.integers(0, 2**64, union, np.uint64))
-    levels = (dice.integers(1, 20, union) * (dice.random(union) >= rare_share)).astype(np.uint8)
+    levels = (dice.integers(0, 20, union) + PAIRS_FROM * (dice.random(union) >= rare_share)).astype(np.uint8)
     overlap = rule.least_overlap(union)
     differing = (np.argsort(levels, kind="stable") if seed % 2 else dice.permutation(union))[: union - overlap]
     of_first = dice.random(len(differing)) < dice.random()
@@ -71,7 +71,7 @@ def test_sets_at_the_threshold_share_a_signature_within_reach(union, percent, se
 
 def test_combinations_stay_linear_in_the_size_of_a_set():
     tokens = np.sort(np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64))
-    assert len(signatures(tokens, np.full(len(tokens), 15, np.uint8), Resemblance())[0]) < 2 * len(tokens)
+    assert len(signatures(tokens, np.full(len(tokens), TRIPLES_FROM, np.uint8), Resemblance())[0]) < 2 * len(tokens)
 
 
 def test_groups_and_links_are_those_of_all_pairs(spark):
@@ -87,6 +87,7 @@ def test_groups_and_links_are_those_of_all_pairs(spark):
 
 def test_odd_rows_and_small_tiles_change_nothing(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard, "_TILE", 4)
+    monkeypatch.setattr(jaccard, "_PAIRS_PER_POSTING", 0)
     rows = varied_corpus()[:120] + odd_rows() + [{"doc_id": None, "text": prose(150, 9005)}]
     join = JaccardJoin.of(documents(spark, rows, clashing=True).repartition(3), counter_bits=18)
     assert tuples(join.groups().drop("class_id")) == groups_by_hand(rows)
