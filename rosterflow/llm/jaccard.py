@@ -97,11 +97,11 @@ class JaccardJoin:
         ids = F.sort_array(F.array("a_id", "b_id"))
         return links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
-    def survivors(self) -> DataFrame:
-        """The ``key`` of the first row of each group, and of every row without shingles."""
-        grouped = materialize(self._grouped().select("first.key", "n_shingles"), "firsts")
-        is_empty = F.col("n_shingles") == 0
-        return grouped.where(~is_empty).select("key").distinct().union(grouped.where(is_empty).select("key"))
+    def surplus(self) -> DataFrame:
+        """The ``key`` of every row that isn't the first of its group, and whether it just ``repeats_first``."""
+        grouped = self._grouped().where(F.col("n_shingles") > 0)
+        keys = grouped.groupBy("key", (F.col("key") == F.col("first.key")).alias("repeats_first")).count()
+        return keys.where(~F.col("repeats_first") | (F.col("count") > 1)).drop("count")
 
     def _grouped(self) -> DataFrame:
         """The members, each with its ``class_id`` and the ``first`` row of its group."""
@@ -161,7 +161,12 @@ def drop_near_copies(docs: DataFrame, rule: Resemblance = Resemblance()) -> Data
 
     A digest of the row breaks ties. Rows without words link to nothing, and all stay.
     """
-    return documents_for(materialize(JaccardJoin.of(docs, rule).survivors(), "survivors"), docs).select("document.*")
+    surplus = materialize(JaccardJoin.of(docs, rule).surplus(), "surplus")
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("document"))
+    kept, repeated = Lookup(surplus, ["key"]).join(rows, "left_anti"), surplus.where("repeats_first")
+    if not repeated.isEmpty():
+        kept = kept.union(Lookup(repeated, ["key"]).join(rows, "left_semi").dropDuplicates(["key"]))
+    return kept.select("document.*")
 
 
 def _precedence() -> Column:
