@@ -44,7 +44,7 @@ def publish_with_outcomes(responses: DataFrame, broker: Broker, topic: str, path
     pending, count, before = sends, sends.count(), None
     while before is None or 0 < count < before:
         errors = broker.offer(pending, topic, uuid.uuid4().hex).select("request_id", "error_text")
-        ours = broker.read(responses.sparkSession, [topic], since).where(header("run") == run)
+        ours = broker.read(responses.sparkSession, [topic], since, with_headers=True).where(header("run") == run)
         arrived = ours.withColumn("request_id", header("request_id").cast("long"))
         arrived = materialize(decode_fields(arrived, ["username", "email"], ["request_id", *POSITION]), "arrived")
         missing = materialize(pending.select("request_id").join(arrived, "request_id", "left_anti"), "missing")

@@ -72,8 +72,10 @@ class Broker(Protocol):
     def subscribe(self, spark: SparkSession, topics: Topics, fail_on_data_loss: bool = False) -> DataFrame:
         """Stream ``topics`` from the earliest retained message or from the checkpoint."""
 
-    def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
-        """The retained messages of ``topics`` with their ``msg_headers``: all, or those from ``since`` on."""
+    def read(
+        self, spark: SparkSession, topics: Topics, since: datetime | None = None, with_headers: bool = False
+    ) -> DataFrame:
+        """The retained messages of ``topics``, all or those from ``since`` on, optionally with ``msg_headers``."""
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
         """Send each ``msg_value`` without a key, with its ``msg_headers`` if there is such a column.
@@ -131,7 +133,7 @@ class KafkaBroker:
         }
 
     def batch_options(self, topics: Topics, since: datetime | None) -> dict[str, str]:
-        options = self.reader_options(topics) | {"includeHeaders": "true"}
+        options = self.reader_options(topics)
         del options["maxOffsetsPerTrigger"]
         if since:
             del options["startingOffsets"]
@@ -147,15 +149,17 @@ class KafkaBroker:
         options = self.reader_options(topics, fail_on_data_loss)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
-        records = spark.read.format("kafka").options(**self.batch_options(topics, since)).load()
+    def read(
+        self, spark: SparkSession, topics: Topics, since: datetime | None = None, with_headers: bool = False
+    ) -> DataFrame:
+        records = spark.read.load(format="kafka", includeHeaders=with_headers, **self.batch_options(topics, since))
         return _made_since(from_kafka_records(records), since)
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:
         attempt, since = uuid.uuid4().hex, datetime.now(timezone.utc) - self.clock_skew
         marked = F.concat(F.coalesce(_headers_of(messages), F.array()), headers(attempt=F.lit(attempt)))
         self._send(to_kafka_records(messages.withColumn("msg_headers", marked), self.partitions), topic)
-        stored = self.read(messages.sparkSession, [topic], since).where(header("attempt") == attempt)
+        stored = self.read(messages.sparkSession, [topic], since, with_headers=True).where(header("attempt") == attempt)
         return dict(stored.groupBy("msg_partition").count().collect())
 
     def offer(self, messages: DataFrame, topic: str, publication_id: str) -> DataFrame:
@@ -219,8 +223,11 @@ class FolderBroker:
         log = stream_files(spark, self.path, ENVELOPE, self.max_files_per_batch, skip_vanished=not fail_on_data_loss)
         return _of_topics(log, topics)
 
-    def read(self, spark: SparkSession, topics: Topics, since: datetime | None = None) -> DataFrame:
-        log = spark.read.schema(ENVELOPE_WITH_HEADERS).parquet(self.path, recursiveFileLookup=True)
+    def read(
+        self, spark: SparkSession, topics: Topics, since: datetime | None = None, with_headers: bool = False
+    ) -> DataFrame:
+        schema = ENVELOPE_WITH_HEADERS if with_headers else ENVELOPE
+        log = spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
         return _made_since(_of_topics(log, topics), since)
 
     def publish(self, messages: DataFrame, topic: str, publication_id: str) -> dict[int, int]:

@@ -32,7 +32,7 @@ def fetch_and_ingest(
     # No message is older than its reply, so the rest of the topic needn't be searched.
     (first_reply,) = replies.select(F.unix_seconds(F.coalesce(F.min("received_at"), F.now()))).first()
     since = datetime.fromtimestamp(first_reply, timezone.utc) - CLOCK_SKEW
-    return delivery_outcomes(replies, ingest.broker.read(ingest.spark, [ingest.topic], since))
+    return delivery_outcomes(replies, ingest.broker.read(ingest.spark, [ingest.topic], since, with_headers=True))
 
 
 @dataclass(frozen=True)

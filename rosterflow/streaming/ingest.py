@@ -88,5 +88,5 @@ class Ingest(StreamJob):
         return self.rejects.has_commits()
 
     def read(self) -> DataFrame:
-        """The messages on the topic."""
-        return self.broker.read(self.spark, [self.topic])
+        """The messages on the topic, with their headers."""
+        return self.broker.read(self.spark, [self.topic], with_headers=True)

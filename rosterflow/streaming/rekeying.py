@@ -49,7 +49,7 @@ class Rekeying(StreamJob):
 
     def read(self) -> DataFrame:
         """The keyed topic, with each message's old position and its key as ``username``."""
-        return self.broker.read(self.spark, [self.topic]).select(
+        return self.broker.read(self.spark, [self.topic], with_headers=True).select(
             header("source_partition").cast("int").alias("source_partition"),
             header("source_offset").cast("long").alias("source_offset"),
             F.col("msg_key").cast("string").alias("username"),

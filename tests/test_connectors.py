@@ -49,7 +49,7 @@ def test_kafka_records_become_envelopes(spark):
 def test_kafka_chooses_the_partitions_and_the_report_counts_what_is_on_the_topic(spark, monkeypatch):
     sent = []
 
-    def read(broker, spark, topics, since):
+    def read(broker, spark, topics, since, with_headers):
         """A topic of 600 partitions that lost the first record and holds one of another producer."""
         stored = [message(0, r["value"], partition=599 - i % 2, msg_headers=r["headers"]) for i, r in enumerate(sent)]
         return frame(spark, [*stored[1:], message(0, b"0")], ENVELOPE_WITH_HEADERS)
@@ -58,7 +58,6 @@ def test_kafka_chooses_the_partitions_and_the_report_counts_what_is_on_the_topic
     monkeypatch.setattr(KafkaBroker, "read", read)
     assert KAFKA.publish(numbered_values(spark, 0, 100), "a", "first") == {598: 50, 599: 49}
     assert len(sent) == 100 and sent[0].keys() == {"value", "headers"}
-    assert KAFKA.batch_options(["a"], since=None)["includeHeaders"] == "true"
 
     assert replace(KAFKA, partitions=3).publish(numbered_values(spark, 0, 20), "a", "second") == {598: 10, 599: 10}
     assert {record["partition"] for record in sent[100:]} == {0, 1, 2}
