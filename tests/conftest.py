@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
             # Test inputs are too small for the optimising compiler to earn back its time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # Tests run the same plans again and again, and shouldn't compile them each time.
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
