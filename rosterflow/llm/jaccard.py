@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.batches import Batches, bounded, map_batches
 from rosterflow.llm.prefixes import Resemblance, counter_of, frequency_levels, signatures, token_sets
-from rosterflow.llm.rows import documents_for, row_key, whole_text
+from rosterflow.llm.rows import row_key, whole_text
 from rosterflow.operators.components import connected_components
 from rosterflow.operators.joins import Lookup, salted_join
 from rosterflow.storage import materialize
