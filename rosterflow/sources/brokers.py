@@ -107,7 +107,7 @@ class KafkaBroker:
 
     ``client_options`` are passed to producers and consumers alike, for example for TLS or SASL. The producer
     chooses among all partitions of a topic, unless ``partitions`` asks for messages to be dealt to the first so many.
-    ``clock_skew`` is how far the clocks of the driver and the executors may be apart.
+    ``clock_skew`` is how far the clocks of the cluster's machines may be apart.
     """
 
     servers: str

@@ -67,9 +67,12 @@ def test_curation_stores_nothing_of_blocked_messages_and_notices_a_wrong_summary
     values = [profile_bytes(email="gone@example.com"), profile_bytes(city=" Two  Words "), b"{", None]
     topic.deliver(*(message(offset, value) for offset, value in enumerate(values * 2)))
 
-    assert tuples(job.catch_up(topic.stream()).select("fate", "messages", "accounts", "with_town")) == Counter(
-        [("blocked", 2, None, None), ("redelivered", 3, None, None), ("quarantined", 2, None, None), ("curated", 1, 1, 0)]
-    )
+    assert sorted(job.catch_up(topic.stream()).select("fate", "messages", "accounts", "with_town").collect()) == [
+        ("blocked", 2, None, None),
+        ("curated", 1, 1, 0),
+        ("quarantined", 2, None, None),
+        ("redelivered", 3, None, None),
+    ]
     assert tuples(job.curated().select("msg_offset", "city")) == Counter([(1, "Two Words")])
     assert tuples(job.quarantine().select("msg_value", "verdict")) == Counter([(b"{", "malformed"), (None, "empty")])
     stored = [pq.ParquetFile(file).read().to_pylist() for file in Path(job.folder).rglob("*.parquet")]
