@@ -7,7 +7,8 @@ distance 0, and an edited one mostly meets a near one. A multi-index finds every
 candidate is then verified on the words themselves, by the weighted Jaccard similarity between the whole item and the
 equally long passage at that place.
 
-Windows are never shuffled: the index is broadcast in parts of bounded size, and each part takes one pass.
+Windows are never shuffled: the index is broadcast in parts of bounded size, and each part takes one pass. By default
+a part holds 500,000 fingerprints, which is about 50,000 items of a few sentences.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.rows import digest, document_key, whole_text
-from rosterflow.llm.simhash import MOST_SHINGLES, block_flips, block_keys, nearby_keys, with_fingerprint
+from rosterflow.llm.simhash import BLOCKS, MOST_SHINGLES, block_flips, in_blocks, nearby_blocks, with_fingerprint
 from rosterflow.operators.joins import Lookup, salted_join
 from rosterflow.storage import materialize
 
@@ -31,7 +32,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 class LeakSearch:
     """How alike a passage must be, how many of 64 fingerprint bits may differ, and the size of a part of the index.
 
-    A fingerprint takes 548 rows of the index at radius 11, 68 at 7 and 4 at 3. So a smaller radius saves passes
+    A fingerprint has 548 neighbouring blocks at radius 11, 68 at 7 and 4 at 3. So a smaller radius saves lookups
     with a large benchmark, and loses edited copies but no verbatim ones.
     """
 
@@ -121,22 +122,34 @@ def _candidates(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataF
     shapes = [F.struct(F.lit(size).alias("size"), F.lit(_STRIDES[size]).alias("stride")) for size in sizes or [1]]
     hashed = _hashed(texts.select("key", _words().alias("words")), "key", search.shingle_words)
     windows = _fingerprints(hashed.select("key", "hashes", F.inline(F.array(*shapes))), F.col("stride"), "key")
-    probes = windows.withColumn("block", F.explode(block_keys(F.col("fingerprint"))))
-    slot = F.col("block") * (MOST_SHINGLES + 1) + F.col("size")
 
-    rows_per_fingerprint = sum(map(len, block_flips(search.radius)))
-    passes = max(1, math.ceil(count * rows_per_fingerprint / search.index_rows_per_pass))
-    found = []
+    pairs = salted_join(_near_windows(windows, indexed, count, search), indexed, ["size", "indexed"], "inner")
+    place = F.struct("item", (F.col("start") - F.col("offset")).alias("origin"), F.col("n_words").alias("length"))
+    return pairs.select("key", place.alias("place"))
+
+
+def _near_windows(windows: DataFrame, indexed: DataFrame, count: int, search: LeakSearch) -> DataFrame:
+    """Each window with those of the ``count`` ``indexed`` fingerprints that have its size and lie within the radius.
+
+    Either side may list its neighbouring blocks, and the same pairs meet. A small index does, so that a window needs
+    only one lookup per block. A large one leaves it to the windows, and so needs far fewer passes over the corpus.
+    """
+    lists_neighbours = count * sum(map(len, block_flips(search.radius))) <= search.index_rows_per_pass
+    passes = 1 if lists_neighbours else math.ceil(count * BLOCKS / search.index_rows_per_pass)
+
+    def slotted(rows: DataFrame, fingerprint: str, with_neighbours: bool) -> DataFrame:
+        blocks = in_blocks(rows, fingerprint)
+        blocks = nearby_blocks(blocks, search.radius) if with_neighbours else blocks
+        return blocks.withColumn("slot", F.col("block") * (MOST_SHINGLES + 1) + F.col("size"))
+
+    probes, found = slotted(windows, "fingerprint", not lists_neighbours), []
     for part in range(passes):
         chosen = indexed.where(F.pmod(F.xxhash64("indexed"), F.lit(passes)) == part).select("size", "indexed")
-        entries = chosen.distinct().withColumn("block", F.explode(nearby_keys(F.col("indexed"), search.radius)))
-        met = probes.withColumn("slot", slot).join(F.broadcast(entries.select(slot.alias("slot"), "indexed")), "slot")
+        entries = slotted(chosen.distinct(), "indexed", lists_neighbours).select("slot", "indexed")
+        met = probes.join(F.broadcast(entries), "slot")
         near = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= search.radius)
         found.append(materialize(near.select("key", "size", "start", "indexed"), "near-windows"))
-
-    pairs = salted_join(reduce(DataFrame.union, found), indexed, ["size", "indexed"], "inner")
-    place = F.struct("item", (F.col("start") - F.col("offset")).alias("origin"), F.col("n_words").alias("length"))
-    return pairs.select("key", place.alias("place"))
+    return reduce(DataFrame.union, found)
 
 
 def _weighted(items: DataFrame, shingle_words: int) -> DataFrame:

@@ -5,7 +5,7 @@ The index is that of Norouzi, Punjani and Fleet, "Fast Search in Hamming Space w
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST_SHINGLES = 63
@@ -40,14 +40,15 @@ def with_fingerprint(windows: DataFrame, hashes: str) -> DataFrame:
     return tallies.selectExpr(*others, f"coalesce({' | '.join(map(majority, range(8)))}, 0L) AS fingerprint")
 
 
-def block_keys(fingerprint: Column) -> Column:
-    """The key of each block of a fingerprint: the block's number followed by its bits."""
+def in_blocks(rows: DataFrame, fingerprint: str) -> DataFrame:
+    """Each row once for every ``block`` of its fingerprint: the block's number followed by its bits."""
     blocks = (F.shiftrightunsigned(fingerprint, i * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1) for i in range(BLOCKS))
-    return F.array(*(bits.bitwiseOR(number << _BLOCK_BITS) for number, bits in enumerate(blocks)))
+    keys = F.array(*(bits.bitwiseOR(number << _BLOCK_BITS) for number, bits in enumerate(blocks)))
+    return rows.withColumn("block", F.explode(keys))
 
 
 def block_flips(radius: int) -> list[list[int]]:
-    """For each block the bit masks under which to index it.
+    """For each block the bit masks that lead to its neighbours.
 
     Missing a block takes one differing bit more than its masks flip. These numbers add up to ``radius + 1``, so a
     fingerprint within the radius can't miss every block.
@@ -57,9 +58,8 @@ def block_flips(radius: int) -> list[list[int]]:
     return [[sum(flipped) for n in range(limit) for flipped in combinations(bits, n)] for limit in to_miss]
 
 
-def nearby_keys(fingerprint: Column, radius: int) -> Column:
-    """Keys among which every fingerprint within ``radius`` has at least one of its :func:`block_keys`."""
+def nearby_blocks(blocks: DataFrame, radius: int) -> DataFrame:
+    """The rows of :func:`in_blocks` with all their neighbours. Every fingerprint within ``radius`` has one of these."""
     flips = F.from_json(F.lit(str(block_flips(radius))), "array<array<long>>")
-    return F.flatten(
-        F.zip_with(block_keys(fingerprint), flips, lambda key, masks: F.transform(masks, lambda m: key.bitwiseXOR(m)))
-    )
+    masked = blocks.withColumn("mask", F.explode(F.get(flips, F.shiftright("block", _BLOCK_BITS).cast("int"))))
+    return masked.withColumn("block", F.col("block").bitwiseXOR(F.col("mask"))).drop("mask")

@@ -5,11 +5,10 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from rosterflow.llm import plans
+from rosterflow.llm import decontamination, plans
 from rosterflow.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
-from rosterflow.llm.simhash import MOST_SHINGLES, block_keys, nearby_keys, with_fingerprint
+from rosterflow.llm.simhash import MOST_SHINGLES, in_blocks, nearby_blocks, with_fingerprint
 from tests.llm.corpus import documents, edited, numbered, odd_rows, prose, runs_no_python, sample_rows
 from tests.support import column, dicts, frame
 
@@ -68,8 +67,9 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     evenly = [[(turn + i) % 4 * 16 + i // 4 for i in range(radius)] for turn in range(4)]
     flips = [sum(1 << bit for bit in bits) for bits in evenly + [dice.sample(range(64), radius) for _ in range(300)]]
     rows = [{"a": signed(value := dice.getrandbits(64)), "b": signed(value ^ flip)} for flip in flips]
-    meet = F.arrays_overlap(nearby_keys(F.col("a"), radius), block_keys(F.col("b")))
-    assert frame(spark, rows, "a long, b long").where(~meet).isEmpty()
+    pairs = frame(spark, rows, "a long, b long")
+    met = nearby_blocks(in_blocks(pairs, "a"), radius).join(in_blocks(pairs, "b"), ["a", "b", "block"])
+    assert {(row["a"], row["b"]) for row in dicts(met)} == {(row["a"], row["b"]) for row in rows}
 
 
 def test_verbatim_items_of_every_length_are_found_at_every_offset(spark):
@@ -96,6 +96,23 @@ def test_edited_items_are_mostly_found_and_nothing_else_is(spark):
     assert len(found) >= 0.9 * len(expected)
 
 
+def test_a_large_benchmark_takes_one_pass_and_gives_the_same_leaks(spark, monkeypatch):
+    items = [{"item_id": i, "text": prose(60, i)} for i in range(60)]
+    texts = [f"{prose(i, 100 + i)} {edited(item['text'], i % 2, i)}" for i, item in enumerate(items)]
+    docs, benchmark = documents(spark, numbered(texts)), frame(spark, items, ITEM)
+    expected = leaks_of(find_leaks(docs, benchmark))
+    stored, store = Counter(), decontamination.materialize
+
+    def counting(rows, label):
+        stored[label] += 1
+        return store(rows, label)
+
+    monkeypatch.setattr(decontamination, "materialize", counting)
+    assert leaks_of(find_leaks(docs, benchmark, LeakSearch(index_rows_per_pass=5000))) == expected
+    assert any(leak["similarity"] < 1 for leak in expected.values())
+    assert stored["near-windows"] == 1
+
+
 def test_a_prompt_that_all_items_share_is_no_leak(spark):
     items = [{"item_id": i, "text": f"{prose(60, 0)} {prose(10, i + 1)}"} for i in range(10)]
     rows = numbered([f"{prose(60, 0)} {prose(40, 77)}", items[3]["text"]])
