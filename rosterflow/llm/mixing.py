@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.rows import (
     WORD,
+    document_key,
     documents_for,
     leading_bits,
+    row_id,
+    row_key,
     shuffle_partitions,
     tell_apart,
     total_before,
@@ -54,7 +57,8 @@ class Mix:
     """``quotas`` has the ``blocks`` of each ``source`` and ``shard``, and ``takes`` a row for each input row.
 
     A take has ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, the words ``taken``, and the
-    ``pieces`` that they make: each a ``shard``, an ``epoch``, a ``first_word`` and ``n_words``.
+    ``pieces`` that they make: each a ``shard``, an ``epoch``, a ``first_word`` and ``n_words``. Its ``draw`` orders it
+    on the ring, and ``copy`` numbers the rows that have one id and text.
     """
 
     block_words: int
@@ -70,8 +74,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     source that sorts first. The plan depends on the seed and the rows, not on their order or partitioning.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    rows = tell_apart(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size)
-    rows = rows.withColumn("party", F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")))
+    rows = tell_apart(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size).withColumn("party", _party())
     sizes = materialize(rows.groupBy("party", "source").agg(F.sum("size").alias("source_size")), "sources")
     sources = materialize(_with_targets(_with_weights(sizes, recipe.weights), recipe), "targets")
 
@@ -86,10 +89,49 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix in whole documents with all their columns: each row as often as :func:`plan_mix` takes it, rounded."""
-    copies = F.round(F.try_divide("taken", "size")).cast("int")
-    chosen = plan_mix(docs, recipe).takes.select(F.explode(F.array_repeat("key", copies)).alias("key"))
-    return documents_for(materialize(chosen, "chosen"), docs).select("document.*")
+    """The mix in whole documents with all their columns: each row as often as :func:`plan_mix` takes it, rounded.
+
+    A row tells that number from its own draw, so texts are not shuffled. Only rows that repeat an id and a text can't
+    know their draws, and are joined to the plan.
+    """
+    copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
+    takes = plan_mix(docs, recipe).takes.where(F.col("size") > 0)
+    takes = materialize(takes.select("key", "copy", "draw", _party().alias("party"), copies), "copies")
+
+    draw = _draw(row_id(document_key(), F.lit(0)), recipe)
+    rows = docs.where(whole_text().rlike(WORD)).select(
+        row_key().alias("key"), _party().alias("party"), draw.alias("draw"), F.struct("*").alias("document")
+    )
+    repeats = takes.where(F.col("copy") > 0).select("key")
+    if repeats.isEmpty():
+        return _copied_by_arc(rows, takes)
+
+    repeated = Lookup(materialize(repeats.distinct(), "repeated"), ["key"])
+    chosen = repeated.join(takes, "left_semi").select(F.explode(F.array_repeat("key", "copies")).alias("key"))
+    joined = documents_for(chosen, repeated.join(rows, "left_semi").select("document.*"))
+    return _copied_by_arc(repeated.join(rows, "left_anti"), takes).union(joined.select("document.*"))
+
+
+def _copied_by_arc(rows: DataFrame, takes: DataFrame) -> DataFrame:
+    """Each ``document`` as often as the takes around its ``draw`` have ``copies``.
+
+    A source's ring has at most two arcs, of which one is taken once more than the other. If one of them runs round the
+    end of the ring, its least and greatest draws enclose those of the other, so the inner range decides.
+    """
+    arcs = takes.groupBy("party", "copies").agg(F.min("draw").alias("first"), F.max("draw").alias("last"))
+    rings = arcs.groupBy("party").agg(F.collect_list(F.struct("first", "last", "copies")).alias("arcs"))
+    located = Lookup(materialize(rings, "arcs"), ["party"]).join(rows, "inner")
+    inner = F.array_max(F.filter("arcs", lambda arc: F.col("draw").between(arc["first"], arc["last"])))
+    return located.select("document", F.explode(F.array_repeat(F.lit(0), inner["copies"]))).select("document.*")
+
+
+def _party() -> Column:
+    """The ``source`` as a key that is never null, and sorts by code point with the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+
+
+def _draw(identity: Column, recipe: Recipe) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), identity)
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
@@ -146,7 +188,7 @@ def _apportion(sources: DataFrame, parties: int, words: float, block_words: int,
 
 def _select(rows: DataFrame, sources: DataFrame, quotas: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
     """Lay each source's documents on its ring, and intersect their passes with the stretch that each shard takes."""
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row_id"))
+    drawn = rows.withColumn("draw", _draw(F.col("row_id"), recipe))
     stretch = leading_bits(F.col("draw"), shuffle_partitions(rows))
     laid = total_before(drawn, "offset", F.col("size"), ["party"], [stretch], ["draw", "row_id"])
     laid = Lookup(sources.drop("source"), ["party"]).join(laid)
@@ -184,7 +226,7 @@ def _select(rows: DataFrame, sources: DataFrame, quotas: DataFrame, block_words:
     starts_here = F.isnotnull("run") & (first < after) & (cell(first) == F.col("cell"))
     pieces = met.withColumn("piece", F.when(starts_here, piece))
     return (
-        pieces.groupBy("row_id", "key", "doc_id", "source", "size", "source_size", "target")
+        pieces.groupBy("row_id", "key", "copy", "draw", "doc_id", "source", "size", "source_size", "target")
         .agg(
             F.coalesce(F.sum("piece.n_words"), F.lit(0)).alias("taken"),
             F.sort_array(F.collect_list("piece")).alias("pieces"),

@@ -36,6 +36,11 @@ def row_key() -> Column:
     return digest(document_key(), F.to_json(F.struct("*").withField("text", F.isnull("text")), _EXACT_TIMES))
 
 
+def row_id(document: Column, copy: Column) -> Column:
+    """Identifies one of the rows with this :func:`document_key`, which are numbered from 0."""
+    return digest(document, copy.cast("string"))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -75,14 +80,14 @@ def total_before(
 def tell_apart(docs: DataFrame, **columns: Column) -> DataFrame:
     """A stored table with ``columns`` for each row, its :func:`row_key` as ``key``, and a unique ``row_id``.
 
-    Rows with one id and text are numbered, so the ids don't depend on how the input is partitioned.
+    Rows with one id and text are numbered as ``copy``, so the ids don't depend on how the input is partitioned.
     """
     named = [column.alias(name) for name, column in columns.items()]
     keys = [row_key().alias("key"), document_key().alias("document"), F.spark_partition_id().alias("part")]
     rows = materialize(docs.select(*keys, *named), "rows")
     numbered = total_before(rows, "copy", F.lit(1), ["document"], [F.struct("key", "part")])
-    row_id = digest(F.col("document"), F.col("copy").cast("string"))
-    return materialize(numbered.select("key", row_id.alias("row_id"), *columns), "rows")
+    unique = row_id(F.col("document"), F.col("copy"))
+    return materialize(numbered.select("key", "copy", unique.alias("row_id"), *columns), "rows")
 
 
 def documents_for(decisions: DataFrame, docs: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def _placements(docs: DataFrame, balance: Balance) -> DataFrame:
     data = whole_text().cast("binary")
     size = F.octet_length(data).cast("long") + _RECORD_OVERHEAD
     rows = tell_apart(docs, doc_id=F.col("doc_id"), size=size, text_crc32=F.crc32(data), content=digest(data))
-    rows = rows.withColumnRenamed("row_id", "node")
+    rows = rows.drop("copy").withColumnRenamed("row_id", "node")
 
     # Each copy is linked to one member of its group, so a group has as many edges as members.
     groups = rows.groupBy("content").agg(F.min("node").alias("b"), F.count("*").alias("copies"))

@@ -8,7 +8,7 @@ import pytest
 from rosterflow.llm import plans
 from rosterflow.llm.mixing import Recipe, mix_documents, plan_mix
 from tests.llm.corpus import documents, numbered, odd_rows, plain_words, prose, runs_no_python, sample_rows
-from tests.support import dicts, tuples
+from tests.support import dicts, physical_plan, tuples
 
 RECIPE = replace(plans.STANDARD_MIX, shards=5)
 
@@ -91,6 +91,29 @@ def test_whole_documents_follow_named_weights(spark):
     assert Counter(row["source"] for row in dicts(mixed)) == pytest.approx({"s0": 52.5, "s1": 17.5, None: 2}, abs=1)
 
 
+def assert_copies_follow_the_plan(mixed, docs):
+    expected = Counter()
+    for take in dicts(plan_mix(docs, RECIPE).takes.where("size > 0")):
+        expected[take["doc_id"], take["source"], take["size"]] += int(take["taken"] / take["size"] + 0.5)
+    assert Counter((row["doc_id"], row["source"], len(plain_words(row["text"]))) for row in dicts(mixed)) == expected
+
+
+def test_whole_documents_follow_the_plan_without_a_shuffle(spark):
+    rows = [{"doc_id": i, "text": prose(5 + 37 * i % 90, i), "source": f"s{i * i % 59}"} for i in range(600)]
+    docs = documents(spark, rows)
+    mixed = mix_documents(docs, RECIPE)
+    assert "Exchange hashpartitioning" not in physical_plan(mixed)
+    assert_copies_follow_the_plan(mixed, docs)
+
+
+def test_repeated_and_odd_documents_follow_the_plan(spark, as_if_large):
+    moved = [row | {"source": "b"} for row in corpus()[:6]]
+    docs = documents(spark, corpus() + corpus()[3:30] * 2 + moved + odd_rows(100), clashing=True)
+    mixed = mix_documents(docs, RECIPE)
+    assert mixed.dtypes == docs.dtypes
+    assert_copies_follow_the_plan(mixed, docs)
+
+
 @pytest.mark.parametrize("rows", [[], [{}, {"doc_id": 1, "text": " "}]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
     takes = dicts(plan_mix(documents(spark, rows), RECIPE).takes)
