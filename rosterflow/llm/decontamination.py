@@ -8,7 +8,7 @@ candidate is then verified on the words themselves, by the weighted Jaccard simi
 equally long passage at that place.
 
 Windows are never shuffled: the index is broadcast in parts of bounded size, and each part takes one pass. By default
-a part holds 500,000 fingerprints, which is about 50,000 items of a few sentences.
+a part of a large index holds 500,000 fingerprints, which is about 50,000 items of a few sentences.
 """
 
 import math
@@ -26,6 +26,8 @@ from rosterflow.storage import materialize
 # The sizes of windows in shingles, each with the step from one window of a document to the next.
 _STRIDES = {size: (size + 3) // 4 for size in (1, 3, 5, 7, 9, 13, 17, 23, 31, 41, 51, MOST_SHINGLES)}
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# A pass in which the windows list their neighbouring blocks costs roughly as much as so many in which the index does.
+_MOST_CHEAP_PASSES = 8
 
 
 @dataclass(frozen=True)
@@ -134,18 +136,19 @@ def _near_windows(windows: DataFrame, indexed: DataFrame, count: int, search: Le
     Either side may list its neighbouring blocks, and the same pairs meet. A small index does, so that a window needs
     only one lookup per block. A large one leaves it to the windows, and so needs far fewer passes over the corpus.
     """
-    lists_neighbours = count * sum(map(len, block_flips(search.radius))) <= search.index_rows_per_pass
-    passes = 1 if lists_neighbours else math.ceil(count * BLOCKS / search.index_rows_per_pass)
+    neighbours = sum(map(len, block_flips(search.radius)))
+    is_small = count * neighbours <= _MOST_CHEAP_PASSES * search.index_rows_per_pass
+    passes = max(1, math.ceil(count * (neighbours if is_small else BLOCKS) / search.index_rows_per_pass))
 
     def slotted(rows: DataFrame, fingerprint: str, with_neighbours: bool) -> DataFrame:
         blocks = in_blocks(rows, fingerprint)
         blocks = nearby_blocks(blocks, search.radius) if with_neighbours else blocks
         return blocks.withColumn("slot", F.col("block") * (MOST_SHINGLES + 1) + F.col("size"))
 
-    probes, found = slotted(windows, "fingerprint", not lists_neighbours), []
+    probes, found = slotted(windows, "fingerprint", with_neighbours=not is_small), []
     for part in range(passes):
         chosen = indexed.where(F.pmod(F.xxhash64("indexed"), F.lit(passes)) == part).select("size", "indexed")
-        entries = slotted(chosen.distinct(), "indexed", lists_neighbours).select("slot", "indexed")
+        entries = slotted(chosen.distinct(), "indexed", with_neighbours=is_small).select("slot", "indexed")
         met = probes.join(F.broadcast(entries), "slot")
         near = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= search.radius)
         found.append(materialize(near.select("key", "size", "start", "indexed"), "near-windows"))
