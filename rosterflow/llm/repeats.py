@@ -44,8 +44,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, group_bytes: int = 128
     texts = docs.select(document_key().alias("key"), "doc_id", whole_text().cast("binary").alias("data"))
     runs = _repeated_windows(texts.select("key", F.lit(0).alias("origin"), "data"), min_bytes, group_bytes)
     covered = F.struct(F.col("start").alias("begin"), (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
-    listed = runs.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("runs"))
-    spans = materialize(listed.select("key", _joined(F.col("runs")).alias("spans")), "spans")
+    listed = runs.groupBy("key").agg(F.collect_set(covered).alias("runs"))
+    ordered = listed.select("key", _unnested(F.col("runs")).alias("runs"))
+    spans = materialize(ordered.select("key", _joined(F.col("runs")).alias("spans")), "spans")
 
     marked = Lookup(spans, ["key"]).join(texts)
     marked = marked.withColumns({"spans": F.coalesce("spans", F.array()), "n_bytes": F.octet_length("data")})
@@ -53,6 +54,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, group_bytes: int = 128
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def _unnested(runs: Column) -> Column:
+    """Runs over the same bytes whose beginnings and ends both ascend, even if some of the given ones lie in others.
+
+    How many runs cover a byte depends only on how many begin and end before it, so the two can be sorted apart.
+    """
+    begins, ends = F.sort_array(runs["begin"]), F.sort_array(runs["end"])
+    return F.zip_with(begins, ends, lambda begin, end: F.struct(begin.alias("begin"), end.alias("end")))
+
+
 def _joined(runs: Column) -> Column:
     """Join runs that overlap or touch. Both their beginnings and their ends ascend."""
     opening = F.filter(runs, lambda run, i: (i == 0) | (run["begin"] > F.get(runs, i - 1)["end"]))

@@ -93,6 +93,14 @@ def test_a_passage_in_every_document_is_split_without_loss(spark, as_if_large):
     assert_matches_brute_force(documents(spark, rows).repartition(3), rows, 400, group_bytes=1000)
 
 
+@pytest.mark.parametrize("group_bytes", [1000, 128 << 10])
+def test_copies_go_whole_when_a_shared_passage_ends_shortly_before_their_end(spark, group_bytes):
+    rare = [f"{prose(60, i)} {prose(100, 1000 + i // 2)[:410]} {prose(2 + i, 2000 + i)}" for i in range(12)]
+    common = [f"{prose(60, 100 + i)} {prose(100, 3000)} {prose(2 + i % 20, 4000 + i)}" for i in range(40)]
+    rows = numbered(rare + rare[::2] + common + common[::2])
+    assert_matches_brute_force(documents(spark, rows), rows, 400, group_bytes=group_bytes)
+
+
 @pytest.mark.parametrize("width", [1, 14])
 def test_short_strings_of_two_letters(spark, width):
     dice = random.Random(width)
