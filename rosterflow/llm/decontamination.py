@@ -1,14 +1,13 @@
 """Finding benchmark items in training documents, with built-in expressions only.
 
-Documents are cut into overlapping windows of word shingles, in the sizes that the items call for, and each window
-gets a SimHash fingerprint. An item is indexed by all its own windows of the largest size of which, wherever the item
-stands in a document, one window of the document lies inside it. So a verbatim copy always meets a fingerprint at
-distance 0, and an edited one mostly meets a near one. A multi-index finds every fingerprint within the radius. Each
-candidate is then verified on the words themselves, by the weighted Jaccard similarity between the whole item and the
-equally long passage at that place.
+A passage that holds enough of an item shares an unbroken run of word shingles with it, whose least length follows from
+the item. Documents and items are cut into windows so that such a run always holds one window of both, and each window
+gets a SimHash fingerprint. So a whole, partial or edited copy meets a fingerprint at distance 0. A multi-index finds
+every fingerprint within the radius. Each candidate is then verified on the words themselves, by the weighted share of
+the item's shingles that stand around that place.
 
 Windows are never shuffled: the index is broadcast in parts of bounded size, and each part takes one pass. By default
-a part of a large index holds 500,000 fingerprints, which is about 50,000 items of a few sentences.
+a part of a large index holds 500,000 fingerprints, which is about 35,000 items of a few sentences.
 """
 
 import math
@@ -23,8 +22,8 @@ from rosterflow.llm.simhash import BLOCKS, MOST_SHINGLES, block_flips, in_blocks
 from rosterflow.operators.joins import Lookup, salted_join
 from rosterflow.storage import materialize
 
-# The sizes of windows in shingles, each with the step from one window of a document to the next.
-_STRIDES = {size: (size + 3) // 4 for size in (1, 3, 5, 7, 9, 13, 17, 23, 31, 41, 51, MOST_SHINGLES)}
+# The shingles in a window, unless an item needs single ones. A prime, so that few strides have a factor in common.
+_WINDOW = 3
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A pass in which the windows list their neighbouring blocks costs roughly as much as so many in which the index does.
 _MOST_CHEAP_PASSES = 8
@@ -32,10 +31,10 @@ _MOST_CHEAP_PASSES = 8
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """How alike a passage must be, how many of 64 fingerprint bits may differ, and the size of a part of the index.
+    """How much of an item makes a leak, how many of 64 fingerprint bits may differ, and the size of an index part.
 
     A fingerprint has 548 neighbouring blocks at radius 11, 68 at 7 and 4 at 3. So a smaller radius saves lookups
-    with a large benchmark, and loses edited copies but no verbatim ones.
+    with a large benchmark, and loses no copy that only has words left out, added or replaced.
     """
 
     shingle_words: int = 5
@@ -48,9 +47,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """For each row its ``doc_id`` and its ``leaks``, the most similar first and then by item.
 
     ``benchmark`` has ``item_id`` and ``text``. A leak has the ``item_id``, and the ``similarity``, ``first_word`` and
-    ``n_words`` of the item's best passage; of equally good passages, the first. Words are runs of letters and digits in
-    lower case. A shingle weighs one over the number of different items that have it, so a prompt that all items
-    share counts for little. An item shorter than a shingle matches only a document with just those words.
+    ``n_words`` of the item's best passage; of equally good passages, the first. The similarity is the weighted share of
+    the item's shingles that stand at most its length before or after its place, whatever other words stand there. The
+    passage reaches from the first of them to the last. Words are runs of letters and digits in lower case. A shingle
+    weighs one over the number of different items that have it, so a prompt that all items share counts for little.
+    An item shorter than a shingle matches only a document with just those words.
 
     Null and empty texts, as documents or as items, match nothing. Null ids and repeated rows each get their row, a
     repeated item counts once, and further columns are ignored.
@@ -77,10 +78,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataF
     worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     named = materialize(worded.withColumn("item", digest(F.array_join("words", " "))), "items")
     items = named.select("item", "words").distinct()
+    weighted = _weighted(items, search.shingle_words)
 
-    places = _candidates(texts, items, search).groupBy("key").agg(F.collect_set("place").alias("places"))
+    places = _candidates(texts, items, weighted, search).groupBy("key").agg(F.collect_set("place").alias("places"))
     suspects = Lookup(materialize(places, "places"), ["key"]).join(texts, "inner")
-    verified = _verified(suspects, _weighted(items, search.shingle_words), search)
+    verified = _verified(suspects, weighted, search)
     return verified.join(named.select("item", "item_id").distinct(), "item")
 
 
@@ -94,8 +96,8 @@ def _shingles(words: str, size: int, combine) -> Column:
     return F.transform(starts, lambda start: combine(F.slice(words, start, size)))
 
 
-def _shingle_set(words: str, size: int) -> Column:
-    return F.array_distinct(_shingles(words, size, lambda run: F.array_join(run, " ")))
+def _shingle_texts(words: str, size: int) -> Column:
+    return _shingles(words, size, lambda run: F.array_join(run, " "))
 
 
 def _hashed(worded: DataFrame, owner: str, shingle_words: int) -> DataFrame:
@@ -113,17 +115,41 @@ def _fingerprints(sized: DataFrame, stride: Column, *kept: str) -> DataFrame:
     return with_fingerprint(windows, "hashes")
 
 
-def _candidates(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The ``key`` of a document and the ``place`` of an item in it, for each pair of windows within the radius."""
-    fitting = [F.when(F.size("hashes") >= size + stride - 1, size) for size, stride in _STRIDES.items()]
-    sized = _hashed(items, "item", search.shingle_words).withColumn("size", F.greatest(*fitting))
-    indexed = _fingerprints(sized, F.lit(1), "item", "n_words")
+def _unbroken_run(search: LeakSearch) -> Column:
+    """How many consecutive shingles of an item with these ``hashes`` and ``weights`` a leak holds at least.
+
+    It has no fewer shingles than it takes of the heaviest, and each break costs those that reach across it.
+    """
+    if search.shingle_words == 1:
+        return F.lit(1)
+    enough = search.min_similarity * _total("weights") * (1 - 1e-9)
+
+    def take(taken: Column, weight: Column) -> Column:
+        more = F.struct((taken["count"] + 1).alias("count"), (taken["lacking"] - weight).alias("lacking"))
+        return F.when(taken["lacking"] > 0, more).otherwise(taken)
+
+    nothing = F.struct(F.lit(0).alias("count"), enough.alias("lacking"))
+    needed = F.greatest(F.aggregate(F.sort_array("weights", asc=False), nothing, take)["count"], F.lit(1))
+    breaks = F.floor((F.size("hashes") - needed) / (search.shingle_words - 1))
+    return F.ceil(needed / (breaks + 1))
+
+
+def _candidates(texts: DataFrame, items: DataFrame, weighted: DataFrame, search: LeakSearch) -> DataFrame:
+    """The ``key`` of a document and the ``place`` of an item in it, for each pair of windows within the radius.
+
+    The strides of document and item have no common factor, so their windows coincide once in the product of the two.
+    """
+    weighed = _hashed(items, "item", search.shingle_words).join(weighted.select("item", "weights"), "item")
+    runs = weighed.withColumn("run", _unbroken_run(search))
+    sized = runs.withColumn("size", F.when(F.col("run") >= 2 * _WINDOW - 1, _WINDOW).otherwise(1))
+    widest = ((F.col("run") - F.col("size") + 1) / F.col("size")).cast("int")
+    indexed = _fingerprints(sized, widest - (widest % _WINDOW == 0).cast("int"), "item", "n_words")
     indexed = materialize(indexed.withColumnsRenamed({"fingerprint": "indexed", "start": "offset"}), "fingerprints")
     count, sizes = indexed.select(F.count("*"), F.collect_set("size")).first()
 
-    shapes = [F.struct(F.lit(size).alias("size"), F.lit(_STRIDES[size]).alias("stride")) for size in sizes or [1]]
+    size = F.explode(F.array(*map(F.lit, sizes or [1]))).alias("size")
     hashed = _hashed(texts.select("key", _words().alias("words")), "key", search.shingle_words)
-    windows = _fingerprints(hashed.select("key", "hashes", F.inline(F.array(*shapes))), F.col("stride"), "key")
+    windows = _fingerprints(hashed.select("key", "hashes", size), F.col("size"), "key")
 
     pairs = salted_join(_near_windows(windows, indexed, count, search), indexed, ["size", "indexed"], "inner")
     place = F.struct("item", (F.col("start") - F.col("offset")).alias("origin"), F.col("n_words").alias("length"))
@@ -157,7 +183,8 @@ def _near_windows(windows: DataFrame, indexed: DataFrame, count: int, search: Le
 
 def _weighted(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each ``item`` with its distinct ``shingles`` and their ``weights``."""
-    shingles = items.select("item", F.explode(_shingle_set("words", shingle_words)).alias("shingle"))
+    distinct = F.array_distinct(_shingle_texts("words", shingle_words))
+    shingles = items.select("item", F.explode(distinct).alias("shingle"))
     shingles = materialize(shingles, "shingles")
     weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
@@ -166,19 +193,27 @@ def _weighted(items: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(listed.select("item", *columns), "weighted-items")
 
 
+def _total(weights: Column | str) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+
+
 def _verified(suspects: DataFrame, weighted: DataFrame, search: LeakSearch) -> DataFrame:
-    """The candidates whose passage is similar enough. A shingle that only the passage has weighs 1."""
+    """The candidates around which enough of their item stands. The margins leave room for added words."""
     places = suspects.select("key", "places", _words().alias("words")).select("key", "words", F.inline_outer("places"))
-    first_word = F.greatest("origin", F.lit(0))
-    passage = F.slice("words", first_word + 1, F.col("origin") + F.col("length") - first_word)
-    passages = places.select("key", "item", first_word.alias("first_word"), passage.alias("passage"))
-    shingled = passages.withColumn("found", _shingle_set("passage", search.shingle_words))
-    paired = Lookup(weighted, ["item"]).join(shingled).withColumn("n_words", F.size("passage"))
-
-    def total(weights: Column | str) -> Column:
-        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-
-    shared = F.zip_with("shingles", "weights", lambda s, w: F.when(F.array_contains("found", s), w).otherwise(0.0))
-    similarity = total(shared) / (total("weights") + F.size(F.array_except("found", "shingles")))
-    scored = paired.select("key", "item", "first_word", "n_words", similarity.alias("similarity"))
+    begin = F.greatest(F.col("origin") - F.col("length"), F.lit(0))
+    around = F.slice("words", begin + 1, F.col("origin") + 2 * F.col("length") - begin)
+    passages = places.select("key", "item", begin.alias("begin"), around.alias("around"))
+    shingled = passages.withColumn("found", _shingle_texts("around", search.shingle_words))
+    positions = F.transform("shingles", lambda shingle: F.array_position("found", shingle).cast("int"))
+    paired = Lookup(weighted, ["item"]).join(shingled).withColumn("positions", positions)
+
+    shared = F.zip_with("positions", "weights", lambda position, weight: F.when(position > 0, weight).otherwise(0.0))
+    first, last = F.array_min(F.array_remove("positions", 0)), F.array_max("positions")
+    scored = paired.select(
+        "key",
+        "item",
+        (F.col("begin") + first - 1).alias("first_word"),
+        F.least(last - first + search.shingle_words, F.size("around")).alias("n_words"),
+        (_total(shared) / _total("weights")).alias("similarity"),
+    )
     return scored.where(F.col("similarity") >= search.min_similarity)

@@ -28,7 +28,7 @@ def shingles(words):
 
 
 def brute_force(rows, items):
-    """The best similarity of each document and item over all passages of the item's length, if it is 0.8 or more."""
+    """The weighted share of each item's shingles that each document has, if it is 0.8 or more."""
     sets = {item["item_id"]: shingles(words_of(item["text"])) for item in items}
     holders = Counter(shingle for found in sets.values() for shingle in found)
 
@@ -37,13 +37,9 @@ def brute_force(rows, items):
 
     best = {}
     for row in rows:
-        words = words_of(row["text"])
-        present = shingles(words)
-        for item in items:
-            wanted, length = sets[item["item_id"]], len(words_of(item["text"]))
-            if wanted & present:
-                passages = (shingles(words[max(0, i) : i + length]) for i in range(1 - length, len(words)))
-                best[row["doc_id"], item["item_id"]] = max(weight(p & wanted) / weight(p | wanted) for p in passages)
+        present = shingles(words_of(row["text"]))
+        for item_id, wanted in sets.items():
+            best[row["doc_id"], item_id] = weight(present & wanted) / weight(wanted)
     return {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
 
 
@@ -85,7 +81,7 @@ def test_verbatim_items_of_every_length_are_found_at_every_offset(spark):
     assert runs_no_python(found)
 
 
-def test_edited_items_are_mostly_found_and_nothing_else_is(spark):
+def test_edited_items_are_all_found_and_nothing_else_is(spark):
     items = [{"item_id": i, "text": prose(30 + 4 * i, i)} for i in range(30)]
     copies = [edited(items[i % 30]["text"], 1 + i % 4 // 3, i) for i in range(240)]
     texts = [f"{prose(i % 17, 100 + i)} {copy} {prose(9, 999)}" for i, copy in enumerate(copies)]
@@ -93,7 +89,26 @@ def test_edited_items_are_mostly_found_and_nothing_else_is(spark):
     expected = brute_force(numbered(texts), items)
     assert all(0.8 <= leak["similarity"] <= expected[pair] + 1e-12 for pair, leak in found.items())
     assert len(expected) > 150
-    assert len(found) >= 0.9 * len(expected)
+    assert {pair: leak["similarity"] for pair, leak in found.items()} == pytest.approx(expected)
+
+
+def test_partial_quotes_and_copies_with_a_changed_middle_word_are_all_found(spark):
+    items = [{"item_id": n, "text": prose(n, n)} for n in range(11, 90, 3)]
+    items += [{"item_id": 100 + i, "text": f"{prose(40, 0)} {prose(20, 100 + i)}"} for i in range(10)]
+    texts, quotes = [], {}
+    for item in items:
+        words = item["text"].split()
+        middle, length = len(words) // 2, round(0.85 * len(words))
+        for offset in range(4):
+            skipped = (len(words) - length) * offset // 3
+            quotes[len(texts), item["item_id"]] = (offset, length)
+            for copy in (words[skipped : skipped + length], [*words[:middle], "changed", *words[middle + 1 :]]):
+                texts.append(" ".join(["before"] * offset + copy + [f"after{i}" for i in range(20)]))
+    found = leaks_of(find_leaks(documents(spark, numbered(texts)), frame(spark, items, ITEM)))
+    expected = brute_force(numbered(texts), items)
+    assert len(found) == len(expected) > 200
+    assert {pair: leak["similarity"] for pair, leak in found.items()} == pytest.approx(expected)
+    assert all((found[pair]["first_word"], found[pair]["n_words"]) == quotes[pair] for pair in quotes.keys() & found)
 
 
 def test_a_large_benchmark_takes_one_pass_and_gives_the_same_leaks(spark, monkeypatch):
