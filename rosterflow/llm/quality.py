@@ -34,11 +34,12 @@ class Band:
 
 
 # By script, or by script and language. Vocabularies serve English best, and spell rare scripts byte by byte.
+# A language's floor lies midway between the highest junk and the lowest clean document of a labelled sample.
 BANDS = {
-    ("latin", "en"): Band(1.75, 7.0, 0.05),
-    ("latin", "de"): Band(1.75, 7.0, 0.05),
-    ("latin", "es"): Band(1.5, 7.0, 0.05),
-    ("latin", "fr"): Band(1.5, 7.0, 0.05),
+    ("latin", "en"): Band(1.87, 7.0, 0.05),
+    ("latin", "de"): Band(1.98, 7.0, 0.05),
+    ("latin", "es"): Band(1.78, 7.0, 0.05),
+    ("latin", "fr"): Band(1.71, 7.0, 0.05),
     ("latin", None): Band(1.1, 7.0, 0.30),
     ("cyrillic", None): Band(1.0, 6.0, 0.30),
     ("greek", None): Band(0.7, 5.0, 0.40),

@@ -60,6 +60,12 @@ def test_a_language_has_its_own_band_and_otherwise_that_of_the_script(spark, rul
     assert column(verdicts, "kept", "doc_id") == [False, True, True]
 
 
+def test_labelled_junk_goes_and_labelled_prose_stays(spark, rules, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    verdicts = assess(docs.join(labels, "doc_id"), rules).where("NOT base_failed").join(labels, "doc_id")
+    assert {(row["quality"], row["kept"]) for row in dicts(verdicts)} == {(0, False), (1, True)}
+
+
 def test_fertility_is_that_of_tokenizing_whole_texts(spark, rules):
     texts = [ENGLISH, RUSSIAN, "a  b \n c\t d  e's ", " ", "漢字 🙂𐍈 ▁ x", prose(5000, 5).replace("ly ", "ly.\n")]
     pieces = SentencePieceProcessor(model_proto=rules.vocabularies[0].content)
