@@ -14,17 +14,31 @@ from rosterflow.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: StructType | str, **arguments) -> DataFrame:
-    """Run ``work(batches, **arguments)`` on each partition."""
-    ship_package(rows.sparkSession)
+    """Run ``work(batches, **arguments)`` on each partition.
+
+    An executor holds each batch several times outside its heap: in Arrow's vectors, in the socket's buffer and in the
+    worker. So a session that hasn't chosen a size for batches gets 4 MiB in place of Spark's 64. The setting stays,
+    since Spark reads it only when the rows are computed. A longer row still arrives whole.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     task = partial(work, **arguments)
     task.__name__ = work.__name__
     return rows.mapInArrow(task, schema)
 
 
 def bounded(batches: Batches, column: str, most_bytes: int = 2 << 20) -> Batches:
-    """Cut batches so that each has one row, or at most ``most_bytes`` in a column without nulls."""
+    """Cut batches so that each has one row, or at most ``most_bytes`` in a column without nulls.
+
+    What the work on a batch has freed goes back to the system. Arrow would keep it, and workers outlive their tasks.
+    """
     for batch in batches:
         ends = offsets_of(pc.binary_length(batch[column]).to_numpy())
         first = 0
@@ -32,6 +46,7 @@ def bounded(batches: Batches, column: str, most_bytes: int = 2 << 20) -> Batches
             after = max(first + 1, int(np.searchsorted(ends, ends[first] + most_bytes, "right")) - 1)
             yield batch.slice(first, after - first)
             first = after
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
