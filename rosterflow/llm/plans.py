@@ -84,14 +84,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What goes of each document when all repeated strings of 400 bytes are removed, and a digest of the rest."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
-    return remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
+    """What goes of each document when all repeated strings of 400 bytes are removed, and a digest of the rest.
+
+    Repeated passages of 50 words or more are reported even if they have too few bytes to go: ``n_passage_words``
+    counts the words that lie in them, and ``n_passages`` the maximal runs of such words.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+
+    return remove_repeats(_documents(spark, data_dir), min_bytes=400, min_words=50).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered("passages").alias("n_passage_words"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

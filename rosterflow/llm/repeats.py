@@ -11,6 +11,8 @@ only suffixes with a common prefix of that length matter, and those have the sam
 
 An anchor with too many different segments for a group, such as the edge of a passage that a third of all documents
 share, is split: its segments are cut again with longer anchors, at last as long as the window. Nothing is left out.
+
+Repeated passages of words are found by the same steps, in texts that have a code of fixed length for each word.
 """
 
 from functools import reduce
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.batches import Batches, map_batches, owners, ranges
+from rosterflow.llm.batches import Batches, bounded, map_batches, offsets_of, owners, ranges, split_words, word_hashes
 from rosterflow.llm.burrows_wheeler import Merge, Transform
 from rosterflow.llm.rows import document_key, whole_text
 from rosterflow.llm.segments import SEGMENT, cut_segments
@@ -28,30 +30,46 @@ from rosterflow.operators.joins import Lookup, salted_join
 from rosterflow.storage import materialize
 
 _SHARDS_PER_GROUP = 2
+_CODE_BYTES = 8
 _TRANSFORM = "group long, last binary, segments array<struct<key: binary, start: int, windows: int, head: long>>"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, group_bytes: int = 128 << 10) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, group_bytes: int = 128 << 10, min_words: int | None = None
+) -> DataFrame:
     """For each row its ``doc_id``, ``n_bytes``, the removed ``spans``, the ``kept`` bytes, and those as ``text``.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts at another place of
     any document, the same one included. Every occurrence goes, and strings never cross documents. ``spans`` are the
     maximal removed runs, each from ``begin`` up to ``end``. In ``text``, the rest of a cut character is U+FFFD.
 
+    A passage of many words can still be shorter than ``min_bytes``. With ``min_words``, a second search adds
+    ``passages``: the maximal runs of the input's words, numbered from 0, that lie in a sequence of so many words which
+    also starts at another place. Any ASCII white space parts words alike. Passages don't change what is removed.
+
     Null, empty and shorter texts stay as they are. A repeated row is another occurrence of its text. Null ids get
     their row, and further columns are ignored. ``group_bytes`` sizes the work of a merge and never changes the result.
     """
     texts = docs.select(document_key().alias("key"), "doc_id", whole_text().cast("binary").alias("data"))
     runs = _repeated_windows(texts.select("key", F.lit(0).alias("origin"), "data"), min_bytes, group_bytes)
-    covered = F.struct(F.col("start").alias("begin"), (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
+    found = _covered(runs, min_bytes, "spans")
+    if min_words is not None:
+        passages = _covered(_repeated_words(texts, min_words, group_bytes), min_words, "passages")
+        found = found.join(passages, "key", "full")
+    lists = {name: F.coalesce(name, F.array()) for name in found.drop("key").columns}
+
+    marked = Lookup(materialize(found, "spans"), ["key"]).join(texts)
+    marked = marked.withColumns({**lists, "n_bytes": F.octet_length("data")})
+    cut = marked.select("doc_id", F.col("n_bytes").cast("long"), *lists, _outside(F.col("spans")).alias("kept"))
+    return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+
+
+def _covered(runs: DataFrame, width: int, name: str) -> DataFrame:
+    """For each ``key`` with runs of windows, the maximal stretches that they cover, as the column ``name``."""
+    covered = F.struct(F.col("start").alias("begin"), (F.col("start") + F.col("windows") + width - 1).alias("end"))
     listed = runs.groupBy("key").agg(F.collect_set(covered).alias("runs"))
     ordered = listed.select("key", _unnested(F.col("runs")).alias("runs"))
-    spans = materialize(ordered.select("key", _joined(F.col("runs")).alias("spans")), "spans")
-
-    marked = Lookup(spans, ["key"]).join(texts)
-    marked = marked.withColumns({"spans": F.coalesce("spans", F.array()), "n_bytes": F.octet_length("data")})
-    cut = marked.select("doc_id", F.col("n_bytes").cast("long"), "spans", _outside(F.col("spans")).alias("kept"))
-    return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    return ordered.select("key", _joined(F.col("runs")).alias(name))
 
 
 def _unnested(runs: Column) -> Column:
@@ -77,6 +95,25 @@ def _outside(spans: Column) -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
+def _repeated_words(texts: DataFrame, width: int, group_bytes: int) -> DataFrame:
+    """Runs of repeated windows of ``width`` words. A window that starts inside a word's code doesn't count."""
+    coded = map_batches(texts.select("key", "data"), _code_words, "key binary, data binary")
+    runs = _repeated_windows(coded.withColumn("origin", F.lit(0)), width * _CODE_BYTES, group_bytes)
+    first = F.ceil(F.col("start") / _CODE_BYTES).cast("int")
+    after = F.ceil((F.col("start") + F.col("windows")) / _CODE_BYTES).cast("int")
+    return runs.select("key", first.alias("start"), (after - first).alias("windows")).where(F.col("windows") > 0)
+
+
+def _code_words(batches: Batches) -> Batches:
+    """Replace each ``data`` by the hashes of its words, one after another."""
+    for batch in bounded(batches, "data"):
+        words, text = split_words(batch["data"].cast(pa.large_binary()).view(pa.large_string()))
+        offsets = offsets_of(np.bincount(text, minlength=len(batch))) * _CODE_BYTES
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(word_hashes(words))]
+        codes = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)
+        yield pa.record_batch({"key": batch["key"], "data": codes.cast(pa.binary())})
+
+
 def _repeated_windows(texts: DataFrame, width: int, group_bytes: int) -> DataFrame:
     """Runs of repeated windows: the ``key`` of their text, the ``start`` of the first, and how many ``windows``."""
     found, contested, contested_bytes, slack = [], [], 0, width // 2

@@ -15,7 +15,7 @@ from rosterflow.llm import plans
 from rosterflow.llm.burrows_wheeler import Merge, Transform
 from rosterflow.llm.repeats import remove_repeats
 from rosterflow.llm.segments import cut_segments
-from tests.llm.corpus import documents, edited, numbered, odd_rows, prose, sample_rows
+from tests.llm.corpus import documents, edited, numbered, odd_rows, plain_words, prose, sample_rows
 from tests.support import dicts, tuples
 
 SHARDS = st.lists(st.lists(st.lists(st.sampled_from(b"\0a\xff"), min_size=1).map(bytes), min_size=1), min_size=1)
@@ -34,6 +34,18 @@ def brute_force(rows, width):
         yield row["doc_id"], len(data), spans, bytes(b for b, gone in zip(data, removed, strict=True) if not gone)
 
 
+def brute_force_passages(rows, width):
+    """For each row the maximal runs of its words that lie in repeated sequences of ``width`` words."""
+    texts = [tuple(plain_words(row["text"])) for row in rows]
+    counts = Counter(hash(words[i : i + width]) for words in texts for i in range(len(words) - width + 1))
+    for words in texts:
+        covered = bytearray(len(words))
+        for i in range(len(words) - width + 1):
+            if counts[hash(words[i : i + width])] > 1:
+                covered[i : i + width] = b"\1" * width
+        yield tuple(run.span() for run in re.finditer(b"\1+", covered))
+
+
 def assert_matches_brute_force(docs, rows, width, **options):
     found = dicts(remove_repeats(docs, width, **options))
     got = [(r["doc_id"], r["n_bytes"], tuple((s["begin"], s["end"]) for s in r["spans"]), r["kept"]) for r in found]
@@ -112,8 +124,37 @@ def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_passages_are_found_by_their_words_whatever_their_bytes(spark, either_size):
+    letters = " ".join(random.Random(1).choices("abcdefgh", k=60))
+    texts = [
+        *(f"{mark} {prose(length, length)} {mark}" for length in (49, 50, 51) for mark in "AB"),
+        *(f"{mark} {letters}" for mark in "CD"),
+        *(space.join(prose(55, 1).split()) for space in (" ", " \t\r\n", "\xa0")),
+        *(f"{prose(50, 2)} {mark} {prose(50, 3)}" for mark in "EF"),
+        "q " * 50,
+        "r " * 51,
+        *(f"{prose(20, 100 + i // 2)} {prose(52 + i % 3, 4)} {prose(i, 200 + i)}" for i in range(40)),
+    ]
+    rows = numbered(texts + texts[-1:] * 30) + odd_rows(long_words=3000)
+    docs = documents(spark, rows, clashing=True)
+    found = assert_matches_brute_force(docs, rows, 400, group_bytes=2000, min_words=50)
+    got = [(row["doc_id"], tuple((run["begin"], run["end"]) for run in row["passages"])) for row in found]
+    assert Counter(got) == Counter(zip((row["doc_id"] for row in rows), brute_force_passages(rows, 50), strict=True))
+
+
+def test_the_plan_reports_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage = prose(55, 1)
+    assert len(passage.encode()) < 398
+    texts = [f"{prose(80, 2)} A {passage} B", f"C {passage} D {prose(80, 3)}", prose(300, 4), None]
+    documents(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = plans.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_words", "n_passages")
+    assert tuples(found) == Counter([(0, 0, 55, 1), (1, 0, 55, 1), (2, 0, 0, 0), (3, 0, 0, 0)])
+
+
 def test_the_plan_agrees_with_brute_force(spark, sample_dir):
+    rows = sample_rows(sample_dir)
+    passages = [(sum(end - begin for begin, end in runs), len(runs)) for runs in brute_force_passages(rows, 50)]
     assert tuples(plans.repeated_passages(spark, sample_dir)) == Counter(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(sample_rows(sample_dir), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), *counts)
+        for (doc_id, size, spans, kept), counts in zip(brute_force(rows, 400), passages, strict=True)
     )
