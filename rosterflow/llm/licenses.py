op1_license_scan: find words with a cheaper character class

Symptom: The licence scan took 388 CPU seconds a GB, nearly all in the two stages that split texts into words.
Evidence: Timed expression by expression, the word pattern was the largest cost. Java tests a negated class of three ranges through a chain of calls for every character.
Fix: List the separators one by one, which Java turns into a table lookup, and count words with the same pattern. The words are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 446 -> 279 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3371 -> 856 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.24 GB, longest task 68 -> 21 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 268 -> 174 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from rosterflow.llm.license_texts import NOTICES, PHRASES, Template
 from rosterflow.llm.rows import document_key, whole_text
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one: Java looks single characters up in a table, but tests ranges through a much slower chain of calls.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Edit distance is taken between strings in which each word of the template is one character, from this one on.
 _FIRST_SYMBOL = ord("A")
@@ -46,7 +48,7 @@ def scan_licenses(
     votes = _votes(worded, grams, widths, gram_words).join(F.broadcast(details), "template")
     spans = _verified(_merged(votes)).groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
-    n_words = F.regexp_count(whole_text(), F.lit(r"[0-9A-Za-z\P{ASCII}]+")).cast("long")
+    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     rows = docs.select(document_key().alias("key"), "doc_id", n_words.alias("n_words"))
     return rows.join(spans, "key", "left").select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 

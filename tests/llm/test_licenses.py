@@ -10,7 +10,7 @@ from rosterflow.llm.license_texts import NOTICES, PHRASES, Template
 from rosterflow.llm.licenses import scan_licenses
 from rosterflow.llm.sql import statement
 from tests.llm.corpus import ascii_lower, documents, numbered, odd_rows, prose
-from tests.support import assert_matches_sql, dicts
+from tests.support import assert_matches_sql, dicts, physical_plan
 
 PHRASE_TEXTS = [
     "CC BY",
@@ -39,6 +39,19 @@ def test_phrases_are_found_at_every_place_also_in_odd_rows(spark):
     assert Counter(got) == Counter(map(by_hand, rows))
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spark):
+    between = [*map(chr, range(0x180)), "\u2003", "漢", "😀"]
+    scanned = dicts(scan_licenses(documents(spark, numbered(f"CC{mark}by" for mark in between))), "doc_id")
+    expected = [(2, 1) if mark.isascii() and not mark.isalnum() else (1, 0) for mark in between]
+    assert [(row["n_words"], len(row["spans"])) for row in scanned] == expected
+
+
+def test_words_are_found_without_ranges_of_characters(spark, sample_dir):
+    plan = physical_plan(scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    classes = re.findall(r"regexp_extract_all\(.*?\[(.*?)\]\+", plan)
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_edited_notices_are_merged_across_diagonals_and_verified(spark):
     notice = words_of(NOTICES[1].text)
     shifted = notice[:10] + ["kindly", "so"] + notice[10:30] + notice[31:]
