op1_license_scan: read and split each text once

Symptom: Every text was read, digested and split into words twice, once for its hits and once for its word count.
Evidence: The stage that only counted words took 25 JVM CPU seconds on 0.51 GB, beside 64 for the stage that finds hits.
Fix: One pass now stores a small table with a row for each document and each hit, without the texts. Voting and the last join read that table, so the scan starts when it is called and uses the shared folder. The key includes the input partition, which spreads a much repeated row over tasks.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 446 -> 279 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3371 -> 856 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.24 GB, longest task 68 -> 21 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 268 -> 174 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm.license_texts import NOTICES, PHRASES, Template
-from rosterflow.llm.rows import document_key, whole_text
+from rosterflow.llm.rows import digest, document_key, whole_text
+from rosterflow.storage import materialize
 
 # Listed one by one: Java looks single characters up in a table, but tests ranges through a much slower chain of calls.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -39,17 +40,20 @@ def scan_licenses(
     verifying, a word more than ``gram_words`` away from every hit counts as changed. Of diagonals with equal votes
     the first wins. Null and empty texts have no words and no spans. Null ids and repeated rows each get their row,
     and further columns are ignored.
+
+    The texts are read once, during this call. Their word counts and hits are stored in the shared folder.
     """
     grams, details = _template_tables(docs.sparkSession, templates, gram_words)
     widths = sorted({min(gram_words, len(_words_of(template))) for template in templates})
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    worded = docs.select(document_key().alias("key"), F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+    # With the partition in its key, a row that is repeated all over the input doesn't gather in one task.
+    key = digest(document_key(), F.spark_partition_id().cast("string"))
+    worded = docs.select(key.alias("key"), "doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+    found = materialize(_rows_and_hits(worded, grams, widths, gram_words), "hits")
+    rows, hits = found.where(F.isnull("template")), found.where(F.isnotnull("template"))
 
-    votes = _votes(worded, grams, widths, gram_words).join(F.broadcast(details), "template")
+    votes = _votes(hits).join(F.broadcast(details), "template")
     spans = _verified(_merged(votes)).groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-
-    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
-    rows = docs.select(document_key().alias("key"), "doc_id", n_words.alias("n_words"))
     return rows.join(spans, "key", "left").select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -88,22 +92,29 @@ def _template_tables(
     return hashed.drop("words"), spark.createDataFrame(pa.Table.from_pylist(details))
 
 
-def _votes(worded: DataFrame, grams: DataFrame, widths: Sequence[int], margin: int) -> DataFrame:
-    """The ``hits`` on each diagonal of each document and template."""
-    position = F.col("position")
+def _rows_and_hits(worded: DataFrame, grams: DataFrame, widths: Sequence[int], margin: int) -> DataFrame:
+    """One row without a ``template`` for each document, and one for each ``hit`` of its k-grams in a template."""
+    position, is_end = F.col("position"), F.isnull("word")
     hashes = [
         F.xxhash64(F.lit(width), "word", *(F.get("words", position + ahead) for ahead in range(1, width)))
         for width in widths
     ]
-    positions = worded.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
-    found = positions.withColumn("gram", F.explode(F.array(*hashes))).join(F.broadcast(grams), "gram")
+    # A null after the last word becomes the document's own row.
+    positions = worded.select("*", F.posexplode_outer(F.array_append("words", None)).alias("position", "word"))
+    hashed = positions.withColumn("gram", F.explode_outer(F.when(~is_end, F.array(*hashes))))
+    found = hashed.join(F.broadcast(grams), "gram", "left").where(is_end | F.isnotnull("template"))
 
     diagonal = (position - F.col("place")).alias("diagonal")
     start = F.greatest(position - margin, F.lit(0))
     around = F.slice("words", start + 1, position + 2 * margin - start)
-    hit = F.struct(position, diagonal, start.alias("start"), around.alias("words"))
-    hits = found.select("key", F.size("words").alias("n_words"), "template", diagonal, hit.alias("hit"))
-    return hits.groupBy("key", "n_words", "template", "diagonal").agg(F.collect_set("hit").alias("hits"))
+    hit = F.when(~is_end, F.struct(position, diagonal, start.alias("start"), around.alias("words")))
+    return found.select("key", "doc_id", F.size("words").cast("long").alias("n_words"), "template", hit.alias("hit"))
+
+
+def _votes(hits: DataFrame) -> DataFrame:
+    """The ``hits`` on each diagonal of each document and template."""
+    diagonal = F.col("hit.diagonal").alias("diagonal")
+    return hits.groupBy("key", "n_words", "template", diagonal).agg(F.collect_set("hit").alias("hits"))
 
 
 def _merged(votes: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from collections import Counter
 
 import pytest
 
-from rosterflow.llm import plans
+from rosterflow.llm import licenses, plans
 from rosterflow.llm.license_texts import NOTICES, PHRASES, Template
 from rosterflow.llm.licenses import scan_licenses
 from rosterflow.llm.sql import statement
+from rosterflow.storage import materialize
 from tests.llm.corpus import ascii_lower, documents, numbered, odd_rows, prose
-from tests.support import assert_matches_sql, dicts, physical_plan
+from tests.support import assert_matches_sql, dicts, largest_task_share, physical_plan, settings
 
 PHRASE_TEXTS = [
     "CC BY",
@@ -26,6 +27,20 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
+@pytest.fixture
+def plan(spark, sample_dir, monkeypatch):
+    """The physical plans of all steps of a scan, the stored ones too."""
+    steps = []
+
+    def noted(rows, label):
+        steps.append(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(licenses, "materialize", noted)
+    steps.append(scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    return "\n".join(map(physical_plan, steps))
+
+
 def test_phrases_are_found_at_every_place_also_in_odd_rows(spark):
     rows = numbered([*PHRASE_TEXTS, prose(20_000, 1) + " cc by"]) + odd_rows()
 
@@ -46,12 +61,31 @@ def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spar
     assert [(row["n_words"], len(row["spans"])) for row in scanned] == expected
 
 
-def test_words_are_found_without_ranges_of_characters(spark, sample_dir):
-    plan = physical_plan(scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+def test_words_are_found_without_ranges_of_characters(plan):
     classes = re.findall(r"regexp_extract_all\(.*?\[(.*?)\]\+", plan)
     assert classes and not any("-" in listed for listed in classes)
 
 
+def test_texts_are_read_and_split_once(plan):
+    assert len(re.findall(r"FileScan parquet \[[^\]]*text#", plan)) == plan.count("regexp_extract_all(") == 1
+
+
+def test_repeated_and_null_ids_keep_their_own_spans_however_they_are_partitioned(spark):
+    pairs = [(1, "cc by")] * 4 + [(1, "so CC BY"), (1, "no"), (1, None)] + [(None, "cc by"), (None, None), (2, "")] * 2
+    found = {"cc by": (2, (0,)), "so CC BY": (3, (1,)), "no": (1, ()), "": (0, ()), None: (0, ())}
+    docs = documents(spark, ({"doc_id": doc_id, "text": text} for doc_id, text in pairs))
+    for partitions in (1, 5):
+        scanned = dicts(scan_licenses(docs.repartition(partitions)))
+        got = [(r["doc_id"], r["n_words"], tuple(s["first_word"] for s in r["spans"])) for r in scanned]
+        assert Counter(got) == Counter((doc_id, *found[text]) for doc_id, text in pairs)
+
+
+def test_a_row_repeated_in_every_partition_is_spread_over_tasks(spark):
+    docs = documents(spark, [{"text": "All rights reserved"}] * 400).coalesce(1).repartition(40)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}):
+        assert largest_task_share(scan_licenses(docs)) < 0.5
+
+
 def test_edited_notices_are_merged_across_diagonals_and_verified(spark):
     notice = words_of(NOTICES[1].text)
     shifted = notice[:10] + ["kindly", "so"] + notice[10:30] + notice[31:]
