op1_license_scan: lower-case texts without translate

Symptom: The one pass over the texts still took 61 JVM CPU seconds on 0.51 GB.
Evidence: translate looks every character up in a map. Timed alone, it cost about as much as splitting the text into words, and several times as much as lower.
Fix: Use lower, independent of the JVM's language, when all templates are ASCII. The Kelvin sign is masked first, since it would become an ASCII letter. Other templates keep translate, so the matches are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 446 -> 279 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3371 -> 856 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.24 GB, longest task 68 -> 21 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 268 -> 174 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,7 +45,7 @@ def scan_licenses(
     """
     grams, details = _template_tables(docs.sparkSession, templates, gram_words)
     widths = sorted({min(gram_words, len(_words_of(template))) for template in templates})
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = _lowered(whole_text(), templates)
     # With the partition in its key, a row that is repeated all over the input doesn't gather in one task.
     key = digest(document_key(), F.spark_partition_id().cast("string"))
     worded = docs.select(key.alias("key"), "doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
@@ -57,6 +57,19 @@ def scan_licenses(
     return rows.join(spans, "key", "left").select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _lowered(text: Column, templates: Sequence[Template]) -> Column:
+    """The text with A-Z in lower case.
+
+    ``lower`` is much cheaper than ``translate``, but changes other letters too. ASCII templates can't tell, as long as
+    those letters stay outside ASCII, which all but the Kelvin sign do.
+    """
+    if not all(template.text.isascii() for template in templates):
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    without_kelvin = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    # Without this collation, lower follows the JVM's language, and a Turkish one doesn't turn I into i.
+    return F.collate(F.lower(F.collate(without_kelvin, "UNICODE")), "UTF8_BINARY")
+
+
 def _words_of(template: Template) -> list[str]:
     return re.findall(_WORD, template.text.translate(_LOWER_CASE))
 

@@ -1,6 +1,8 @@
-"""Licence scans. The notices here are altered on purpose."""
+"""Licence scans. The texts here are made up for the tests, and the notices are altered on purpose."""
 
 import re
+import string
+import sys
 from collections import Counter
 
 import pytest
@@ -70,6 +72,33 @@ def test_texts_are_read_and_split_once(plan):
     assert len(re.findall(r"FileScan parquet \[[^\]]*text#", plan)) == plan.count("regexp_extract_all(") == 1
 
 
+def test_texts_are_not_translated_letter_by_letter_for_ascii_templates(plan):
+    assert "lower(" in plan and "translate(" not in plan
+
+
+def test_no_capital_outside_ascii_matches_an_ascii_template(spark):
+    capitals = [letter for letter in map(chr, range(128, sys.maxunicode + 1)) if letter != letter.lower()]
+    letters = [Template(letter, letter, 100) for letter in string.ascii_lowercase]
+    [row] = dicts(scan_licenses(documents(spark, numbered([" ".join([*string.ascii_uppercase, *capitals])])), letters))
+    assert row["n_words"] == 26 + len(capitals)
+    assert [(span["first_word"], span["label"]) for span in row["spans"]] == list(enumerate(string.ascii_lowercase))
+
+
+@pytest.mark.parametrize("gram_words", [1, 3])
+def test_own_templates_of_any_length_match_with_only_a_to_z_in_lower_case(spark, gram_words):
+    templates = [Template("one", "OK", 100), Template("two", "Édition libre", 100), Template("four", "a b a c", 100)]
+    texts = ["é oK", "o\N{KELVIN SIGN}", "ÉDITION LIBRE", "édition libre", "a b A B A C ok", "a b a"]
+    scanned = dicts(scan_licenses(documents(spark, numbered(texts)), templates, gram_words), "doc_id")
+    assert [[(span["label"], span["first_word"]) for span in row["spans"]] for row in scanned] == [
+        [("one", 1)],
+        [],
+        [("two", 0)],
+        [],
+        [("four", 2), ("one", 6)],
+        [],
+    ]
+
+
 def test_repeated_and_null_ids_keep_their_own_spans_however_they_are_partitioned(spark):
     pairs = [(1, "cc by")] * 4 + [(1, "so CC BY"), (1, "no"), (1, None)] + [(None, "cc by"), (None, None), (2, "")] * 2
     found = {"cc by": (2, (0,)), "so CC BY": (3, (1,)), "no": (1, ()), "": (0, ()), None: (0, ())}
